@@ -1,10 +1,13 @@
 """The analyses, each run over a data folder. They cover the study cohort unless they say otherwise."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cuffline.analyses import (
     costs,
     diagnoses,
+    follow_up,
     medication,
     population,
     pressure,
@@ -119,6 +122,18 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return utilization.retention(Records.from_data_dir(spark, data_dir).visits)
 
 
+def overdue_patients(
+    spark: SparkSession, data_dir: str, today: date = date(2024, 12, 31)
+) -> DataFrame:
+    """Whom to call back: patients last measured high who have not been seen for over 90 days."""
+    return follow_up.overdue_patients(Records.from_data_dir(spark, data_dir).visits, today)
+
+
+def care_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many patients each year are seen, measured, treated and brought under control."""
+    return follow_up.care_cascade(Records.from_data_dir(spark, data_dir))
+
+
 def top_medications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 drugs that appear in the most visits."""
     return medication.top_drugs(Records.from_data_dir(spark, data_dir))

@@ -4,8 +4,6 @@ Each reader matches a pattern before it casts, because Spark's casts accept more
 allow ("NaN", "1d", control characters) and are slow on the values they refuse.
 """
 
-import sys
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,26 +14,24 @@ DATE_TEXT = r"^(?!0000)[0-9]{8}\z"
 
 def read_int(name: str) -> Column:
     """A 32-bit integer written as an optional sign and digits."""
-    return _cast_matching(name, INTEGER_TEXT, "int")
+    return _where_matching(name, INTEGER_TEXT, f"try_cast({name} AS INT)")
 
 
 def read_long(name: str) -> Column:
     """A 64-bit integer written as an optional sign and digits."""
-    return _cast_matching(name, INTEGER_TEXT, "bigint")
+    return _where_matching(name, INTEGER_TEXT, f"try_cast({name} AS BIGINT)")
 
 
 def read_number(name: str) -> Column:
     """A finite decimal number with optional sign, point and exponent."""
-    text = F.col(name)
-    number = text.try_cast("double")
-    return F.when(text.rlike(NUMBER_TEXT) & (F.abs(number) <= sys.float_info.max), number)
+    number = f"try_cast({name} AS DOUBLE)"
+    return _where_matching(name, NUMBER_TEXT, f"if(abs({number}) < double('inf'), {number}, NULL)")
 
 
 def read_date(name: str) -> Column:
     """A real day written as exactly eight digits, yyyyMMdd."""
-    text = F.col(name)
-    iso = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-    return F.when(text.rlike(DATE_TEXT), iso.try_cast("date"))
+    iso = f"concat_ws('-', substr({name}, 1, 4), substr({name}, 5, 2), substr({name}, 7, 2))"
+    return _where_matching(name, DATE_TEXT, f"try_cast({iso} AS DATE)")
 
 
 def or_default(value: Column | str, default: object) -> Column:
@@ -43,6 +39,5 @@ def or_default(value: Column | str, default: object) -> Column:
     return F.coalesce(value, F.lit(default))
 
 
-def _cast_matching(name: str, pattern: str, data_type: str) -> Column:
-    text = F.col(name)
-    return F.when(text.rlike(pattern), text.try_cast(data_type))
+def _where_matching(name: str, pattern: str, value: str) -> Column:
+    return F.expr(f"CASE WHEN {name} RLIKE r'{pattern}' THEN {value} END")

@@ -16,12 +16,9 @@ ELEVATED = (130, 85)
 
 def is_valid_reading() -> Column:
     """Whether a typed visit's two pressures are a plausible measurement."""
-    systolic, diastolic = F.col(SYSTOLIC), F.col(DIASTOLIC)
-    return (
-        systolic.between(*VALID_SYSTOLIC)
-        & diastolic.between(*VALID_DIASTOLIC)
-        & (systolic > diastolic)
-    )
+    limits = {SYSTOLIC: VALID_SYSTOLIC, DIASTOLIC: VALID_DIASTOLIC}
+    in_range = [f"{name} BETWEEN {low} AND {high}" for name, (low, high) in limits.items()]
+    return F.expr(" AND ".join([*in_range, f"{SYSTOLIC} > {DIASTOLIC}"]))
 
 
 def if_valid(name: str) -> Column:

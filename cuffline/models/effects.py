@@ -32,21 +32,24 @@ def drug_effects(records: Records) -> DataFrame:
     a drug's sums from its stratum's, so no patients are paired. The effect is null for a drug
     none of whose users has a comparator. `crude_change` is the unadjusted mean change.
     """
-    starts = materialize(treatment_starts(records))
+    starts = _net_of_baseline(materialize(treatment_starts(records)))
     strata = starts.groupBy("stratum").agg(
         F.count("*").alias("starts"),
-        F.sum("change").alias("stratum_change"),
-        F.var_samp("change").alias("variance"),
+        F.sum("net").alias("stratum_net"),
+        (F.var_pop("net") * F.count("*")).alias("squares"),
     )
-    users, others = F.col("users"), F.col("starts") - F.col("users")
-    expected = users * F.try_divide(F.col("stratum_change") - F.col("change"), others)
-    variance = F.col("variance") * users * (1 + F.try_divide(users, others))
+    users, size = F.col("users"), F.col("starts")
+    others = size - users
+    difference = F.col("net") / users - F.try_divide(F.col("stratum_net") - F.col("net"), others)
+    unexplained = F.col("squares") - difference**2 * users * others / size
+    variance = F.try_divide(F.sum(unexplained), F.sum(F.when(others > 0, size - 2)))
     matched = F.sum(F.when(others > 0, users))
+    standard_error = F.sqrt(F.abs(variance) * F.sum(F.try_divide(size, others) * users)) / matched
     margin = NORMAL_95 * F.col("standard_error")
     return (
         starts.withColumn(DRUG, F.explode("drugs"))
         .groupBy(DRUG, "stratum")
-        .agg(F.count("*").alias("users"), F.sum("change").alias("change"))
+        .agg(F.count("*").alias("users"), *[F.sum(name).alias(name) for name in ("change", "net")])
         .join(strata, "stratum")
         .groupBy(DRUG)
         .agg(
@@ -54,8 +57,8 @@ def drug_effects(records: Records) -> DataFrame:
             or_default(matched, 0).alias("matched_users"),
             F.sum(others).alias("comparators"),
             (F.sum("change") / F.sum(users)).alias("crude_change"),
-            (F.sum(F.col("change") - expected) / matched).alias("effect"),
-            (F.sqrt(F.sum(variance)) / matched).alias("standard_error"),
+            (F.sum(difference * users) / matched).alias("effect"),
+            standard_error.alias("standard_error"),
         )
         .withColumns({"ci_low": F.col("effect") - margin, "ci_high": F.col("effect") + margin})
     )
@@ -95,7 +98,22 @@ def treatment_starts(records: Records) -> DataFrame:
         "is_first",
         (or_default("on_record.diagnoses", 0) >= SEVERAL_DIAGNOSES).alias("several_diagnoses"),
     )
-    change = F.col(f"after.{SYSTOLIC}") - F.col(f"before.{SYSTOLIC}")
+    baseline = F.col(f"before.{SYSTOLIC}")
     return described.select(
-        PATIENT, "start", "drugs", stratum.alias("stratum"), change.alias("change")
+        PATIENT,
+        "start",
+        "drugs",
+        stratum.alias("stratum"),
+        baseline.alias("baseline"),
+        (F.col(f"after.{SYSTOLIC}") - baseline).alias("change"),
+    )
+
+
+def _net_of_baseline(starts: DataFrame) -> DataFrame:
+    """Add the change `net` of its slope on the baseline, which still varies within a band."""
+    within = starts.groupBy("stratum").agg(
+        F.regr_sxy("change", "baseline").alias("products"),
+        F.regr_sxx("change", "baseline").alias("squares"),
     )
+    slope = within.agg(F.try_divide(F.sum("products"), F.sum("squares"))).first()[0] or 0.0
+    return starts.withColumn("net", F.col("change") - slope * F.col("baseline"))

@@ -19,6 +19,7 @@ STARTS = 3
 MAX_ITERATIONS = 50
 # Iteration ends once no centre moves further than this many standard deviations.
 SETTLED = 0.01
+NEGLIGIBLE_SPREAD = 1e-9
 
 
 def segment_patients(visits: DataFrame, segments: int = 5) -> DataFrame:
@@ -36,11 +37,14 @@ def segment_patients(visits: DataFrame, segments: int = 5) -> DataFrame:
             *[F.avg(source).alias(name) for name, source in MEANS.items()],
         )
     )
+    undivided = patients.withColumn("segment", F.lit(0))
     if patients.isEmpty():
-        return patients.withColumn("segment", F.lit(0))
+        return undivided
 
     traits = with_vector(patients, [*map(F.col, MEANS), F.log("readings")])
     scaler = StandardScaler(inputCol=FEATURES, outputCol="point", withMean=True).fit(traits)
+    if max(scaler.std) < NEGLIGIBLE_SPREAD:
+        return undivided
     points = scaler.transform(traits)
     kmeans = partial(
         KMeans,

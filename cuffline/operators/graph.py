@@ -4,8 +4,6 @@ A graph is given as links (a, b, weight), each listed once. Iterations are writt
 storage as they go, so a lost executor costs only the steps since the last write.
 """
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,38 +66,35 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     what plain power iteration may need 130 for.
     """
     edges = materialize(both_directions(links))
-    strengths = materialize(edges.groupBy("node").agg(F.sum("weight").alias("strength")))
-    count = strengths.count()
-    # A step from each node to itself, without weight, carries its last two scores along.
+    strengths = edges.groupBy("node").agg(F.sum("weight").alias("strength"))
+    uniform = 1 / max(strengths.count(), 1)
     moves = edges.join(strengths, "node").select(
         "node", "neighbour", (F.col("weight") / F.col("strength")).alias("chance")
     )
+    # A step from each node to itself, without a chance, carries the node's own state along.
     stays = strengths.select("node", F.col("node").alias("neighbour"))
     steps = materialize(union_all([moves, stays]))
 
-    uniform = 1 / count if count else math.nan
-    scores = strengths.select("node", F.lit(uniform).alias("score"), F.lit(uniform).alias("older"))
-    stretches = _chebyshev_factors(damping)
-    staying = F.col("chance").isNull()
+    score, older, stretch = (
+        F.max(F.when(F.col("chance").isNull(), F.col(name)))
+        for name in ("score", "older", "stretch")
+    )
     inflow = (1 - damping) * uniform + damping * F.sum(F.col("score") * F.col("chance"))
-    last, older = (F.max(F.when(staying, F.col(name))) for name in ("score", "older"))
-    while True:
-        for _ in range(STEPS_PER_WRITE):
-            score = older + next(stretches) * (inflow - older)
-            scores = (
-                steps.join(scores, "node")
-                .groupBy(F.col("neighbour").alias("node"))
-                .agg(score.alias("score"), last.alias("older"))
-            )
-        scores = materialize(scores)
-        moving = F.abs(F.col("score") - F.col("older")) > tolerance * F.col("score")
-        if scores.where(moving).isEmpty():
-            return strengths.join(scores.drop("older"), "node")
-
+    advanced = [
+        F.coalesce(older + stretch * (inflow - older), inflow).alias("score"),
+        score.alias("older"),
+        (1 / (1 - stretch * damping**2 / 4)).alias("stretch"),
+    ]
+    moving = F.abs(F.col("score") - F.col("older")) > tolerance * F.col("score")
 
-def _chebyshev_factors(spectral_radius: float):
-    yield 1.0
-    factor = 2.0
+    states = strengths.withColumns(
+        {"score": F.lit(uniform), "older": F.lit(None).cast("double"), "stretch": F.lit(2.0)}
+    )
     while True:
-        factor = 1 / (1 - spectral_radius**2 * factor / 4)
-        yield factor
+        for _ in range(STEPS_PER_WRITE):
+            # States leave a step partitioned by node, so the next one needs no further exchange.
+            arriving = steps.join(states.hint("shuffle_hash"), "node")
+            states = arriving.groupBy(F.col("neighbour").alias("node")).agg(*advanced)
+        states = materialize(states)
+        if states.where(moving).isEmpty():
+            return strengths.join(states.select("node", "score"), "node")

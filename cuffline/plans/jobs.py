@@ -196,6 +196,16 @@ def visit_medication_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.medication_summaries(Records.from_data_dir(spark, data_dir))
 
 
+def visit_procedure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visit's number of procedures."""
+    return gold.procedure_summaries(Records.from_data_dir(spark, data_dir))
+
+
+def visit_supply_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visit's supplies: lines and cost."""
+    return gold.supply_summaries(Records.from_data_dir(spark, data_dir))
+
+
 def gold_consolidated(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -314,6 +324,14 @@ def interval_since_previous(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.visit_intervals(Records.from_data_dir(spark, data_dir).visits)
 
 
+def diagnosed_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every exact-district visit paired with each of its diagnoses that the catalog names."""
+    return history.diagnosed_visits(
+        silver_visits_exact_district(spark, data_dir),
+        _named_diagnoses(spark, data_dir, read_raw(spark, data_dir, DIAGNOSES)),
+    )
+
+
 def patient_day_history(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -383,6 +401,11 @@ def visit_version_history(
     return table.replace(versions.visit_versions(read_raw(spark, data_dir, VISITS)))
 
 
+def visits_known_on(spark: SparkSession, data_dir: str, day: date = date(2023, 12, 31)) -> DataFrame:
+    """Each visit as the extracts up to a day described it, to reproduce a report of that day."""
+    return versions.known_on(versions.visit_versions(read_raw(spark, data_dir, VISITS)), day)
+
+
 def _store_silver(
     spark: SparkSession, data_dir: str, extract: Extract, warehouse: Warehouse | None
 ) -> DataFrame:

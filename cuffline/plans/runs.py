@@ -1,7 +1,7 @@
 """Whole runs through the layers, which can be restarted where they stopped.
 
 Each stage reads only what earlier stages stored. When a stage ends, the run leaves a receipt with
-the commit time of each of its outputs; nothing else is needed to pick the run up again.
+the commit times of everything stored so far; nothing else is needed to pick the run up again.
 """
 
 import json
@@ -125,38 +125,41 @@ def run_stages(
     """Run the stages in order, and return the steps that ran as "stage.step".
 
     Given the `run_id` of an earlier attempt, it begins at the first stage that has no receipt or
-    whose outputs have changed since. `stop_after` names a step after which to halt, for instance
-    to inspect a table before it is exported.
+    whose inputs or outputs have changed since. `stop_after` names a step after which to halt, for
+    instance to inspect a table before it is exported.
     """
     known_steps = [f"{stage.name}.{step}" for stage in stages for step in stage.steps]
     if stop_after is not None and stop_after not in known_steps:
         raise ValueError(f"unknown step {stop_after!r}; the steps are {known_steps}")
 
     ran: list[str] = []
+    commits: dict[str, int] = {}
     for stage in stages:
         receipt = warehouse.path("runs", run_id, f"{stage.name}.json") if run_id else None
-        if receipt and not ran and _is_finished(warehouse, receipt):
+        recorded = _valid_commits(warehouse, receipt) if receipt and not ran else None
+        if recorded:
             log.info("stage %s is already finished", stage.name)
+            commits = recorded
             continue
-        outputs: list[str] = []
-        for step_name, step in stage.steps.items():
+        for step_no, (step_name, step) in enumerate(stage.steps.items(), start=1):
             ran.append(f"{stage.name}.{step_name}")
             log.info("running %s", ran[-1])
-            outputs += step()
-            if receipt and step_name == list(stage.steps)[-1]:
-                commits = {path: warehouse.files.committed_at(path) for path in outputs}
+            commits |= {path: warehouse.files.committed_at(path) for path in step()}
+            if receipt and step_no == len(stage.steps):
                 warehouse.files.write_text(receipt, json.dumps(commits))
             if ran[-1] == stop_after:
                 return ran
     return ran
 
 
-def _is_finished(warehouse: Warehouse, receipt: str) -> bool:
+def _valid_commits(warehouse: Warehouse, receipt: str) -> dict[str, int] | None:
+    """What a receipt records, provided that it is whole and that all of it is still so."""
     files = warehouse.files
     if not files.exists(receipt):
-        return False
+        return None
     try:
         commits = json.loads(files.read_text(receipt))
     except json.JSONDecodeError:
-        return False
-    return all(time and files.committed_at(path) == time for path, time in commits.items())
+        return None
+    unchanged = all(time and files.committed_at(path) == time for path, time in commits.items())
+    return commits if unchanged else None

@@ -6,7 +6,7 @@ from pyspark.sql.types import NumericType
 from cuffline.operators.statistics import pairwise_correlations
 from cuffline.plans.gold import consolidate, visit_history
 from cuffline.plans.records import Records
-from cuffline.quality import files, keys, patients, values
+from cuffline.quality import arrival, files, keys, patients, values
 from cuffline.schema import CATALOGS, DIAGNOSES, DIAGNOSIS_CATALOG, EXTRACTS, VISITS
 from cuffline.sources.datasets import read_extract_files, read_raw
 from cuffline.sources.scratch import materialize
@@ -18,6 +18,11 @@ def extract_schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.audit_files(read_extract_files(spark, data_dir))
 
 
+def extract_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many months it takes for each month's visits to arrive."""
+    return arrival.arrival_lags(read_raw(spark, data_dir, VISITS))
+
+
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, padding, different values, length and the commonest value of every raw column."""
     return values.column_profiles({e.table: read_raw(spark, data_dir, e) for e in EXTRACTS})

@@ -1,7 +1,9 @@
 """Starting a Spark session, and running independent jobs side by side in one."""
 
-from collections.abc import Callable, Iterable, Mapping
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -13,9 +15,12 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+_changing_settings = threading.RLock()
+
 
 def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -30,6 +35,26 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """One task per core for listing files, where Spark would start one per delivery folder."""
+    tasks = spark.sparkContext.defaultParallelism
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}
+
+
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those settings that the session has left unset."""
+    with _changing_settings:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> list:
     """Submit independent Spark jobs at once, so that one's last tasks don't idle the cluster.
 

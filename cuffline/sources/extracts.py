@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from cuffline.functions.names import extract_column_name
 from cuffline.schema import text_schema
+from cuffline.session import listing_settings, preferring
 from cuffline.sources.layouts import (
     ACCEPTED,
     SOURCE_FILE,
@@ -97,10 +98,12 @@ class DeliveredExtracts:
     def _by_position(self) -> DataFrame:
         width = max(map(len, self._columns.values()), default=0) + 1
         reader = self._spark.read.schema(text_schema(f"_c{i}" for i in range(width)))
-        return reader.options(**self._options).csv(self._paths, header=True, escape='"')
+        with preferring(self._spark, listing_settings(self._spark)):
+            return reader.options(**self._options).csv(self._paths, header=True, escape='"')
 
     def _read_layouts(self) -> DataFrame:
-        lines = self._spark.read.options(**self._options).text(self._paths)
+        with preferring(self._spark, listing_settings(self._spark)):
+            lines = self._spark.read.options(**self._options).text(self._paths)
         in_file_order = F.struct(
             "_metadata.file_block_start", F.monotonically_increasing_id(), "value"
         )
@@ -120,7 +123,6 @@ class DeliveredExtracts:
 
 def _field(position: int) -> Column:
     """A positional field. Lines are split at LF, so the last field of a CRLF line ends in CR."""
-    value = F.col(f"_c{position}")
-    ends_line = F.col(f"_c{position + 1}").isNull() & value.endswith("\r")
-    shortened = F.nullif(F.left(value, F.length(value) - 1), F.lit(""))
-    return F.when(ends_line, shortened).otherwise(value)
+    value, following = f"_c{position}", f"_c{position + 1}"
+    shortened = f"nullif(left({value}, length({value}) - 1), '')"
+    return F.expr(rf"if({following} IS NULL AND endswith({value}, '\r'), {shortened}, {value})")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cuffline.functions.parsing import or_default
+from cuffline.session import listing_settings, preferring
 from cuffline.sources import xlsx
 from cuffline.sources.layouts import (
     ACCEPTED,
@@ -39,9 +40,10 @@ class DeliveredWorkbooks:
     def __init__(
         self, spark: SparkSession, landing: str, target_name: NameRule, column_name: NameRule
     ):
-        files = spark.read.load(
-            landing, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.{xlsx,XLSX}"
-        )
+        with preferring(spark, listing_settings(spark)):
+            files = spark.read.load(
+                landing, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.{xlsx,XLSX}"
+            )
         self._rows = materialize(
             files.select("path", "content")
             .mapInArrow(xlsx.decode_workbooks, from_arrow_schema(xlsx.SHEET_ROW))

@@ -1,16 +1,20 @@
 """Appending delivered CSV files to bronze as they land."""
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cuffline.schema import Extract
+from cuffline.schema import Extract, text_schema
+from cuffline.sources.datasets import no_rows
 from cuffline.sources.extracts import DeliveredExtracts
 from cuffline.sources.layouts import SOURCE_FILE
 from cuffline.sources.warehouse import Table, Warehouse
 from cuffline.streaming.running import checkpointed
 
 BATCH_NO = "batch_no"
+GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -29,22 +33,25 @@ def ingest_files(
 ) -> DataStreamWriter:
     """Append the records of each new file of one kind, read by its own header, exactly once.
 
-    The stream yields only the paths of a batch; the files are then read in parallel by the batch
-    loader. Each batch has a partition of its own, which a replay of that batch overwrites.
+    The stream yields only paths, at most `files_per_batch` at a time; the batch loader then reads
+    those files in parallel. Each batch has a partition of its own, which a replay of that batch overwrites.
     """
     spark = warehouse.spark
+    landed, rejected = landed_table(warehouse, extract), rejected_table(warehouse, extract)
+    columns = [*extract.columns, SOURCE_FILE]
+
+    def store(table: Table, rows: DataFrame, batch_no: int) -> None:
+        table.replace_partitions(rows.withColumn(BATCH_NO, F.lit(batch_no)), BATCH_NO)
 
     def append(files: DataFrame, batch_no: int) -> None:
-        paths = [file["path"] for file in files.take(files_per_batch)]
+        paths = [GLOB_CHARACTER.sub(r"\\\g<0>", file["path"]) for file in files.collect()]
         delivered = DeliveredExtracts(spark, paths, [extract.file_name])
         records = delivered.records(extract.file_name, [name.upper() for name in extract.columns])
-        outputs = {
-            landed_table(warehouse, extract): records.toDF(*extract.columns, SOURCE_FILE),
-            rejected_table(warehouse, extract): delivered.rejected(),
-        }
-        for table, rows in outputs.items():
-            table.replace_partitions(rows.withColumn(BATCH_NO, F.lit(batch_no)), BATCH_NO)
+        store(landed, records.toDF(*columns), batch_no)
+        store(rejected, delivered.rejected(), batch_no)
 
+    if not landed.exists():
+        store(landed, no_rows(spark, text_schema(columns)), 0)
     files = spark.readStream.load(
         landing,
         "binaryFile",
@@ -53,5 +60,5 @@ def ingest_files(
         pathGlobFilter=extract.file_name,
         maxFilesPerTrigger=files_per_batch,
     )
-    name = landed_table(warehouse, extract).name
-    return checkpointed(files.select("path"), warehouse, name).foreachBatch(append)
+    paths = files.select("path")
+    return checkpointed(paths, warehouse, f"landed_{extract.name}").foreachBatch(append)

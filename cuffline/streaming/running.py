@@ -4,13 +4,12 @@ Each job is an unstarted writer with a checkpoint in the warehouse. `start` keep
 `catch_up` processes what has landed and stops, for use from a schedule.
 """
 
-import threading
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cuffline.operators.merge import KEY_RANGE
 from cuffline.schema import Extract, text_schema
+from cuffline.session import listing_settings, preferring
 from cuffline.sources.warehouse import Warehouse
 
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -22,8 +21,6 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_starting = threading.Lock()
-
 
 def read_stream(
     spark: SparkSession, folder: str, extract: Extract, files_per_batch: int = 1000
@@ -51,15 +48,8 @@ def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
 
     A query copies the session's settings when it starts, so the session is left as it was.
     """
-    with _starting:
-        unset = [name for name in STATE_ON_DISK if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, STATE_ON_DISK[name])
-        try:
-            return writer.start()
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
+    with preferring(spark, STATE_ON_DISK | listing_settings(spark)):
+        return writer.start()
 
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:

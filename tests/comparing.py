@@ -4,54 +4,63 @@ import math
 from collections.abc import Iterable, Sequence
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from cuffline.definitions import standalone_sql
 from cuffline.schema import CATALOGS, EXTRACTS
 
-SQL_TYPES = {
-    "string": "VARCHAR",
-    "int": "INTEGER",
-    "bigint": "BIGINT",
-    "double": "DOUBLE",
-    "date": "DATE",
-    "boolean": "BOOLEAN",
-}
+Rows = DataFrame | pa.Table | Iterable[Sequence]
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view of each raw table."""
-    connection = duckdb.connect()
-    for source in (*EXTRACTS, *CATALOGS):
-        connection.read_parquet(f"{data_dir}/{source.table}.parquet").create_view(source.table)
-    return connection
+def run_sql(data_dir: str, sql: str) -> pa.Table:
+    """Run a statement in an in-process DuckDB that has a view of each raw table."""
+    with duckdb.connect() as connection:
+        for source in (*EXTRACTS, *CATALOGS):
+            connection.read_parquet(f"{data_dir}/{source.table}.parquet").create_view(source.table)
+        return connection.sql(sql).to_arrow_table()
 
 
-def rows_of(frame: DataFrame) -> list[tuple]:
-    return list(zip(*[column.to_pylist() for column in frame.toArrow().columns]))
+def defined(data_dir: str, name: str) -> pa.Table:
+    """The result of one of the library's SQL definitions."""
+    return run_sql(data_dir, standalone_sql(name))
 
 
-def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
+def rows_of(rows: Rows) -> list[tuple]:
+    if isinstance(rows, DataFrame):
+        rows = rows.toArrow()
+    if isinstance(rows, pa.Table):
+        rows = zip(*[column.to_pylist() for column in rows.columns])
+    return [tuple(row) for row in rows]
+
+
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same column names, types and rows."""
-    with connect(data_dir) as connection:
-        expected = connection.sql(sql)
-        types = [(name, SQL_TYPES[data_type]) for name, data_type in frame.dtypes]
-        assert types == list(zip(expected.columns, map(str, expected.types)))
-        assert_same_rows(frame, expected.fetchall())
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
+    assert_same_rows(actual, expected)
 
 
-def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """Same rows with the same repeats, in any order. Doubles agree to nine digits."""
-    actual = rows_of(actual) if isinstance(actual, DataFrame) else actual
-    actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
+    actual, expected = (sorted(rows_of(rows), key=_sort_key) for rows in (actual, expected))
     for found, wanted in zip(actual, expected):
         same = len(found) == len(wanted) and all(map(_agree, found, wanted))
         assert same, f"found {found}\nwanted {wanted}\n({len(actual)} and {len(expected)} rows)"
-    assert len(actual) == len(expected), f"found {len(actual)} rows, wanted {len(expected)}"
+    found_count, wanted_count = len(actual), len(expected)
+    assert found_count == wanted_count
+
+
+def final_plan(rows: DataFrame) -> str:
+    """Run the query and return the physical plan that adaptive execution settled on."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 def _sort_key(row: Sequence) -> tuple:
     exact = [None if isinstance(value, float) else value for value in row]
-    return repr(exact), [round(value, 7) for value in row if isinstance(value, float)]
+    rounded = [round(value, 7) if isinstance(value, float) else -math.inf for value in row]
+    return repr(exact), rounded
 
 
 def _agree(found: object, wanted: object) -> bool:
