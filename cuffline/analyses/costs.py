@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cuffline.functions.aggregates import money_sum
 from cuffline.functions.parsing import or_default
-from cuffline.operators.joins import broadcast_if_small, join_summary, union_all
+from cuffline.operators.joins import broadcast_if_small, salted_join, union_all
 from cuffline.operators.statistics import exact_median
 from cuffline.operators.timeline import with_position
 from cuffline.plans.gold import DRUG_COST, PRINCIPAL_DIAGNOSIS, SUPPLY_COST
@@ -66,7 +66,7 @@ def cost_concentration(records: Records) -> DataFrame:
     )
     attended = records.visits.dropna(subset=PATIENT).select(PATIENT, VISIT_ID).distinct()
     patients = materialize(
-        join_summary(attended, visit_costs, VISIT_ID, "left")
+        salted_join(attended, visit_costs, on=[VISIT_ID], how="left", sampled=records.visits)
         .groupBy(PATIENT)
         .agg(or_default(money_sum(COST), 0.0).alias("cost"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cuffline.analyses.timelines import by_day, dated_visits, measured_days
 from cuffline.functions.parsing import or_default
 from cuffline.functions.pressure import if_valid, is_controlled, is_valid_reading, pressure_level
+from cuffline.operators.joins import salted_join
 from cuffline.schema import DIASTOLIC, PATIENT, SYSTOLIC, VISIT_DATE, VISIT_ID
 
 HALF_YEAR = 180
@@ -28,7 +29,7 @@ def carry_forward(visits: DataFrame, max_age_days: int = HALF_YEAR) -> DataFrame
     )
     own = _reading(F.col(SYSTOLIC), F.col(DIASTOLIC), "measured")
     return (
-        visits.join(days, [PATIENT, VISIT_DATE], "left")
+        salted_join(visits, days, on=[PATIENT, VISIT_DATE], how="left")
         .withColumn("reading", F.when(is_valid_reading(), own).otherwise(F.col("last")))
         .select(PATIENT, VISIT_ID, VISIT_DATE, "reading.*")
         .fillna({"origin": "none"})

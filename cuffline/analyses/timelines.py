@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cuffline.functions.coding import plausible_age
 from cuffline.functions.pressure import is_valid_reading
+from cuffline.operators.joins import salted_join
 from cuffline.plans.records import Records
 from cuffline.schema import (
     AGE,
@@ -49,13 +50,13 @@ def measured_days(visits: DataFrame) -> DataFrame:
 
 
 def on_timeline(lines: DataFrame, visits: DataFrame) -> DataFrame:
-    """Give lines each different patient and date that their visit id has."""
-    return lines.join(visits.select(VISIT_ID, PATIENT, VISIT_DATE).dropna().distinct(), VISIT_ID)
+    """Give lines, reduced to a row per visit and code, each patient and date that their id has."""
+    return _with_visit_columns(lines, visits, PATIENT, VISIT_DATE)
 
 
 def with_patient(lines: DataFrame, visits: DataFrame) -> DataFrame:
-    """Give lines each different patient that their visit id has, dated or not."""
-    return lines.join(visits.select(VISIT_ID, PATIENT).dropna().distinct(), VISIT_ID)
+    """Give lines, reduced to a row per visit and code, each patient that their id has."""
+    return _with_visit_columns(lines, visits, PATIENT)
 
 
 def dispensings(records: Records) -> DataFrame:
@@ -72,3 +73,8 @@ def dispensings(records: Records) -> DataFrame:
 def drug_starts(records: Records) -> DataFrame:
     """The date, `start`, on which each patient first received each drug."""
     return dispensings(records).groupBy(PATIENT, DRUG).agg(F.min(VISIT_DATE).alias("start"))
+
+
+def _with_visit_columns(lines: DataFrame, visits: DataFrame, *columns: str) -> DataFrame:
+    known = visits.select(VISIT_ID, *columns).dropna().distinct()
+    return salted_join(known, lines, on=[VISIT_ID], sampled=visits)

@@ -4,19 +4,27 @@ import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cuffline.functions.parsing import or_default
+from cuffline.session import shuffle_partitions
+
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 
+# Rows stored in this little space are no burden even for one task, and are not sampled.
+UNSALTED_BYTES = 2 * 1024 * 1024
+SAMPLED_SHARE = 0.001
+ROWS_PER_SALT = 20_000
+MAX_HOT_KEYS = 10_000
 
-def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Mark stored rows for broadcast if their size is within the limit; larger ones are shuffled.
+SALT = "_salt"
+SALTS = "_salts"
 
-    The size comes from the files behind the rows, so the check runs no job.
-    """
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return F.broadcast(rows) if size <= limit_bytes else rows
+
+def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Mark stored rows for broadcast if their size is within the limit; larger ones are shuffled."""
+    return F.broadcast(rows) if _stored_bytes(rows) <= limit_bytes else rows
 
 
 def null_safe_join(
@@ -29,22 +37,73 @@ def null_safe_join(
     return joined.drop(*twins.values())
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join rows, in which one key may be very frequent, to an aggregate by that key.
+def salted_join(
+    rows: DataFrame,
+    *summaries: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    nulls_match: bool = False,
+    sampled: DataFrame | None = None,
+) -> DataFrame:
+    """Join rows, in which a key may be very frequent, to tables that have few rows for any key.
+
+    A sample finds the hot keys. Their rows are spread over several salts, and their summary rows
+    are repeated for each salt. Without hot keys this is a plain join, which reuses the summaries'
+    partitioning. Adaptive execution is no substitute: it cannot split a join with an aggregate,
+    and it judges by bytes, of which identical rows have few.
 
-    A null key matches nothing. Adaptive execution splits a hot key only if both sides come
-    straight from a shuffle, and a plain join would instead reuse the aggregate's partitions.
-    Comparing null-safely gives the summary a shuffle of its own.
+    If `rows` are costly to compute, pass the stored rows they derive from as `sampled`.
     """
-    return null_safe_join(rows, summary.where(F.col(key).isNotNull()), [key], how)
+    keys = list(on)
+    hot = _hot_keys(rows if sampled is None else sampled, keys)
+    if hot is not None:
+        salts = or_default(SALTS, 1)
+        # Unlike a random number, a row's partition is the same when a lost task is run again.
+        rows = _with_salt(rows, hot, F.pmod(F.spark_partition_id(), salts))
+        every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+        summaries = [_with_salt(summary, hot, every_salt) for summary in summaries]
+        keys.append(SALT)
+    for summary in summaries:
+        if nulls_match:
+            rows = null_safe_join(rows, summary, keys, how)
+        else:
+            rows = rows.join(summary, keys, how)
+    return rows.drop(SALT)
 
 
 def keep_matching(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs among the others, each once. A null key matches nothing."""
-    known = rows.where(F.col(key).isNotNull())
-    return join_summary(known, others.select(key).distinct(), key, "left_semi")
+    return salted_join(rows, others.select(key).distinct(), on=[key], how="left_semi")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, combined by column name. Columns that a part lacks are null."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys that need more than one salt, and how many. Any beyond the limit join unsalted."""
+    if _stored_bytes(rows) <= UNSALTED_BYTES:
+        return None
+    needed = F.ceil(F.count("*") / (SAMPLED_SHARE * ROWS_PER_SALT))
+    hot = (
+        rows.select(*keys)
+        .sample(SAMPLED_SHARE, seed=0)
+        .groupBy(*keys)
+        .agg(F.least(needed, F.lit(shuffle_partitions(rows.sparkSession))).alias(SALTS))
+        .where(F.col(SALTS) > 1)
+        .orderBy(F.desc(SALTS))
+        .limit(MAX_HOT_KEYS)
+        .toArrow()
+    )
+    return rows.sparkSession.createDataFrame(hot) if hot.num_rows else None
+
+
+def _with_salt(rows: DataFrame, hot: DataFrame, salt: Column) -> DataFrame:
+    marked = null_safe_join(rows, broadcast_if_small(hot), hot.drop(SALTS).columns, "left")
+    return marked.withColumn(SALT, salt).drop(SALTS)
+
+
+def _stored_bytes(rows: DataFrame) -> int:
+    """The optimizer's size of the rows, which comes from the files behind them and runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuffline.functions.parsing import or_default
-from cuffline.operators.joins import null_safe_join
+from cuffline.operators.joins import null_safe_join, salted_join
 from cuffline.sources.warehouse import Folder
 
 KEY_RANGE = "key_range"
@@ -93,7 +93,8 @@ class KeyedStore:
 
     def _replace_keys(self, stored: DataFrame, load: DataFrame) -> DataFrame:
         sent = load.select(*self.keys).distinct()
-        return null_safe_join(stored, sent, self.keys, "left_anti").unionByName(load)
+        kept = salted_join(stored, sent, on=self.keys, how="left_anti", nulls_match=True)
+        return kept.unionByName(load)
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         partition = F.pmod(or_default(self.placement, 0), F.lit(MAX_PARTITIONS))

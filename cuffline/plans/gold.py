@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cuffline.functions.aggregates import money_sum, sorted_set
 from cuffline.functions.parsing import or_default
-from cuffline.operators.joins import broadcast_if_small, join_summary
+from cuffline.operators.joins import broadcast_if_small, salted_join
 from cuffline.operators.selection import RANK, top_rows
 from cuffline.operators.timeline import total_order, with_previous
 from cuffline.plans.records import Records
@@ -127,21 +127,18 @@ def supply_summaries(records: Records) -> DataFrame:
 def consolidate(records: Records) -> DataFrame:
     """Each visit row with its principal diagnosis and its three summaries.
 
-    Lines are reduced to visits before any join, so they never multiply each other. The summaries
-    share one partitioning by id and are combined without a shuffle; only then do they meet the
-    visit rows, in the one join where an id can be hot. Spark skips the tables behind columns that
-    a caller does not use. Columns beyond the 15 of a visit are kept at the end.
+    Lines are reduced to visits before any join, so they never multiply each other, and all four
+    joins share one partitioning. Spark skips the tables behind columns that a caller does not use.
+    Columns beyond the 15 of a visit are kept at the end.
     """
     visits = records.visits
-    summaries = visits.select(VISIT_ID).distinct()
-    for summarize in (
-        medication_summaries,
-        procedure_summaries,
-        supply_summaries,
-        principal_diagnoses,
-    ):
-        summaries = summaries.join(summarize(records), VISIT_ID, "left")
-    return join_summary(visits, summaries, VISIT_ID, "left").select(
+    summaries = (
+        medication_summaries(records),
+        procedure_summaries(records),
+        supply_summaries(records),
+        principal_diagnoses(records),
+    )
+    return salted_join(visits, *summaries, on=[VISIT_ID], how="left").select(
         VISIT_ID,
         PATIENT,
         *VISIT_DETAILS,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuffline.functions.parsing import read_long
-from cuffline.operators.joins import broadcast_if_small, join_summary
+from cuffline.operators.joins import broadcast_if_small, salted_join
 from cuffline.operators.timeline import with_position, with_previous
 from cuffline.plans.gold import LOOKED_BACK_ON, PREVIOUS_DATE, VISIT_ORDER
 from cuffline.plans.silver import DIAGNOSIS_NAME, RAW_DATE
@@ -93,7 +93,7 @@ def patient_days(visits: DataFrame, diagnoses: DataFrame) -> DataFrame:
     )
     visit = F.struct(NUMERIC_ID, *DAY_COLUMNS, "diagnosis")
     days = (
-        join_summary(_numbered(visits), first_diagnoses, NUMERIC_ID)
+        salted_join(_numbered(visits), first_diagnoses, on=[NUMERIC_ID])
         .groupBy(PATIENT, VISIT_DATE)
         .agg(F.min(visit).alias("first"), F.max(visit).alias("last"))
     )

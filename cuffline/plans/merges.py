@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cuffline.functions.coding import certainty_code
 from cuffline.functions.parsing import read_long
-from cuffline.operators.joins import null_safe_join, union_all
+from cuffline.operators.joins import salted_join, union_all
 from cuffline.operators.merge import (
     FIRST_LOAD,
     LAST_LOAD,
@@ -132,7 +132,7 @@ def _cleaned(raw: DataFrame, source: Source, cohort: Cohort) -> DataFrame:
 
 def _newest_lines(lines: DataFrame) -> DataFrame:
     newest = lines.groupBy(VISIT_ID).agg(F.max(CUTOFF).alias(CUTOFF))
-    return null_safe_join(lines, newest, [VISIT_ID, CUTOFF], "left_semi")
+    return salted_join(lines, newest, on=[VISIT_ID, CUTOFF], how="left_semi", nulls_match=True)
 
 
 def _keyless(rows: DataFrame, keys: Sequence[str], table_name: str) -> DataFrame:

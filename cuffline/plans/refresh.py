@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuffline.operators.joins import keep_matching, null_safe_join, union_all
+from cuffline.operators.joins import keep_matching, salted_join, union_all
 from cuffline.operators.merge import KeyedStore, by_hash
 from cuffline.plans import gold
 from cuffline.plans.cohort import STUDY_COHORT, Cohort
@@ -61,7 +61,8 @@ def touched_patients(records: Records, load_no: int) -> DataFrame:
 
 
 def _of_patients(records: Records, patients: DataFrame) -> Records:
+    theirs = salted_join(records.visits, patients, on=[PATIENT], how="left_semi", nulls_match=True)
     # Once written, the visits have a known size, and few of them filter the lines at their scan.
-    visits = materialize(null_safe_join(records.visits, patients, [PATIENT], "left_semi"))
+    visits = materialize(theirs)
     lines = {kind: keep_matching(records[kind], visits, VISIT_ID) for kind in LINE_EXTRACTS}
     return records.replacing({VISITS: visits, **lines})

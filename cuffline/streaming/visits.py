@@ -6,6 +6,7 @@ Their results do not depend on arrival order or on batch boundaries.
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -50,7 +51,16 @@ def distinct_visits(
     warehouse: Warehouse, forms: DataFrame, cohort: Cohort = STUDY_COHORT
 ) -> DataStreamWriter:
     """Append each typed cohort visit to `live_visits`, unless the same row has come before."""
-    return _appending(warehouse, DISTINCT_VISITS, cohort_visits(forms, cohort).dropDuplicates())
+    visits = cohort_visits(forms, cohort)
+
+    # A stream's deduplication has no step before its shuffle, so all copies would reach one task.
+    def thin_out(batches):
+        for batch in batches:
+            rows = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from rows.aggregate([]).to_batches()
+
+    distinct = visits.mapInArrow(thin_out, visits.schema).dropDuplicates()
+    return _appending(warehouse, DISTINCT_VISITS, distinct)
 
 
 def dispensings(

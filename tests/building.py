@@ -8,10 +8,12 @@ from xml.sax.saxutils import escape, quoteattr
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cuffline.operators import joins, timeline
 from cuffline.plans.records import Records, Source
 from cuffline.schema import CATALOGS, EXTRACTS, VISITS
 
@@ -30,6 +32,7 @@ ORDINARY_FORM = {
     "distrito": "SAN JUAN DE MIRAFLORES",
     "fecha_corte": "20241231",
 }
+FILES_PER_TABLE = 3
 FILES_SCHEMA = pa.schema(
     {"file_id": "int64", "delivery_id": "int64", "file_name": "string", "content": "string"}
 )
@@ -39,6 +42,15 @@ SHEET_XMLNS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 LINK_XMLNS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
+def treat_as_large(patch: pytest.MonkeyPatch) -> None:
+    """Make even a few rows count as too many for one task, so that they are sliced and salted."""
+    patch.setattr(timeline, "UNCUT_ROWS", 0)
+    patch.setattr(timeline, "COPIES_PER_CHUNK", 7)
+    patch.setattr(joins, "UNSALTED_BYTES", 0)
+    patch.setattr(joins, "SAMPLED_SHARE", 1.0)
+    patch.setattr(joins, "ROWS_PER_SALT", 5)
+
+
 def form(visit, patient, day, systolic=None, diastolic=None, **others) -> tuple:
     """A raw visit form of the study district, with ordinary values where none are given."""
     values = ORDINARY_FORM | {
@@ -77,7 +89,10 @@ def write_data_dir(
 ) -> str:
     """A complete data folder, in which the tables that aren't given are empty."""
     for source in (*EXTRACTS, *CATALOGS):
-        write_raw(folder / f"{source.table}.parquet", source, tables.get(source, []))
+        rows = list(tables.get(source, []))
+        for part in range(FILES_PER_TABLE if rows else 1):
+            file = folder / f"{source.table}.parquet" / f"{part}.parquet"
+            write_raw(file, source, rows[part::FILES_PER_TABLE])
     pq.write_table(_arrow(files, FILES_SCHEMA), folder / "extract_files.parquet")
     pq.write_table(_arrow(workbooks, WORKBOOKS_SCHEMA), folder / "catalog_workbooks.parquet")
     return str(folder)

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -17,7 +18,9 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run a statement in an in-process DuckDB that has a view of each raw table."""
     with duckdb.connect() as connection:
         for source in (*EXTRACTS, *CATALOGS):
-            connection.read_parquet(f"{data_dir}/{source.table}.parquet").create_view(source.table)
+            path = Path(data_dir, f"{source.table}.parquet")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(source.table)
         return connection.sql(sql).to_arrow_table()
 
 

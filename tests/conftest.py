@@ -5,10 +5,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from cuffline.operators import timeline
 from cuffline.session import start_session
 from cuffline.sources.warehouse import Warehouse
-from tests.building import write_data_dir
+from tests.building import treat_as_large, write_data_dir
 from tests.messy import messy_deliveries, messy_tables
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -62,10 +61,8 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 
 @pytest.fixture
-def always_sliced(monkeypatch) -> None:
-    """Treat even a few rows as too many for one task."""
-    monkeypatch.setattr(timeline, "UNCUT_ROWS", 0)
-    monkeypatch.setattr(timeline, "COPIES_PER_CHUNK", 7)
+def as_if_large(monkeypatch) -> None:
+    treat_as_large(monkeypatch)
 
 
 @pytest.fixture

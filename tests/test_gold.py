@@ -134,21 +134,28 @@ def test_consolidation_reads_only_the_lines_that_are_asked_for(spark, small_dir)
     assert [code for code in ("cod_medicamento", "cod_proced", "cod_insumo") if code in plan] == []
 
 
-@pytest.mark.parametrize("hot_id", ["9000026858", "NULL"])
-def test_a_hot_visit_id_is_split_when_summaries_are_joined(spark, settings, large_dir, hot_id):
+def test_consolidation_shuffles_each_table_once(spark, settings, small_dir):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = final_plan(gold.consolidate(Records.from_data_dir(spark, small_dir)))
+    assert (plan.count("Exchange hashpartitioning"), plan.count("BroadcastHashJoin")) == (5, 2)
+
+
+@pytest.mark.parametrize("hot_id", ["1", "NULL"])
+def test_a_third_of_all_visits_with_one_id_is_shared_among_tasks(spark, settings, hot_id):
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.shuffle.partitions": "32",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+            "spark.sql.adaptive.enabled": "false",
         }
     )
-    records = Records.from_data_dir(spark, large_dir)
-    skewed = records.visits.repartition(8).withColumn(
-        VISIT_ID, F.expr(f"if(year(fecha_atencion) = 2024, {hot_id}, {VISIT_ID})")
+    records = records_of(spark, TABLES)
+    ids = spark.range(900_000, numPartitions=30).selectExpr(
+        f"if(id % 3 = 0, {hot_id}, id + 100) AS {VISIT_ID}",
+        *[f"0 AS {name}" for name in records.visits.columns if name != VISIT_ID],
     )
-    plan = final_plan(gold.consolidate(records.replacing({VISITS: skewed})))
-    assert "SortMergeJoin(skew=true)" in plan
-    assert plan.count("BroadcastHashJoin") == 2
+    consolidated = gold.consolidate(records.replacing({VISITS: ids}))
+    tasks = consolidated.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum(gold.DRUG_LINES))
+    _, sizes, drug_lines = zip(*rows_of(tasks))
+    assert sum(sizes) == 900_000 and max(sizes) < 120_000
+    assert sum(drug_lines) == (3 * 300_000 if hot_id == "1" else 0)

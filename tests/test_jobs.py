@@ -7,7 +7,7 @@ import pytest
 
 from cuffline.__main__ import available_jobs
 from cuffline.definitions import definitions
-from cuffline.operators import timeline
+from tests.building import treat_as_large
 from tests.comparing import assert_same_table, defined
 
 JOBS = available_jobs()
@@ -40,21 +40,22 @@ def results(request, spark):
 
     selected = [i.callspec.params["name"] for i in request.session.items if i.cls is request.cls]
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
-        patch.setattr(timeline, "UNCUT_ROWS", request.cls.uncut_rows)
+        if request.cls.as_if_large:
+            treat_as_large(patch)
         yield {name: pool.submit(run, name) for name in selected}
         pool.shutdown(cancel_futures=True)
 
 
 class TestOnSampleData:
-    data, uncut_rows = "sample_dir", timeline.UNCUT_ROWS
+    data, as_if_large = "sample_dir", False
 
     @pytest.mark.parametrize("name", DEFINED_BY)
     def test_job_matches_its_definition(self, results, sample_dir, name):
         assert_same_table(results[name].result(), defined(sample_dir, DEFINED_BY[name]))
 
 
-class TestOnMessyDataWithSlicedTimelines:
-    data, uncut_rows = "messy_dir", 0
+class TestOnMessyDataSlicedAndSalted:
+    data, as_if_large = "messy_dir", True
 
     @pytest.mark.parametrize("name", DEFINED_BY)
     def test_job_matches_its_definition(self, results, messy_dir, name):
@@ -64,7 +65,7 @@ class TestOnMessyDataWithSlicedTimelines:
 
 
 class TestOnEmptyTables:
-    data, uncut_rows = "empty_dir", timeline.UNCUT_ROWS
+    data, as_if_large = "empty_dir", False
 
     @pytest.mark.parametrize("name", JOBS)
     def test_job_gives_only_its_fixed_rows(self, results, name):

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cuffline.operators import baskets, graph
-from cuffline.operators.joins import broadcast_if_small, join_summary, keep_matching
+from cuffline.operators.joins import broadcast_if_small, salted_join
 from cuffline.operators.selection import with_nearest
 from cuffline.operators.statistics import exact_median, pairwise_correlations
 from cuffline.sources.scratch import materialize
@@ -36,12 +36,22 @@ def test_a_side_is_broadcast_only_within_the_limit(spark, settings, limit, join)
     assert join in final_plan(spark.range(1000).join(side, "id"))
 
 
-def test_null_keys_match_no_summary(spark):
-    rows = frame(spark, [(1,), (1,), (2,), (None,)], "key int")
-    summary = frame(spark, [(1, "a"), (None, "b")], "key int, value string")
-    joined = join_summary(rows, summary, "key", "left")
-    assert_same_rows(joined, [(1, "a"), (1, "a"), (2, None), (None, None)])
-    assert_same_rows(keep_matching(rows, summary.union(summary), "key"), [(1,), (1,)])
+@pytest.mark.parametrize("nulls_match", [False, True])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_no_join_result(spark, as_if_large, how, nulls_match):
+    keys = [1] * 50 + [2] * 50 + [None] * 50 + [3, 4]
+    summary = [(1, "a"), (1, "b"), (3, "c"), (5, "d"), (None, "e")]
+
+    def joined(key) -> list[tuple]:
+        matches = [row for row in summary if row[0] == key and (nulls_match or key is not None)]
+        if how in ("left_semi", "left_anti"):
+            return [(key,)] if bool(matches) == (how == "left_semi") else []
+        return matches or ([(key, None)] if how == "left" else [])
+
+    rows, other = frame(spark, zip(keys), "key int"), frame(spark, summary, "key int, value string")
+    found = salted_join(rows, other, on=["key"], how=how, nulls_match=nulls_match)
+    assert "_salt" in final_plan(found)
+    assert_same_rows(found, [row for key in keys for row in joined(key)])
 
 
 @pytest.mark.parametrize(
@@ -58,7 +68,7 @@ def test_nearest_event_includes_the_same_day(spark, forward, expected):
     assert_same_rows(found.select("day", "event.value"), zip(days, expected))
 
 
-def test_median_is_exact(spark, always_sliced):
+def test_median_is_exact(spark, as_if_large):
     rng = random.Random(0)
     groups = {size: [rng.randrange(size) / 7 for _ in range(size)] for size in (1, 2, 5, 900, 901)}
     rows = [(key, value) for key, values in groups.items() for value in [None, *values]]

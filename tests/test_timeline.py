@@ -40,7 +40,7 @@ def in_order(rows, descending=False) -> list[list[tuple]]:
 @pytest.fixture(params=["whole", "sliced"])
 def either_way(request):
     if request.param == "sliced":
-        request.getfixturevalue("always_sliced")
+        request.getfixturevalue("as_if_large")
 
 
 @pytest.mark.parametrize("kind", ["distinct", "copies"])
