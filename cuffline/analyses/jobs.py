@@ -1,4 +1,4 @@
-"""The analyses, each run over a data folder. They cover the study cohort unless they say otherwise."""
+"""The analyses, each run over a data folder. They cover the study cohort unless noted."""
 
 from datetime import date
 

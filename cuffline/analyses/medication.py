@@ -83,7 +83,8 @@ def coverage(records: Records) -> DataFrame:
     A unit is used each day and unused ones carry forward. The days without one therefore number
     the largest shortfall seen at any dispensing: days elapsed less units received before it.
     """
-    days = dispensings(records).groupBy(PATIENT, DRUG, VISIT_DATE).agg(F.sum("units").alias("units"))
+    refills = dispensings(records).groupBy(PATIENT, DRUG, VISIT_DATE)
+    days = refills.agg(F.sum("units").alias("units"))
     elapsed = F.datediff(VISIT_DATE, F.min(VISIT_DATE).over(by_day(DRUG)))
     received = F.sum("units").over(by_day(DRUG)) - F.col("units")
     period = F.datediff(F.max(VISIT_DATE), F.min(VISIT_DATE))

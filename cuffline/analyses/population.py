@@ -32,11 +32,11 @@ PLACES = (DEPARTMENT, PROVINCE, DISTRICT)
 
 def hypertension_visits(consolidated: DataFrame) -> DataFrame:
     """The visits whose principal diagnosis is hypertension, newest first."""
-    return (
-        consolidated.where(names_hypertension(PRINCIPAL_DIAGNOSIS))
-        .select(VISIT_DATE, AGE, SEX, SYSTOLIC, DIASTOLIC, PRINCIPAL_DIAGNOSIS, DRUG_NAMES, DRUG_COST)
-        .orderBy(F.desc(VISIT_DATE))
+    visits = consolidated.where(names_hypertension(PRINCIPAL_DIAGNOSIS)).select(
+        VISIT_DATE, AGE, SEX, SYSTOLIC, DIASTOLIC, PRINCIPAL_DIAGNOSIS, DRUG_NAMES, DRUG_COST
     )
+    # The second sort key lets a very frequent date span several tasks.
+    return visits.orderBy(F.desc(VISIT_DATE), F.spark_partition_id())
 
 
 def pressure_by_age_band(consolidated: DataFrame) -> DataFrame:

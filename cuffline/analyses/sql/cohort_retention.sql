@@ -12,4 +12,5 @@ WITH joined AS (
     FROM joined
     GROUP BY ALL
 )
-SELECT *, active_patients / starting_patients AS retention FROM active JOIN sizes USING (first_month)
+SELECT *, active_patients / starting_patients AS retention
+FROM active JOIN sizes USING (first_month)

@@ -35,7 +35,7 @@ def dated_visits(visits: DataFrame) -> DataFrame:
 
 
 def measured_days(visits: DataFrame) -> DataFrame:
-    """Each patient's days with a valid reading: mean pressures, and age and sex as then recorded."""
+    """Each patient's days with a valid reading: mean pressures, and the recorded age and sex."""
     return (
         dated_visits(visits)
         .where(is_valid_reading())

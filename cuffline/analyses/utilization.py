@@ -60,7 +60,7 @@ def procedures_by_diagnosis(records: Records) -> DataFrame:
 
 
 def care_episodes(visits: DataFrame, max_gap_days: int = 90) -> DataFrame:
-    """Each patient's spells of care, split wherever two visit days lie further apart than the gap."""
+    """Each patient's spells of care, split where two visit days lie further apart than the gap."""
     days = dated_visits(visits).groupBy(PATIENT, VISIT_DATE).agg(F.count("*").alias("visits"))
     gap = F.datediff(F.lead(VISIT_DATE).over(by_day()), VISIT_DATE)
     earlier_days = by_day().rowsBetween(Window.unboundedPreceding, -1)

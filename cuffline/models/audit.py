@@ -101,7 +101,8 @@ def _surprises(records: Records, visits: DataFrame) -> DataFrame:
     counted, others = items, F.count("*") - 1
     for level, keys in (("service", SERVICE), ("peers", PEERS)):
         counted = _with_figure(counted, visits, keys, others.alias(f"{level}_visits"))
-        counted = _with_figure(counted, items, (*keys, "kind", "code"), others.alias(f"{level}_uses"))
+        item_keys = (*keys, "kind", "code")
+        counted = _with_figure(counted, items, item_keys, others.alias(f"{level}_uses"))
 
     in_service = (F.col("service_uses") + 0.5) / (F.col("service_visits") + 1)
     share = (F.col("peers_uses") + SERVICE_WEIGHT * in_service) / (

@@ -77,8 +77,9 @@ def treatment_starts(records: Records) -> DataFrame:
         .agg(sorted_set(DRUG).alias("drugs"))
         .withColumn("is_first", is_first)
     )
+    coded = records.diagnoses.select(VISIT_ID, DIAGNOSIS).dropna().distinct()
     diagnoses_so_far = (
-        on_timeline(records.diagnoses.select(VISIT_ID, DIAGNOSIS).dropna().distinct(), records.visits)
+        on_timeline(coded, records.visits)
         .groupBy(PATIENT, DIAGNOSIS)
         .agg(F.min(VISIT_DATE).alias(VISIT_DATE))
         .select(PATIENT, VISIT_DATE, F.count("*").over(by_day()).alias("diagnoses"))

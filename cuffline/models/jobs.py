@@ -34,7 +34,8 @@ def systolic_regression(
     spark: SparkSession, data_dir: str, first_scored_day: date = FIRST_SCORED_DAY
 ) -> DataFrame:
     """Predict each patient's next systolic pressure from their earlier visits."""
-    return systolic.predict_systolic(Records.from_data_dir(spark, data_dir).visits, first_scored_day)
+    visits = Records.from_data_dir(spark, data_dir).visits
+    return systolic.predict_systolic(visits, first_scored_day)
 
 
 def patient_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,8 @@ def visit_volume_forecast(
     horizon: forecast.Period = FORECAST_HORIZON,
 ) -> DataFrame:
     """Forecast each service's daily visits for the quarter after the training period."""
-    return forecast.forecast_visits(Records.from_data_dir(spark, data_dir).visits, training, horizon)
+    visits = Records.from_data_dir(spark, data_dir).visits
+    return forecast.forecast_visits(visits, training, horizon)
 
 
 def unusual_visit_scores(spark: SparkSession, data_dir: str) -> DataFrame:

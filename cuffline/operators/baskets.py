@@ -1,4 +1,4 @@
-"""Counting the items that occur together in baskets: the drugs of a visit, a patient's diagnoses."""
+"""Counting the items that occur together in baskets: a visit's drugs, a patient's diagnoses."""
 
 import math
 
@@ -58,7 +58,7 @@ def frequent_sets(baskets: DataFrame, min_baskets: int, one_in: int) -> DataFram
     count = stored.count()
     needed = max(min_baskets, math.ceil(count / one_in))
     if needed > count:
-        return stored.limit(0).withColumns({"baskets": F.lit(0).cast("long"), "support": F.lit(0.0)})
+        return stored.limit(0).selectExpr("items", "0L AS baskets", "0D AS support")
     # FP-growth takes a share and rounds up; half a basket less is safe from floating-point error.
     model = FPGrowth(
         minSupport=(needed - 0.5) / count, numPartitions=shuffle_partitions(baskets.sparkSession)

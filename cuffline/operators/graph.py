@@ -59,7 +59,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
-    """Each linked `node` with its `strength`, the sum of its weights, and weighted PageRank `score`.
+    """Each linked `node` with the sum of its weights, `strength`, and its PageRank `score`.
 
     Iterates until no score moves by more than `tolerance` of itself. The transition matrix of an
     undirected graph has real eigenvalues, so Chebyshev extrapolation applies: about 40 steps reach

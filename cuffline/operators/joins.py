@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from cuffline.functions.parsing import or_default
 from cuffline.session import shuffle_partitions
 
-BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+# Files that would fit the limit even at this compression are not worth a job to measure.
+EXTREME_COMPRESSION = 500
 
 # Rows stored in this little space are no burden even for one task, and are not sampled.
 UNSALTED_BYTES = 2 * 1024 * 1024
@@ -23,8 +25,15 @@ SALTS = "_salts"
 
 
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Mark stored rows for broadcast if their size is within the limit; larger ones are shuffled."""
-    return F.broadcast(rows) if _stored_bytes(rows) <= limit_bytes else rows
+    """Mark stored rows for a broadcast join if they fit the limit, else for a sort-merge join.
+
+    Files understate what they hold, so rows whose files might fit are measured as text.
+    """
+    stored = _stored_bytes(rows)
+    fits = stored * EXTREME_COMPRESSION <= limit_bytes or (
+        stored <= limit_bytes and _text_bytes(rows) <= limit_bytes
+    )
+    return F.broadcast(rows) if fits else rows.hint("merge")
 
 
 def null_safe_join(
@@ -107,3 +116,7 @@ def _with_salt(rows: DataFrame, hot: DataFrame, salt: Column) -> DataFrame:
 def _stored_bytes(rows: DataFrame) -> int:
     """The optimizer's size of the rows, which comes from the files behind them and runs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _text_bytes(rows: DataFrame) -> int:
+    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0

@@ -7,11 +7,11 @@ the same rows.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuffline.functions.parsing import or_default
-from cuffline.operators.joins import null_safe_join, salted_join
+from cuffline.operators.joins import null_safe_join, salted_join, union_all
 from cuffline.sources.warehouse import Folder
 
 KEY_RANGE = "key_range"
@@ -61,17 +61,10 @@ class KeyedStore:
 
         With `only_changes`, a row that equals the stored one is not written again.
         """
-        if self.store.exists():
-            stored = self.read().select(
-                *self.keys, FIRST_LOAD, F.struct(*load.columns).alias("_stored")
-            )
-            changed = ~F.struct(*load.columns).eqNullSafe(F.col("_stored"))
-            load = null_safe_join(load, stored, self.keys, "left")
-            load = (load.where(changed) if only_changes else load).drop("_stored")
-            first_load = or_default(FIRST_LOAD, load_no)
-        else:
-            first_load = F.lit(load_no)
-        self.upsert(load.withColumns({FIRST_LOAD: first_load, LAST_LOAD: F.lit(load_no)}))
+        if only_changes and self.store.exists():
+            load = null_safe_join(load, self.read(), load.columns, "left_anti")
+        numbered = load.withColumns({FIRST_LOAD: F.lit(load_no), LAST_LOAD: F.lit(load_no)})
+        self.merge(numbered, self._replace_keeping_first_load)
 
     def merge(self, load: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Store `combine(stored, load)` in place of the stored rows of the load's partitions.
@@ -96,6 +89,16 @@ class KeyedStore:
         kept = salted_join(stored, sent, on=self.keys, how="left_anti", nulls_match=True)
         return kept.unionByName(load)
 
+    def _replace_keeping_first_load(self, stored: DataFrame, load: DataFrame) -> DataFrame:
+        same_key = Window.partitionBy(*self.keys)
+        is_current = F.col("_is_new").eqNullSafe(F.max("_is_new").over(same_key))
+        return (
+            union_all([stored, load.withColumn("_is_new", F.lit(True))])
+            .withColumns({FIRST_LOAD: F.min(FIRST_LOAD).over(same_key), "_is_current": is_current})
+            .where("_is_current")
+            .select(stored.columns)
+        )
+
     def _placed(self, rows: DataFrame) -> DataFrame:
         partition = F.pmod(or_default(self.placement, 0), F.lit(MAX_PARTITIONS))
         return rows.withColumn(KEY_RANGE, partition.cast("int"))

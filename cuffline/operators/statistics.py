@@ -1,17 +1,20 @@
 """Exact statistics that never gather a group's values in one place."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuffline.operators.joins import union_all
+from cuffline.operators.joins import broadcast_if_small, union_all
 from cuffline.operators.timeline import with_position
+from cuffline.sources.datasets import literal_rows
 from cuffline.sources.scratch import materialize
 
+COUNTS_SCHEMA = "table_name string, column_name string, value string, n int"
+
 PAIR_SUMS = ("n", "sum_a", "sum_b", "squares_a", "squares_b", "products")
 PAIR_LOWS = ("low_a", "low_b")
 PAIR_HIGHS = ("high_a", "high_b")
@@ -22,20 +25,22 @@ def total(rows: DataFrame, aggregate: Column) -> Column:
     return rows.agg(aggregate).scalar()
 
 
-def value_counts(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """How often (`n`) each `value`, as text, stands in each `column_name`, from one scan.
+def value_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """How often (`n`) each `value`, as text, stands in each column of the tables, from one scan.
 
     Every column has a row for null, even if its count is 0, so an empty table still names them.
     """
-    names = list(columns or rows.columns)
-    texts = [F.col(name).cast("string").alias(name) for name in names]
-    cells = rows.unpivot([], texts, "column_name", "value")
-    nulls = rows.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(names)).alias("column_name"), F.lit(0).alias("n")
-    )
+    columns = [(table, name, None, 0) for table, rows in tables.items() for name in rows.columns]
+    nulls = literal_rows(spark, COUNTS_SCHEMA, columns)
+    cells = [
+        rows.selectExpr(*[f"string(`{name}`) AS `{name}`" for name in rows.columns])
+        .unpivot([], None, "column_name", "value")
+        .withColumns({"table_name": F.lit(table), "n": F.lit(1)})
+        for table, rows in tables.items()
+    ]
     return (
-        union_all([cells.withColumn("n", F.lit(1)), nulls])
-        .groupBy("column_name", "value")
+        union_all([nulls, *cells])
+        .groupBy("table_name", "column_name", "value")
         .agg(F.sum("n").alias("n"))
     )
 
@@ -53,7 +58,7 @@ def exact_median(rows: DataFrame, key: str, value: str) -> DataFrame:
     last, first = F.col("last"), F.col("last") - F.col("times") + 1
     return (
         with_position(counts, key, [value], "last", weight="times")
-        .join(sizes, key)
+        .join(broadcast_if_small(sizes), key)
         .where((2 * last >= F.col("n")) & (2 * first <= F.col("n") + 2))
         .groupBy(key, "n")
         .agg((F.min(value) / 2 + F.max(value) / 2).alias("median"))
@@ -89,9 +94,7 @@ def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     pair_schema = "feature_a string, feature_b string"
     partial = values.mapInArrow(summarize, pair_schema + "".join(f", {m} double" for m in measures))
-    every_pair = rows.sparkSession.createDataFrame(
-        pa.table(list(zip(*pairs)), ["feature_a", "feature_b"])
-    )
+    every_pair = literal_rows(rows.sparkSession, pair_schema, pairs)
     totals = (
         union_all([partial, every_pair.withColumn("n", F.lit(0.0))])
         .groupBy("feature_a", "feature_b")

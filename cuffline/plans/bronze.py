@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cuffline.functions.names import catalog_column_name, table_slug, typed_column_name
 from cuffline.schema import EXTRACTS, Catalog, Extract, text_schema
 from cuffline.session import run_together
-from cuffline.sources.datasets import no_rows
+from cuffline.sources.datasets import literal_rows
 from cuffline.sources.extracts import DeliveredExtracts, read_uniform_csv
 from cuffline.sources.warehouse import Folder, Table, Warehouse
 from cuffline.sources.workbooks import DeliveredWorkbooks
@@ -55,11 +55,8 @@ def load_typed_catalogs(warehouse: Warehouse, landing: str) -> Mapping[str, Fold
     """Load the worksheets into one folder per lower-cased sheet name, typed by their cells."""
     delivered = DeliveredWorkbooks(warehouse.spark, landing, F.lower, typed_column_name)
     folders = {name: warehouse.folder(LAYER, name) for name in delivered.columns}
-
-    def load(name: str) -> None:
-        folders[name].replace(delivered.typed_rows(name))
-
-    run_together(warehouse.spark, [partial(load, name) for name in folders])
+    writes = [partial(folders[name].replace, delivered.typed_rows(name)) for name in folders]
+    run_together(warehouse.spark, writes)
     return folders
 
 
@@ -92,7 +89,7 @@ def read_bronze(warehouse: Warehouse, source: Extract | Catalog) -> DataFrame:
         return _with_columns(warehouse.table(source.bronze_table).read(), source.columns)
     sheet = warehouse.table(CATALOG_PREFIX + source.sheet)
     if not sheet.exists():
-        return no_rows(warehouse.spark, text_schema(source.columns))
+        return literal_rows(warehouse.spark, text_schema(source.columns))
     rows = _with_columns(sheet.read(), source.columns)
     details = [F.min(name).alias(name) for name in source.columns[2:]]
     return rows.groupBy(source.code, source.label).agg(*details) if details else rows.distinct()

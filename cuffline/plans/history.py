@@ -102,11 +102,13 @@ def patient_days(visits: DataFrame, diagnoses: DataFrame) -> DataFrame:
         PATIENT,
         *[f"first.{name}" for name in DAY_COLUMNS],
         *[f"first.diagnosis.{name}" for name in (DIAGNOSIS_TYPE, DIAGNOSIS_NAME)],
-        *[F.lag(f"last.{source}").over(by_day).alias(name) for name, source in PREVIOUS_DAY.items()],
+        *[F.lag(f"last.{old}").over(by_day).alias(new) for new, old in PREVIOUS_DAY.items()],
     )
 
 
-def publish_patient_days(warehouse: Warehouse, visits: DataFrame, diagnoses: DataFrame) -> DataFrame:
+def publish_patient_days(
+    warehouse: Warehouse, visits: DataFrame, diagnoses: DataFrame
+) -> DataFrame:
     """Store the history in its folder, and offer its inputs to SQL users.
 
     The visits get a persistent view, `district_visits`, and their pairs with diagnoses a session

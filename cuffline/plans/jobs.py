@@ -158,7 +158,9 @@ def silver_catalogs(
         }
     )
     return union_all(
-        table.read().toDF("code", "name", *catalog.columns[2:]).withColumn("kind", F.lit(catalog.kind))
+        table.read()
+        .toDF("code", "name", *catalog.columns[2:])
+        .withColumn("kind", F.lit(catalog.kind))
         for catalog, table in zip(CATALOGS, tables.values())
     ).select("kind", "code", "name", silver.PRESENTATION)
 
@@ -368,8 +370,10 @@ def silver_visits_upsert(
 ) -> DataFrame:
     """Merge the forms up to a cut-off, then the later ones, into one table by visit id."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    for load_no, load in _loads(spark, data_dir, (VISITS,), cutoff).items():
-        forms = warehouse.folder(bronze.LAYER, f"visits_load_{load_no}").replace(load[VISITS])
+    halves = merges.split_at_cutoff(read_raw(spark, data_dir, VISITS), cutoff)
+    folders = [warehouse.folder(bronze.LAYER, f"visits_load_{load_no}") for load_no in (1, 2)]
+    landed = run_together(spark, [partial(f.replace, rows) for f, rows in zip(folders, halves)])
+    for load_no, forms in enumerate(landed, start=1):
         merges.merge_load(warehouse, {VISITS: forms}, load_no)
     return merges.with_last_action(merges.merged_table(warehouse, VISITS).read(), 2, "kept")
 
@@ -401,7 +405,9 @@ def visit_version_history(
     return table.replace(versions.visit_versions(read_raw(spark, data_dir, VISITS)))
 
 
-def visits_known_on(spark: SparkSession, data_dir: str, day: date = date(2023, 12, 31)) -> DataFrame:
+def visits_known_on(
+    spark: SparkSession, data_dir: str, day: date = date(2023, 12, 31)
+) -> DataFrame:
     """Each visit as the extracts up to a day described it, to reproduce a report of that day."""
     return versions.known_on(versions.visit_versions(read_raw(spark, data_dir, VISITS)), day)
 
@@ -423,7 +429,8 @@ def _build_learning_table(
 
 
 def _named_diagnoses(spark: SparkSession, data_dir: str, lines: DataFrame) -> DataFrame:
-    catalog = silver.prepare_catalog(read_raw(spark, data_dir, DIAGNOSIS_CATALOG), DIAGNOSIS_CATALOG)
+    raw_catalog = read_raw(spark, data_dir, DIAGNOSIS_CATALOG)
+    catalog = silver.prepare_catalog(raw_catalog, DIAGNOSIS_CATALOG)
     return history.named_diagnoses(silver.type_diagnoses(lines), catalog)
 
 

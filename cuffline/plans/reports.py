@@ -7,18 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cuffline.functions.aggregates import money_sum
-from cuffline.functions.parsing import or_default
+from cuffline.functions.parsing import or_default, read_number
 from cuffline.operators.joins import union_all
 from cuffline.operators.statistics import value_counts
 from cuffline.schema import COST, QUANTITY, VISIT_ID
-from cuffline.sources.datasets import no_rows
+from cuffline.sources.datasets import literal_rows
 from cuffline.sources.layouts import SOURCE_FILE, SOURCE_ROW
 from cuffline.sources.warehouse import Folder
 
 CELLS_SCHEMA = (
     f"table_name string, {SOURCE_FILE} string, {SOURCE_ROW} int, column_name string, value string"
 )
-TYPES_SCHEMA = "folder string, column_name string, data_type string, value string, n bigint"
 MEASURES_SCHEMA = f"{VISIT_ID} bigint, {QUANTITY} int, {COST} double"
 
 
@@ -26,7 +25,8 @@ def stored_records(tables: Mapping[str, Folder]) -> DataFrame:
     """Each bronze record as its filled fields, `NAME=value|NAME=value`, sorted by name."""
 
     def describe(table_name: str, rows: DataFrame) -> DataFrame:
-        fields = [F.concat(F.lit(f"{name}="), name) for name in sorted(_delivered_columns(rows))]
+        names = sorted(rows.drop(SOURCE_FILE).columns)
+        fields = [F.concat(F.lit(f"{name}="), name) for name in names]
         record = F.concat_ws("|", *fields).alias("record")
         return rows.select(F.lit(table_name).alias("table_name"), SOURCE_FILE, record)
 
@@ -41,43 +41,38 @@ def stored_cells(spark: SparkSession, tables: Mapping[str, Folder]) -> DataFrame
         return cells.dropna(subset="value").withColumn("table_name", F.lit(table_name))
 
     parts = [describe(name, table.read()) for name, table in tables.items()]
-    return union_all([no_rows(spark, CELLS_SCHEMA), *parts])
+    return union_all([literal_rows(spark, CELLS_SCHEMA), *parts])
 
 
 def typed_columns(spark: SparkSession, folders: Mapping[str, Folder]) -> DataFrame:
     """Per column of the typed catalogs: its type, filled cells, different values and total."""
-
-    def cells(folder_name: str, rows: DataFrame) -> DataFrame:
-        types = dict(rows.dtypes)
-        data_type = F.create_map(*[F.lit(text) for entry in types.items() for text in entry])
-        return value_counts(rows, _delivered_columns(rows)).withColumns(
-            {"folder": F.lit(folder_name), "data_type": data_type[F.col("column_name")]}
-        )
-
-    parts = [cells(name, folder.read()) for name, folder in folders.items()]
-    number = F.when(F.col("data_type") != "string", F.col("value").try_cast("double"))
-    return (
-        union_all([no_rows(spark, TYPES_SCHEMA), *parts])
-        .groupBy("folder", "column_name", "data_type")
+    tables = {name: folder.read().drop(SOURCE_FILE, SOURCE_ROW) for name, folder in folders.items()}
+    types = [(name, *column) for name, rows in tables.items() for column in rows.dtypes]
+    value, n = F.col("value"), F.col("n")
+    figures = (
+        value_counts(spark, tables)
+        .groupBy(F.col("table_name").alias("folder"), "column_name")
         .agg(
-            F.sum(F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)).alias("filled_cells"),
-            F.count("value").alias("distinct_values"),
-            F.sum(number * F.col("n")).alias("total"),
+            F.sum(F.when(value.isNotNull(), n).otherwise(0)).alias("filled_cells"),
+            F.count(value).alias("distinct_values"),
+            F.sum(read_number("value") * n).alias("total"),
         )
     )
+    return (
+        literal_rows(spark, "folder string, column_name string, data_type string", types)
+        .join(figures, ["folder", "column_name"])
+        .withColumn("total", F.when(F.col("data_type") != "string", F.col("total")))
+    )
 
 
-def text_volumes(folders: Mapping[str, Folder]) -> DataFrame:
+def text_volumes(spark: SparkSession, folders: Mapping[str, Folder]) -> DataFrame:
     """Per column of all-text folders: rows, filled values, different values and characters.
 
     The figures of a copy equal those of its source only if no value was trimmed, split or lost.
     """
-    counts = union_all(
-        value_counts(folder.read()).withColumn("folder", F.lit(name))
-        for name, folder in folders.items()
-    )
+    counts = value_counts(spark, {name: folder.read() for name, folder in folders.items()})
     filled = F.col("value") != ""
-    return counts.groupBy("folder", "column_name").agg(
+    return counts.groupBy(F.col("table_name").alias("folder"), "column_name").agg(
         F.sum("n").alias("row_count"),
         F.sum(F.when(filled, F.col("n")).otherwise(0)).alias("filled"),
         F.count_if(filled).alias("distinct_values"),
@@ -100,7 +95,3 @@ def silver_totals(tables: Mapping[str, Folder]) -> DataFrame:
         )
 
     return union_all(describe(name, table.read()) for name, table in tables.items())
-
-
-def _delivered_columns(rows: DataFrame) -> list[str]:
-    return [name for name in rows.columns if name not in (SOURCE_FILE, SOURCE_ROW)]

@@ -1,4 +1,6 @@
-WITH sent (table_name, id_registro_rel, code, cantidad_entregada, valor_neto, fecha_corte, tipo) AS (
+WITH sent (
+    table_name, id_registro_rel, code, cantidad_entregada, valor_neto, fecha_corte, tipo
+) AS (
     SELECT 'diagnosis_lines', id_registro_rel, coddia, NULL, NULL, fecha_corte,
            CASE WHEN tipo_diagnostico LIKE '%DEFINITIVO%' THEN 'D'
                 WHEN tipo_diagnostico LIKE '%PRESUNTIVO%' THEN 'P'

@@ -25,7 +25,7 @@ def extract_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, padding, different values, length and the commonest value of every raw column."""
-    return values.column_profiles({e.table: read_raw(spark, data_dir, e) for e in EXTRACTS})
+    return values.column_profiles(spark, {e.table: read_raw(spark, data_dir, e) for e in EXTRACTS})
 
 
 def unreadable_value_quarantine(

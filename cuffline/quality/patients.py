@@ -1,4 +1,4 @@
-"""Checking patient codes: whether one covers several people, and whether one gives a person away."""
+"""Checking patient codes: whether one covers several people, or could give a person away."""
 
 from collections.abc import Sequence
 

@@ -8,7 +8,8 @@ WITH lines AS (
                 WHEN id IN (SELECT id_registro_rel FROM typed_visit_forms) THEN 'elsewhere'
                 ELSE 'no_visit' END AS visit_status,
            CASE WHEN code IS NULL THEN 'no_code'
-                WHEN EXISTS (FROM silver_catalogs c WHERE c.kind = lines.kind AND c.code = lines.code)
+                WHEN EXISTS (FROM silver_catalogs c
+                             WHERE c.kind = lines.kind AND c.code = lines.code)
                 THEN 'listed' ELSE 'unlisted' END AS code_status
     FROM lines
 )

@@ -2,7 +2,8 @@ WITH candidates AS (
     SELECT *,
            regexp_extract(value, '^[[:space:]]*([+-]?[0-9]+)[[:space:]]*$', 1) AS digits,
            regexp_extract(
-               value, '^[[:space:]]*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[[:space:]]*$', 1)
+               value,
+               '^[[:space:]]*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[[:space:]]*$', 1)
                AS number
     FROM raw_cells
     WHERE value IS NOT NULL

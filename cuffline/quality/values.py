@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuffline.functions.parsing import or_default
@@ -16,11 +16,9 @@ from cuffline.sources.warehouse import Warehouse
 FAILING_COLUMNS = "failing_columns"
 
 
-def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
+def column_profiles(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Nulls, padding, different values, length and the commonest value of every text column."""
-    counts = union_all(
-        value_counts(rows).withColumn("table_name", F.lit(name)) for name, rows in tables.items()
-    )
+    counts = value_counts(spark, tables)
     value, n = F.col("value"), F.col("n")
     padded = value.startswith(" ") | value.endswith(" ")
     commonest = F.min(F.when(value.isNotNull(), F.struct((-n).alias("negated"), value)))

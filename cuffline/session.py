@@ -8,12 +8,14 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-MAX_CONCURRENT_JOBS = 8
+MAX_CONCURRENT_JOBS = 10
+MIN_LISTING_TASKS = 16
 
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -30,14 +32,18 @@ def start_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session uses for a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def listing_settings(spark: SparkSession) -> dict[str, str]:
-    """One task per core for listing files, where Spark would start one per delivery folder."""
-    tasks = spark.sparkContext.defaultParallelism
+    """About a task per core for listing files, where Spark would start one per delivery folder."""
+    tasks = max(spark.sparkContext.defaultParallelism, MIN_LISTING_TASKS)
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}
 
 

@@ -1,6 +1,10 @@
 """A data folder: the insurer's raw tables as Parquet, one `<table>.parquet` each."""
 
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cuffline.schema import Catalog, Extract, text_schema
@@ -28,7 +32,10 @@ def read_workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(WORKBOOK_FILES_SCHEMA).parquet(f"{data_dir}/catalog_workbooks.parquet")
 
 
-def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """An empty table that the optimizer knows to be empty."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(0).limit(0).to(fields)
+def literal_rows(
+    spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence] = ()
+) -> DataFrame:
+    """A few fixed rows, or none. Passed as Arrow, they need no Python worker to be read."""
+    fields = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields))

@@ -63,7 +63,13 @@ class DeliveredExtracts:
     file's header; the records of all files with one name are then read in a single scan.
     """
 
-    def __init__(self, spark: SparkSession, paths: Sequence[str], file_names: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        paths: Sequence[str],
+        file_names: Sequence[str],
+        work_folder: str | None = None,
+    ):
         self._spark = spark
         self._paths = list(paths)
         self._options = {
@@ -71,7 +77,7 @@ class DeliveredExtracts:
             "pathGlobFilter": "{" + ",".join(file_names) + "}",
             "lineSep": "\n",
         }
-        self._layouts = materialize(self._read_layouts())
+        self._layouts = materialize(self._read_layouts(), work_folder)
         self._accepted = self._layouts.where(F.col("status") == ACCEPTED)
         self._columns = columns_by_target(self._accepted)
 

@@ -56,8 +56,8 @@ def name_fields(
 
     Records of files that have no layout drop out.
     """
-    found = [F.array_position("names", name).cast("int") - 1 for name in columns]
-    positions = layouts.select(*file_key, F.array(*found).alias("positions"))
+    found = ", ".join(f"int(array_position(names, '{name}')) - 1" for name in columns)
+    positions = layouts.selectExpr(*file_key, f"array({found}) AS positions")
+    named = [f"get(fields, positions[{i}]) AS `{name}`" for i, name in enumerate(columns)]
     kept = [name for name in records.columns if name in (SOURCE_FILE, SOURCE_ROW)]
-    named = [F.get("fields", F.col("positions")[i]).alias(name) for i, name in enumerate(columns)]
-    return records.join(broadcast_if_small(positions), list(file_key)).select(*named, *kept)
+    return records.join(broadcast_if_small(positions), list(file_key)).selectExpr(*named, *kept)

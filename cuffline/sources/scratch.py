@@ -1,9 +1,10 @@
-"""Intermediate results, kept in the cluster's shared checkpoint folder so they outlive executors."""
+"""Intermediate results, kept in the cluster's shared checkpoint folder to outlive executors."""
 
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cuffline.session import is_single_machine
 from cuffline.sources.filesystem import FileSystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -15,7 +16,7 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not is_single_machine(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="cuffline-"))
     return context.getCheckpointDir()
@@ -27,13 +28,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return FileSystem(spark, root).session_folder(root, f"cuffline-{label}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute the rows once and read them back from shared storage.
 
     This cuts the lineage as a checkpoint does, and also lets later steps prune columns and
-    choose joins by the real size.
+    choose joins by the real size. A `folder` given in place of a new one must be empty.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
+    folder = folder or scratch_folder(spark, "rows")
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

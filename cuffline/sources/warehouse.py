@@ -1,5 +1,6 @@
 """Where the layers are stored: Parquet folders under one root, most of them named in a database."""
 
+import atexit
 import re
 import uuid
 from collections.abc import Mapping
@@ -45,7 +46,7 @@ class Folder:
             # Without rows Spark writes no partition, and the schema would be lost.
             empty = rows.drop(partition_by).limit(0)
             empty.write.parquet(f"{self.path}/{partition_by}=0")
-        return self.read()
+        return self.spark.read.schema(rows.schema).parquet(self.path)
 
     def replace_partitions(self, rows: DataFrame, partition_by: str) -> None:
         """Replace the partitions that the rows fall in and keep the others.
@@ -118,7 +119,10 @@ class Warehouse:
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in the shared scratch space, gone when the application ends."""
-        return cls(spark, f"cuffline_{uuid.uuid4().hex}", scratch_folder(spark, "warehouse"))
+        warehouse = cls(spark, f"cuffline_{uuid.uuid4().hex}", scratch_folder(spark, "warehouse"))
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(_forget_temporary_database, warehouse.database)
+        return warehouse
 
     def path(self, *names: str) -> str:
         """A path below the root. The names may come from data: none of them can lead outside."""
@@ -159,6 +163,11 @@ def _writer(rows: DataFrame, partition_by: str | None, overwrite_mode: str) -> D
     return writer.partitionBy(partition_by) if partition_by else writer
 
 
+def _forget_temporary_database(database: str) -> None:
+    if spark := SparkSession.getActiveSession():
+        spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
+
+
 def _identifier(name: str) -> str:
     if not re.fullmatch(r"\w+", name, re.ASCII):
         raise ValueError(f"{name!r} is not a valid database or table name")

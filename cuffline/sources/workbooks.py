@@ -1,6 +1,8 @@
 """Reading the worksheets of many delivered workbooks as tables."""
 
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Mapping
+from functools import cached_property
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cuffline.functions.parsing import or_default
+from cuffline.operators.joins import broadcast_if_small
 from cuffline.session import listing_settings, preferring
 from cuffline.sources import xlsx
 from cuffline.sources.layouts import (
@@ -44,16 +47,17 @@ class DeliveredWorkbooks:
             files = spark.read.load(
                 landing, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.{xlsx,XLSX}"
             )
-        self._rows = materialize(
+        rows = materialize(
             files.select("path", "content")
             .mapInArrow(xlsx.decode_workbooks, from_arrow_schema(xlsx.SHEET_ROW))
             .withColumnsRenamed({"path": SOURCE_FILE, "row_no": SOURCE_ROW, "cells": "fields"})
         )
+        self._body = rows.where(F.col(SOURCE_ROW) > HEADER_ROW)
         header = F.max(F.when(F.col(SOURCE_ROW) == HEADER_ROW, F.col("fields.text")))
         names = F.transform("header", lambda text: column_name(or_default(text, "")))
         status = F.when(F.col("error").isNull(), header_status(F.col("names")))
         self._layouts = materialize(
-            self._rows.groupBy(*SHEET_KEY, "sheet", "error")
+            rows.groupBy(*SHEET_KEY, "sheet", "error")
             .agg(header.alias("header"))
             .withColumns({"target": target_name(F.col("sheet")), "names": names})
             .withColumn("status", status.otherwise(UNREADABLE))
@@ -78,16 +82,26 @@ class DeliveredWorkbooks:
 
     def typed_rows(self, target: str) -> DataFrame:
         """The target's rows, each column in the narrowest type that holds all of its cells."""
-        cells, columns = self._cells(target), self.columns[target]
-        types = cells.agg(*[_narrowest_type(F.col(name)) for name in columns]).first()
-        return cells.withColumns(
-            {name: _value(F.col(name), data_type) for name, data_type in zip(columns, types)}
+        return self._cells(target).withColumns(
+            {name: _value(F.col(name), self._types[target, name]) for name in self.columns[target]}
+        )
+
+    @cached_property
+    def _types(self) -> Mapping[tuple[str, str], str]:
+        """The type of every column of every target, from one pass over all cells."""
+        layouts = broadcast_if_small(self._accepted.select(*SHEET_KEY, "target", "names"))
+        types = (
+            self._body.join(layouts, list(SHEET_KEY))
+            .select("target", F.inline(F.arrays_zip("names", "fields")).alias("name", "cell"))
+            .groupBy("target", "name")
+            .agg(_narrowest_type(F.col("cell")))
         )
+        found = {(target, name): data_type for target, name, data_type in types.collect()}
+        return defaultdict(lambda: "string", found)
 
     def _cells(self, target: str) -> DataFrame:
-        body = self._rows.where(F.col(SOURCE_ROW) > HEADER_ROW)
         layouts = self._accepted.where(F.col("target") == target)
-        return name_fields(body, layouts, SHEET_KEY, self.columns[target])
+        return name_fields(self._body, layouts, SHEET_KEY, self.columns[target])
 
 
 def _narrowest_type(cell: Column) -> Column:

@@ -63,12 +63,13 @@ def _workbook_rows(content: bytes) -> Iterator[tuple]:
 
 def _cells(row: ElementTree.Element, strings: list[str]) -> list[tuple | None]:
     """The row's cells up to its last filled one, with None for blanks."""
+    namespace = row.tag.removesuffix("row")
     filled, column = {}, 0
-    for cell in row.iterfind("{*}c"):
+    for cell in row.findall(f"{namespace}c"):
         column = _column_number(cell.get("r", "")) or column + 1
-        kind, text = cell.get("t", "n"), cell.findtext("{*}v", "")
+        kind, text = cell.get("t", "n"), cell.findtext(f"{namespace}v", "")
         if kind == "inlineStr":
-            text = "".join(map(_text, cell.iterfind("{*}is")))
+            text = "".join(map(_text, cell.findall(f"{namespace}is")))
         elif kind == "s" and text:
             text = strings[int(text)]
         if text:
@@ -78,8 +79,9 @@ def _cells(row: ElementTree.Element, strings: list[str]) -> list[tuple | None]:
 
 def _text(item: ElementTree.Element) -> str:
     """Plain or rich text, without phonetic guides."""
-    runs = item.findall("{*}t") + item.findall("{*}r/{*}t")
-    return "".join(run.text or "" for run in runs)
+    if _local_name(item.tag) == "t":
+        return item.text or ""
+    return "".join([_text(child) for child in item if _local_name(child.tag) in ("r", "t")])
 
 
 def _column_number(address: str) -> int:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cuffline.schema import Extract, text_schema
-from cuffline.sources.datasets import no_rows
+from cuffline.sources.datasets import literal_rows
 from cuffline.sources.extracts import DeliveredExtracts
 from cuffline.sources.layouts import SOURCE_FILE
 from cuffline.sources.warehouse import Table, Warehouse
@@ -34,7 +34,7 @@ def ingest_files(
     """Append the records of each new file of one kind, read by its own header, exactly once.
 
     The stream yields only paths, at most `files_per_batch` at a time; the batch loader then reads
-    those files in parallel. Each batch has a partition of its own, which a replay of that batch overwrites.
+    those files in parallel. Each batch has a partition of its own, which a replay overwrites.
     """
     spark = warehouse.spark
     landed, rejected = landed_table(warehouse, extract), rejected_table(warehouse, extract)
@@ -45,13 +45,14 @@ def ingest_files(
 
     def append(files: DataFrame, batch_no: int) -> None:
         paths = [GLOB_CHARACTER.sub(r"\\\g<0>", file["path"]) for file in files.collect()]
-        delivered = DeliveredExtracts(spark, paths, [extract.file_name])
-        records = delivered.records(extract.file_name, [name.upper() for name in extract.columns])
-        store(landed, records.toDF(*columns), batch_no)
-        store(rejected, delivered.rejected(), batch_no)
+        with warehouse.files.temporary_folder(warehouse.path("work"), "headers") as work:
+            delivered = DeliveredExtracts(spark, paths, [extract.file_name], work)
+            records = delivered.records(extract.file_name, [c.upper() for c in extract.columns])
+            store(landed, records.toDF(*columns), batch_no)
+            store(rejected, delivered.rejected(), batch_no)
 
     if not landed.exists():
-        store(landed, no_rows(spark, text_schema(columns)), 0)
+        store(landed, literal_rows(spark, text_schema(columns)), 0)
     files = spark.readStream.load(
         landing,
         "binaryFile",

@@ -5,6 +5,7 @@ for the next, as it does between scheduled runs.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cuffline.plans.merges import split_at_cutoff
 from cuffline.schema import MEDICATIONS, VISITS, Extract
+from cuffline.session import run_together
 from cuffline.sources.datasets import read_extract_files, read_raw
 from cuffline.sources.landing import archive_id, restore_extracts
 from cuffline.sources.layouts import SOURCE_FILE
@@ -74,8 +76,8 @@ def _backfill(
     inboxes = {extract: warehouse.path("inbox", extract.name) for extract in extracts}
     halves = [split_at_cutoff(read_raw(spark, data_dir, e), FIRST_WAVE_CUTOFF) for e in extracts]
     for wave in zip(*halves):
-        for rows, inbox in zip(wave, inboxes.values()):
-            rows.write.mode("append").parquet(inbox)
+        arrivals = zip(wave, inboxes.values())
+        run_together(spark, [partial(rows.write.parquet, to, "append") for rows, to in arrivals])
         streams = [read_stream(spark, inbox, extract) for extract, inbox in inboxes.items()]
         catch_up(spark, job(warehouse, *streams))
     return warehouse

@@ -106,7 +106,7 @@ def current_cohort(warehouse: Warehouse) -> DataFrame:
 def watchlist(
     warehouse: Warehouse, forms: DataFrame, cohort: Cohort = STUDY_COHORT
 ) -> DataStreamWriter:
-    """Keep each patient's two latest measured days in `live_watchlist`, flagged if both are high."""
+    """Keep each patient's last two measured days in `live_watchlist`, flagged if both are high."""
     visits = cohort_visits(forms, cohort).where(is_valid_reading())
     readings = visits.select(PATIENT, *READING_FIELDS.values()).dropna()
     target = KeyedStore(warehouse.table(WATCHLIST), [PATIENT], by_hash(PATIENT, WATCHLIST_BUCKETS))

@@ -10,12 +10,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from cuffline.operators import joins, timeline
 from cuffline.plans.records import Records, Source
 from cuffline.schema import CATALOGS, EXTRACTS, VISITS
+from cuffline.sources.datasets import literal_rows
 
 ORDINARY_FORM = {
     "sexo": "FEMENINO",
@@ -64,7 +63,7 @@ def form(visit, patient, day, systolic=None, diastolic=None, **others) -> tuple:
 
 
 def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    return spark.createDataFrame(_arrow(rows, to_arrow_schema(StructType.fromDDL(schema))))
+    return literal_rows(spark, schema, rows)
 
 
 def raw_frame(spark: SparkSession, source: Source, rows: Iterable[Sequence]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reading archived deliveries one file at a time in plain Python, to check the Spark loaders by."""
+"""Brute-force versions in plain Python of what SQL cannot state, to check the Spark jobs by."""
 
 import io
 import re
@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from xml.dom import minidom
 
+import numpy as np
 import pyarrow.parquet as pq
 
 from cuffline.schema import EXTRACTS, Extract
@@ -55,7 +56,7 @@ def sheet_cells(data_dir: str) -> Iterator[tuple[int, str, int, str, str, bool]]
         package = zipfile.ZipFile(io.BytesIO(file["content"]))
         links = _nodes(package, "xl/_rels/workbook.xml.rels", "Relationship")
         parts = {link.getAttribute("Id"): link.getAttribute("Target") for link in links}
-        strings = [_text(item) for part in package.namelist() for item in _nodes(package, part, "si")]
+        strings = [_text(si) for part in package.namelist() for si in _nodes(package, part, "si")]
         for sheet in _nodes(package, "xl/workbook.xml", "sheet"):
             headers = {}
             for cell in _nodes(package, "xl/" + parts[sheet.getAttribute("r:id")], "c"):
@@ -69,6 +70,16 @@ def sheet_cells(data_dir: str) -> Iterator[tuple[int, str, int, str, str, bool]]
                     yield file["delivery_id"], name, int(row), headers[column], text, not kind
 
 
+def solve_pagerank(links: list[tuple], damping: float = 0.85) -> dict:
+    nodes = sorted({node for link in links for node in link[:2]})
+    size = len(nodes)
+    weights = np.zeros((size, size))
+    for a, b, weight in links:
+        weights[nodes.index(a), nodes.index(b)] = weights[nodes.index(b), nodes.index(a)] = weight
+    system = np.eye(size) - damping * weights / weights.sum(axis=0)
+    return dict(zip(nodes, np.linalg.solve(system, np.full(size, (1 - damping) / size))))
+
+
 def _fields(line: str) -> list[str]:
     fields, quoted = [""], False
     for character in line:

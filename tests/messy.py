@@ -22,9 +22,11 @@ ODD_IDS = [None, "S/N", "1.02E+10", " 5", "005", "-5", "9" * 20, str(2**63 - 1),
 ODD_DATES = [None, "", "20240230", "202401", " 20240101", "00000101", "15821010", "19000101"]
 ODD_COSTS = [None, "", "NaN", "Infinity", "1e999", "4,5", "1d", ".75", " 1.5E2 ", "-2", "0", "1e-7"]
 ODD_TEXTS = [None, "", " ", " a, b ", 'say "x"', "two\nlines", "cr\r\nlf", "a\\", "\uffee", "😀"]
+ODD_TEXTS += ["lone\rreturn", "\x01control\x1f", '"', "#", "null"]
 CUTOFFS = [None, "", "20230630", "20231231", "20240131", "20241231", "20250131", "20250230", "x"]
 DAYS = [f"{date(2023, 1, 2) + timedelta(days=15 * step):%Y%m%d}" for step in range(49)]
 CODES = [f"C{number:02}" for number in range(14)]
+ODD_CERTAINTIES = [None, "Definitivo", "PRESUNTIVO DEFINITIVO"]
 ODD_CODES = [None, "", " C01", "c02", "C0.3", "...", "ZZZ"]
 
 
@@ -64,7 +66,7 @@ def messy_tables(seed: int = 1) -> dict[Source, list[tuple]]:
         )
 
     def diagnosis() -> tuple:
-        certainty = pick(["DEFINITIVO", "PRESUNTIVO"], [None, "Definitivo", "PRESUNTIVO DEFINITIVO"])
+        certainty = pick(["DEFINITIVO", "PRESUNTIVO"], ODD_CERTAINTIES)
         return visit_id(), pick(CODES, ODD_CODES), certainty, "202401", rng.choice(CUTOFFS)
 
     def item() -> tuple:
@@ -101,7 +103,10 @@ def messy_deliveries() -> tuple[list[tuple], list[tuple]]:
         ("visits.csv", ""),
         ("visits.csv", "\ufeff\n\r\n"),
         ("diagnoses.csv", "coddia,id_registro_rel,tipo_diagnostico\r\nI10,1,DEFINITIVO\r\nX,2\r\n"),
-        ("medications.csv", 'id_registro_rel,cod_medicamento,"a,b"\n1,7," x, y "\n1,"",a\rb\n#2, 7 \n'),
+        (
+            "medications.csv",
+            'id_registro_rel,cod_medicamento,"a,b"\n1,7," x, y "\n1,"",a\rb\n#2, 7 \n',
+        ),
         ("Visits.csv", "edad\n1\n"),
         ("../visits.csv", "edad\n1\n"),
         ("notes.txt", "nothing to load"),

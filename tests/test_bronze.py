@@ -156,6 +156,6 @@ def test_folders_hold_their_inputs_unchanged(spark, warehouse, tmp_path):
     assert_same_rows(folders["texts"].read(), [("007", ' a, "b"\nc '), (" 8 ", None)])
     assert folders["ready"].read().dtypes == [("n", "int")]
     assert_same_rows(
-        reports.text_volumes({"texts": folders["texts"]}),
+        reports.text_volumes(spark, {"texts": folders["texts"]}),
         [("texts", "Id ", 2, 2, 2, 6), ("texts", "name", 2, 1, 1, 10)],
     )

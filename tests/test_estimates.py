@@ -6,8 +6,8 @@ from collections import Counter, defaultdict
 import pytest
 
 from cuffline.analyses import jobs
+from tests.by_hand import solve_pagerank
 from tests.comparing import assert_same_rows, defined, rows_of
-from tests.test_operators import solve_pagerank
 
 
 @pytest.fixture(params=["large_dir", "messy_dir"])
@@ -34,8 +34,9 @@ def test_percentiles_are_within_half_a_percent_in_rank(spark, data_dir):
     groups = defaultdict(list)
     for visit in defined(data_dir, "rated_visit_forms").to_pylist():
         if visit["is_valid"]:
-            groups[visit["sexo"], visit["grupo_edad"], "systolic"] += [visit["pres_art_sistolica"]]
-            groups[visit["sexo"], visit["grupo_edad"], "diastolic"] += [visit["pres_art_diastolica"]]
+            sex, band = visit["sexo"], visit["grupo_edad"]
+            groups[sex, band, "systolic"].append(visit["pres_art_sistolica"])
+            groups[sex, band, "diastolic"].append(visit["pres_art_diastolica"])
 
     found = rows_of(jobs.approx_bp_percentiles(spark, data_dir))
     assert_same_rows([row[:4] for row in found], [(*key, len(v)) for key, v in groups.items()])
@@ -79,6 +80,7 @@ def test_frequent_drug_sets_equal_intersecting_visits(spark, data_dir):
 def test_centrality_solves_the_pagerank_equations(spark, sample_dir):
     links = [pair[:3] for pair in rows_of(defined(sample_dir, "comorbidity_pairs"))]
     found = rows_of(jobs.comorbidity_centrality(spark, sample_dir))
-    assert {code: score for code, _, score in found} == pytest.approx(solve_pagerank(links), rel=1e-8)
+    scores = {code: score for code, _, score in found}
+    assert scores == pytest.approx(solve_pagerank(links), rel=1e-8)
     for code, strength, _ in found:
         assert strength == sum(weight for a, b, weight in links if code in (a, b))

@@ -27,7 +27,7 @@ TABLES = {
         form(1, "A", 20240110, 150, 95, edad=50),
         form(2, "A", 20240209, edad=50, distrito="San Juan de Miraflores"),
         form(3, "A", 20240209, 130, 85, edad=51),
-        form(4, "B", 20240301, 120, 80, sexo=None, edad=None, distrito="SAN JUAN DE MIRAFLORES (S)"),
+        form(4, "B", 20240301, 120, 80, sexo=None, edad=None, distrito="SAN JUAN DE MIRAFLORES S"),
         form(5, "B", 20240401, 140, 90, distrito="SURCO"),
         form(6, "C", 20240501, 160, 100, departamento="Lima"),
     ],
@@ -97,7 +97,8 @@ def test_codes_listed_twice_double_visits_and_lines(spark):
 
 
 def test_another_cohort_can_be_studied(spark, tmp_path):
-    records = Records.from_data_dir(spark, write_data_dir(tmp_path, TABLES), Cohort("LIMA", "Surco"))
+    data_dir = write_data_dir(tmp_path, TABLES)
+    records = Records.from_data_dir(spark, data_dir, Cohort("LIMA", "Surco"))
     assert rows_of(records.visits.select(VISIT_ID)) == [(5,)]
 
 

@@ -26,8 +26,8 @@ def consolidated_of(spark, forms: list[tuple]):
     return spark.createDataFrame(gold.consolidate(records_of(spark, {VISITS: forms})).toArrow())
 
 
-@pytest.mark.parametrize(("data", "gain"), [("sample_dir", 0.1), ("messy_dir", -1)])
-def test_classifier_scores_every_later_visit(spark, request, data, gain):
+@pytest.mark.parametrize(("data", "has_signal"), [("sample_dir", True), ("messy_dir", False)])
+def test_classifier_scores_every_later_visit(spark, request, data, has_signal):
     data_dir = request.getfixturevalue(data)
     found = jobs.disposition_classifier(spark, data_dir).toArrow()
     history = rows_of(defined(data_dir, "keyed_visit_history").select(found.column_names[:4]))
@@ -36,8 +36,9 @@ def test_classifier_scores_every_later_visit(spark, request, data, gain):
 
     taught, scored = pd.Series([row[3] for row in examples if row[2] < SPLIT]), found.to_pandas()
     assert set(scored.predicted) <= set(taught) and scored.confidence.between(0, 1).all()
-    guessing = (scored.target_destino == taught.mode()[0]).mean()
-    assert (scored.predicted == scored.target_destino).mean() >= guessing + gain
+    if has_signal:
+        guessing = (scored.target_destino == taught.mode()[0]).mean()
+        assert (scored.predicted == scored.target_destino).mean() >= guessing + 0.1
 
 
 @pytest.mark.parametrize(("earlier", "expected"), [(0, None), (3, "ALTA")])
@@ -125,7 +126,8 @@ def test_forecast_beats_the_daily_mean(spark, large_dir):
     found = pandas_of(jobs.visit_volume_forecast(spark, large_dir))
     visits = defined(large_dir, "silver_visits").select(["codigo_serv_prestacional", VISIT_DATE])
     counts = visits.drop_null().to_pandas().value_counts()
-    known = counts[[jobs.FORECAST_TRAINING[0] <= d <= jobs.FORECAST_TRAINING[1] for _, d in counts.index]]
+    first, last = jobs.FORECAST_TRAINING
+    known = counts[[first <= when <= last for _, when in counts.index]]
     means = known.groupby(level=0).sum() / 1004
     assert len(found) == 92 * len(means)
     keys = zip(found.codigo_serv_prestacional, found.forecast_date)
@@ -138,7 +140,8 @@ def test_forecast_learns_the_week_and_nothing_from_outside_its_training_period(s
     mondays = [form(n, "A", day(7 * n)) for n in range(8)] * 3
     outside = [form(0, "A", when) for when in (None, 19000101, day(57))] * 50
     visits = records_of(spark, {VISITS: mondays + outside}).visits
-    training, horizon = (date(2024, 1, 1), date(2024, 2, 25)), (date(2024, 2, 26), date(2024, 2, 27))
+    training = (date(2024, 1, 1), date(2024, 2, 25))
+    horizon = (date(2024, 2, 26), date(2024, 2, 27))
     found = forecast.forecast_visits(visits, training, horizon)
     assert_same_rows(found, [("310", horizon[0], 0, 3.0), ("310", horizon[1], 50, 0.0)])
 
@@ -176,7 +179,8 @@ def test_drug_effect_is_recovered_despite_confounding(spark):
         before = rng.randrange(130, 190)
         drug = "USELESS" if rng.random() < (before - 125) / 70 else "WORKS"
         after = 140 + 0.3 * (before - 140) - 8 * (drug == "WORKS") + rng.gauss(0, 5)
-        forms += [form(n, f"P{n}", day(0), before, 80), form(None, f"P{n}", day(60), int(after), 80)]
+        forms.append(form(n, f"P{n}", day(0), before, 80))
+        forms.append(form(None, f"P{n}", day(60), int(after), 80))
         lines.append((n, drug, 30))
     forms += [form(-1, "alone", day(0), 250, 80), form(None, "alone", day(60), 200, 80)]
     tables = {VISITS: forms, MEDICATIONS: [*lines, (-1, "UNMATCHED", 30)]}

@@ -15,25 +15,25 @@ from cuffline.operators.selection import with_nearest
 from cuffline.operators.statistics import exact_median, pairwise_correlations
 from cuffline.sources.scratch import materialize
 from tests.building import frame
+from tests.by_hand import solve_pagerank
 from tests.comparing import assert_same_rows, final_plan, rows_of
 
 LINKS = "a int, b int, weight bigint"
 
 
-def solve_pagerank(links: list[tuple], damping: float = 0.85) -> dict:
-    nodes = sorted({node for link in links for node in link[:2]})
-    weights = np.zeros((len(nodes), len(nodes)))
-    for a, b, weight in links:
-        weights[nodes.index(a), nodes.index(b)] = weights[nodes.index(b), nodes.index(a)] = weight
-    system = np.eye(len(nodes)) - damping * weights / weights.sum(axis=0)
-    return dict(zip(nodes, np.linalg.solve(system, np.full(len(nodes), (1 - damping) / len(nodes)))))
-
-
-@pytest.mark.parametrize(("limit", "join"), [(10**6, "BroadcastHashJoin"), (10, "SortMergeJoin")])
-def test_a_side_is_broadcast_only_within_the_limit(spark, settings, limit, join):
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    side = broadcast_if_small(materialize(spark.range(100)), limit)
-    assert join in final_plan(spark.range(1000).join(side, "id"))
+@pytest.mark.parametrize(
+    ("width", "limit", "join"),
+    [
+        (1, 10**8, "BroadcastHashJoin"),
+        (1, 10**5, "BroadcastHashJoin"),
+        (1, 10, "SortMergeJoin"),
+        (10_000, 10**5, "SortMergeJoin"),
+    ],
+    ids=["tiny", "measured", "large on disk", "large once decompressed"],
+)
+def test_a_side_is_broadcast_only_within_the_limit(spark, width, limit, join):
+    side = materialize(spark.range(100, numPartitions=1).withColumn("text", F.lit("x" * width)))
+    assert join in final_plan(spark.range(1000).join(broadcast_if_small(side, limit), "id"))
 
 
 @pytest.mark.parametrize("nulls_match", [False, True])
@@ -114,7 +114,8 @@ def test_frequent_sets_include_those_exactly_at_the_threshold(spark, min_baskets
     contents = [sorted(rng.sample(range(8), rng.randrange(1, 7))) for _ in range(70)]
     counts = Counter(s for c in contents for size in range(1, 7) for s in combinations(c, size))
     assert needed in counts.values()
-    found = baskets.frequent_sets(frame(spark, zip(contents), "items array<int>"), min_baskets, one_in)
+    stored = frame(spark, zip(contents), "items array<int>")
+    found = baskets.frequent_sets(stored, min_baskets, one_in)
     assert_same_rows(found, [(list(s), n, n / 70) for s, n in counts.items() if n >= needed])
 
 

@@ -67,7 +67,8 @@ def test_a_stopped_run_resumes_at_the_unfinished_stage(spark, warehouse, small_d
     finished = warehouse.table(runs.CONSOLIDATED).read().inputFiles()
 
     reopened = Warehouse(spark, f"test_{uuid.uuid4().hex}", warehouse.root)
-    assert attempt(reopened) == [f"{t}.{s}" for t in runs.LEARNING_TABLES for s in ("store", "export")]
+    rest = [f"{table}.{step}" for table in runs.LEARNING_TABLES for step in ("store", "export")]
+    assert attempt(reopened) == rest
     assert reopened.table(runs.CONSOLIDATED).read().inputFiles() == finished
     assert attempt(reopened) == []
 

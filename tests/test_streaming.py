@@ -40,7 +40,10 @@ def test_shuffled_arrival_and_a_replayed_batch_change_nothing(
         for extract, rows in shuffled.items():
             for part in parts:
                 write_raw(tmp_path / extract.name / f"{part}.parquet", extract, rows[part::3])
-        streams = [read_stream(spark, str(tmp_path / e.name), e, files_per_batch=1) for e in extracts]
+        streams = [
+            read_stream(spark, str(tmp_path / extract.name), extract, files_per_batch=1)
+            for extract in extracts
+        ]
         return [batch.batchId for batch in catch_up(spark, job(warehouse, *streams)).recentProgress]
 
     assert deliver_and_run([0, 1]) == [0, 1]
@@ -80,7 +83,9 @@ def test_each_landed_file_is_loaded_once_and_rejects_are_reported(spark, warehou
         landing = land(tmp_path / "landing", files)
         catch_up(spark, ingest.ingest_files(warehouse, landing, VISITS, files_per_batch=2))
 
-    deliver_and_run({"año [1] 5%/visits.csv": "edad,sexo\n1,F\n", "2/visits.csv": "edad,edad\n2,2\n"})
+    deliver_and_run(
+        {"año [1] 5%/visits.csv": "edad,sexo\n1,F\n", "2/visits.csv": "edad,edad\n2,2\n"}
+    )
     forget_last_commit(tmp_path)
     deliver_and_run({"3/visits.csv": "sexo,edad\nM,3\n", "3/supplies.csv": "edad\n4\n"})
     landed = ingest.landed_table(warehouse, VISITS).read()

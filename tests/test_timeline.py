@@ -27,14 +27,15 @@ def random_rows(kind: str) -> list[tuple]:
     return rows + [("hot", 7, "z", 2)] * (700 if kind == "copies" else 0)
 
 
+def nulls_first(row: tuple) -> list:
+    return [(value is not None, value) for value in row]
+
+
 def in_order(rows, descending=False) -> list[list[tuple]]:
     timelines = defaultdict(list)
     for row in rows:
         timelines[row[0]].append(row)
-    return [
-        sorted(own, key=lambda row: [(value is not None, value) for value in row], reverse=descending)
-        for own in timelines.values()
-    ]
+    return [sorted(own, key=nulls_first, reverse=descending) for own in timelines.values()]
 
 
 @pytest.fixture(params=["whole", "sliced"])
