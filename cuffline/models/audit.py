@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuffline.functions.aggregates import money_sum
-from cuffline.functions.parsing import or_default
 from cuffline.operators.joins import broadcast_if_small, null_safe_join, union_all
 from cuffline.operators.selection import greatest_per_key
 from cuffline.plans.gold import PRINCIPAL_DIAGNOSIS, principal_codes
@@ -22,6 +21,7 @@ from cuffline.schema import (
     DRUG,
     PATIENT,
     PROCEDURE,
+    QUANTITY,
     SERVICE_CODE,
     SUPPLY,
     VISIT_DATE,
@@ -32,7 +32,7 @@ from cuffline.sources.scratch import materialize
 SERVICE = (SERVICE_CODE,)
 PEERS = (SERVICE_CODE, DIAGNOSIS)
 ITEM_KINDS = ("drugs", "procedures", "supplies")
-ASPECTS = (*ITEM_KINDS, "cost")
+ASPECTS = (*ITEM_KINDS, "amounts", "prices")
 
 # In a blend, the service counts as this many peers.
 SERVICE_WEIGHT = 20
@@ -43,10 +43,11 @@ MIN_VARIANCE = 0.25
 def score_visits(records: Records) -> DataFrame:
     """One row per cohort visit id, with a `score` that is 0 for an unremarkable visit.
 
-    Four aspects are measured: how surprising the visit's drugs, procedures and supplies are among
-    its peers, and the logarithm of its cost. Each `<aspect>_z` says by how many standard
-    deviations it exceeds the peers' mean, and the score is the length of the vector of excesses.
-    `reason` names the largest excess and `rarest_item` the code to look at first.
+    Five aspects are measured. Three say how surprising the visit's drugs, procedures and supplies
+    are among its peers. The other two split its cost: `amounts` is what its items are worth at
+    their usual unit prices, and `prices` is how far the bill exceeds that. Each `<aspect>_z` is in
+    standard deviations above the peers' mean, and the score is the length of the vector of those
+    excesses. `reason` names the largest one and `rarest_item` the code to look at first.
     """
     forms = records.visits.dropna(subset=VISIT_ID).select(VISIT_ID, VISIT_DATE, PATIENT, *SERVICE)
     visits = materialize(
@@ -54,27 +55,32 @@ def score_visits(records: Records) -> DataFrame:
             principal_codes(records.diagnoses).select(VISIT_ID, DIAGNOSIS), VISIT_ID, "left"
         )
     )
+    billed, usual = (F.log1p(F.abs(name)) for name in ("total_cost", "usual_cost"))
+    # Roots and logarithms shorten the long tails, so that no aspect drowns out the others.
+    aspects = {kind: F.sqrt(kind) for kind in ITEM_KINDS}
     measured = materialize(
-        visits.join(_surprises(records, visits), VISIT_ID, "left")
-        .fillna(0.0, [*ITEM_KINDS, "total_cost"])
-        .withColumn("cost", F.log1p(F.abs("total_cost")))
+        visits.join(_item_totals(records, visits), VISIT_ID, "left")
+        .fillna(0.0, [*ITEM_KINDS, "total_cost", "usual_cost"])
+        .withColumns(aspects | {"amounts": usual, "prices": billed - usual})
     )
+    compared = measured
     for level, keys in (("service", SERVICE), ("peers", PEERS)):
         moments = [F.avg(aspect).alias(aspect) for aspect in ASPECTS]
         moments += [F.var_pop(aspect).alias(f"{aspect}_variance") for aspect in ASPECTS]
         summary = F.struct(F.count("*").alias("visits"), *moments).alias(level)
-        measured = _with_figure(measured, measured, keys, summary)
+        compared = _with_figure(compared, measured, keys, summary)
 
     deviations = {f"{aspect}_z": _deviation(aspect) for aspect in ASPECTS}
     score = F.sqrt(sum(F.greatest(name, F.lit(0.0)) ** 2 for name in deviations))
     largest = F.greatest(
         *[F.struct(F.col(f"{a}_z").alias("z"), F.lit(a).alias("aspect")) for a in ASPECTS]
     )
-    named = records.with_name(measured, DIAGNOSIS_CATALOG, DIAGNOSIS, PRINCIPAL_DIAGNOSIS)
+    named = records.with_name(compared, DIAGNOSIS_CATALOG, DIAGNOSIS, PRINCIPAL_DIAGNOSIS)
     return named.withColumns(deviations).select(
         *visits.columns,
         PRINCIPAL_DIAGNOSIS,
         "total_cost",
+        "usual_cost",
         *deviations,
         score.alias("score"),
         F.when(score > 0, largest["aspect"]).alias("reason"),
@@ -82,10 +88,11 @@ def score_visits(records: Records) -> DataFrame:
     )
 
 
-def _surprises(records: Records, visits: DataFrame) -> DataFrame:
-    """Per visit and kind, the summed surprise of its items in bits; also cost and rarest item.
+def _item_totals(records: Records, visits: DataFrame) -> DataFrame:
+    """Per visit and kind, the summed surprise of its items in bits; also costs and rarest item.
 
     An item's surprise is minus the logarithm of the share of the other peers that received it.
+    Its usual unit price is the geometric mean over all visits, which a few wrong bills hardly move.
     """
     tables = (
         records.medications.withColumnRenamed(DRUG, "code"),
@@ -95,10 +102,14 @@ def _surprises(records: Records, visits: DataFrame) -> DataFrame:
     items = materialize(
         union_all(lines.withColumn("kind", F.lit(kind)) for kind, lines in zip(ITEM_KINDS, tables))
         .groupBy(VISIT_ID, "kind", "code")
-        .agg(money_sum(COST).alias(COST))
+        .agg(money_sum(COST).alias(COST), F.sum(QUANTITY).alias(QUANTITY))
         .join(visits.select(VISIT_ID, *PEERS), VISIT_ID)
     )
-    counted, others = items, F.count("*") - 1
+    is_priced = (F.col(QUANTITY) > 0) & (F.col(COST) > 0)
+    usual_price = F.exp(F.avg(F.when(is_priced, F.log(COST) - F.log(QUANTITY))))
+    usual_cost = F.when(is_priced, F.col(QUANTITY) * F.col("usual_price")).otherwise(F.col(COST))
+    counted = _with_figure(items, items, ("kind", "code"), usual_price.alias("usual_price"))
+    others = F.count("*") - 1
     for level, keys in (("service", SERVICE), ("peers", PEERS)):
         counted = _with_figure(counted, visits, keys, others.alias(f"{level}_visits"))
         item_keys = (*keys, "kind", "code")
@@ -115,6 +126,7 @@ def _surprises(records: Records, visits: DataFrame) -> DataFrame:
         .agg(
             *[F.sum(F.when(F.col("kind") == k, F.col("surprise"))).alias(k) for k in ITEM_KINDS],
             money_sum(COST).alias("total_cost"),
+            F.sum(usual_cost).alias("usual_cost"),
             F.max(F.struct("surprise", "code"))["code"].alias("rarest_item"),
         )
     )
@@ -134,5 +146,5 @@ def _deviation(aspect: str) -> Column:
     def blended(figure: str) -> Column:
         return trust * F.col(f"peers.{figure}") + (1 - trust) * F.col(f"service.{figure}")
 
-    variance = F.greatest(or_default(blended(f"{aspect}_variance"), 0.0), F.lit(MIN_VARIANCE))
+    variance = F.greatest(blended(f"{aspect}_variance"), F.lit(MIN_VARIANCE))
     return (F.col(aspect) - blended(aspect)) / F.sqrt(variance)

@@ -67,8 +67,9 @@ def drug_effects(records: Records) -> DataFrame:
 def treatment_starts(records: Records) -> DataFrame:
     """Each day on which a patient began any `drugs`, with the `change` that followed.
 
-    Starts share a `stratum` if they agree in baseline pressure band, age band, sex, in being the
-    patient's first treatment or not, and in whether several diagnoses were on record by then.
+    Starts share a `stratum` if they agree in the bands of their baseline pressure, of their mean
+    pressure so far and of their age, in sex, in being the patient's first treatment or not, and in
+    whether several diagnoses were on record by then.
     """
     is_first = F.col("start") == F.min("start").over(Window.partitionBy(PATIENT))
     starts = (
@@ -84,8 +85,9 @@ def treatment_starts(records: Records) -> DataFrame:
         .agg(F.min(VISIT_DATE).alias(VISIT_DATE))
         .select(PATIENT, VISIT_DATE, F.count("*").over(by_day()).alias("diagnoses"))
     )
+    days = measured_days(records.visits).withColumn("usual", F.avg(SYSTOLIC).over(by_day()))
     described = with_nearest(
-        with_response(starts, materialize(measured_days(records.visits))),
+        with_response(starts, materialize(days)),
         diagnoses_so_far,
         PATIENT,
         at=F.col("start"),
@@ -94,6 +96,7 @@ def treatment_starts(records: Records) -> DataFrame:
     )
     stratum = F.struct(
         F.floor(F.col(f"before.{SYSTOLIC}") / BASELINE_BAND_MMHG).alias("baseline_band"),
+        F.floor(F.col("before.usual") / BASELINE_BAND_MMHG).alias("usual_band"),
         age_band(f"before.{AGE}").alias("age_band"),
         "before.is_female",
         "is_first",

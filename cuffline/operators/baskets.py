@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuffline.functions.aggregates import sorted_set
-from cuffline.session import shuffle_partitions
+from cuffline.session import parallel_tasks
 from cuffline.sources.scratch import materialize
 
 BLOCK_ITEMS = 64
@@ -37,7 +37,7 @@ def co_occurrences(baskets: DataFrame) -> DataFrame:
         .withColumn("column", F.explode(F.sequence("row", last_block)))
         .groupBy(_block("row").alias("left"), _block("column").alias("right"))
         .agg(F.count("*").alias("weight"))
-        .repartition(shuffle_partitions(baskets.sparkSession), F.xxhash64("left", "right"))
+        .repartition(parallel_tasks(baskets.sparkSession), F.xxhash64("left", "right"))
     )
     return (
         tiles.select(F.explode("left").alias("item_a"), "right", "weight")
@@ -61,7 +61,7 @@ def frequent_sets(baskets: DataFrame, min_baskets: int, one_in: int) -> DataFram
         return stored.limit(0).selectExpr("items", "0L AS baskets", "0D AS support")
     # FP-growth takes a share and rounds up; half a basket less is safe from floating-point error.
     model = FPGrowth(
-        minSupport=(needed - 0.5) / count, numPartitions=shuffle_partitions(baskets.sparkSession)
+        minSupport=(needed - 0.5) / count, numPartitions=parallel_tasks(baskets.sparkSession)
     ).fit(stored)
     return model.freqItemsets.select(
         F.sort_array("items").alias("items"),

@@ -41,6 +41,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def parallel_tasks(spark: SparkSession) -> int:
+    """How many tasks to use where adaptive execution cannot merge needlessly small ones."""
+    if is_single_machine(spark):
+        return min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return shuffle_partitions(spark)
+
+
 def listing_settings(spark: SparkSession) -> dict[str, str]:
     """About a task per core for listing files, where Spark would start one per delivery folder."""
     tasks = max(spark.sparkContext.defaultParallelism, MIN_LISTING_TASKS)

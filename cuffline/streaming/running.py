@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cuffline.operators.merge import KEY_RANGE
 from cuffline.schema import Extract, text_schema
-from cuffline.session import is_single_machine, listing_settings, preferring
+from cuffline.session import listing_settings, parallel_tasks, preferring
 from cuffline.sources.warehouse import Warehouse
 
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -48,11 +48,8 @@ def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
 
     A query copies the session's settings when it starts, so the session is left as it was.
     """
-    settings = STATE_ON_DISK | listing_settings(spark)
-    if is_single_machine(spark):
-        # Streams cannot coalesce partitions, and by default would open 200 state stores.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with preferring(spark, settings):
+    state_partitions = {"spark.sql.shuffle.partitions": str(parallel_tasks(spark))}
+    with preferring(spark, STATE_ON_DISK | state_partitions | listing_settings(spark)):
         return writer.start()
 
 

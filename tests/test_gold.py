@@ -1,3 +1,4 @@
+import re
 from datetime import date
 
 import pytest
@@ -18,6 +19,7 @@ from cuffline.schema import (
     VISIT_ID,
     VISITS,
 )
+from cuffline.sources.scratch import materialize
 from tests.building import form, records_of, write_data_dir
 from tests.comparing import assert_same_rows, final_plan, rows_of
 
@@ -135,6 +137,15 @@ def test_consolidation_reads_only_the_lines_that_are_asked_for(spark, small_dir)
     assert [code for code in ("cod_medicamento", "cod_proced", "cod_insumo") if code in plan] == []
 
 
+def test_slices_are_found_without_copying_the_cuts_into_each_row(spark, as_if_large, consolidated):
+    widest = consolidated.withColumns({"departamento": F.col("sexo"), "distrito": F.col("sexo")})
+    plan = final_plan(gold.visit_history(materialize(widest), keep=["departamento", "distrito"]))
+    from_shuffle_to_join = plan[plan.index("Exchange") : plan.index("BroadcastHashJoin")]
+    steps = from_shuffle_to_join.splitlines()[1:]
+    # Steps of one generated stage, marked "*(n)", pass values to each other by pointer.
+    assert len(steps) > 2 and len({re.search(r"\*\(\d+\)", step)[0] for step in steps}) == 1
+
+
 def test_consolidation_shuffles_each_table_once(spark, settings, small_dir):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     plan = final_plan(gold.consolidate(Records.from_data_dir(spark, small_dir)))

@@ -150,7 +150,7 @@ def test_audit_finds_what_is_unusual_for_the_diagnosis(spark):
     # Made-up visits: even ids have high pressure and odd ids diabetes, each with its own drug.
     ids = range(400)
     drugs = {n: (n, "INSULIN", 1, 80) if n % 2 else (n, "LOSARTAN", 1, 2) for n in ids}
-    drugs[0], drugs[2] = (0, "INSULIN", 1, 2), (2, "LOSARTAN", 1, 80)
+    drugs |= {1: (1, "LOSARTAN", 1, 2), 2: (2, "LOSARTAN", 1, 80), 4: (4, "LOSARTAN", 40, 80)}
     tables = {
         VISITS: [form(n, f"P{n}", 20240101) for n in ids] * 2,
         DIAGNOSES: [(n, "E11" if n % 2 else "I10", "DEFINITIVO") for n in ids],
@@ -160,8 +160,8 @@ def test_audit_finds_what_is_unusual_for_the_diagnosis(spark):
     found = pandas_of(audit.score_visits(records_of(spark, tables))).set_index(VISIT_ID)
     assert sorted(found.index) == list(ids)
     suspects = found[found.score > 1]
-    assert suspects.reason.to_dict() == {0: "drugs", 2: "cost", 5: "procedures"}
-    assert (suspects.rarest_item[0], suspects.rarest_item[5]) == ("INSULIN", "SCAN")
+    assert suspects.reason.to_dict() == {1: "drugs", 2: "prices", 4: "amounts", 5: "procedures"}
+    assert (suspects.rarest_item[1], suspects.rarest_item[5]) == ("LOSARTAN", "SCAN")
 
 
 def test_audit_scores_every_visit_of_messy_data_once(spark, messy_dir):
