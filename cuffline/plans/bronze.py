@@ -12,6 +12,7 @@ from cuffline.schema import EXTRACTS, Catalog, Extract, text_schema
 from cuffline.session import run_together
 from cuffline.sources.datasets import literal_rows
 from cuffline.sources.extracts import DeliveredExtracts, read_uniform_csv
+from cuffline.sources.filesystem import FileSystem
 from cuffline.sources.warehouse import Folder, Table, Warehouse
 from cuffline.sources.workbooks import DeliveredWorkbooks
 
@@ -29,6 +30,7 @@ def load_extracts(warehouse: Warehouse, landing: str) -> Mapping[str, Table]:
     A rerun replaces the rows. If any table's columns would change, it raises SchemaChangedError
     before writing anything. Files with an unusable header are listed in `rejected_files`.
     """
+    _warn_of_locale(warehouse, landing)
     delivered = DeliveredExtracts(warehouse.spark, [landing], [e.file_name for e in EXTRACTS])
     records = {e.bronze_table: delivered.records(e.file_name) for e in EXTRACTS}
     for name, rows in records.items():
@@ -44,6 +46,7 @@ def load_catalogs(warehouse: Warehouse, landing: str) -> Mapping[str, Table]:
     A rerun replaces rows and schema. Damaged workbooks and sheets with an unusable header are
     listed in `rejected_sheets`.
     """
+    _warn_of_locale(warehouse, landing)
     delivered = DeliveredWorkbooks(warehouse.spark, landing, _catalog_table, catalog_column_name)
     sheets = {name: delivered.text_rows(name) for name in delivered.columns}
     warehouse.replace_tables({**sheets, REJECTED_SHEETS: delivered.rejected()})
@@ -53,6 +56,7 @@ def load_catalogs(warehouse: Warehouse, landing: str) -> Mapping[str, Table]:
 
 def load_typed_catalogs(warehouse: Warehouse, landing: str) -> Mapping[str, Folder]:
     """Load the worksheets into one folder per lower-cased sheet name, typed by their cells."""
+    _warn_of_locale(warehouse, landing)
     delivered = DeliveredWorkbooks(warehouse.spark, landing, F.lower, typed_column_name)
     folders = {name: warehouse.folder(LAYER, name) for name in delivered.columns}
     writes = [partial(folders[name].replace, delivered.typed_rows(name)) for name in folders]
@@ -105,6 +109,11 @@ def _catalog_table(sheet: Column) -> Column:
     return F.concat(F.lit(CATALOG_PREFIX), table_slug(sheet))
 
 
+def _warn_of_locale(warehouse: Warehouse, landing: str) -> None:
+    if FileSystem(warehouse.spark, landing).ascii_only:
+        log.warning("without a UTF-8 locale, Spark skips accented names below %s", landing)
+
+
 def _warn_of_rejects(report: Table) -> None:
     if count := report.read().count():
         log.warning("%d delivered inputs were rejected; see %s", count, report.name)

@@ -131,8 +131,9 @@ def _cleaned(raw: DataFrame, source: Source, cohort: Cohort) -> DataFrame:
 
 
 def _newest_lines(lines: DataFrame) -> DataFrame:
-    newest = lines.groupBy(VISIT_ID).agg(F.max(CUTOFF).alias(CUTOFF))
-    return salted_join(lines, newest, on=[VISIT_ID, CUTOFF], how="left_semi", nulls_match=True)
+    newest = lines.groupBy(VISIT_ID).agg(F.max(CUTOFF).alias("newest"))
+    is_newest = F.col(CUTOFF).eqNullSafe(F.col("newest"))
+    return salted_join(lines, newest, on=[VISIT_ID]).where(is_newest).drop("newest")
 
 
 def _keyless(rows: DataFrame, keys: Sequence[str], table_name: str) -> DataFrame:

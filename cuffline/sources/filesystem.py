@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import cached_property
 
 from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
@@ -24,6 +25,12 @@ class FileSystem:
         )
         self._base = self._client.getRawFileSystem() if wrapped else self._client
 
+    @cached_property
+    def ascii_only(self) -> bool:
+        """Whether accented names are out of reach, as on mounted disks without a UTF-8 locale."""
+        encoding = self._gateway.jvm.java.lang.System.getProperty("sun.jnu.encoding")
+        return self._client.getUri().getScheme() == "file" and encoding != "UTF-8"
+
     def qualified(self, path: str) -> str:
         """The absolute form of a path, with its scheme."""
         return self._client.makeQualified(self._path(path)).toString()

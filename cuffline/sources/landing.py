@@ -10,8 +10,8 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Replaced in file names, which must neither leave their folder nor be hidden from Spark.
-UNSAFE_IN_FILE_NAME = r"(?U)^[._]|^\z|[^\w .()-]"
+# Replaced in file names, which must stay in their folder and be visible to Spark in any locale.
+UNSAFE_IN_FILE_NAME = r"^[._]|^\z|[^\w .()-]"
 
 
 def restore_extracts(files: DataFrame, landing: str) -> None:

@@ -2,9 +2,11 @@
 
 import atexit
 import re
+import string
 import uuid
 from collections.abc import Mapping
 from functools import partial
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -21,9 +23,10 @@ class SchemaChangedError(ValueError):
     """New rows don't have the columns and types of the table they are meant for."""
 
 
-def safe_name(name: str) -> str:
+def safe_name(name: str, ascii_only: bool = False) -> str:
     """The name as a single, visible path segment. Different names stay different."""
-    return UNSAFE_IN_NAME.sub(lambda found: f"%{ord(found.group()):02X}", name) or "%"
+    escaped = UNSAFE_IN_NAME.sub(lambda found: f"%{ord(found.group()):02X}", name) or "%"
+    return quote(escaped, safe=string.printable) if ascii_only else escaped
 
 
 class Folder:
@@ -126,7 +129,7 @@ class Warehouse:
 
     def path(self, *names: str) -> str:
         """A path below the root. The names may come from data: none of them can lead outside."""
-        return "/".join([self.root, *map(safe_name, names)])
+        return "/".join([self.root, *(safe_name(name, self.files.ascii_only) for name in names)])
 
     def table(self, name: str) -> Table:
         return Table(self.spark, self.path("tables", name), f"{self.database}.{_identifier(name)}")

@@ -15,6 +15,8 @@ pytest.register_assert_rewrite("tests.comparing")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
+    # Spark's JVM inherits the locale, and needs UTF-8 to see files with accented names.
+    os.environ["LC_ALL"] = "C.UTF-8"
     session = start_session(
         "local[*]",
         {

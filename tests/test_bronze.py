@@ -136,7 +136,7 @@ def test_column_types_come_from_the_cells(spark, warehouse, tmp_path):
         [2**53 + 1, 1, "1", None, 1e30],
         [2.0, 1.5, 1],
     ]
-    landing = land(tmp_path / "landing", {"a.xlsx": workbook({"Tarifas Año": sheet})})
+    landing = land(tmp_path / "landing", {"códigos.xlsx": workbook({"Tarifas Año": sheet})})
     folders = bronze.load_typed_catalogs(warehouse, landing)
     stored = folders["tarifas año"].read().select(sheet[0])
     assert [t for _, t in stored.dtypes] == ["bigint", "double", "string", "string", "double"]

@@ -80,7 +80,10 @@ def test_a_view_follows_its_table(spark, warehouse):
     assert spark.sql(f"SELECT * FROM {warehouse.database}.v").count() == 5
 
 
-def test_names_from_data_cannot_leave_their_folder(spark, warehouse):
+@pytest.mark.parametrize("ascii_only", [False, True])
+def test_names_from_data_cannot_leave_their_folder(spark, warehouse, ascii_only):
+    warehouse.files.ascii_only |= ascii_only
+    assert warehouse.path("año").isascii() == warehouse.files.ascii_only
     names = ["..", "../x", "_hidden", "a*", "a%2A", "", "diagnóstico ", "c:d"]
     assert len(set(map(safe_name, names))) == len(names)
     for number, name in enumerate(names):
