@@ -24,16 +24,20 @@ SALT = "_salt"
 SALTS = "_salts"
 
 
-def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Mark stored rows for a broadcast join if they fit the limit, else for a sort-merge join.
+def fits_broadcast(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
+    """Whether stored rows are small enough to be sent to every executor.
 
     Files understate what they hold, so rows whose files might fit are measured as text.
     """
     stored = _stored_bytes(rows)
-    fits = stored * EXTREME_COMPRESSION <= limit_bytes or (
+    return stored * EXTREME_COMPRESSION <= limit_bytes or (
         stored <= limit_bytes and _text_bytes(rows) <= limit_bytes
     )
-    return F.broadcast(rows) if fits else rows.hint("merge")
+
+
+def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Mark stored rows for a broadcast join if they fit the limit, else for a sort-merge join."""
+    return F.broadcast(rows) if fits_broadcast(rows, limit_bytes) else rows.hint("merge")
 
 
 def null_safe_join(

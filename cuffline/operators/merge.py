@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuffline.functions.parsing import or_default
-from cuffline.operators.joins import null_safe_join, salted_join, union_all
+from cuffline.operators.joins import fits_broadcast, null_safe_join, salted_join, union_all
 from cuffline.sources.warehouse import Folder
 
 KEY_RANGE = "key_range"
@@ -42,12 +42,14 @@ class KeyedStore:
     """A table or folder whose rows are maintained by key.
 
     `placement` is an integer computed from the keys alone, so a key always lies in one partition.
-    Null is a key value like any other.
+    Null is a key value like any other. With `compact`, each partition's rows are gathered into few
+    files before they are written; turn it off where one key may have a large share of the rows.
     """
 
     store: Folder
     keys: Sequence[str]
     placement: Column
+    compact: bool = True
 
     def read(self) -> DataFrame:
         return self.store.read().drop(KEY_RANGE)
@@ -86,7 +88,10 @@ class KeyedStore:
 
     def _replace_keys(self, stored: DataFrame, load: DataFrame) -> DataFrame:
         sent = load.select(*self.keys).distinct()
-        kept = salted_join(stored, sent, on=self.keys, how="left_anti", nulls_match=True)
+        if fits_broadcast(sent):
+            kept = null_safe_join(stored, F.broadcast(sent), self.keys, "left_anti")
+        else:
+            kept = salted_join(stored, sent, on=self.keys, how="left_anti", nulls_match=True)
         return kept.unionByName(load)
 
     def _replace_keeping_first_load(self, stored: DataFrame, load: DataFrame) -> DataFrame:
@@ -104,5 +109,8 @@ class KeyedStore:
         return rows.withColumn(KEY_RANGE, partition.cast("int"))
 
     def _write(self, rows: DataFrame) -> None:
-        # Rebalancing gives small partitions one file each and shares a large one among tasks.
-        self.store.replace_partitions(self._placed(rows).hint("rebalance", KEY_RANGE), KEY_RANGE)
+        placed = self._placed(rows)
+        if self.compact:
+            # Small partitions get one file each, and a large one is shared among tasks.
+            placed = placed.hint("rebalance", KEY_RANGE)
+        self.store.replace_partitions(placed, KEY_RANGE)

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuffline.operators.joins import keep_matching, salted_join, union_all
+from cuffline.operators.joins import fits_broadcast, keep_matching, salted_join, union_all
 from cuffline.operators.merge import KeyedStore, by_hash
 from cuffline.plans import gold
 from cuffline.plans.cohort import STUDY_COHORT, Cohort
@@ -19,12 +19,13 @@ from cuffline.sources.scratch import materialize
 from cuffline.sources.warehouse import Warehouse
 
 HISTORY_TABLE = "gold_refreshed_history"
-PATIENT_BUCKETS = 16
+PATIENT_BUCKETS = 8
 
 
 def refreshed_history(warehouse: Warehouse) -> KeyedStore:
     """The learning table that `refresh_history` maintains."""
-    return KeyedStore(warehouse.table(HISTORY_TABLE), [PATIENT], by_hash(PATIENT, PATIENT_BUCKETS))
+    placement = by_hash(PATIENT, PATIENT_BUCKETS)
+    return KeyedStore(warehouse.table(HISTORY_TABLE), [PATIENT], placement, compact=False)
 
 
 def refresh_history(
@@ -62,7 +63,11 @@ def touched_patients(records: Records, load_no: int) -> DataFrame:
 
 def _of_patients(records: Records, patients: DataFrame) -> Records:
     theirs = salted_join(records.visits, patients, on=[PATIENT], how="left_semi", nulls_match=True)
-    # Once written, the visits have a known size, and few of them filter the lines at their scan.
-    visits = materialize(theirs)
-    lines = {kind: keep_matching(records[kind], visits, VISIT_ID) for kind in LINE_EXTRACTS}
-    return records.replacing({VISITS: visits, **lines})
+    narrowed = {VISITS: materialize(theirs)}
+    ids = narrowed[VISITS].select(VISIT_ID)
+    # Few visits filter the lines at their scan. Many would cost a shuffle of all lines, which is
+    # more than summarizing them does.
+    if fits_broadcast(ids):
+        for lines in LINE_EXTRACTS:
+            narrowed[lines] = records[lines].join(F.broadcast(ids), VISIT_ID, "left_semi")
+    return records.replacing(narrowed)

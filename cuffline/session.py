@@ -1,6 +1,7 @@
 """Starting a Spark session, and running independent jobs side by side in one."""
 
 import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -21,7 +22,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-_changing_settings = threading.RLock()
+_changing_settings = threading.Lock()
+_preferred_by: Counter[tuple[int, str]] = Counter()
 
 
 def start_session(
@@ -56,16 +58,24 @@ def listing_settings(spark: SparkSession) -> dict[str, str]:
 
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the session has left unset."""
+    """Apply those settings that the session has left unset, until the last such block ends."""
     with _changing_settings:
-        unset = [name for name in settings if spark.conf.get(name, None) is None]
-        for name in unset:
+        ours = [
+            name
+            for name in settings
+            if _preferred_by[id(spark), name] or spark.conf.get(name, None) is None
+        ]
+        for name in ours:
             spark.conf.set(name, settings[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
+            _preferred_by[id(spark), name] += 1
+    try:
+        yield
+    finally:
+        with _changing_settings:
+            for name in ours:
+                _preferred_by[id(spark), name] -= 1
+                if not _preferred_by[id(spark), name]:
+                    spark.conf.unset(name)
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> list:

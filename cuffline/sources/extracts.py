@@ -51,7 +51,7 @@ def read_uniform_csv(
     Spark cannot split a file whose quoted values span lines. Such a value leaves a line with an
     odd number of quotes, so files are read whole only if a parallel scan finds one.
     """
-    quotes = F.regexp_count("value", F.lit('"'))
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     spans_lines = not spark.read.text(path).where(quotes.bitwiseAND(1) == 1).isEmpty()
     return spark.read.csv(path, schema, sep, header=True, escape='"', multiLine=spans_lines)
 
@@ -93,16 +93,23 @@ class DeliveredExtracts:
         By default there is a column for every name in any of their headers.
         """
         found = self._columns.get(file_name, [])
-        fields = F.array(*map(_field, range(len(found)))).cast("array<string>")
-        records = self._by_position.where(F.col("_metadata.file_name") == file_name).select(
-            F.col("_metadata.file_path").alias(SOURCE_FILE), fields.alias("fields")
+        fields = F.array(self._by_position.columns[: len(found) + 1]).cast("array<string>")
+        records = (
+            self._by_position.where(F.col("_metadata.file_name") == file_name)
+            .select(F.col("_metadata.file_path").alias(SOURCE_FILE), fields.alias("fields"))
+            .withColumn("fields", _without_carriage_return(F.col("fields")))
         )
         layouts = self._accepted.where(F.col("target") == file_name)
         return name_fields(records, layouts, [SOURCE_FILE], found if columns is None else columns)
 
     @cached_property
     def _by_position(self) -> DataFrame:
-        width = max(map(len, self._columns.values()), default=0) + 1
+        """All records, two fields wider than any header.
+
+        The first spare field shows where a line ends. The second is never selected, which makes
+        Spark pad short records rather than take its slow path for malformed ones.
+        """
+        width = max(map(len, self._columns.values()), default=0) + 2
         reader = self._spark.read.schema(text_schema(f"_c{i}" for i in range(width)))
         with preferring(self._spark, listing_settings(self._spark)):
             return reader.options(**self._options).csv(self._paths, header=True, escape='"')
@@ -127,8 +134,12 @@ class DeliveredExtracts:
         )
 
 
-def _field(position: int) -> Column:
-    """A positional field. Lines are split at LF, so the last field of a CRLF line ends in CR."""
-    value, following = f"_c{position}", f"_c{position + 1}"
-    shortened = f"nullif(left({value}, length({value}) - 1), '')"
-    return F.expr(rf"if({following} IS NULL AND endswith({value}, '\r'), {shortened}, {value})")
+def _without_carriage_return(fields: Column) -> Column:
+    """Lines are split at LF, so the last field of a CRLF line still ends in CR."""
+
+    def mend(value: Column, position: Column) -> Column:
+        ends_line = value.endswith("\r") & F.get(fields, position + 1).isNull()
+        shortened = F.when(value != "\r", F.left(value, F.length(value) - 1))
+        return F.when(ends_line, shortened).otherwise(value)
+
+    return F.transform(fields, mend)

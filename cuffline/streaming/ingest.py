@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cuffline.schema import Extract, text_schema
+from cuffline.session import listing_settings, preferring
 from cuffline.sources.datasets import literal_rows
 from cuffline.sources.extracts import DeliveredExtracts
 from cuffline.sources.layouts import SOURCE_FILE
@@ -53,13 +54,14 @@ def ingest_files(
 
     if not landed.exists():
         store(landed, literal_rows(spark, text_schema(columns)), 0)
-    files = spark.readStream.load(
-        landing,
-        "binaryFile",
-        FILE_SCHEMA,
-        recursiveFileLookup=True,
-        pathGlobFilter=extract.file_name,
-        maxFilesPerTrigger=files_per_batch,
-    )
+    with preferring(spark, listing_settings(spark)):
+        files = spark.readStream.load(
+            landing,
+            "binaryFile",
+            FILE_SCHEMA,
+            recursiveFileLookup=True,
+            pathGlobFilter=extract.file_name,
+            maxFilesPerTrigger=files_per_batch,
+        )
     paths = files.select("path")
     return checkpointed(paths, warehouse, f"landed_{extract.name}").foreachBatch(append)

@@ -49,15 +49,16 @@ def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     A query copies the session's settings when it starts, so the session is left as it was.
     """
     state_partitions = {"spark.sql.shuffle.partitions": str(parallel_tasks(spark))}
-    with preferring(spark, STATE_ON_DISK | state_partitions | listing_settings(spark)):
+    with preferring(spark, STATE_ON_DISK | state_partitions):
         return writer.start()
 
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     """Process everything that has landed since the job last ran, and return the stopped query."""
-    query = start(spark, writer.trigger(availableNow=True))
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    with preferring(spark, listing_settings(spark)):
+        query = start(spark, writer.trigger(availableNow=True))
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
     return query

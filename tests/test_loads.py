@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from cuffline.plans import gold, merges, refresh
 from cuffline.plans.records import Records
 from cuffline.schema import (
@@ -57,7 +59,9 @@ def test_a_later_load_corrects_visits_lines_and_catalogs(spark, warehouse):
     assert json.loads(visit[1])["codigo_anonimizado"] == "B" and visit[2] == 1
 
 
-def test_a_refresh_recomputes_only_the_patients_it_touches(spark, warehouse):
+@pytest.mark.parametrize("few_visits", [True, False])
+def test_a_refresh_recomputes_only_touched_patients(spark, warehouse, monkeypatch, few_visits):
+    monkeypatch.setattr(refresh, "fits_broadcast", lambda _: few_visits)
     first = {
         VISITS: [
             form(1, "late visit", 20240301, 150, 90),

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from cuffline.operators import merge
 from cuffline.operators.merge import KeyedStore
 from cuffline.plans import monthly
 from cuffline.sources import scratch
@@ -31,7 +32,11 @@ def target(request, warehouse) -> KeyedStore:
     return KeyedStore(store, ["key"], F.floor(F.col("key") / 10))
 
 
-def test_upsert_replaces_whole_keys_and_rewrites_only_their_partitions(spark, target):
+@pytest.mark.parametrize("few_keys", [True, False])
+def test_upsert_replaces_whole_keys_and_rewrites_only_their_partitions(
+    spark, target, monkeypatch, few_keys
+):
+    monkeypatch.setattr(merge, "fits_broadcast", lambda _: few_keys)
     target.upsert(frame(spark, [(1, "a"), (1, "b"), (2, "c"), (11, "d"), (None, "e")], PAIRS))
     untouched = {file for file in data_files(target.store) if "key_range=1" in file}
     load = frame(spark, [(1, None), (21, "f"), (None, "g")], PAIRS)
