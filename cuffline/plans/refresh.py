@@ -13,10 +13,10 @@ from cuffline.plans.cohort import STUDY_COHORT, Cohort
 from cuffline.plans.merges import LOAD_NO
 from cuffline.plans.records import Records
 from cuffline.plans.silver import clean
-from cuffline.schema import LINE_EXTRACTS, PATIENT, VISIT_ID, VISITS, Extract
+from cuffline.schema import EXTRACTS, LINE_EXTRACTS, PATIENT, VISIT_ID, VISITS, Extract
 from cuffline.session import run_together
 from cuffline.sources.scratch import materialize
-from cuffline.sources.warehouse import Warehouse
+from cuffline.sources.warehouse import Table, Warehouse
 
 HISTORY_TABLE = "gold_refreshed_history"
 PATIENT_BUCKETS = 8
@@ -28,6 +28,12 @@ def refreshed_history(warehouse: Warehouse) -> KeyedStore:
     return KeyedStore(warehouse.table(HISTORY_TABLE), [PATIENT], placement, compact=False)
 
 
+def loaded_records(warehouse: Warehouse) -> Records:
+    """The typed rows of all loads so far, each with its load's number, and the stored catalogs."""
+    loads = {extract: _loads_table(warehouse, extract).read() for extract in EXTRACTS}
+    return Records.from_silver(warehouse).replacing(loads)
+
+
 def refresh_history(
     warehouse: Warehouse,
     extracts: Mapping[Extract, DataFrame],
@@ -43,10 +49,10 @@ def refresh_history(
 
     def add(extract: Extract) -> None:
         rows = clean(extracts[extract], extract, cohort).withColumn(LOAD_NO, F.lit(load_no))
-        warehouse.table(extract.silver_table).replace_partitions(rows, LOAD_NO)
+        _loads_table(warehouse, extract).replace_partitions(rows, LOAD_NO)
 
     run_together(warehouse.spark, [partial(add, extract) for extract in extracts])
-    records, target = Records.from_silver(warehouse), refreshed_history(warehouse)
+    records, target = loaded_records(warehouse), refreshed_history(warehouse)
     if target.store.exists():
         records = _of_patients(records, touched_patients(records, load_no))
     consolidated = materialize(gold.consolidate(records).drop(LOAD_NO))
@@ -61,6 +67,10 @@ def touched_patients(records: Records, load_no: int) -> DataFrame:
     return records.visits.where(is_new).unionByName(with_new_lines).select(PATIENT).distinct()
 
 
+def _loads_table(warehouse: Warehouse, extract: Extract) -> Table:
+    return warehouse.table(f"{extract.silver_table}_by_load")
+
+
 def _of_patients(records: Records, patients: DataFrame) -> Records:
     theirs = salted_join(records.visits, patients, on=[PATIENT], how="left_semi", nulls_match=True)
     narrowed = {VISITS: materialize(theirs)}

@@ -5,9 +5,7 @@ import json
 import pytest
 
 from cuffline.plans import gold, merges, refresh
-from cuffline.plans.records import Records
 from cuffline.schema import (
-    DIAGNOSIS_CATALOG,
     EXTRACTS,
     MEDICATION_CATALOG,
     MEDICATIONS,
@@ -80,12 +78,12 @@ def test_a_refresh_recomputes_only_touched_patients(spark, warehouse, monkeypatc
         raw = {extract: raw_frame(spark, extract, load.get(extract, [])) for extract in EXTRACTS}
         refresh.refresh_history(warehouse, raw, load_no)
 
-    records_of(spark, {}).store(warehouse, [DIAGNOSIS_CATALOG, MEDICATION_CATALOG])
+    records_of(spark, {}).store(warehouse, gold.INPUTS)
     refresh_with(first, 1)
     everything = {e: first.get(e, []) + second.get(e, []) for e in EXTRACTS}
     rebuilt = rows_of(gold.visit_history(gold.consolidate(records_of(spark, everything))))
     for _ in range(2):
         refresh_with(second, 2)
         assert_same_rows(refresh.refreshed_history(warehouse).read(), rebuilt)
-    touched = refresh.touched_patients(Records.from_silver(warehouse), 2)
+    touched = refresh.touched_patients(refresh.loaded_records(warehouse), 2)
     assert_same_rows(touched, [("late visit",), ("new line",), (None,)])
