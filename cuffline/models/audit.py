@@ -5,6 +5,7 @@ figure of a peer group is blended with that of the whole service, the more so th
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,10 +28,12 @@ from cuffline.schema import (
     VISIT_DATE,
     VISIT_ID,
 )
+from cuffline.session import run_together
 from cuffline.sources.scratch import materialize
 
 SERVICE = (SERVICE_CODE,)
 PEERS = (SERVICE_CODE, DIAGNOSIS)
+LEVELS = {"service": SERVICE, "peers": PEERS}
 ITEM_KINDS = ("drugs", "procedures", "supplies")
 ASPECTS = (*ITEM_KINDS, "amounts", "prices")
 
@@ -63,12 +66,12 @@ def score_visits(records: Records) -> DataFrame:
         .fillna(0.0, [*ITEM_KINDS, "total_cost", "usual_cost"])
         .withColumns(aspects | {"amounts": usual, "prices": billed - usual})
     )
-    compared = measured
-    for level, keys in (("service", SERVICE), ("peers", PEERS)):
-        moments = [F.avg(aspect).alias(aspect) for aspect in ASPECTS]
-        moments += [F.var_pop(aspect).alias(f"{aspect}_variance") for aspect in ASPECTS]
-        summary = F.struct(F.count("*").alias("visits"), *moments).alias(level)
-        compared = _with_figure(compared, measured, keys, summary)
+    moments = [F.avg(aspect).alias(aspect) for aspect in ASPECTS]
+    moments += [F.var_pop(aspect).alias(f"{aspect}_variance") for aspect in ASPECTS]
+    summary = F.struct(F.count("*").alias("visits"), *moments)
+    compared = _with_figures(
+        measured, [measured.groupBy(*keys).agg(summary.alias(at)) for at, keys in LEVELS.items()]
+    )
 
     deviations = {f"{aspect}_z": _deviation(aspect) for aspect in ASPECTS}
     score = F.sqrt(sum(F.greatest(name, F.lit(0.0)) ** 2 for name in deviations))
@@ -108,12 +111,12 @@ def _item_totals(records: Records, visits: DataFrame) -> DataFrame:
     is_priced = (F.col(QUANTITY) > 0) & (F.col(COST) > 0)
     usual_price = F.exp(F.avg(F.when(is_priced, F.log(COST) - F.log(QUANTITY))))
     usual_cost = F.when(is_priced, F.col(QUANTITY) * F.col("usual_price")).otherwise(F.col(COST))
-    counted = _with_figure(items, items, ("kind", "code"), usual_price.alias("usual_price"))
+    figures = [items.groupBy("kind", "code").agg(usual_price.alias("usual_price"))]
     others = F.count("*") - 1
-    for level, keys in (("service", SERVICE), ("peers", PEERS)):
-        counted = _with_figure(counted, visits, keys, others.alias(f"{level}_visits"))
-        item_keys = (*keys, "kind", "code")
-        counted = _with_figure(counted, items, item_keys, others.alias(f"{level}_uses"))
+    for level, keys in LEVELS.items():
+        figures.append(visits.groupBy(*keys).agg(others.alias(f"{level}_visits")))
+        figures.append(items.groupBy(*keys, "kind", "code").agg(others.alias(f"{level}_uses")))
+    counted = _with_figures(items, figures)
 
     in_service = (F.col("service_uses") + 0.5) / (F.col("service_visits") + 1)
     share = (F.col("peers_uses") + SERVICE_WEIGHT * in_service) / (
@@ -132,12 +135,14 @@ def _item_totals(records: Records, visits: DataFrame) -> DataFrame:
     )
 
 
-def _with_figure(
-    rows: DataFrame, population: DataFrame, keys: Sequence[str], figure: Column
-) -> DataFrame:
-    """Add an aggregate of each row's group. A window would put the commonest group in one task."""
-    figures = materialize(population.groupBy(*keys).agg(figure))
-    return null_safe_join(rows, broadcast_if_small(figures), keys)
+def _with_figures(rows: DataFrame, figures: Sequence[DataFrame]) -> DataFrame:
+    """Add aggregates, each given as its group's keys and one last column, to the groups' rows.
+
+    A window would do the same, but with the commonest group in a single task.
+    """
+    for stored in run_together(rows.sparkSession, [partial(materialize, f) for f in figures]):
+        rows = null_safe_join(rows, broadcast_if_small(stored), stored.columns[:-1])
+    return rows
 
 
 def _deviation(aspect: str) -> Column:
