@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuffline.operators.joins import union_all
-from cuffline.sources.scratch import materialize
+from cuffline.sources.scratch import Iterations, materialize
 
 STEPS_PER_WRITE = 6
 
@@ -33,7 +33,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     start = edges.groupBy("node").agg(
         F.least("node", F.min("neighbour")).alias("component"), F.count("*").alias("degree")
     )
-    labels = materialize(start)
+    iterations = Iterations(links.sparkSession)
+    labels = iterations.advance(start)
     while True:
         pointers = labels.select("node", "component")
         onward = pointers.toDF("component", "offer")
@@ -45,7 +46,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             .join(pointers, "node")
             .select(F.explode(F.array("node", "component")).alias("node"), "offer")
         )
-        labels = materialize(
+        labels = iterations.advance(
             union_all([labels, shortcuts, heard])
             .groupBy("node")
             .agg(
@@ -90,11 +91,12 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     states = strengths.withColumns(
         {"score": F.lit(uniform), "older": F.lit(None).cast("double"), "stretch": F.lit(2.0)}
     )
+    iterations = Iterations(links.sparkSession)
     while True:
         for _ in range(STEPS_PER_WRITE):
             # States leave a step partitioned by node, so the next one needs no further exchange.
             arriving = steps.join(states.hint("shuffle_hash"), "node")
             states = arriving.groupBy(F.col("neighbour").alias("node")).agg(*advanced)
-        states = materialize(states)
+        states = iterations.advance(states)
         if states.where(moving).isEmpty():
             return strengths.join(states.select("node", "score"), "node")

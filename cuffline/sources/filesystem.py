@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import cached_property
 
 from py4j.java_gateway import is_instance_of
@@ -88,20 +88,20 @@ class FileSystem:
 
     def session_folder(self, parent: str, label: str) -> str:
         """Make a new folder that is removed when the Spark application ends."""
-        folder = self._new_folder(parent, label)
+        folder = self.new_folder(parent, label)
         self._client.deleteOnExit(self._path(folder))
         return folder
 
     @contextmanager
     def temporary_folder(self, parent: str, label: str) -> Iterator[str]:
         """Make a new folder that is removed when the block ends."""
-        folder = self._new_folder(parent, label)
-        try:
-            yield folder
-        finally:
-            self._client.delete(self._path(folder), True)
+        with ExitStack() as block:
+            yield self.new_folder(parent, label, removed_by=block)
 
-    def _new_folder(self, parent: str, label: str) -> str:
+    def new_folder(self, parent: str, label: str, removed_by: ExitStack | None = None) -> str:
+        """Make a folder with a fresh name, to be removed when `removed_by` is closed."""
         folder = self.qualified(f"{parent}/{label}-{uuid.uuid4().hex}")
         self._client.mkdirs(self._path(folder))
+        if removed_by is not None:
+            removed_by.callback(self._client.delete, self._path(folder), True)
         return folder

@@ -1,6 +1,7 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder to outlive executors."""
 
 import tempfile
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,3 +39,18 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     folder = folder or scratch_folder(spark, "rows")
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+class Iterations:
+    """Stores the state of an iterative job, removing each state once the next one is written."""
+
+    def __init__(self, spark: SparkSession):
+        self._root = scratch_folder(spark, "iterations")
+        self._files = FileSystem(spark, self._root)
+        self._current = ExitStack()
+
+    def advance(self, state: DataFrame) -> DataFrame:
+        """Materialize the next state. The one returned before can no longer be read."""
+        with self._current.pop_all():
+            folder = self._files.new_folder(self._root, "state", removed_by=self._current)
+            return materialize(state, folder)
