@@ -9,7 +9,7 @@ A store is a folder of two Parquet datasets:
   `block_tokens` tokens, each of which can be decoded without the others.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate
 
 import numpy as np
@@ -28,8 +28,9 @@ from cuffline.sources.scratch import materialize, shared_root
 CODE = "token long, bits int"
 CONTENTS = "part int, n_tokens long, doc_ids array<long>, lengths array<long>"
 SEGMENTS = f"{CONTENTS}, start long, block_tokens int, checkpoints array<long>, payload binary"
-TOKENIZED = f"{CONTENTS}, offset long, ids binary, counts map<int, long>"
+TOKENIZED = f"{CONTENTS}, offset long, ids binary, counts binary"
 DOCUMENTS = "doc_id long, start long, ids array<int>"
+COUNT_SUBTOTALS = 32
 
 
 def write_tokens(
@@ -112,12 +113,9 @@ def _tokenize(docs: DataFrame, encoder: Callable[[], TextEncoder], end_id: int)
                 "ids": pack(ids),
             }
             offset += len(ids)
-            earlier, counts = counts, np.bincount(ids, minlength=len(counts))
-            counts[: len(earlier)] += earlier
+            counts = _added([counts, np.bincount(ids)])
         if segment:
-            used = np.flatnonzero(counts)
-            segment["counts"] = list(zip(used.tolist(), counts[used].tolist()))
-            yield pa.RecordBatch.from_pylist([segment], fields)
+            yield pa.RecordBatch.from_pylist([segment | {"counts": pack(counts)}], fields)
 
     by_id = F.col("doc_id").asc_nulls_last()
     return (
@@ -130,12 +128,30 @@ def _tokenize(docs: DataFrame, encoder: Callable[[], TextEncoder], end_id: int)
 
 
 def _token_counts(tokenized: DataFrame) -> np.ndarray:
-    """How often each id occurs in the corpus. The tokenizer's vocabulary bounds the result."""
-    totals = tokenized.select(F.explode("counts")).groupBy("key").sum("value").toArrow()
-    tokens, occurrences = (column.to_numpy() for column in totals.columns)
-    counts = np.zeros(tokens.max(initial=-1) + 1, np.int64)
-    counts[tokens] = occurrences
-    return counts
+    """How often each id occurs. The parts' counts are added in a tree with COUNT_SUBTOTALS nodes."""
+
+    def total(parts: pa.Table) -> np.ndarray:
+        return _added(unpack(counts.as_py()) for counts in parts["counts"])
+
+    def subtotal(parts: pa.Table) -> pa.Table:
+        return pa.table({"counts": [pack(total(parts))]})
+
+    return total(
+        tokenized.select((F.col("part") % COUNT_SUBTOTALS).alias("branch"), "counts")
+        .where(F.col("counts").isNotNull())
+        .groupBy("branch")
+        .applyInArrow(subtotal, "counts binary")
+        .toArrow()
+    )
+
+
+def _added(vectors: Iterable[np.ndarray]) -> np.ndarray:
+    """The sum of vectors, of which the shorter ones continue with zeros."""
+    total = np.zeros(0, np.int64)
+    for vector in vectors:
+        total = np.pad(total, (0, max(len(vector) - len(total), 0)))
+        total[: len(vector)] += vector.astype(np.int64)
+    return total
 
 
 def _encode(tokenized: DataFrame, lengths: np.ndarray, block_tokens: int) -> DataFrame:
