@@ -2,6 +2,7 @@
 
 import os
 import re
+import string
 from itertools import chain, islice
 from pathlib import Path
 
@@ -15,8 +16,7 @@ from cuffline.llm.batches import split_words
 
 REMEMBERED_WORDS = 1_000_000
 ID_BYTES = 4
-PUNCTUATION = ".,;:!?"
-LATIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 # Made up to show whether a tokenizer's ids depend on case or on the white space around a word.
 PROBE = " It's  a\tTEST,\n\nisn't it?!\r\n 12 345 (Größe) Été. unforeseeably ́e 東京 ... "
 
@@ -40,10 +40,11 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._remembered: dict[str, bytes] = {}
+        letters = filter(LATIN_WORD.fullmatch, map(chr, range(256)))
+        self._spelling = {ord(letter): self._as_the_model_sees(letter) for letter in letters}
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        stands_apart = re.compile(rf"\S*[^\s{LATIN_LETTERS}{PUNCTUATION}]\S*").fullmatch
         probe = pa.array([PROBE])
-        self.works_by_word = all(map(stands_apart, added)) and np.array_equal(
+        self.works_by_word = all(map(_is_never_cut, added)) and np.array_equal(
             self._by_word(probe)[1], self._whole(probe)[1]
         )
 
@@ -51,13 +52,19 @@ class TextEncoder:
         """The offsets and ids of the texts. A null has no ids."""
         return self._by_word(texts) if self.works_by_word else self._whole(texts)
 
+    def _as_the_model_sees(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = normalizer.normalize_str(letter) if normalizer else letter
+        parts = splitter.pre_tokenize_str(letter) if splitter else [(letter, None)]
+        return "".join(part for part, _ in parts)
+
     def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return _end_to_end(self._tokenize(texts.fill_null("").to_pylist()))
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts.cast(pa.string()))
-        stems = pc.ascii_rtrim(words.vocabulary, PUNCTUATION)
-        is_plain = pc.match_substring_regex(stems, f"^[{LATIN_LETTERS}]+$")
+        stems = pc.ascii_rtrim(words.vocabulary, string.punctuation)
+        is_plain = pc.match_substring_regex(stems, f"^{LATIN_WORD.pattern}$")
         folded = pc.if_else(is_plain, pc.ascii_lower(words.vocabulary), words.vocabulary)
         starts, data = arrays.from_binary(folded)
         cuts = np.repeat(starts, 2)[:-1]
@@ -83,11 +90,12 @@ class TextEncoder:
         return pa.array(known, pa.large_binary())
 
     def _learn(self, words: list[str]) -> None:
-        """Words of the letters a to z need no normalising or splitting, only the model."""
+        """Words of Latin letters are normalised letter by letter and go straight to the model."""
         bare, others, model = [], [], self._tokenizer.model
         for word in words:
-            (bare if word.isascii() and word.isalpha() else others).append(word)
-        lists = [[token.id for token in model.tokenize(word)] for word in bare]
+            (bare if LATIN_WORD.fullmatch(word) else others).append(word)
+        spelled = (word.translate(self._spelling) for word in bare)
+        lists = [[token.id for token in model.tokenize(word)] for word in spelled]
         offsets, ids = _end_to_end(lists + self._tokenize(others))
         packed = arrays.to_binary(offsets * ID_BYTES, ids).to_numpy(zero_copy_only=False)
         self._remembered.update(zip(bare + others, packed))
@@ -97,6 +105,12 @@ class TextEncoder:
         return [encoding.ids for encoding in encodings]
 
 
+def _is_never_cut(token: str) -> bool:
+    """Whether an added token always reaches the tokenizer in one piece."""
+    stem = token.rstrip(string.punctuation)
+    return token.split() == [token] and bool(stem) and not LATIN_WORD.fullmatch(stem)
+
+
 def _end_to_end(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.fromiter(map(len, lists), np.int64, len(lists))
     return arrays.offsets_of(lengths), np.fromiter(chain.from_iterable(lists), np.int32)
