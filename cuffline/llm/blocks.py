@@ -11,15 +11,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cuffline.llm.arrays import offsets_of, pack, run_starts, unpack
 from cuffline.llm.batches import Columns, arrow_schema, slices
+from cuffline.operators.joins import broadcast_if_small
 from cuffline.session import shuffle_partitions
 from cuffline.sources.scratch import materialize
 
 BLOCK_BYTES = 4 * 1024 * 1024
+BLOCKS_PER_TASK = 3
 KEYS_PER_SHARD = 1_000_000
 BYTES_PER_WORD = 6
 
@@ -31,6 +33,7 @@ class Blocks(NamedTuple):
     """Stored rows (block, content). A row keeps its place in its block, whatever its id is."""
 
     rows: DataFrame
+    n_blocks: int
     text_bytes: int
 
     @classmethod
@@ -39,12 +42,20 @@ class Blocks(NamedTuple):
         limit = BLOCK_BYTES
 
         def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in slices(batches, limit=limit):
-                yield pa.record_batch([[_serialize(part)], [part.nbytes]], ["content", "bytes"])
-
-        blocks = rows.mapInArrow(compress, "content binary, bytes long")
-        stored = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
-        return cls(stored.select("block", "content"), stored.agg(F.sum("bytes")).first()[0] or 0)
+            for place, part in enumerate(slices(batches, limit=limit)):
+                block = {"place": [place], "content": [_serialize(part)], "bytes": [part.nbytes]}
+                yield pa.record_batch(block)
+
+        blocks = rows.mapInArrow(compress, "place long, content binary, bytes long")
+        stored = materialize(blocks.withColumn("task", F.spark_partition_id()))
+        # Blocks are numbered without gaps, so that they can be dealt out evenly.
+        tasks = stored.groupBy("task").agg(F.count("*"), F.sum("bytes")).toArrow()
+        task_ids, counts, sizes = (column.to_numpy() for column in tasks.columns)
+        firsts = pa.table({"task": task_ids, "first": offsets_of(counts)[:-1]})
+        numbered = stored.join(
+            broadcast_if_small(rows.sparkSession.createDataFrame(firsts)), "task"
+        ).select((F.col("first") + F.col("place")).alias("block"), "content")
+        return cls(numbered, int(counts.sum()), int(sizes.sum()))
 
     def shards(self, keys_per_word: float) -> int:
         """Into how many ranges to cut the keys, so that each fits a task's memory."""
@@ -72,8 +83,13 @@ class Blocks(NamedTuple):
             columns = compute(_deserialize(own["content"][0]), received)
             return _table(columns, own["block"][0], fields)
 
-        own = self.rows.toDF("block", "content").groupBy("block")
-        return own.cogroup(mail.groupBy("block")).applyInArrow(run, schema)
+        return self._by_block(self.rows).cogroup(self._by_block(mail)).applyInArrow(run, schema)
+
+    def _by_block(self, rows: DataFrame) -> GroupedData:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max(math.ceil(self.n_blocks / BLOCKS_PER_TASK), min(self.n_blocks, cores), 1)
+        dealt = rows.withColumn("task", (F.col("block") % tasks).cast("int"))
+        return dealt.repartitionById(tasks, "task").groupBy("task", "block")
 
 
 def ask(keys: np.ndarray, counts: np.ndarray, shards: int) -> Columns:
