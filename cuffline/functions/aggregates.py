@@ -23,3 +23,9 @@ def money_sum(amounts: Column | str) -> Column:
 def sorted_set(name: Column | str) -> Column:
     """The different non-null values in code-point order. For codes and names, which are finite."""
     return F.sort_array(F.collect_set(name))
+
+
+def checksum(*names: str) -> Column:
+    """A sum of the rows' hashes, which tells repeats and the places of nulls apart."""
+    nulls = [F.col(name).isNull() for name in names]
+    return F.sum(F.xxhash64(*names, *nulls).cast("decimal(28, 0)"))

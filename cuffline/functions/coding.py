@@ -1,5 +1,7 @@
 """The study's codes for sex, diagnosis certainty, yes/no answers and age."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,11 @@ HYPERTENSION_STEM = "HIPERTENS"
 PLAUSIBLE_AGES = (0, 120)
 
 
+def person_code(name: str) -> Column:
+    """A patient code in capitals. Some forms give the same person's code in lower case."""
+    return F.translate(name, string.ascii_lowercase, string.ascii_uppercase)
+
+
 def sex_code(name: str) -> Column:
     """F where the text contains FEMENINO in capitals; M for everything else, null included."""
     return F.when(F.col(name).contains("FEMENINO"), "F").otherwise("M")

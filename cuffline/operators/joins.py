@@ -1,5 +1,6 @@
 """Joins and unions with the safeguards that large, skewed inputs need."""
 
+import math
 import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -84,6 +85,28 @@ def salted_join(
     return rows.drop(SALT)
 
 
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Join to one stored row per key, nulls matching: by broadcast if they fit, else salted."""
+    if fits_broadcast(lookup):
+        return null_safe_join(rows, F.broadcast(lookup), on, how)
+    return salted_join(rows, lookup, on=on, how=how, nulls_match=True)
+
+
+def join_by_file(rows: DataFrame, details: DataFrame, path: str) -> DataFrame:
+    """Join the rows of files to stored details of each file, without shuffling the rows.
+
+    The files are taken in as many groups as it takes for each group's details to fit a broadcast.
+    If `path` is the scan's file path, Spark prunes by it, and still reads each file once.
+    """
+    fits = fits_broadcast(details, BROADCAST_LIMIT_BYTES)
+    groups = 1 if fits else math.ceil(2 * _text_bytes(details) / BROADCAST_LIMIT_BYTES) + 1
+    group = F.pmod(F.xxhash64(path), F.lit(groups))
+    return union_all(
+        rows.where(group == number).join(F.broadcast(details.where(group == number)), path)
+        for number in range(groups)
+    )
+
+
 def keep_matching(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs among the others, each once. A null key matches nothing."""
     return salted_join(rows, others.select(key).distinct(), on=[key], how="left_semi")

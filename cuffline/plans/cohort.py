@@ -11,20 +11,24 @@ from cuffline.schema import DEPARTMENT, DISTRICT
 
 @dataclass(frozen=True)
 class Cohort:
-    """A district of a department. The department matches exactly, the district in any case."""
+    """A department, matched exactly, or one of its districts, matched in any case."""
 
     department: str
-    district: str
+    district: str | None = None
 
     def in_department(self) -> Column:
         return F.col(DEPARTMENT) == self.department
 
     def includes(self) -> Column:
         """Forms whose district contains the name, which admits padding and zone suffixes."""
+        if self.district is None:
+            return self.in_department()
         return self.in_department() & F.lower(DISTRICT).contains(self.district.lower())
 
     def includes_exactly(self) -> Column:
         """Forms whose district is the name and nothing else."""
+        if self.district is None:
+            return self.in_department()
         return self.in_department() & (F.lower(DISTRICT) == self.district.lower())
 
 

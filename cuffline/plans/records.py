@@ -20,21 +20,28 @@ from cuffline.schema import (
     Catalog,
     Extract,
 )
-from cuffline.sources.datasets import read_raw
+from cuffline.sources.datasets import folder_fingerprint, read_raw
 from cuffline.sources.warehouse import Table, Warehouse
 
 Source = Extract | Catalog
 
 
 class Records:
-    """What the gold layer and the analyses start from. Each table is opened on first use."""
+    """What the gold layer and the analyses start from. Each table is opened on first use.
 
-    def __init__(self, load: Callable[[Source], DataFrame]):
+    `origin` describes what the tables are made from, so that a resumed run can notice a change.
+    """
+
+    def __init__(self, load: Callable[[Source], DataFrame], origin: Callable[[], str] = str):
         self._load = cache(load)
+        self.origin = origin
 
     @classmethod
     def from_raw(
-        cls, read: Callable[[Source], DataFrame], cohort: Cohort = STUDY_COHORT
+        cls,
+        read: Callable[[Source], DataFrame],
+        cohort: Cohort = STUDY_COHORT,
+        origin: Callable[[], str] = str,
     ) -> "Records":
         """Types the all-text tables that `read` returns."""
 
@@ -42,14 +49,15 @@ class Records:
             raw = read(source)
             return clean(raw, source, cohort) if isinstance(source, Extract) else raw
 
-        return cls(load)
+        return cls(load, lambda: f"{cohort} {origin()}")
 
     @classmethod
     def from_data_dir(
         cls, spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT
     ) -> "Records":
         """Types the raw Parquet tables of a data folder."""
-        return cls.from_raw(partial(read_raw, spark, data_dir), cohort)
+        files = partial(folder_fingerprint, spark, data_dir)
+        return cls.from_raw(partial(read_raw, spark, data_dir), cohort, files)
 
     @classmethod
     def from_bronze(cls, warehouse: Warehouse, cohort: Cohort = STUDY_COHORT) -> "Records":
@@ -59,11 +67,11 @@ class Records:
     @classmethod
     def from_silver(cls, warehouse: Warehouse) -> "Records":
         """Reads, by name, the tables that `store` has written."""
-        return cls(lambda source: warehouse.table(_stored_name(source)).read())
+        return cls(lambda source: warehouse.table(stored_name(source)).read())
 
     def store(self, warehouse: Warehouse, sources: Iterable[Source]) -> Mapping[str, Table]:
         """Write the given tables, replacing rows and schema."""
-        return warehouse.replace_tables({_stored_name(source): self[source] for source in sources})
+        return warehouse.replace_tables({stored_name(source): self[source] for source in sources})
 
     def replacing(self, tables: Mapping[Source, DataFrame]) -> "Records":
         """These records with some of their tables exchanged."""
@@ -106,5 +114,5 @@ class Records:
         return rows.join(broadcast_if_small(self.names(catalog).toDF(code, name)), code, "left")
 
 
-def _stored_name(source: Source) -> str:
+def stored_name(source: Source) -> str:
     return source.silver_table if isinstance(source, Extract) else source.table

@@ -66,7 +66,7 @@ def clean(raw: DataFrame, extract: Extract, cohort: Cohort = STUDY_COHORT) -> Da
     if extract == DIAGNOSES:
         return type_diagnoses(raw)
     if extract == PROCEDURES:
-        return type_items(raw, extract).withColumnRenamed(extract.code, PROCEDURE).drop(COST)
+        return priced_procedures(raw).drop(COST)
     return type_items(raw, extract)
 
 
@@ -114,6 +114,11 @@ def type_items(
     return lines.select(_typed(VISIT_ID), extract.code, _typed(QUANTITY), _typed(COST), *keep)
 
 
+def priced_procedures(lines: DataFrame) -> DataFrame:
+    """Typed procedure lines with their cost, which the silver table leaves out."""
+    return type_items(lines, PROCEDURES).withColumnRenamed(PROCEDURES.code, PROCEDURE)
+
+
 def prepare_catalog(rows: DataFrame, catalog: Catalog) -> DataFrame:
     """A catalog as silver holds it: diagnoses get a plainer name column, drugs a presentation."""
     if catalog == DIAGNOSIS_CATALOG:

@@ -31,6 +31,8 @@ CUTOFF = "fecha_corte"
 DIAGNOSIS = "coddia"
 DIAGNOSIS_TYPE = "tipo_diagnostico"
 DRUG = "cod_medicamento"
+DRUG_GROUP = "grupo"
+DRUG_CLASS = "clase"
 PROCEDURE = "cod_procedimiento"
 SUPPLY = "cod_insumo"
 QUANTITY = "cantidad_entregada"
@@ -108,6 +110,16 @@ class LineExtract(Extract):
         return self.columns[1]
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A table that is kept beside the deliveries."""
+
+    table: str
+    columns: tuple[str, ...]
+
+
+DRUG_CLASSES = Lookup("medication_classes", (DRUG, DRUG_GROUP, DRUG_CLASS))
+
 DIAGNOSIS_CATALOG = Catalog("diagnosis", "diagnostico", (DIAGNOSIS, "c10_nombre"))
 MEDICATION_CATALOG = Catalog(
     "medication", "medicamentos", ("cod_medicamentos", "nombre_medicamento", "presentacion")

@@ -4,21 +4,24 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cuffline.schema import Catalog, Extract, text_schema
+from cuffline.functions.aggregates import checksum
+from cuffline.schema import Catalog, Extract, Lookup, text_schema
+from cuffline.session import listing_settings, preferring
 
 EXTRACT_FILES_SCHEMA = "file_id bigint, delivery_id bigint, file_name string, content string"
 WORKBOOK_FILES_SCHEMA = "delivery_id bigint, file_name string, content binary"
 
 
-def raw_path(data_dir: str, source: Extract | Catalog) -> str:
+def raw_path(data_dir: str, source: Extract | Catalog | Lookup) -> str:
     return f"{data_dir}/{source.table}.parquet"
 
 
-def read_raw(spark: SparkSession, data_dir: str, source: Extract | Catalog) -> DataFrame:
-    """One of the nine all-text tables."""
+def read_raw(spark: SparkSession, data_dir: str, source: Extract | Catalog | Lookup) -> DataFrame:
+    """One of the all-text tables."""
     return spark.read.schema(text_schema(source.columns)).parquet(raw_path(data_dir, source))
 
 
@@ -32,6 +35,14 @@ def read_workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(WORKBOOK_FILES_SCHEMA).parquet(f"{data_dir}/catalog_workbooks.parquet")
 
 
+def folder_fingerprint(spark: SparkSession, folder: str) -> str:
+    """Changes when a file with content is added, removed or rewritten below the folder."""
+    with preferring(spark, listing_settings(spark)):
+        files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    count, digest = files.agg(F.count("*"), checksum("path", "length", "modificationTime")).first()
+    return f"{count} files, checksum {digest}"
+
+
 def literal_rows(
     spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence] = ()
 ) -> DataFrame:

@@ -1,7 +1,13 @@
 """CSV exports for analysts who work outside Spark."""
 
-from pyspark.sql import DataFrame
+import shutil
+from collections.abc import Sequence
+from itertools import accumulate
+from pathlib import Path
 
+from pyspark.sql import DataFrame, SparkSession
+
+from cuffline.sources.datasets import literal_rows
 from cuffline.sources.filesystem import MARK_SUCCESS, SUCCESS_MARKER, FileSystem
 
 # Quotes inside text are doubled, as spreadsheets, pandas and R expect.
@@ -12,13 +18,14 @@ EXPORT_FILE = "data.csv"
 def export_csv(rows: DataFrame, folder: str, single_file: bool = True, sep: str = ",") -> None:
     """Write the rows with a header, replacing the last export. Text loses its outer padding.
 
-    For a single file, the executors format their parts in parallel and the file system joins
-    them. Object stores cannot join files, so there one task writes the file; pass
-    `single_file=False` when that is too much for one task.
+    For a single file, the executors format their parts in parallel. HDFS then relinks the parts'
+    blocks, and on a mounted disk the executors copy them into place, again in parallel. Object
+    stores allow neither, so there one task writes the file; pass `single_file=False` when that is
+    too much for one task.
     """
     options = {**CSV_DIALECT, "sep": sep}
     files = FileSystem(rows.sparkSession, folder)
-    if single_file and files.can_concatenate(folder):
+    if single_file and (files.is_mounted or files.can_concatenate(folder)):
         _export_joined(rows, files, folder, options)
     else:
         parts = rows.repartition(1) if single_file else rows
@@ -35,6 +42,28 @@ def _export_joined(rows: DataFrame, files: FileSystem, folder: str, options: dic
         rows.write.options(**options).csv(work, mode="append")
         parts = [f"{work}/{name}" for name in ["header", *sorted(files.visible_names(work))]]
         files.move(f"{folder}/{header}", parts[0])
-        files.concatenate(parts, f"{work}/{EXPORT_FILE}")
-        files.move(f"{work}/{EXPORT_FILE}", f"{folder}/{EXPORT_FILE}")
+        joined = f"{work}/{EXPORT_FILE}"
+        if files.is_mounted:
+            *sources, target = map(files.mounted_path, [*parts, joined])
+            _copy_into_place(rows.sparkSession, sources, target)
+        else:
+            files.concatenate(parts, joined)
+        files.move(joined, f"{folder}/{EXPORT_FILE}")
     files.write_text(f"{folder}/{SUCCESS_MARKER}", "")
+
+
+def _copy_into_place(spark: SparkSession, parts: Sequence[Path], target: Path) -> None:
+    """Tasks write each part at its own offset, so one that is run again writes the same bytes."""
+    offsets = accumulate((part.stat().st_size for part in parts), initial=0)
+    target.touch()
+
+    def copy(batches):
+        for batch in batches:
+            for part in batch.to_pylist():
+                with open(part["path"], "rb") as source, open(target, "r+b") as joined:
+                    joined.seek(part["offset"])
+                    shutil.copyfileobj(source, joined)
+            yield batch
+
+    places = literal_rows(spark, "path string, offset bigint", zip(map(str, parts), offsets))
+    places.mapInArrow(copy, places.schema).write.format("noop").mode("append").save()

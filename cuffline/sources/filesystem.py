@@ -1,9 +1,11 @@
 """Small file operations through Hadoop's client, so that any storage Spark reads will do."""
 
+import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from functools import cached_property
+from pathlib import Path
 
 from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
@@ -12,6 +14,11 @@ SUCCESS_MARKER = "_SUCCESS"
 MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
+def literal_glob(text: str) -> str:
+    """A glob pattern that matches just this text."""
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", text)
+
+
 class FileSystem:
     """The file system that holds a given path."""
 
@@ -19,7 +26,7 @@ class FileSystem:
         self._gateway = spark.sparkContext._gateway
         self._path = getattr(self._gateway.jvm, "org.apache.hadoop.fs.Path")
         self._client = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-        # The client for mounted disks keeps checksum files and can't join files; its base can.
+        # The client for mounted disks keeps checksum files; its base does not.
         wrapped = is_instance_of(
             self._gateway, self._client, "org.apache.hadoop.fs.ChecksumFileSystem"
         )
@@ -29,7 +36,23 @@ class FileSystem:
     def ascii_only(self) -> bool:
         """Whether accented names are out of reach, as on mounted disks without a UTF-8 locale."""
         encoding = self._gateway.jvm.java.lang.System.getProperty("sun.jnu.encoding")
-        return self._client.getUri().getScheme() == "file" and encoding != "UTF-8"
+        return self.is_mounted and encoding != "UTF-8"
+
+    @property
+    def is_mounted(self) -> bool:
+        return self._client.getUri().getScheme() == "file"
+
+    def mounted_path(self, path: str) -> Path:
+        """A path on a mounted disk, as the operating system names it."""
+        return Path(self._client.makeQualified(self._path(path)).toUri().getPath())
+
+    def require_visible(self, folder: str, patterns: Iterable[str]) -> None:
+        """Raise if the locale hides from Spark a file below the folder that has such a name."""
+        if self.ascii_only:
+            root = self.mounted_path(folder)
+            for file in (file for pattern in patterns for file in root.rglob(pattern)):
+                if not str(file).isascii():
+                    raise OSError(f"Spark needs a UTF-8 locale to read {file}")
 
     def qualified(self, path: str) -> str:
         """The absolute form of a path, with its scheme."""
@@ -75,7 +98,9 @@ class FileSystem:
             raise OSError(f"could not move {source} to {target}")
 
     def can_concatenate(self, path: str) -> bool:
-        return self._base.hasPathCapability(self._path(path), "fs.capability.paths.concat")
+        """Whether the storage joins files itself. The client for mounted disks would copy them."""
+        joins = self._base.hasPathCapability(self._path(path), "fs.capability.paths.concat")
+        return joins and not self.is_mounted
 
     def concatenate(self, sources: Sequence[str], target: str) -> None:
         """Join files of one folder into a new file there. HDFS only relinks their blocks."""

@@ -5,15 +5,33 @@ Each file goes to `<landing>/<archive id>/<file name>`, so rows loaded from it c
 
 import re
 import uuid
+from functools import partial
 
 import pyarrow.fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuffline.session import run_together
+from cuffline.sources.datasets import read_extract_files, read_workbook_files
+from cuffline.sources.scratch import scratch_folder
+
 # Replaced in file names, which must stay in their folder and be visible to Spark in any locale.
 UNSAFE_IN_FILE_NAME = r"^[._]|^\z|[^\w .()-]"
 
 
+def restore_deliveries(spark: SparkSession, data_dir: str) -> str:
+    """Write a data folder's archived text files and workbooks to a new landing folder."""
+    landing = scratch_folder(spark, "landing")
+    run_together(
+        spark,
+        [
+            partial(restore_extracts, read_extract_files(spark, data_dir), landing),
+            partial(restore_workbooks, read_workbook_files(spark, data_dir), landing),
+        ],
+    )
+    return landing
+
+
 def restore_extracts(files: DataFrame, landing: str) -> None:
     """Write archived text files, given as (file_id, file_name, content), to a landing folder."""
     _write_files(files, "file_id", F.col("file_name"), landing)

@@ -1,10 +1,10 @@
-"""Where the layers are stored: Parquet folders under one root, most of them named in a database."""
+"""Where the layers are stored: folders under one root, most of them named in a database."""
 
 import atexit
 import re
 import string
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
 from urllib.parse import quote
 
@@ -15,6 +15,9 @@ from cuffline.session import run_together
 from cuffline.sources.filesystem import MARK_SUCCESS, FileSystem
 from cuffline.sources.scratch import scratch_folder
 
+# Spark's own formats whose files carry their schema.
+FILE_FORMATS = ("parquet", "orc")
+
 # Characters that would leave the parent folder, hide a folder from Spark or act as a glob.
 UNSAFE_IN_NAME = re.compile(r"^[._]|[\x00-\x1f/\\:%*?=,\[\]{}]")
 
@@ -30,40 +33,62 @@ def safe_name(name: str, ascii_only: bool = False) -> str:
 
 
 class Folder:
-    """A Parquet dataset addressed by its path."""
+    """A dataset addressed by its path."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
         self.spark = spark
         self.path = path
+        self.file_format = file_format
 
     def exists(self) -> bool:
         return any(FileSystem(self.spark, self.path).visible_names(self.path))
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        return self.spark.read.load(self.path, self.file_format)
 
     def replace(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace rows and schema, and return the data as stored."""
-        _writer(rows, partition_by, "static").save(self.path)
+        self._writer(rows, partition_by, "static").save(self.path)
         if partition_by and not self.exists():
             # Without rows Spark writes no partition, and the schema would be lost.
             empty = rows.drop(partition_by).limit(0)
-            empty.write.parquet(f"{self.path}/{partition_by}=0")
-        return self.spark.read.schema(rows.schema).parquet(self.path)
+            empty.write.save(f"{self.path}/{partition_by}=0", self.file_format)
+        return self.spark.read.schema(rows.schema).load(self.path, self.file_format)
 
     def replace_partitions(self, rows: DataFrame, partition_by: str) -> None:
         """Replace the partitions that the rows fall in and keep the others.
 
         Spark swaps partitions in only after every task has succeeded, so the rows may be computed
-        from this same dataset, and a failed job leaves it as it was.
+        from this same dataset. The swap deletes a partition before it moves the new one in, so a
+        write that fails there must be repeated.
         """
         if self.exists():
             self.require_schema(rows)
-            _writer(rows, partition_by, "dynamic").save(self.path)
+            self._writer(rows, partition_by, "dynamic").save(self.path)
             self._partitions_changed()
         else:
             self.replace(rows, partition_by)
 
+    def partition_values(self, partition_by: str) -> list[str]:
+        """The values of the partitions that hold files."""
+        files, prefix = FileSystem(self.spark, self.path), f"{partition_by}="
+        return [
+            name.removeprefix(prefix)
+            for name in files.visible_names(self.path)
+            if name.startswith(prefix) and any(files.visible_names(f"{self.path}/{name}"))
+        ]
+
+    def clear(self) -> None:
+        """Overwrite the dataset with nothing. A partitioned write of no rows leaves no file."""
+        self._writer(self.spark.range(0).selectExpr("id", "id AS part"), "part", "static").save(
+            self.path
+        )
+
+    def clear_partitions(self, partition_by: str, values: Iterable[object]) -> None:
+        folders = [Folder(self.spark, f"{self.path}/{partition_by}={value}") for value in values]
+        run_together(self.spark, [folder.clear for folder in folders])
+        self._partitions_changed()
+
     def require_schema(self, rows: DataFrame) -> None:
         """Raise if data is stored with other columns or types than the rows have."""
         if self.exists() and (changed := set(self.read().dtypes) ^ set(rows.dtypes)):
@@ -73,12 +98,21 @@ class Folder:
     def _partitions_changed(self) -> None:
         self.spark.catalog.refreshByPath(self.path)
 
+    def _writer(self, rows: DataFrame, partition_by: str | None, mode: str) -> DataFrameWriter:
+        writer = (
+            rows.write.format(self.file_format)
+            .mode("overwrite")
+            .option("partitionOverwriteMode", mode)
+            .option(MARK_SUCCESS, True)
+        )
+        return writer.partitionBy(partition_by) if partition_by else writer
+
 
 class Table(Folder):
     """A folder that also has a name in the session catalog."""
 
-    def __init__(self, spark: SparkSession, path: str, name: str):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, name: str, file_format: str = "parquet"):
+        super().__init__(spark, path, file_format)
         self.name = name
 
     def exists(self) -> bool:
@@ -88,7 +122,7 @@ class Table(Folder):
         first = next(FileSystem(self.spark, self.path).visible_names(self.path), None)
         if first is None:
             return False
-        self.spark.catalog.createTable(self.name, self.path, "parquet")
+        self.spark.catalog.createTable(self.name, self.path, self.file_format)
         if "=" in first:
             self._partitions_changed()
         return True
@@ -99,7 +133,7 @@ class Table(Folder):
         return self.spark.table(self.name)
 
     def replace(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        _writer(rows, partition_by, "static").option("path", self.path).saveAsTable(self.name)
+        self._writer(rows, partition_by, "static").option("path", self.path).saveAsTable(self.name)
         return self.spark.table(self.name)
 
     def _partitions_changed(self) -> None:
@@ -107,10 +141,14 @@ class Table(Folder):
 
 
 class Warehouse:
-    """A database together with the root folder of its tables, exports and stream checkpoints."""
+    """A database together with the root folder of its tables, exports and stream checkpoints.
+
+    All its tables and folders are stored in `file_format`.
+    """
 
-    def __init__(self, spark: SparkSession, database: str, root: str):
+    def __init__(self, spark: SparkSession, database: str, root: str, file_format: str = "parquet"):
         self.spark = spark
+        self.file_format = file_format
         self.database = _identifier(database)
         self.files = FileSystem(spark, root)
         self.root = self.files.qualified(root)
@@ -120,9 +158,10 @@ class Warehouse:
         )
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Warehouse":
+    def temporary(cls, spark: SparkSession, file_format: str = "parquet") -> "Warehouse":
         """An empty warehouse in the shared scratch space, gone when the application ends."""
-        warehouse = cls(spark, f"cuffline_{uuid.uuid4().hex}", scratch_folder(spark, "warehouse"))
+        root = scratch_folder(spark, "warehouse")
+        warehouse = cls(spark, f"cuffline_{uuid.uuid4().hex}", root, file_format)
         if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
             atexit.register(_forget_temporary_database, warehouse.database)
         return warehouse
@@ -132,10 +171,11 @@ class Warehouse:
         return "/".join([self.root, *(safe_name(name, self.files.ascii_only) for name in names)])
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, self.path("tables", name), f"{self.database}.{_identifier(name)}")
+        full_name = f"{self.database}.{_identifier(name)}"
+        return Table(self.spark, self.path("tables", name), full_name, self.file_format)
 
     def folder(self, layer: str, name: str) -> Folder:
-        return Folder(self.spark, self.path(layer, name))
+        return Folder(self.spark, self.path(layer, name), self.file_format)
 
     def replace_tables(self, contents: Mapping[str, DataFrame]) -> Mapping[str, Table]:
         """Replace the rows and schema of several named tables, writing them side by side."""
@@ -156,16 +196,6 @@ class Warehouse:
         return self.spark.table(view)
 
 
-def _writer(rows: DataFrame, partition_by: str | None, overwrite_mode: str) -> DataFrameWriter:
-    writer = (
-        rows.write.format("parquet")
-        .mode("overwrite")
-        .option("partitionOverwriteMode", overwrite_mode)
-        .option(MARK_SUCCESS, True)
-    )
-    return writer.partitionBy(partition_by) if partition_by else writer
-
-
 def _forget_temporary_database(database: str) -> None:
     if spark := SparkSession.getActiveSession():
         spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cuffline.operators import joins, timeline
 from cuffline.plans.records import Records, Source
-from cuffline.schema import CATALOGS, EXTRACTS, VISITS
+from cuffline.schema import CATALOGS, DRUG_CLASSES, EXTRACTS, VISITS
 from cuffline.sources.datasets import literal_rows
 
 ORDINARY_FORM = {
@@ -87,7 +87,7 @@ def write_data_dir(
     workbooks: Iterable[Sequence] = (),
 ) -> str:
     """A complete data folder, in which the tables that aren't given are empty."""
-    for source in (*EXTRACTS, *CATALOGS):
+    for source in (*EXTRACTS, *CATALOGS, DRUG_CLASSES):
         rows = list(tables.get(source, []))
         for part in range(FILES_PER_TABLE if rows else 1):
             file = folder / f"{source.table}.parquet" / f"{part}.parquet"

@@ -12,6 +12,8 @@ import pyarrow.parquet as pq
 
 from cuffline.schema import EXTRACTS, Extract
 
+EPOCH_ORDINAL = 719_163
+
 
 @dataclass
 class TextFile:
@@ -100,3 +102,18 @@ def _text(node) -> str:
     if node.nodeType == node.TEXT_NODE:
         return node.data
     return "".join(_text(child) for child in node.childNodes if child.nodeName != "rPh")
+
+
+def column_profiles(tables: dict) -> list[tuple]:
+    """Per column of some Arrow tables: its type, rows, nulls, different values and total."""
+    kinds = {"string": "string", "int32": "int", "int64": "bigint", "date32[day]": "date"}
+    amounts = {"string": len, "date": lambda day: day.toordinal() - EPOCH_ORDINAL}
+    profiles = []
+    for name, table in tables.items():
+        for column_name, column in zip(table.column_names, table.columns):
+            kind, values = kinds.get(str(column.type), "double"), column.drop_null().to_pylist()
+            different = None if kind == "double" else len(set(values))
+            total = float(sum(map(amounts.get(kind, float), values)))
+            figures = len(column), column.null_count, different, total
+            profiles.append((name, column_name, kind, *figures))
+    return profiles

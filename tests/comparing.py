@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cuffline.definitions import standalone_sql
-from cuffline.schema import CATALOGS, EXTRACTS
+from cuffline.schema import CATALOGS, DRUG_CLASSES, EXTRACTS
 
 Rows = DataFrame | pa.Table | Iterable[Sequence]
 
@@ -17,7 +17,7 @@ Rows = DataFrame | pa.Table | Iterable[Sequence]
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run a statement in an in-process DuckDB that has a view of each raw table."""
     with duckdb.connect() as connection:
-        for source in (*EXTRACTS, *CATALOGS):
+        for source in (*EXTRACTS, *CATALOGS, DRUG_CLASSES):
             path = Path(data_dir, f"{source.table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(files)).create_view(source.table)

@@ -10,6 +10,7 @@ from cuffline.plans.records import Source
 from cuffline.schema import (
     DIAGNOSES,
     DIAGNOSIS_CATALOG,
+    DRUG_CLASSES,
     MEDICATIONS,
     PROCEDURES,
     SUPPLIES,
@@ -27,11 +28,12 @@ CUTOFFS = [None, "", "20230630", "20231231", "20240131", "20241231", "20250131",
 DAYS = [f"{date(2023, 1, 2) + timedelta(days=15 * step):%Y%m%d}" for step in range(49)]
 CODES = [f"C{number:02}" for number in range(14)]
 ODD_CERTAINTIES = [None, "Definitivo", "PRESUNTIVO DEFINITIVO"]
+ODD_GROUPS = [None, "ANTIHIPERTENSIVO OCULAR"]
 ODD_CODES = [None, "", " C01", "c02", "C0.3", "...", "ZZZ"]
 
 
 def messy_tables(seed: int = 1) -> dict[Source, list[tuple]]:
-    """The nine raw tables. One patient, one visit id and one row are each very frequent."""
+    """The raw tables. One patient, one visit id and one row are each very frequent."""
     rng = random.Random(seed)
 
     def pick(usual: list, odd: list):
@@ -85,7 +87,12 @@ def messy_tables(seed: int = 1) -> dict[Source, list[tuple]]:
     for extract in (MEDICATIONS, PROCEDURES, SUPPLIES):
         tables[extract] = [item() for _ in range(600)]
         tables[extract.catalog] = catalog()
-    return {source: rows + rng.sample(rows, len(rows) // 10) for source, rows in tables.items()}
+    tables = {source: rows + rng.sample(rows, len(rows) // 10) for source, rows in tables.items()}
+    tables[DRUG_CLASSES] = [
+        (code, pick(["ANTIHIPERTENSIVO"], ODD_GROUPS), pick([*"ABÍZ"], [None]))
+        for code in [*CODES[:10], *CODES[:4], None]
+    ]
+    return tables
 
 
 def messy_deliveries() -> tuple[list[tuple], list[tuple]]:
