@@ -1,116 +1,119 @@
-"""Keyed merges into partitioned Parquet: read, combine and rewrite only the touched partitions.
+"""Keyed merges that write only their own rows.
 
-A dataset has one writer at a time. A job that fails changes nothing, and repeating a merge leaves
-the same rows.
+Each load is a partition of its own, a layer, and a reader takes every key from the newest layer
+that has it. Stored rows are rewritten only when layers are folded together, which keeps their
+number small. A load or fold adds a new partition before anything is cleared, so a failure loses no
+earlier load. Repeating a load replaces its own layer; if that fails, repeat it again. A dataset has
+one writer at a time.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuffline.functions.parsing import or_default
-from cuffline.operators.joins import fits_broadcast, null_safe_join, salted_join, union_all
+from cuffline.operators.joins import lookup_join, null_safe_join
 from cuffline.sources.warehouse import Folder
 
-KEY_RANGE = "key_range"
+LAYER = "layer"
 FIRST_LOAD = "first_load"
 LAST_LOAD = "last_load"
 
-MAX_PARTITIONS = 4096
-IDS_PER_PARTITION_BITS = 28
-
-
-def by_id_range(number: Column) -> Column:
-    """Keeps neighbouring ids together, so a load of recently issued ids touches few partitions."""
-    return F.shiftright(number, IDS_PER_PARTITION_BITS)
-
-
-def by_quarter(date: str) -> Column:
-    """Keeps a calendar quarter together, so a load of recent dates touches few partitions."""
-    return F.year(date) * 4 + F.quarter(date)
-
-
-def by_hash(key: str, buckets: int) -> Column:
-    """Spreads keys without any order evenly. `buckets` is fixed for the life of the dataset."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets))
+MAX_LAYERS = 16
+# Load n is layer 10 n, which leaves numbers for the folds between it and the next load.
+LAYERS_PER_LOAD = 10
 
 
 @dataclass(frozen=True)
 class KeyedStore:
-    """A table or folder whose rows are maintained by key.
+    """A table or folder whose rows are maintained by key. Null is a key value like any other.
 
-    `placement` is an integer computed from the keys alone, so a key always lies in one partition.
-    Null is a key value like any other. With `compact`, each partition's rows are gathered into few
-    files before they are written; turn it off where one key may have a large share of the rows.
+    The caller numbers the loads in ascending order.
     """
 
     store: Folder
     keys: Sequence[str]
-    placement: Column
-    compact: bool = True
 
     def read(self) -> DataFrame:
-        return self.store.read().drop(KEY_RANGE)
+        """The current rows. While the newer layers' keys fit a broadcast, no row is shuffled."""
+        return self._current(self._layers())
 
-    def upsert(self, load: DataFrame) -> None:
+    def upsert(self, load: DataFrame, load_no: int) -> None:
         """Replace all stored rows of each key in the load, insert new keys and delete nothing."""
-        self.merge(load, self._replace_keys)
-
-    def upsert_tracked(self, load: DataFrame, load_no: int, only_changes: bool = False) -> None:
-        """Upsert one row per key, recording which load inserted it and which last wrote it.
-
-        With `only_changes`, a row that equals the stored one is not written again.
-        """
-        if only_changes and self.store.exists():
-            load = null_safe_join(load, self.read(), load.columns, "left_anti")
-        numbered = load.withColumns({FIRST_LOAD: F.lit(load_no), LAST_LOAD: F.lit(load_no)})
-        self.merge(numbered, self._replace_keeping_first_load)
+        self._write(load, load_no * LAYERS_PER_LOAD)
+        if len(layers := self._layers()) > MAX_LAYERS:
+            self._fold(self._without_large_old_ones(layers))
 
-    def merge(self, load: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Store `combine(stored, load)` in place of the stored rows of the load's partitions.
+    def merge(
+        self, load: DataFrame, load_no: int, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> None:
+        """Upsert `combine(stored, load)`, where `stored` is what earlier loads left of its keys.
 
-        `combine` must keep a row for every key of the load. A first load is stored as it is.
+        A first load is stored as it is.
         """
-        if not self.store.exists():
-            self._write(load)
+        earlier = [layer for layer in self._layers() if layer < load_no * LAYERS_PER_LOAD]
+        if not earlier:
+            self.upsert(load, load_no)
             return
-        self.store.require_schema(self._placed(load))
         load.persist()
         try:
-            touched = self._placed(load).agg(F.collect_set(KEY_RANGE)).first()[0]
-            if touched:
-                stored = self.store.read().where(F.col(KEY_RANGE).isin(touched))
-                self._write(combine(stored.drop(KEY_RANGE), load))
+            sent = load.select(*self.keys).distinct()
+            stored = lookup_join(self._current(earlier), sent, self.keys, "left_semi")
+            self.upsert(combine(stored, load), load_no)
         finally:
             load.unpersist()
 
-    def _replace_keys(self, stored: DataFrame, load: DataFrame) -> DataFrame:
-        sent = load.select(*self.keys).distinct()
-        if fits_broadcast(sent):
-            kept = null_safe_join(stored, F.broadcast(sent), self.keys, "left_anti")
-        else:
-            kept = salted_join(stored, sent, on=self.keys, how="left_anti", nulls_match=True)
-        return kept.unionByName(load)
-
-    def _replace_keeping_first_load(self, stored: DataFrame, load: DataFrame) -> DataFrame:
-        same_key = Window.partitionBy(*self.keys)
-        is_current = F.col("_is_new").eqNullSafe(F.max("_is_new").over(same_key))
+    def upsert_tracked(self, load: DataFrame, load_no: int, only_changes: bool = False) -> None:
+        """Upsert one row per key, recording which load inserted it and which last wrote it.
+
+        With `only_changes`, a row that equals the stored one is not written again.
+        """
+        digest = F.unhex(F.md5(F.to_json(F.struct(*load.columns))))
+
+        def keep_first_load(stored: DataFrame, numbered: DataFrame) -> DataFrame:
+            known = stored.select(*self.keys, FIRST_LOAD, digest.alias("_digest"))
+            rows = null_safe_join(numbered.drop(FIRST_LOAD), known, self.keys, "left")
+            if only_changes:
+                rows = rows.where(~digest.eqNullSafe(F.col("_digest")))
+            first_load = or_default(FIRST_LOAD, load_no)
+            return rows.withColumn(FIRST_LOAD, first_load).select(stored.columns)
+
+        numbered = load.withColumns({FIRST_LOAD: F.lit(load_no), LAST_LOAD: F.lit(load_no)})
+        self.merge(numbered, load_no, keep_first_load)
+
+    def compact(self) -> None:
+        """Fold all layers into one, after which the files hold just the current rows."""
+        if len(layers := self._layers()) > 1:
+            self._fold(layers)
+
+    def _layers(self) -> list[int]:
+        return sorted(map(int, self.store.partition_values(LAYER)))
+
+    def _current(self, layers: list[int]) -> DataFrame:
+        stored = self.store.read().where(F.col(LAYER).isin(layers))
+        if len(layers) < 2:
+            return stored.drop(LAYER)
+        newer = stored.where(F.col(LAYER) > layers[0])
+        newest = newer.groupBy(*self.keys).agg(F.max(LAYER).alias("_newest"))
         return (
-            union_all([stored, load.withColumn("_is_new", F.lit(True))])
-            .withColumns({FIRST_LOAD: F.min(FIRST_LOAD).over(same_key), "_is_current": is_current})
-            .where("_is_current")
-            .select(stored.columns)
+            lookup_join(stored, newest, self.keys, "left")
+            .where(F.col(LAYER) == or_default("_newest", layers[0]))
+            .drop(LAYER, "_newest")
         )
 
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        partition = F.pmod(or_default(self.placement, 0), F.lit(MAX_PARTITIONS))
-        return rows.withColumn(KEY_RANGE, partition.cast("int"))
+    def _without_large_old_ones(self, layers: list[int]) -> list[int]:
+        """A layer is left alone while it outweighs all newer ones, so rows are seldom rewritten."""
+        sizes = dict.fromkeys(layers, 0) | dict(self.store.read().groupBy(LAYER).count().collect())
+        while len(layers) > 2 and sizes[layers[0]] > sum(sizes[layer] for layer in layers[1:]):
+            layers = layers[1:]
+        return layers
+
+    def _fold(self, layers: list[int]) -> None:
+        folded = layers[-1] + bool((layers[-1] + 1) % LAYERS_PER_LOAD)
+        self._write(self._current(layers), folded)
+        self.store.clear_partitions(LAYER, [layer for layer in layers if layer != folded])
 
-    def _write(self, rows: DataFrame) -> None:
-        placed = self._placed(rows)
-        if self.compact:
-            # Small partitions get one file each, and a large one is shared among tasks.
-            placed = placed.hint("rebalance", KEY_RANGE)
-        self.store.replace_partitions(placed, KEY_RANGE)
+    def _write(self, rows: DataFrame, layer: int) -> None:
+        self.store.replace_partitions(rows.withColumn(LAYER, F.lit(layer)), LAYER)

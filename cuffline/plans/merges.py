@@ -1,6 +1,6 @@
 """Merging successive extracts into stored silver tables, so that corrections replace what they fix.
 
-Loads are numbered by the caller. Repeating a load under its number changes nothing.
+The caller numbers the loads in ascending order. Repeating a load under its number changes nothing.
 """
 
 import logging
@@ -12,15 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuffline.functions.coding import certainty_code
-from cuffline.functions.parsing import read_long
 from cuffline.operators.joins import salted_join, union_all
-from cuffline.operators.merge import (
-    FIRST_LOAD,
-    LAST_LOAD,
-    KeyedStore,
-    by_id_range,
-    by_quarter,
-)
+from cuffline.operators.merge import FIRST_LOAD, LAST_LOAD, KeyedStore
 from cuffline.operators.selection import greatest_per_key
 from cuffline.plans.cohort import STUDY_COHORT, Cohort
 from cuffline.plans.history import HISTORY_FOLDER
@@ -57,10 +50,8 @@ def split_at_cutoff(rows: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]
 
 def merged_table(warehouse: Warehouse, source: Source) -> KeyedStore:
     """The table into which loads of an extract or catalog are merged."""
-    table = warehouse.table(f"merged_{source.table}")
-    if isinstance(source, Catalog):
-        return KeyedStore(table, [source.code], F.lit(0))
-    return KeyedStore(table, [VISIT_ID], by_id_range(read_long(VISIT_ID)))
+    key = source.code if isinstance(source, Catalog) else VISIT_ID
+    return KeyedStore(warehouse.table(f"merged_{source.table}"), [key])
 
 
 def merge_load(
@@ -84,7 +75,7 @@ def merge_load(
             newest = greatest_per_key(rows, target.keys, [CUTOFF, *EXACT_DISTRICT_COLUMNS[1:]])
             target.upsert_tracked(newest.drop(CUTOFF), load_no)
         else:
-            target.upsert(rows if isinstance(source, Catalog) else _newest_lines(rows))
+            target.upsert(rows if isinstance(source, Catalog) else _newest_lines(rows), load_no)
 
     rejects = union_all(_keyless(cleaned[s], targets[s].keys, s.table) for s in raw)
     report = partial(_report_rejects, warehouse, REJECTED_ROWS, rejects, load_no)
@@ -95,11 +86,11 @@ def merged_patient_days(warehouse: Warehouse) -> KeyedStore:
     """The folder into which rebuilt patient-day histories are merged."""
     layer, name = HISTORY_FOLDER
     folder = warehouse.folder(layer, f"merged_{name}")
-    return KeyedStore(folder, [PATIENT, VISIT_DATE], by_quarter(VISIT_DATE))
+    return KeyedStore(folder, [PATIENT, VISIT_DATE])
 
 
 def merge_patient_days(warehouse: Warehouse, days: DataFrame, load_no: int) -> None:
-    """Merge a rebuilt patient-day history, rewriting only quarters in which something changed.
+    """Merge a rebuilt patient-day history, writing only the days that are new or changed.
 
     Days without a patient or date go to `rejected_patient_days`.
     """

@@ -1,4 +1,8 @@
-"""Keeping the per-visit learning table current without rebuilding it."""
+"""Keeping the per-visit learning table current without rebuilding it.
+
+Consolidated visits are kept as well, so a load summarizes only the lines of the visits it touches,
+and writes only those visits and the history of their patients.
+"""
 
 from collections.abc import Mapping
 from functools import partial
@@ -6,8 +10,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuffline.operators.joins import fits_broadcast, keep_matching, salted_join, union_all
-from cuffline.operators.merge import KeyedStore, by_hash
+from cuffline.operators.joins import lookup_join, union_all
+from cuffline.operators.merge import KeyedStore
 from cuffline.plans import gold
 from cuffline.plans.cohort import STUDY_COHORT, Cohort
 from cuffline.plans.merges import LOAD_NO
@@ -18,20 +22,18 @@ from cuffline.session import run_together
 from cuffline.sources.scratch import materialize
 from cuffline.sources.warehouse import Table, Warehouse
 
+VISITS_TABLE = "gold_refreshed_visits"
 HISTORY_TABLE = "gold_refreshed_history"
-PATIENT_BUCKETS = 8
 
 
-def refreshed_history(warehouse: Warehouse) -> KeyedStore:
-    """The learning table that `refresh_history` maintains."""
-    placement = by_hash(PATIENT, PATIENT_BUCKETS)
-    return KeyedStore(warehouse.table(HISTORY_TABLE), [PATIENT], placement, compact=False)
+def refreshed_visits(warehouse: Warehouse) -> KeyedStore:
+    """The consolidated visit rows, each with the number of the load that brought its form."""
+    return KeyedStore(warehouse.table(VISITS_TABLE), [VISIT_ID, LOAD_NO])
 
 
-def loaded_records(warehouse: Warehouse) -> Records:
-    """The typed rows of all loads so far, each with its load's number, and the stored catalogs."""
-    loads = {extract: _loads_table(warehouse, extract).read() for extract in EXTRACTS}
-    return Records.from_silver(warehouse).replacing(loads)
+def refreshed_history(warehouse: Warehouse) -> KeyedStore:
+    """The learning table that `refresh_history` maintains."""
+    return KeyedStore(warehouse.table(HISTORY_TABLE), [PATIENT])
 
 
 def refresh_history(
@@ -43,7 +45,7 @@ def refresh_history(
     """Add one load of the five raw extracts to silver and recompute the patients it touches.
 
     A late visit changes what the following visit looks back on, so a patient is recomputed whole.
-    Each load is a silver partition of its own, which makes repeating it harmless. The two
+    Each load is a partition of its own in every table, which makes repeating it harmless. The two
     catalogs must be stored already, and a changed catalog calls for a full rebuild.
     """
 
@@ -52,32 +54,34 @@ def refresh_history(
         _loads_table(warehouse, extract).replace_partitions(rows, LOAD_NO)
 
     run_together(warehouse.spark, [partial(add, extract) for extract in extracts])
-    records, target = loaded_records(warehouse), refreshed_history(warehouse)
-    if target.store.exists():
-        records = _of_patients(records, touched_patients(records, load_no))
-    consolidated = materialize(gold.consolidate(records).drop(LOAD_NO))
-    target.upsert(gold.visit_history(consolidated))
-
+    loads = {extract: _loads_table(warehouse, extract).read() for extract in EXTRACTS}
+    records = Records.from_silver(warehouse).replacing(loads)
+    visits, history = refreshed_visits(warehouse), refreshed_history(warehouse)
+    is_first = not history.store.exists()
 
-def touched_patients(records: Records, load_no: int) -> DataFrame:
-    """The patients for whom a load brought a visit row, or a line of any of their visits."""
-    is_new = F.col(LOAD_NO) == load_no
-    new_lines = union_all(records[lines].where(is_new).select(VISIT_ID) for lines in LINE_EXTRACTS)
-    with_new_lines = keep_matching(records.visits.where(~is_new), new_lines, VISIT_ID)
-    return records.visits.where(is_new).unionByName(with_new_lines).select(PATIENT).distinct()
+    touched = records if is_first else _touched(records, load_no)
+    consolidated = materialize(gold.consolidate(touched))
+    visits.upsert(consolidated, load_no)
+    if not is_first:
+        patients = consolidated.select(PATIENT).distinct()
+        consolidated = materialize(lookup_join(visits.read(), patients, [PATIENT], "left_semi"))
+    history.upsert(gold.visit_history(consolidated.drop(LOAD_NO)), load_no)
 
 
 def _loads_table(warehouse: Warehouse, extract: Extract) -> Table:
     return warehouse.table(f"{extract.silver_table}_by_load")
 
 
-def _of_patients(records: Records, patients: DataFrame) -> Records:
-    theirs = salted_join(records.visits, patients, on=[PATIENT], how="left_semi", nulls_match=True)
-    narrowed = {VISITS: materialize(theirs)}
-    ids = narrowed[VISITS].select(VISIT_ID)
-    # Few visits filter the lines at their scan. Many would cost a shuffle of all lines, which is
-    # more than summarizing them does.
-    if fits_broadcast(ids):
-        for lines in LINE_EXTRACTS:
-            narrowed[lines] = records[lines].join(F.broadcast(ids), VISIT_ID, "left_semi")
-    return records.replacing(narrowed)
+def _touched(records: Records, load_no: int) -> Records:
+    """The visit rows that a load brought or brought a line for, and all lines of those visits."""
+
+    def ids(rows: DataFrame) -> DataFrame:
+        return materialize(rows.select(VISIT_ID).dropna().distinct())
+
+    is_new = F.col(LOAD_NO) == load_no
+    new_lines = union_all(records[lines].where(is_new) for lines in LINE_EXTRACTS)
+    extended = lookup_join(records.visits.where(~is_new), ids(new_lines), [VISIT_ID], "left_semi")
+    visits = materialize(records.visits.where(is_new).unionByName(extended))
+    wanted = ids(visits)
+    lines = {e: lookup_join(records[e], wanted, [VISIT_ID], "left_semi") for e in LINE_EXTRACTS}
+    return records.replacing({VISITS: visits, **lines})

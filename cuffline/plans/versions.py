@@ -5,18 +5,34 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cuffline.functions.parsing import read_date, read_long
+from cuffline.functions.parsing import or_default, read_date, read_long
+from cuffline.operators.selection import greatest_per_key
+from cuffline.plans.cohort import STUDY_COHORT, Cohort
+from cuffline.plans.silver import type_visits
 from cuffline.schema import (
     CUTOFF,
     DIASTOLIC,
     DISPOSITION,
     DISTRICT,
     SYSTOLIC,
+    VISIT_COLUMNS,
     VISIT_DATE,
     VISIT_ID,
 )
 
 TRACKED = (VISIT_DATE, SYSTOLIC, DIASTOLIC, DISPOSITION, DISTRICT)
+IN_COHORT = "in_cohort"
+
+
+def marked_forms(forms: DataFrame, cohort: Cohort = STUDY_COHORT) -> DataFrame:
+    """The typed forms that have an id, with their cut-off and whether they are IN_COHORT."""
+    in_cohort = or_default(cohort.includes(), False).alias(IN_COHORT)
+    return type_visits(forms, keep=[CUTOFF, in_cohort]).dropna(subset=VISIT_ID)
+
+
+def newest_forms(marked: DataFrame) -> DataFrame:
+    """Each visit's current form among `marked_forms`."""
+    return greatest_per_key(marked, [VISIT_ID], [CUTOFF, IN_COHORT, *VISIT_COLUMNS])
 
 
 def visit_versions(forms: DataFrame) -> DataFrame:
@@ -45,7 +61,7 @@ def visit_versions(forms: DataFrame) -> DataFrame:
     )
 
 
-def known_on(versions: DataFrame, day: date) -> DataFrame:
-    """The version of each visit that was current on a day, as a report of that day saw it."""
-    still_valid = F.col("valid_to").isNull() | (F.col("valid_to") > day)
-    return versions.where((F.col("valid_from") <= day) & still_valid)
+def known_on(forms: DataFrame, day: date) -> DataFrame:
+    """The version of each visit that was current on a day, from the extracts up to that day."""
+    versions = visit_versions(forms.where(F.col(CUTOFF) <= f"{day:%Y%m%d}"))
+    return versions.where(F.col("valid_to").isNull()).drop("valid_to")

@@ -1,7 +1,5 @@
 """Appending delivered CSV files to bronze as they land."""
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,12 +8,12 @@ from cuffline.schema import Extract, text_schema
 from cuffline.session import listing_settings, preferring
 from cuffline.sources.datasets import literal_rows
 from cuffline.sources.extracts import DeliveredExtracts
+from cuffline.sources.filesystem import literal_glob
 from cuffline.sources.layouts import SOURCE_FILE
 from cuffline.sources.warehouse import Table, Warehouse
-from cuffline.streaming.running import checkpointed
+from cuffline.streaming.running import FILES_OF_ANY_AGE, checkpointed
 
 BATCH_NO = "batch_no"
-GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -45,10 +43,10 @@ def ingest_files(
         table.replace_partitions(rows.withColumn(BATCH_NO, F.lit(batch_no)), BATCH_NO)
 
     def append(files: DataFrame, batch_no: int) -> None:
-        paths = [GLOB_CHARACTER.sub(r"\\\g<0>", file["path"]) for file in files.collect()]
+        paths = [literal_glob(file["path"]) for file in files.collect()]
         with warehouse.files.temporary_folder(warehouse.path("work"), "headers") as work:
-            delivered = DeliveredExtracts(spark, paths, [extract.file_name], work)
-            records = delivered.records(extract.file_name, [c.upper() for c in extract.columns])
+            delivered = DeliveredExtracts(spark, paths, {extract.file_name: extract.name}, work)
+            records = delivered.records(extract.name, [c.upper() for c in extract.columns])
             store(landed, records.toDF(*columns), batch_no)
             store(rejected, delivered.rejected(), batch_no)
 
@@ -62,6 +60,7 @@ def ingest_files(
             recursiveFileLookup=True,
             pathGlobFilter=extract.file_name,
             maxFilesPerTrigger=files_per_batch,
+            **FILES_OF_ANY_AGE,
         )
     paths = files.select("path")
     return checkpointed(paths, warehouse, f"landed_{extract.name}").foreachBatch(append)

@@ -20,7 +20,7 @@ from cuffline.sources.layouts import SOURCE_FILE
 from cuffline.sources.scratch import scratch_folder
 from cuffline.sources.warehouse import Warehouse
 from cuffline.streaming import ingest, visits
-from cuffline.streaming.running import catch_up, read_live, read_stream
+from cuffline.streaming.running import catch_up, read_stream
 
 FIRST_WAVE_CUTOFF = "20231231"
 
@@ -40,7 +40,7 @@ def stream_extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silver_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean cohort visits continuously, passing each distinct row on once."""
     warehouse = _backfill(spark, data_dir, visits.distinct_visits)
-    return read_live(warehouse, visits.DISTINCT_VISITS)
+    return visits.read_live(warehouse, visits.DISTINCT_VISITS)
 
 
 def stream_visit_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,19 +51,19 @@ def stream_visit_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_bp_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each patient's two latest measured days, and flag pressure that stays high."""
     warehouse = _backfill(spark, data_dir, visits.watchlist)
-    return read_live(warehouse, visits.WATCHLIST)
+    return visits.read_live(warehouse, visits.WATCHLIST)
 
 
 def stream_weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep weekly visits, admissions and mean pressure per service current."""
     warehouse = _backfill(spark, data_dir, visits.weekly_activity)
-    return read_live(warehouse, visits.WEEKLY_ACTIVITY)
+    return visits.read_live(warehouse, visits.WEEKLY_ACTIVITY)
 
 
 def stream_visit_dispensing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the stream of medication lines with the visit forms of the same extract."""
     warehouse = _backfill(spark, data_dir, visits.dispensings, (VISITS, MEDICATIONS))
-    return read_live(warehouse, visits.DISPENSINGS)
+    return visits.read_live(warehouse, visits.DISPENSINGS)
 
 
 def _backfill(

@@ -7,7 +7,6 @@ Each job is an unstarted writer with a checkpoint in the warehouse. `start` keep
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cuffline.operators.merge import KEY_RANGE
 from cuffline.schema import Extract, text_schema
 from cuffline.session import listing_settings, parallel_tasks, preferring
 from cuffline.sources.warehouse import Warehouse
@@ -21,23 +20,18 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# By default Spark skips a file that is dated a week before the newest, as a moved file may be.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def read_stream(
     spark: SparkSession, folder: str, extract: Extract, files_per_batch: int = 1000
 ) -> DataFrame:
     """The raw rows of the Parquet files that land in a folder."""
-    reader = spark.readStream.schema(text_schema(extract.columns))
+    reader = spark.readStream.schema(text_schema(extract.columns)).options(**FILES_OF_ANY_AGE)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def read_live(warehouse: Warehouse, name: str) -> DataFrame:
-    """A table that a stream writes, as of now rather than as the session last listed it."""
-    table = warehouse.table(name)
-    if table.exists():
-        warehouse.spark.catalog.refreshTable(table.name)
-    return table.read().drop(KEY_RANGE)
-
-
 def checkpointed(rows: DataFrame, warehouse: Warehouse, name: str) -> DataStreamWriter:
     """A writer that resumes from the checkpoint of that name in the warehouse."""
     return rows.writeStream.option("checkpointLocation", warehouse.path("checkpoints", name))

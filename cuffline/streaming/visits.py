@@ -4,8 +4,6 @@ Extracts arrive months late and corrections later still, so none of these jobs h
 Their results do not depend on arrival order or on batch boundaries.
 """
 
-from collections.abc import Callable
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +11,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cuffline.functions.parsing import or_default, read_date
 from cuffline.functions.pressure import HIGH, if_valid, is_valid_reading, reaches
-from cuffline.operators.merge import KeyedStore, by_hash, by_id_range, by_quarter
+from cuffline.operators.merge import KeyedStore
 from cuffline.operators.selection import RANK, greatest_per_key, top_rows
 from cuffline.plans.cohort import STUDY_COHORT, Cohort
-from cuffline.plans.silver import cohort_visits, type_items, type_visits
+from cuffline.plans.silver import cohort_visits, type_items
+from cuffline.plans.versions import IN_COHORT, marked_forms, newest_forms
 from cuffline.schema import (
     COST,
     CUTOFF,
@@ -28,12 +27,11 @@ from cuffline.schema import (
     SERVICE_CODE,
     STAY_DAYS,
     SYSTOLIC,
-    VISIT_COLUMNS,
     VISIT_DATE,
     VISIT_ID,
 )
 from cuffline.sources.warehouse import Warehouse
-from cuffline.streaming.running import checkpointed, read_live
+from cuffline.streaming.running import checkpointed
 
 DISTINCT_VISITS = "live_visits"
 CURRENT_VERSIONS = "live_visit_versions"
@@ -41,12 +39,23 @@ WATCHLIST = "live_watchlist"
 WEEKLY_ACTIVITY = "live_weekly_activity"
 DISPENSINGS = "live_dispensings"
 
-IN_COHORT = "in_cohort"
-WATCHLIST_BUCKETS = 8
+MERGE_KEYS = {
+    CURRENT_VERSIONS: [VISIT_ID],
+    WATCHLIST: [PATIENT],
+    WEEKLY_ACTIVITY: ["week_start", SERVICE_CODE],
+}
 READING_FIELDS = {"date": VISIT_DATE, "systolic": SYSTOLIC, "diastolic": DIASTOLIC}
 WATCHED_DAYS = {"last": 1, "previous": 2}
 
 
+def read_live(warehouse: Warehouse, name: str) -> DataFrame:
+    """A table that a stream writes, as of now rather than as the session last listed it."""
+    table = warehouse.table(name)
+    if table.exists():
+        warehouse.spark.catalog.refreshTable(table.name)
+    return _merged_table(warehouse, name).read() if name in MERGE_KEYS else table.read()
+
+
 def distinct_visits(
     warehouse: Warehouse, forms: DataFrame, cohort: Cohort = STUDY_COHORT
 ) -> DataStreamWriter:
@@ -64,13 +73,25 @@ def distinct_visits(
 
 
 def dispensings(
-    warehouse: Warehouse, forms: DataFrame, lines: DataFrame, cohort: Cohort = STUDY_COHORT
+    warehouse: Warehouse,
+    forms: DataFrame,
+    lines: DataFrame,
+    cohort: Cohort = STUDY_COHORT,
+    salts: int = 8,
 ) -> DataStreamWriter:
-    """Append to `live_dispensings` each medication line with its visit from the same extract."""
+    """Append to `live_dispensings` each medication line with its visit from the same extract.
+
+    A visit's lines are spread over `salts` tasks, and its form is kept in the state of each. The
+    number cannot change for the life of the checkpoint.
+    """
     cutoff = read_date(CUTOFF).alias(CUTOFF)
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
+    one_salt = F.pmod(F.hash(DRUG, QUANTITY, COST, F.spark_partition_id()), F.lit(salts))
+    items = type_items(lines, MEDICATIONS, keep=[cutoff]).withColumn("salt", one_salt)
     pairs = (
         cohort_visits(forms, cohort, keep=[cutoff])
-        .join(type_items(lines, MEDICATIONS, keep=[cutoff]), [VISIT_ID, CUTOFF])
+        .select(VISIT_ID, CUTOFF, PATIENT, VISIT_DATE, every_salt.alias("salt"))
+        .join(items, [VISIT_ID, CUTOFF, "salt"])
         .select(VISIT_ID, CUTOFF, PATIENT, VISIT_DATE, DRUG, QUANTITY, COST)
     )
     return _appending(warehouse, DISPENSINGS, pairs)
@@ -84,18 +105,15 @@ def current_versions(
     Visits outside the cohort are kept too, and marked, so that an older form arriving late cannot
     bring back a visit that a correction has moved away.
     """
-    order = [CUTOFF, IN_COHORT, *VISIT_COLUMNS]
-    in_cohort = or_default(cohort.includes(), False).alias(IN_COHORT)
-    versions = type_visits(forms, keep=[CUTOFF, in_cohort]).dropna(subset=VISIT_ID)
-    target = KeyedStore(warehouse.table(CURRENT_VERSIONS), [VISIT_ID], by_id_range(F.col(VISIT_ID)))
+    versions, target = marked_forms(forms, cohort), _merged_table(warehouse, CURRENT_VERSIONS)
 
-    def newest(rows: DataFrame) -> DataFrame:
-        return greatest_per_key(rows, [VISIT_ID], order)
+    def combine(stored: DataFrame, load: DataFrame) -> DataFrame:
+        return newest_forms(stored.unionByName(load))
 
-    def merge(batch: DataFrame) -> None:
-        target.merge(newest(batch), lambda stored, load: newest(stored.unionByName(load)))
+    def merge(batch: DataFrame, batch_no: int) -> None:
+        target.merge(newest_forms(batch), batch_no, combine)
 
-    return _merging(warehouse, CURRENT_VERSIONS, versions, merge)
+    return checkpointed(versions, warehouse, CURRENT_VERSIONS).foreachBatch(merge)
 
 
 def current_cohort(warehouse: Warehouse) -> DataFrame:
@@ -109,14 +127,15 @@ def watchlist(
     """Keep each patient's last two measured days in `live_watchlist`, flagged if both are high."""
     visits = cohort_visits(forms, cohort).where(is_valid_reading())
     readings = visits.select(PATIENT, *READING_FIELDS.values()).dropna()
-    target = KeyedStore(warehouse.table(WATCHLIST), [PATIENT], by_hash(PATIENT, WATCHLIST_BUCKETS))
+    target = _merged_table(warehouse, WATCHLIST)
 
     def combine(stored: DataFrame, load: DataFrame) -> DataFrame:
         return _latest_two_days(_watched_readings(stored.unionByName(load)))
 
-    return _merging(
-        warehouse, WATCHLIST, readings, lambda batch: target.merge(_latest_two_days(batch), combine)
-    )
+    def merge(batch: DataFrame, batch_no: int) -> None:
+        target.merge(_latest_two_days(batch), batch_no, combine)
+
+    return checkpointed(readings, warehouse, WATCHLIST).foreachBatch(merge)
 
 
 def weekly_activity(
@@ -135,22 +154,19 @@ def weekly_activity(
             F.avg(if_valid(SYSTOLIC)).alias("mean_systolic"),
         )
     )
-    keys = ["week_start", SERVICE_CODE]
-    target = KeyedStore(warehouse.table(WEEKLY_ACTIVITY), keys, by_quarter("week_start"))
-    return _merging(warehouse, WEEKLY_ACTIVITY, weeks, target.upsert).outputMode("update")
+    upsert = _merged_table(warehouse, WEEKLY_ACTIVITY).upsert
+    return checkpointed(weeks, warehouse, WEEKLY_ACTIVITY).foreachBatch(upsert).outputMode("update")
 
 
 def _appending(warehouse: Warehouse, name: str, rows: DataFrame) -> DataStreamWriter:
     """Spark's file sink commits each batch exactly once."""
-    sink = checkpointed(rows, warehouse, name).format("parquet")
+    sink = checkpointed(rows, warehouse, name).format(warehouse.file_format)
     return sink.option("path", warehouse.table(name).path)
 
 
-def _merging(
-    warehouse: Warehouse, name: str, rows: DataFrame, merge: Callable[[DataFrame], None]
-) -> DataStreamWriter:
-    """A batch may be replayed after a failure, so merging it twice must change nothing."""
-    return checkpointed(rows, warehouse, name).foreachBatch(lambda batch, _: merge(batch))
+def _merged_table(warehouse: Warehouse, name: str) -> KeyedStore:
+    """Each batch is merged as the load of its number, so a replayed batch changes nothing."""
+    return KeyedStore(warehouse.table(name), MERGE_KEYS[name])
 
 
 def _latest_two_days(readings: DataFrame) -> DataFrame:

@@ -4,11 +4,13 @@ import json
 
 import pytest
 
+from cuffline.operators import joins
 from cuffline.plans import gold, merges, refresh
 from cuffline.schema import (
     EXTRACTS,
     MEDICATION_CATALOG,
     MEDICATIONS,
+    PATIENT,
     SUPPLIES,
     SYSTOLIC,
     VISIT_ID,
@@ -18,6 +20,11 @@ from tests.building import form, raw_frame, records_of
 from tests.comparing import assert_same_rows, rows_of
 
 
+def refresh_with(warehouse, load: dict, load_no: int) -> None:
+    raw = {e: raw_frame(warehouse.spark, e, load.get(e, [])) for e in EXTRACTS}
+    refresh.refresh_history(warehouse, raw, load_no)
+
+
 def test_a_later_load_corrects_visits_lines_and_catalogs(spark, warehouse):
     first = {
         VISITS: [
@@ -59,7 +66,7 @@ def test_a_later_load_corrects_visits_lines_and_catalogs(spark, warehouse):
 
 @pytest.mark.parametrize("few_visits", [True, False])
 def test_a_refresh_recomputes_only_touched_patients(spark, warehouse, monkeypatch, few_visits):
-    monkeypatch.setattr(refresh, "fits_broadcast", lambda _: few_visits)
+    monkeypatch.setattr(joins, "fits_broadcast", lambda *_: few_visits)
     first = {
         VISITS: [
             form(1, "late visit", 20240301, 150, 90),
@@ -74,16 +81,35 @@ def test_a_refresh_recomputes_only_touched_patients(spark, warehouse, monkeypatc
         SUPPLIES: [(2, "S1", 1, 3)],
     }
 
-    def refresh_with(load: dict, load_no: int) -> None:
-        raw = {extract: raw_frame(spark, extract, load.get(extract, [])) for extract in EXTRACTS}
-        refresh.refresh_history(warehouse, raw, load_no)
-
     records_of(spark, {}).store(warehouse, gold.INPUTS)
-    refresh_with(first, 1)
+    refresh_with(warehouse, first, 1)
     everything = {e: first.get(e, []) + second.get(e, []) for e in EXTRACTS}
     rebuilt = rows_of(gold.visit_history(gold.consolidate(records_of(spark, everything))))
     for _ in range(2):
-        refresh_with(second, 2)
+        refresh_with(warehouse, second, 2)
         assert_same_rows(refresh.refreshed_history(warehouse).read(), rebuilt)
-    touched = refresh.touched_patients(refresh.loaded_records(warehouse), 2)
-    assert_same_rows(touched, [("late visit",), ("new line",), (None,)])
+    rewritten = refresh.refreshed_history(warehouse).store.read().where("layer = 20")
+    assert set(rows_of(rewritten.select(PATIENT))) == {("late visit",), ("new line",), (None,)}
+
+
+def test_a_refresh_of_few_patients_stays_small_without_broadcasts(spark, warehouse, monkeypatch):
+    def load(ids: range, day: int) -> dict:
+        forms = [form(n, f"P{n % 5000}", day, 140, 90) for n in ids]
+        return {VISITS: forms, MEDICATIONS: [(n, "M1", 1, 2) for n in ids] * 2}
+
+    records_of(spark, {}).store(warehouse, gold.INPUTS)
+    refresh_with(warehouse, load(range(5000), 20240101), 1)
+
+    summarized, summarize = [], gold.medication_summaries
+
+    def counting(records):
+        summarized.append(records.medications.count())
+        return summarize(records)
+
+    monkeypatch.setattr(gold, "medication_summaries", counting)
+    monkeypatch.setattr(joins, "fits_broadcast", lambda *_: False)
+    refresh_with(warehouse, load(range(5000, 5050), 20240201), 2)
+    assert summarized == [100]
+    assert refresh.refreshed_visits(warehouse).store.read().count() == 5000 + 50
+    assert refresh.refreshed_history(warehouse).store.read().count() == 5000 + 100
+    assert refresh.refreshed_history(warehouse).read().count() == 5050

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from cuffline.operators import merge
+from cuffline.operators import joins, merge
 from cuffline.operators.merge import KeyedStore
 from cuffline.plans import monthly
 from cuffline.sources import scratch
@@ -29,23 +29,51 @@ def data_files(folder) -> set[str]:
 @pytest.fixture(params=["table", "folder"])
 def target(request, warehouse) -> KeyedStore:
     store = warehouse.table("t") if request.param == "table" else warehouse.folder("silver", "t")
-    return KeyedStore(store, ["key"], F.floor(F.col("key") / 10))
+    return KeyedStore(store, ["key"])
 
 
 @pytest.mark.parametrize("few_keys", [True, False])
-def test_upsert_replaces_whole_keys_and_rewrites_only_their_partitions(
+def test_upsert_replaces_whole_keys_and_rewrites_no_stored_file(
     spark, target, monkeypatch, few_keys
 ):
-    monkeypatch.setattr(merge, "fits_broadcast", lambda _: few_keys)
-    target.upsert(frame(spark, [(1, "a"), (1, "b"), (2, "c"), (11, "d"), (None, "e")], PAIRS))
-    untouched = {file for file in data_files(target.store) if "key_range=1" in file}
+    monkeypatch.setattr(joins, "fits_broadcast", lambda *_: few_keys)
+    target.upsert(frame(spark, [(1, "a"), (1, "b"), (2, "c"), (11, "d"), (None, "e")], PAIRS), 1)
+    untouched = data_files(target.store)
     load = frame(spark, [(1, None), (21, "f"), (None, "g")], PAIRS)
     for _ in range(2):
-        target.upsert(load)
+        target.upsert(load, 2)
         assert_same_rows(target.read(), [(1, None), (2, "c"), (11, "d"), (21, "f"), (None, "g")])
     assert untouched and untouched <= data_files(target.store)
 
 
+def test_scattered_corrections_write_only_themselves_and_shuffle_no_kept_row(spark, target):
+    stored = spark.range(10_000).selectExpr("int(id) AS key", "'old' AS value")
+    target.upsert_tracked(stored, 1)
+    target.upsert_tracked(stored.where("key % 100 = 0").withColumn("value", F.lit("new")), 2)
+    assert target.store.read().count() == 10_100
+    assert_same_rows(
+        target.read().groupBy("value", "first_load", "last_load").count(),
+        [("old", 1, 1, 9900), ("new", 1, 2, 100)],
+    )
+    kept_side = final_plan(target.read()).split("BroadcastQueryStage")[0]
+    assert "FileScan" in kept_side and "Exchange" not in kept_side
+
+
+def test_small_layers_are_folded_without_rewriting_a_large_one(spark, target, monkeypatch):
+    monkeypatch.setattr(merge, "MAX_LAYERS", 3)
+    expected = {key: "first" for key in range(50)}
+    target.upsert(frame(spark, expected.items(), PAIRS), 0)
+    large = data_files(target.store)
+    for load_no in (1, 2, 3, 3, 4):
+        load = {0: str(load_no), 48 + load_no: str(load_no)}
+        target.upsert(frame(spark, load.items(), PAIRS), load_no)
+        expected |= load
+    assert len(target.store.partition_values(merge.LAYER)) <= 3 and large < data_files(target.store)
+    assert_same_rows(target.read(), expected.items())
+    target.compact()
+    assert_same_rows(target.store.read().drop(merge.LAYER), expected.items())
+
+
 def test_tracked_upsert_records_the_loads_that_wrote_a_row(spark, target):
     target.upsert_tracked(frame(spark, [], PAIRS), 0)
     target.upsert_tracked(frame(spark, [(1, None), (2, "b"), (3, "c")], PAIRS), 1)
@@ -58,12 +86,12 @@ def test_tracked_upsert_records_the_loads_that_wrote_a_row(spark, target):
 
 def test_a_failed_or_refused_merge_leaves_the_stored_rows(spark, target):
     stored = frame(spark, [(1, "a"), (2, "b")], PAIRS)
-    target.upsert(stored)
+    target.upsert(stored, 1)
     with pytest.raises(SchemaChangedError, match="value"):
-        target.upsert(frame(spark, [(1, 1)], "key int, value int"))
+        target.upsert(frame(spark, [(1, 1)], "key int, value int"), 2)
     failing = F.when(F.col("key") == 2, F.raise_error(F.lit("lost"))).otherwise("x")
     with pytest.raises(PySparkException, match="lost"):
-        target.merge(stored, lambda rows, _: rows.withColumn("value", failing))
+        target.merge(stored, 2, lambda rows, _: rows.withColumn("value", failing))
     assert_same_rows(target.read(), stored)
 
 
@@ -110,12 +138,14 @@ def test_a_date_range_reads_only_its_months(spark, warehouse):
     assert "InMemoryFileIndex(2 paths)" in final_plan(found)
 
 
-@pytest.mark.parametrize("can_concatenate", [True, False])
+@pytest.mark.parametrize("is_mounted", [True, False])
 @pytest.mark.parametrize("copies", [0, 50])
 def test_export_is_one_file_that_replaces_the_last(
-    spark, tmp_path, monkeypatch, can_concatenate, copies
+    spark, tmp_path, monkeypatch, is_mounted, copies
 ):
-    monkeypatch.setattr(FileSystem, "can_concatenate", lambda *_: can_concatenate)
+    monkeypatch.setattr(FileSystem, "is_mounted", is_mounted)
+    monkeypatch.setattr(FileSystem, "can_concatenate", lambda *_: False)
+    monkeypatch.delattr(FileSystem, "concatenate")
     texts = ['a, "b"', "two\nlines", "ñ | \\", " padded ", "", None] * copies
     rows = frame(spark, [(text, 0.1 + 0.2) for text in texts], "text string, cost double")
     export_csv(spark.range(3), str(tmp_path), single_file=False)

@@ -1,11 +1,14 @@
+import os
 import random
+import time
 from pathlib import Path
 
 import pytest
 
-from cuffline.schema import MEDICATIONS, VISITS
+from cuffline.schema import MEDICATIONS, VISIT_ID, VISITS
 from cuffline.streaming import ingest, jobs, visits
-from cuffline.streaming.running import STATE_PROVIDER, catch_up, read_live, read_stream
+from cuffline.streaming.running import STATE_PROVIDER, catch_up, read_stream
+from cuffline.streaming.visits import read_live
 from tests.building import form, land, write_raw
 from tests.by_hand import text_files
 from tests.comparing import assert_same_rows, defined, rows_of
@@ -20,6 +23,12 @@ STREAMS = {
 }
 
 
+def backdate(file: Path, months: int) -> None:
+    """Give a file the old timestamp that it would keep if it were moved into place."""
+    then = time.time() - months * 31 * 24 * 3600
+    os.utime(file, (then, then))
+
+
 def forget_last_commit(root: Path) -> None:
     """Leave the checkpoint as if the job had died just after writing its last batch."""
     (commits,) = root.glob("warehouse/checkpoints/*/commits")
@@ -29,7 +38,7 @@ def forget_last_commit(root: Path) -> None:
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_arrival_and_a_replayed_batch_change_nothing(
+def test_shuffled_arrival_old_timestamps_and_a_replayed_batch_change_nothing(
     spark, warehouse, tmp_path, messy_dir, name
 ):
     job, table, extracts = STREAMS[name]
@@ -40,6 +49,7 @@ def test_shuffled_arrival_and_a_replayed_batch_change_nothing(
         for extract, rows in shuffled.items():
             for part in parts:
                 write_raw(tmp_path / extract.name / f"{part}.parquet", extract, rows[part::3])
+                backdate(tmp_path / extract.name / f"{part}.parquet", months=part)
         streams = [
             read_stream(spark, str(tmp_path / extract.name), extract, files_per_batch=1)
             for extract in extracts
@@ -79,16 +89,32 @@ def test_ingest_equals_reading_file_by_file(spark, request, data):
 
 
 def test_each_landed_file_is_loaded_once_and_rejects_are_reported(spark, warehouse, tmp_path):
-    def deliver_and_run(files: dict[str, str]) -> None:
+    def deliver_and_run(files: dict[str, str], months_old: int = 0) -> None:
         landing = land(tmp_path / "landing", files)
+        for name in files:
+            backdate(Path(landing, name), months_old)
         catch_up(spark, ingest.ingest_files(warehouse, landing, VISITS, files_per_batch=2))
 
     deliver_and_run(
         {"año [1] 5%/visits.csv": "edad,sexo\n1,F\n", "2/visits.csv": "edad,edad\n2,2\n"}
     )
     forget_last_commit(tmp_path)
-    deliver_and_run({"3/visits.csv": "sexo,edad\nM,3\n", "3/supplies.csv": "edad\n4\n"})
+    deliver_and_run({"3/visits.csv": "sexo,edad\nM,3\n", "3/supplies.csv": "edad\n4\n"}, 1)
     landed = ingest.landed_table(warehouse, VISITS).read()
     assert_same_rows(landed.select("edad", "sexo"), [("1", "F"), ("3", "M")])
     rejected = ingest.rejected_table(warehouse, VISITS).read()
     assert rows_of(rejected.select("header")) == [("edad,edad",)]
+
+
+def test_the_lines_of_one_huge_visit_are_joined_by_several_tasks(spark, warehouse, tmp_path):
+    lines = [(0 if n % 3 == 0 else n % 50 + 1, "M1", n, 1, 20241231) for n in range(900)]
+    tables = {VISITS: [form(n, f"P{n}", 20240101) for n in range(51)], MEDICATIONS: lines}
+    for extract, rows in tables.items():
+        write_raw(tmp_path / extract.name / "0.parquet", extract, rows)
+    streams = [read_stream(spark, str(tmp_path / extract.name), extract) for extract in tables]
+    catch_up(spark, visits.dispensings(warehouse, *streams))
+
+    pairs = spark.read.parquet(warehouse.table(visits.DISPENSINGS).path)
+    per_task = rows_of(pairs.where(f"{VISIT_ID} = 0").groupBy("_metadata.file_name").count())
+    assert pairs.count() == 900 and sum(count for _, count in per_task) == 300
+    assert max(count for _, count in per_task) < 250
