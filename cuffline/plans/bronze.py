@@ -1,18 +1,22 @@
 """The bronze layer: delivered files stored as tables, with their values untouched."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuffline.functions.names import catalog_column_name, table_slug, typed_column_name
+from cuffline.functions.parsing import or_default
+from cuffline.operators.joins import union_all
+from cuffline.plans import reports
 from cuffline.schema import EXTRACTS, Catalog, Extract, text_schema
-from cuffline.session import run_together
+from cuffline.session import listing_settings, preferring, run_together
 from cuffline.sources.datasets import literal_rows
-from cuffline.sources.extracts import DeliveredExtracts, read_uniform_csv
+from cuffline.sources.extracts import DeliveredExtracts, Manifest, manifest_entry, read_uniform_csv
 from cuffline.sources.filesystem import FileSystem
+from cuffline.sources.layouts import ACCEPTED, SOURCE_FILE
 from cuffline.sources.warehouse import Folder, Table, Warehouse
 from cuffline.sources.workbooks import DeliveredWorkbooks
 
@@ -23,21 +27,55 @@ CATALOG_PREFIX = "dim_"
 REJECTED_FILES = "rejected_files"
 REJECTED_SHEETS = "rejected_sheets"
 
+STANDARD_NAMES: Manifest = {extract.file_name: extract.bronze_table for extract in EXTRACTS}
+FILE_VOLUMES = ("record_count", "filled_fields", "characters")
 
-def load_extracts(warehouse: Warehouse, landing: str) -> Mapping[str, Table]:
-    """Load the CSV files below a landing folder into the five all-text bronze tables.
+
+def load_extracts(
+    warehouse: Warehouse, landing: str, manifest: Manifest = STANDARD_NAMES
+) -> Mapping[str, Table]:
+    """Load the CSV files below a landing folder into all-text tables, by default the five bronze.
 
     A rerun replaces the rows. If any table's columns would change, it raises SchemaChangedError
     before writing anything. Files with an unusable header are listed in `rejected_files`.
     """
-    _warn_of_locale(warehouse, landing)
-    delivered = DeliveredExtracts(warehouse.spark, [landing], [e.file_name for e in EXTRACTS])
-    records = {e.bronze_table: delivered.records(e.file_name) for e in EXTRACTS}
-    for name, rows in records.items():
-        warehouse.table(name).require_schema(rows)
-    warehouse.replace_tables({**records, REJECTED_FILES: delivered.rejected()})
-    _warn_of_rejects(warehouse.table(REJECTED_FILES))
-    return {name: warehouse.table(name) for name in records}
+    return _store_extracts(warehouse, _delivered(warehouse, landing, manifest), manifest.values())
+
+
+def load_manifest(warehouse: Warehouse, landing: str, manifest: Manifest) -> DataFrame:
+    """Like `load_extracts`, but store only the tables that get a file, and account for everything.
+
+    Each `source_file` has its `table_name` and a `status`: unlisted, empty, the reason for its
+    rejection, or loaded, in which case it has its FILE_VOLUMES as stored. An entry of the manifest
+    that no file falls under is listed as missing.
+    """
+    spark = warehouse.spark
+    delivered = _delivered(warehouse, landing, manifest)
+    tables = _store_extracts(warehouse, delivered, delivered.layouts.columns)
+    volumes_schema = f"`{SOURCE_FILE}` string, " + ", ".join(f"{v} bigint" for v in FILE_VOLUMES)
+    stored = [reports.file_volumes(table.read()) for table in tables.values()]
+    entries = literal_rows(spark, "entry int, table_name string", enumerate(manifest.values()))
+
+    is_loaded = F.col("status") == ACCEPTED
+    status = (
+        F.when(F.col("entry").isNull(), "unlisted")
+        .when(F.col(SOURCE_FILE).isNull(), "missing")
+        .when(is_loaded, "loaded")
+        .otherwise(or_default("status", "empty"))
+    )
+    return (
+        _all_files(warehouse, landing)
+        .withColumn("entry", manifest_entry(manifest, F.substring_index(SOURCE_FILE, "/", -1)))
+        .join(entries, "entry", "full")
+        .join(delivered.layouts.files.select(SOURCE_FILE, "status"), SOURCE_FILE, "left")
+        .join(union_all([literal_rows(spark, volumes_schema), *stored]), SOURCE_FILE, "left")
+        .select(
+            F.col(SOURCE_FILE).alias("source_file"),
+            "table_name",
+            status.alias("status"),
+            *[F.when(is_loaded, or_default(name, 0)).alias(name) for name in FILE_VOLUMES],
+        )
+    )
 
 
 def load_catalogs(warehouse: Warehouse, landing: str) -> Mapping[str, Table]:
@@ -46,7 +84,6 @@ def load_catalogs(warehouse: Warehouse, landing: str) -> Mapping[str, Table]:
     A rerun replaces rows and schema. Damaged workbooks and sheets with an unusable header are
     listed in `rejected_sheets`.
     """
-    _warn_of_locale(warehouse, landing)
     delivered = DeliveredWorkbooks(warehouse.spark, landing, _catalog_table, catalog_column_name)
     sheets = {name: delivered.text_rows(name) for name in delivered.columns}
     warehouse.replace_tables({**sheets, REJECTED_SHEETS: delivered.rejected()})
@@ -56,7 +93,6 @@ def load_catalogs(warehouse: Warehouse, landing: str) -> Mapping[str, Table]:
 
 def load_typed_catalogs(warehouse: Warehouse, landing: str) -> Mapping[str, Folder]:
     """Load the worksheets into one folder per lower-cased sheet name, typed by their cells."""
-    _warn_of_locale(warehouse, landing)
     delivered = DeliveredWorkbooks(warehouse.spark, landing, F.lower, typed_column_name)
     folders = {name: warehouse.folder(LAYER, name) for name in delivered.columns}
     writes = [partial(folders[name].replace, delivered.typed_rows(name)) for name in folders]
@@ -109,9 +145,29 @@ def _catalog_table(sheet: Column) -> Column:
     return F.concat(F.lit(CATALOG_PREFIX), table_slug(sheet))
 
 
-def _warn_of_locale(warehouse: Warehouse, landing: str) -> None:
-    if FileSystem(warehouse.spark, landing).ascii_only:
-        log.warning("without a UTF-8 locale, Spark skips accented names below %s", landing)
+def _delivered(warehouse: Warehouse, landing: str, manifest: Manifest) -> DeliveredExtracts:
+    FileSystem(warehouse.spark, landing).require_visible(landing, manifest)
+    return DeliveredExtracts(warehouse.spark, [landing], manifest)
+
+
+def _store_extracts(
+    warehouse: Warehouse, delivered: DeliveredExtracts, names: Iterable[str]
+) -> Mapping[str, Table]:
+    records = {name: delivered.records(name) for name in names}
+    for name, rows in records.items():
+        warehouse.table(name).require_schema(rows)
+    warehouse.replace_tables({**records, REJECTED_FILES: delivered.rejected()})
+    _warn_of_rejects(warehouse.table(REJECTED_FILES))
+    return {name: warehouse.table(name) for name in records}
+
+
+def _all_files(warehouse: Warehouse, landing: str) -> DataFrame:
+    """Spark's listing of a folder, empty files included, with paths spelt as in a scan."""
+    spark = warehouse.spark
+    with preferring(spark, listing_settings(spark)):
+        listed = spark.read.load(landing, "binaryFile", recursiveFileLookup=True).inputFiles()
+    paths = [(path.replace(":///", ":/", 1),) for path in listed]
+    return literal_rows(spark, text_schema([SOURCE_FILE]), paths)
 
 
 def _warn_of_rejects(report: Table) -> None:

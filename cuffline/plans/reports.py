@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from cuffline.functions.aggregates import money_sum
 from cuffline.functions.parsing import or_default, read_number
-from cuffline.operators.joins import union_all
+from cuffline.operators.joins import broadcast_if_small, union_all
 from cuffline.operators.statistics import value_counts
 from cuffline.schema import COST, QUANTITY, VISIT_ID
 from cuffline.sources.datasets import literal_rows
@@ -16,7 +16,8 @@ from cuffline.sources.layouts import SOURCE_FILE, SOURCE_ROW
 from cuffline.sources.warehouse import Folder
 
 CELLS_SCHEMA = (
-    f"table_name string, {SOURCE_FILE} string, {SOURCE_ROW} int, column_name string, value string"
+    f"table_name string, `{SOURCE_FILE}` string, `{SOURCE_ROW}` int, "
+    "column_name string, value string"
 )
 MEASURES_SCHEMA = f"{VISIT_ID} bigint, {QUANTITY} int, {COST} double"
 
@@ -80,6 +81,43 @@ def text_volumes(spark: SparkSession, folders: Mapping[str, Folder]) -> DataFram
     )
 
 
+def column_profiles(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per column of typed tables: its type, rows, nulls, different values and total.
+
+    Doubles get no count of different values. The total takes text by its length, and dates as days
+    since 1970.
+    """
+    types = [(name, *column) for name, rows in tables.items() for column in rows.dtypes]
+    typed = literal_rows(spark, "table_name string, column_name string, data_type string", types)
+    value, n, data_type = F.col("value"), F.col("n"), F.col("data_type")
+    amount = (
+        F.when(data_type == "string", F.length(value))
+        .when(data_type == "date", F.unix_date(value.try_cast("date")))
+        .otherwise(value.try_cast("double"))
+    )
+    return (
+        value_counts(spark, tables)
+        .join(broadcast_if_small(typed), ["table_name", "column_name"])
+        .groupBy(*typed.columns)
+        .agg(
+            F.sum(n).alias("row_count"),
+            F.sum(F.when(value.isNull(), n)).alias("null_count"),
+            F.when(data_type != "double", F.count(value)).alias("distinct_values"),
+            or_default(F.sum(amount * n), 0.0).alias("total"),
+        )
+    )
+
+
+def file_volumes(rows: DataFrame) -> DataFrame:
+    """Per source file of an all-text table: its records, their filled fields and characters."""
+    fields = F.array_compact(F.array(rows.drop(SOURCE_FILE).columns))
+    return rows.groupBy(SOURCE_FILE).agg(
+        F.count("*").alias("record_count"),
+        F.sum(F.size(fields)).alias("filled_fields"),
+        F.sum(F.length(F.array_join(fields, ""))).alias("characters"),
+    )
+
+
 def silver_totals(tables: Mapping[str, Folder]) -> DataFrame:
     """Per silver table: rows, rows without a visit id, different ids, units and cost."""
 

@@ -1,28 +1,35 @@
 """Reading delivered CSV files, whose headers vary from one delivery to the next."""
 
-from collections.abc import Sequence
+import logging
+import re
+from collections.abc import Mapping, Sequence
 from functools import cached_property
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cuffline.functions.names import extract_column_name
+from cuffline.operators.joins import join_by_file
 from cuffline.schema import text_schema
 from cuffline.session import listing_settings, preferring
-from cuffline.sources.layouts import (
-    ACCEPTED,
-    SOURCE_FILE,
-    columns_by_target,
-    header_status,
-    name_fields,
-)
+from cuffline.sources.filesystem import literal_glob
+from cuffline.sources.layouts import SOURCE_FILE, TOO_WIDE, Layouts, header_status
 from cuffline.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
+# File names, in which * stands for any text, each with the table that such files go to.
+Manifest = Mapping[str, str]
+
 # One field and the comma that ends it. Enclosing double quotes protect commas.
 FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 VISIBLE_CHARACTER = r"[^\x00-\x20]"
 
+HASHED_GROUPS = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+MAX_FILES_PER_TASK = 10_000
+
 
 def is_blank(line: Column) -> Column:
     """Whether the CSV reader skips the line."""
@@ -48,59 +55,81 @@ def read_uniform_csv(
 ) -> DataFrame:
     """CSV files that share one header, as untouched text unless a schema is given.
 
-    Spark cannot split a file whose quoted values span lines. Such a value leaves a line with an
-    odd number of quotes, so files are read whole only if a parallel scan finds one.
+    Spark cannot split a file whose quoted values span lines, so only such files are read whole.
+    A file with a stray quote is read line by line and named in a warning, so that the quote
+    swallows no other record.
     """
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    spans_lines = not spark.read.text(path).where(quotes.bitwiseAND(1) == 1).isEmpty()
-    return spark.read.csv(path, schema, sep, header=True, escape='"', multiLine=spans_lines)
+    options = {"sep": sep, "header": True, "escape": '"'}
+    by_line = spark.read.csv(path, schema, **options)
+    spanning = _files_with_line_breaks(spark, path, sep)
+    if not spanning:
+        return by_line
+    paths = [literal_glob(unquote(file)) for file in spanning]
+    whole = spark.read.csv(paths, by_line.schema, multiLine=True, **options)
+    return whole.union(by_line.where(~F.col("_metadata.file_path").isin(spanning)))
+
+
+def manifest_entry(manifest: Manifest, encoded_name: Column) -> Column:
+    """The number of the first entry that matches a file name as it stands in a URL, or null."""
+    name = F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B")))
+    patterns = [".*".join(map(re.escape, entry.split("*"))) for entry in manifest]
+    matches = [F.when(name.rlike(rf"(?s)^{p}\z"), number) for number, p in enumerate(patterns)]
+    return F.coalesce(*matches)
 
 
 class DeliveredExtracts:
-    """The CSV files with the given names at or below some paths.
+    """The CSV files that a manifest lists, at or below some paths.
 
     Files are split by line, so a very large one is shared among many tasks. One pass finds each
-    file's header; the records of all files with one name are then read in a single scan.
+    file's header; the records of all files of one table are then read without a shuffle.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         paths: Sequence[str],
-        file_names: Sequence[str],
+        manifest: Manifest,
         work_folder: str | None = None,
     ):
         self._spark = spark
         self._paths = list(paths)
+        globs = ["*".join(map(literal_glob, entry.split("*"))) for entry in manifest]
         self._options = {
             "recursiveFileLookup": True,
-            "pathGlobFilter": "{" + ",".join(file_names) + "}",
+            "pathGlobFilter": "{" + ",".join(globs) + "}",
             "lineSep": "\n",
         }
-        self._layouts = materialize(self._read_layouts(), work_folder)
-        self._accepted = self._layouts.where(F.col("status") == ACCEPTED)
-        self._columns = columns_by_target(self._accepted)
+        self._manifest = manifest
+        with preferring(spark, {HASHED_GROUPS: str(MAX_FILES_PER_TASK)}):
+            self.layouts = Layouts(materialize(self._read_headers(), work_folder), [SOURCE_FILE])
 
     def rejected(self) -> DataFrame:
         """The files that are not loaded, with the reason and their header line."""
-        return self._layouts.where(F.col("status") != ACCEPTED).select(
+        return self.layouts.rejected.select(
             F.col(SOURCE_FILE).alias("source_file"), F.col("status").alias("reason"), "header"
         )
 
-    def records(self, file_name: str, columns: Sequence[str] | None = None) -> DataFrame:
-        """The records of the accepted files with that name, each with its source file.
+    def records(self, target: str, columns: Sequence[str] | None = None) -> DataFrame:
+        """The records of a table's accepted files, each with its source file.
 
         By default there is a column for every name in any of their headers.
         """
-        found = self._columns.get(file_name, [])
+        found = self.layouts.columns.get(target, [])
         fields = F.array(self._by_position.columns[: len(found) + 1]).cast("array<string>")
         records = (
-            self._by_position.where(F.col("_metadata.file_name") == file_name)
+            self._by_position.where(self._target(F.col("_metadata.file_name")) == target)
             .select(F.col("_metadata.file_path").alias(SOURCE_FILE), fields.alias("fields"))
             .withColumn("fields", _without_carriage_return(F.col("fields")))
         )
-        layouts = self._accepted.where(F.col("target") == file_name)
-        return name_fields(records, layouts, [SOURCE_FILE], found if columns is None else columns)
+
+        def join(files: DataFrame) -> DataFrame:
+            return join_by_file(records, files.select(SOURCE_FILE, "positions"), SOURCE_FILE)
+
+        return self.layouts.name_fields(target, found if columns is None else columns, join)
+
+    def _target(self, file_name: Column) -> Column:
+        targets = F.lit(list(self._manifest.values()))
+        return F.get(targets, manifest_entry(self._manifest, file_name))
 
     @cached_property
     def _by_position(self) -> DataFrame:
@@ -109,12 +138,21 @@ class DeliveredExtracts:
         The first spare field shows where a line ends. The second is never selected, which makes
         Spark pad short records rather than take its slow path for malformed ones.
         """
-        width = max(map(len, self._columns.values()), default=0) + 2
+        width = max(map(len, self.layouts.columns.values()), default=0) + 2
         reader = self._spark.read.schema(text_schema(f"_c{i}" for i in range(width)))
         with preferring(self._spark, listing_settings(self._spark)):
-            return reader.options(**self._options).csv(self._paths, header=True, escape='"')
+            records = reader.options(**self._options).csv(self._paths, header=True, escape='"')
+        if not self.layouts.has_wide_files:
+            return records
+        # The parser fails on very wide lines, so their files must not even be opened.
+        wide = self.layouts.files.where(F.col("status") == TOO_WIDE).select(SOURCE_FILE).collect()
+        return records.where(~F.col("_metadata.file_path").isin([path for (path,) in wide]))
+
+    def _read_headers(self) -> DataFrame:
+        """Each file's first line that is not blank. A task keeps just one line per file.
 
-    def _read_layouts(self) -> DataFrame:
+        Spark would sort all lines to aggregate text, but hashes them if a set is collected too.
+        """
         with preferring(self._spark, listing_settings(self._spark)):
             lines = self._spark.read.options(**self._options).text(self._paths)
         in_file_order = F.struct(
@@ -122,18 +160,41 @@ class DeliveredExtracts:
         )
         return (
             lines.where(~is_blank(F.col("value")))
-            .select(
-                F.col("_metadata.file_path").alias(SOURCE_FILE),
-                F.col("_metadata.file_name").alias("target"),
-                in_file_order.alias("line"),
+            .select("_metadata.file_path", "_metadata.file_name", in_file_order.alias("line"))
+            .groupBy(F.col("file_path").alias(SOURCE_FILE))
+            .agg(
+                F.min("line")["value"].alias("header"),
+                F.collect_set("file_name")[0].alias("file_name"),
             )
-            .groupBy(SOURCE_FILE, "target")
-            .agg(F.min("line")["value"].alias("header"))
+            .withColumn("target", self._target(F.col("file_name")))
             .withColumn("names", header_names(F.col("header")))
             .withColumn("status", header_status(F.col("names")))
         )
 
 
+def _files_with_line_breaks(spark: SparkSession, path: str, sep: str) -> list[str]:
+    """The files in which the lines with an odd number of quotes open and close a value in turn."""
+    line, end = F.col("value"), re.escape(sep)
+    quoted = '[^"]*+(?:""[^"]*+)*+'
+    opens = line.rlike(rf'(?:^|{end})"{quoted}\z')
+    closes = line.rlike(rf'^{quoted}"(?:{end}|\z)')
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    turn = F.row_number().over(Window.partitionBy("file_path").orderBy("place"))
+    files = (
+        spark.read.text(path)
+        .where(quotes % 2 == 1)
+        .select("_metadata.file_path", place.alias("place"), F.array(closes, opens).alias("roles"))
+        .withColumn("fits", F.get("roles", turn % 2))
+        .groupBy("file_path")
+        .agg(F.bool_and("fits") & (F.count("*") % 2 == 0))
+        .collect()
+    )
+    if damaged := [file for file, is_sound in files if not is_sound]:
+        log.warning("files with a stray quote are read line by line: %s", ", ".join(damaged))
+    return [file for file, is_sound in files if is_sound]
+
+
 def _without_carriage_return(fields: Column) -> Column:
     """Lines are split at LF, so the last field of a CRLF line still ends in CR."""
 

@@ -4,60 +4,91 @@ Files are read by position in a single scan. A layout, the array of a file's cle
 then says where each named column stands in that file.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuffline.operators.joins import broadcast_if_small
+from cuffline.sources.scratch import materialize
 
-# Columns that record where a bronze row came from. No header may use their names.
-SOURCE_FILE = "_source_file"
-SOURCE_ROW = "_source_row"
+# Columns that record where a bronze row came from. No cleaned header can have these names.
+SOURCE_FILE = "source-file"
+SOURCE_ROW = "source-row"
 
 ACCEPTED = "accepted"
 BAD_HEADER = "bad_header"
+TOO_WIDE = "too_many_columns"
 
 MAX_COLUMNS = 10_000
 
 
 def header_status(names: Column) -> Column:
-    """Accepted, or bad_header if a cleaned name is empty, repeated or reserved."""
-    reserved = [SOURCE_FILE, SOURCE_ROW, SOURCE_FILE.upper(), SOURCE_ROW.upper()]
-    usable = F.array_except(names, F.lit(["", *reserved]))
+    """Accepted, or bad_header if a cleaned name is empty or repeated."""
+    usable = F.array_except(names, F.lit([""]))
     sound = (F.size(names) > 0) & (F.size(usable) == F.size(names))
     return F.when(sound, ACCEPTED).otherwise(BAD_HEADER)
 
 
-def columns_by_target(layouts: DataFrame) -> Mapping[str, list[str]]:
-    """The column names of each target table, in the order in which headers first have them.
+class Layouts:
+    """The headers of one load's files, and the `columns` of each table that they go to.
 
-    `layouts` has one row per accepted file, with its `target` and header `names`.
+    `files` are stored rows with each file's key, `target`, header `names` and `status`. If the
+    headers name more than MAX_COLUMNS columns, the widest files are rejected and the rest load.
     """
-    columns = (
-        layouts.select("target", F.posexplode("names").alias("position", "name"))
-        .groupBy("target", "name")
-        .agg(F.min("position").alias("position"))
-        .orderBy("target", "position", "name")
-        .take(MAX_COLUMNS + 1)
-    )
-    if len(columns) > MAX_COLUMNS:
-        raise ValueError(f"the headers name more than {MAX_COLUMNS} different columns")
-    by_target: dict[str, list[str]] = {}
-    for column in columns:
-        by_target.setdefault(column["target"], []).append(column["name"])
-    return by_target
-
-
-def name_fields(
-    records: DataFrame, layouts: DataFrame, file_key: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
-    """Replace each record's `fields` array by the named columns, null where its file lacks one.
-
-    Records of files that have no layout drop out.
-    """
-    found = ", ".join(f"int(array_position(names, '{name}')) - 1" for name in columns)
-    positions = layouts.selectExpr(*file_key, f"array({found}) AS positions")
-    named = [f"get(fields, positions[{i}]) AS `{name}`" for i, name in enumerate(columns)]
-    kept = [name for name in records.columns if name in (SOURCE_FILE, SOURCE_ROW)]
-    return records.join(broadcast_if_small(positions), list(file_key)).selectExpr(*named, *kept)
+
+    def __init__(self, files: DataFrame, file_key: Sequence[str]):
+        self.files = files
+        names = self._names()
+        self.has_wide_files = len(names) > MAX_COLUMNS
+        if self.has_wide_files:
+            self.files = materialize(self._rejecting_widest(list(file_key)))
+            names = self._names()
+        self.columns: dict[str, list[str]] = {}
+        for target, name, _ in names:
+            self.columns.setdefault(target, []).append(name)
+
+    @property
+    def accepted(self) -> DataFrame:
+        return self.files.where(F.col("status") == ACCEPTED)
+
+    @property
+    def rejected(self) -> DataFrame:
+        return self.files.where(F.col("status") != ACCEPTED)
+
+    def name_fields(
+        self, target: str, columns: Sequence[str], join: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """A target's records in the named columns, null where a record's file lacks one.
+
+        `join` joins records, each with its array of `fields`, to the given rows of their files.
+        """
+        found = ", ".join(f"int(array_position(names, '{name}')) - 1" for name in columns)
+        own = self.accepted.where(F.col("target") == target)
+        records = join(own.withColumn("positions", F.expr(f"array({found})")))
+        named = [f"get(fields, positions[{i}]) AS `{name}`" for i, name in enumerate(columns)]
+        sources = [f"`{name}`" for name in (SOURCE_FILE, SOURCE_ROW) if name in records.columns]
+        return records.selectExpr(*named, *sources)
+
+    def _names(self) -> list[tuple[str, str, int]]:
+        """Each target's column names, in the order in which headers first have them."""
+        return (
+            self.accepted.select("target", F.posexplode("names").alias("position", "name"))
+            .groupBy("target", "name")
+            .agg(F.min("position").alias("position"))
+            .orderBy("target", "position", "name")
+            .take(MAX_COLUMNS + 1)
+        )
+
+    def _rejecting_widest(self, file_key: list[str]) -> DataFrame:
+        uses = self.accepted.select(
+            *file_key, "target", F.size("names").alias("width"), F.explode("names").alias("name")
+        )
+        admitted = (
+            uses.groupBy("target", "name")
+            .agg(F.min("width").alias("narrowest"), F.count("*").alias("files"))
+            .orderBy("narrowest", F.desc("files"), "target", "name")
+            .limit(MAX_COLUMNS)
+        )
+        beyond = uses.join(admitted, ["target", "name"], "left_anti").groupBy(file_key).count()
+        status = F.when(F.col("count") > 0, TOO_WIDE).otherwise(F.col("status"))
+        return self.files.join(beyond, file_key, "left").withColumn("status", status).drop("count")

@@ -13,14 +13,8 @@ from cuffline.functions.parsing import or_default
 from cuffline.operators.joins import broadcast_if_small
 from cuffline.session import listing_settings, preferring
 from cuffline.sources import xlsx
-from cuffline.sources.layouts import (
-    ACCEPTED,
-    SOURCE_FILE,
-    SOURCE_ROW,
-    columns_by_target,
-    header_status,
-    name_fields,
-)
+from cuffline.sources.filesystem import FileSystem
+from cuffline.sources.layouts import SOURCE_FILE, SOURCE_ROW, Layouts, header_status
 from cuffline.sources.scratch import materialize
 
 # Tasks carry the decoder with them, so executors need no copy of this package.
@@ -43,6 +37,7 @@ class DeliveredWorkbooks:
     def __init__(
         self, spark: SparkSession, landing: str, target_name: NameRule, column_name: NameRule
     ):
+        FileSystem(spark, landing).require_visible(landing, ["*.xlsx", "*.XLSX"])
         with preferring(spark, listing_settings(spark)):
             files = spark.read.load(
                 landing, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.{xlsx,XLSX}"
@@ -56,18 +51,18 @@ class DeliveredWorkbooks:
         header = F.max(F.when(F.col(SOURCE_ROW) == HEADER_ROW, F.col("fields.text")))
         names = F.transform("header", lambda text: column_name(or_default(text, "")))
         status = F.when(F.col("error").isNull(), header_status(F.col("names")))
-        self._layouts = materialize(
+        sheets = materialize(
             rows.groupBy(*SHEET_KEY, "sheet", "error")
             .agg(header.alias("header"))
             .withColumns({"target": target_name(F.col("sheet")), "names": names})
             .withColumn("status", status.otherwise(UNREADABLE))
         )
-        self._accepted = self._layouts.where(F.col("status") == ACCEPTED)
-        self.columns = columns_by_target(self._accepted)
+        self._layouts = Layouts(sheets, SHEET_KEY)
+        self.columns = self._layouts.columns
 
     def rejected(self) -> DataFrame:
         """The workbooks that could not be opened and the sheets with an unusable header."""
-        return self._layouts.where(F.col("status") != ACCEPTED).select(
+        return self._layouts.rejected.select(
             F.col(SOURCE_FILE).alias("source_file"),
             "sheet",
             F.col("status").alias("reason"),
@@ -89,7 +84,7 @@ class DeliveredWorkbooks:
     @cached_property
     def _types(self) -> Mapping[tuple[str, str], str]:
         """The type of every column of every target, from one pass over all cells."""
-        layouts = broadcast_if_small(self._accepted.select(*SHEET_KEY, "target", "names"))
+        layouts = broadcast_if_small(self._layouts.accepted.select(*SHEET_KEY, "target", "names"))
         types = (
             self._body.join(layouts, list(SHEET_KEY))
             .select("target", F.inline(F.arrays_zip("names", "fields")).alias("name", "cell"))
@@ -100,8 +95,11 @@ class DeliveredWorkbooks:
         return defaultdict(lambda: "string", found)
 
     def _cells(self, target: str) -> DataFrame:
-        layouts = self._accepted.where(F.col("target") == target)
-        return name_fields(self._body, layouts, SHEET_KEY, self.columns[target])
+        def join(sheets: DataFrame) -> DataFrame:
+            positions = broadcast_if_small(sheets.select(*SHEET_KEY, "positions"))
+            return self._body.join(positions, list(SHEET_KEY))
+
+        return self._layouts.name_fields(target, self.columns[target], join)
 
 
 def _narrowest_type(cell: Column) -> Column:

@@ -2,14 +2,18 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from cuffline.operators import joins
 from cuffline.plans import bronze, jobs, reports
 from cuffline.quality.jobs import extract_schema_audit
-from cuffline.sources.layouts import SOURCE_FILE
+from cuffline.sources.extracts import DeliveredExtracts, read_uniform_csv
+from cuffline.sources.filesystem import FileSystem
+from cuffline.sources.layouts import SOURCE_FILE, SOURCE_ROW
 from cuffline.sources.warehouse import SchemaChangedError
 from tests.building import frame, land, workbook
 from tests.by_hand import sheet_cells, text_files
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, final_plan, rows_of
 
 
 @pytest.fixture(params=["sample_dir", "messy_dir"])
@@ -118,7 +122,7 @@ def test_sheets_combine_by_name_and_faults_are_reported(warehouse, tmp_path):
 
     assert list(tables) == ["dim_ano"]
     assert_same_rows(
-        tables["dim_ano"].read().select("_source_row", "CODE", "PRESENTACIN", "EXTRA"),
+        tables["dim_ano"].read().select(SOURCE_ROW, "CODE", "PRESENTACIN", "EXTRA"),
         [(2, "123", None, None), (4, "007 ", "a b", None), (2, None, None, "nan")],
     )
     assert_same_rows(
@@ -159,3 +163,69 @@ def test_folders_hold_their_inputs_unchanged(spark, warehouse, tmp_path):
         reports.text_volumes(spark, {"texts": folders["texts"]}),
         [("texts", "Id ", 2, 2, 2, 6), ("texts", "name", 2, 1, 1, 10)],
     )
+
+
+@pytest.mark.parametrize("damaged_rows", [[10], [10, 900]])
+def test_unclosed_quotes_swallow_no_record(spark, settings, tmp_path, caplog, damaged_rows):
+    settings({"spark.sql.files.maxPartitionBytes": "2k"})
+    # The quotes are left open on purpose.
+    lines = [f'{n},"open' if n in damaged_rows else f"{n},plain" for n in range(1000)]
+    files = {"damaged.csv": "\n".join(["id,text", *lines]), "a [1] 5%.csv": 'id,text\n-1,"a\nb"\n'}
+    rows = read_uniform_csv(spark, land(tmp_path / "in", files))
+    expected = [(str(n), "open" if n in damaged_rows else "plain") for n in range(1000)]
+    assert_same_rows(rows, [*expected, ("-1", "a\nb")])
+    assert rows.select(F.spark_partition_id()).distinct().count() > 4
+    assert "damaged.csv" in caplog.text
+
+
+def test_an_over_wide_file_is_reported_and_the_others_load(warehouse, tmp_path):
+    wide = ",".join(f"c{number}" for number in range(21_000))
+    files = {"1/visits.csv": "edad,# source file\n1,x\n", "2/visits.csv": f"{wide}\n{wide}\n"}
+    visits = bronze.load_extracts(warehouse, land(tmp_path / "landing", files))["bronze_visits"]
+    assert_same_rows(visits.read().drop(SOURCE_FILE), [("1", "x")])
+    rejected = warehouse.table(bronze.REJECTED_FILES).read()
+    assert_same_rows(rejected.select("reason"), [("too_many_columns",)])
+
+
+def test_files_that_the_locale_hides_stop_the_load(warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(FileSystem, "ascii_only", True)
+    landing = land(tmp_path / "landing", {"1/códigos.xlsx": workbook({}), "año/visits.csv": "a\n"})
+    for load in (bronze.load_catalogs, bronze.load_extracts):
+        with pytest.raises(OSError, match="UTF-8 locale"):
+            load(warehouse, landing)
+
+
+def test_records_are_neither_sorted_nor_shuffled_however_many_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 1000)
+    files = {f"{n}/visits.csv": f"a,b\n{n},x\n" if n % 2 else f"b,a\nx,{n}\n" for n in range(20)}
+    delivered = DeliveredExtracts(spark, [land(tmp_path / "in", files)], {"visits.csv": "visits"})
+    records = delivered.records("visits").select("A", "B")
+    assert_same_rows(records, [(str(n), "x") for n in range(20)])
+    plan = final_plan(records)
+    assert plan.count("BroadcastHashJoin") > 2
+    assert "Sort" not in plan and "hashpartitioning" not in plan
+    assert "Sort" not in final_plan(delivered._read_headers())
+
+
+def test_a_manifest_load_accounts_for_every_file_and_entry(warehouse, tmp_path):
+    files = {
+        "1/año 2024+forms.csv": "edad,sexo\n61,F\n7,\n",
+        "1/late+forms.csv": "edad\n",
+        "2/none+forms.csv": "",
+        "2/drugs[1].csv": "a,A\n1,2\n",
+        "2/late+FORMS.csv": "edad\n1\n",
+    }
+    manifest = {"*+forms.csv": "forms", "drugs[1].csv": "drugs", "*.txt": "notes"}
+    account = bronze.load_manifest(warehouse, land(tmp_path / "landing", files), manifest)
+    assert_same_rows(
+        account.drop("source_file"),
+        [
+            ("forms", "loaded", 2, 3, 4),
+            ("forms", "loaded", 0, 0, 0),
+            ("forms", "empty", None, None, None),
+            ("drugs", "bad_header", None, None, None),
+            (None, "unlisted", None, None, None),
+            ("notes", "missing", None, None, None),
+        ],
+    )
+    assert [warehouse.table(name).exists() for name in manifest.values()] == [True, False, False]
