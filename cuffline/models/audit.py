@@ -20,6 +20,7 @@ from cuffline.schema import (
     DIAGNOSIS,
     DIAGNOSIS_CATALOG,
     DRUG,
+    MEDICATION_CATALOG,
     PATIENT,
     PROCEDURE,
     QUANTITY,
@@ -43,14 +44,15 @@ SERVICE_WEIGHT = 20
 MIN_VARIANCE = 0.25
 
 
-def score_visits(records: Records) -> DataFrame:
+def score_visits(records: Records, priced_procedures: DataFrame) -> DataFrame:
     """One row per cohort visit id, with a `score` that is 0 for an unremarkable visit.
 
     Five aspects are measured. Three say how surprising the visit's drugs, procedures and supplies
     are among its peers. The other two split its cost: `amounts` is what its items are worth at
     their usual unit prices, and `prices` is how far the bill exceeds that. Each `<aspect>_z` is in
     standard deviations above the peers' mean, and the score is the length of the vector of those
-    excesses. `reason` names the largest one and `rarest_item` the code to look at first.
+    excesses. `reason` names the largest one and `flagged_item` the code to look at first: the most
+    overbilled, the dearest or the rarest of that kind. If it is a drug, `flagged_drug` names it.
     """
     forms = records.visits.dropna(subset=VISIT_ID).select(VISIT_ID, VISIT_DATE, PATIENT, *SERVICE)
     visits = materialize(
@@ -62,7 +64,7 @@ def score_visits(records: Records) -> DataFrame:
     # Roots and logarithms shorten the long tails, so that no aspect drowns out the others.
     aspects = {kind: F.sqrt(kind) for kind in ITEM_KINDS}
     measured = materialize(
-        visits.join(_item_totals(records, visits), VISIT_ID, "left")
+        visits.join(_item_totals(records, priced_procedures, visits), VISIT_ID, "left")
         .fillna(0.0, [*ITEM_KINDS, "total_cost", "usual_cost"])
         .withColumns(aspects | {"amounts": usual, "prices": billed - usual})
     )
@@ -76,30 +78,36 @@ def score_visits(records: Records) -> DataFrame:
     deviations = {f"{aspect}_z": _deviation(aspect) for aspect in ASPECTS}
     score = F.sqrt(sum(F.greatest(name, F.lit(0.0)) ** 2 for name in deviations))
     largest = F.greatest(
-        *[F.struct(F.col(f"{a}_z").alias("z"), F.lit(a).alias("aspect")) for a in ASPECTS]
+        *[F.expr(f"struct({a}_z AS z, '{a}' AS aspect, {a}_item AS item)") for a in ASPECTS]
     )
-    named = records.with_name(compared, DIAGNOSIS_CATALOG, DIAGNOSIS, PRINCIPAL_DIAGNOSIS)
-    return named.withColumns(deviations).select(
+    scored = (
+        compared.withColumns(deviations)
+        .withColumns({"score": score, "cause": F.when(score > 0, largest)})
+        .withColumn(DRUG, F.when(F.col("cause.item.kind") == "drugs", F.col("cause.item.code")))
+    )
+    named = records.with_name(scored, DIAGNOSIS_CATALOG, DIAGNOSIS, PRINCIPAL_DIAGNOSIS)
+    return records.with_name(named, MEDICATION_CATALOG, DRUG, "flagged_drug").select(
         *visits.columns,
         PRINCIPAL_DIAGNOSIS,
         "total_cost",
         "usual_cost",
         *deviations,
-        score.alias("score"),
-        F.when(score > 0, largest["aspect"]).alias("reason"),
-        "rarest_item",
+        "score",
+        F.col("cause.aspect").alias("reason"),
+        F.col("cause.item.code").alias("flagged_item"),
+        "flagged_drug",
     )
 
 
-def _item_totals(records: Records, visits: DataFrame) -> DataFrame:
-    """Per visit and kind, the summed surprise of its items in bits; also costs and rarest item.
+def _item_totals(records: Records, procedures: DataFrame, visits: DataFrame) -> DataFrame:
+    """Per visit and kind, the summed surprise of its items in bits; also costs and leading items.
 
     An item's surprise is minus the logarithm of the share of the other peers that received it.
     Its usual unit price is the geometric mean over all visits, which a few wrong bills hardly move.
     """
     tables = (
         records.medications.withColumnRenamed(DRUG, "code"),
-        records.procedures.withColumnRenamed(PROCEDURE, "code"),
+        procedures.withColumnRenamed(PROCEDURE, "code"),
         records.supplies.withColumnRenamed(SUPPLY, "code"),
     )
     items = materialize(
@@ -123,14 +131,20 @@ def _item_totals(records: Records, visits: DataFrame) -> DataFrame:
         F.col("peers_visits") + SERVICE_WEIGHT
     )
     surprise = F.when(F.col("code").isNotNull(), -F.log2(share))
+    weights = {kind: F.when(F.col("kind") == kind, F.col("surprise")) for kind in ITEM_KINDS}
+    weights |= {"amounts": usual_cost, "prices": F.col(COST) - usual_cost}
+    leaders = [
+        F.max(F.struct(weight.alias("weight"), "kind", "code")).alias(f"{aspect}_item")
+        for aspect, weight in weights.items()
+    ]
     return (
         counted.withColumn("surprise", surprise)
         .groupBy(VISIT_ID)
         .agg(
-            *[F.sum(F.when(F.col("kind") == k, F.col("surprise"))).alias(k) for k in ITEM_KINDS],
+            *[F.sum(weights[kind]).alias(kind) for kind in ITEM_KINDS],
             money_sum(COST).alias("total_cost"),
             F.sum(usual_cost).alias("usual_cost"),
-            F.max(F.struct("surprise", "code"))["code"].alias("rarest_item"),
+            *leaders,
         )
     )
 

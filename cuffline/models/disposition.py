@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuffline.models.features import FEATURES, with_visit_features
@@ -20,8 +20,8 @@ FOLDS = 5
 MAX_ITERATIONS = 30
 # The ridge penalty weighs as much as this many rows, so it matters only to small training sets.
 PRIOR_ROWS = 20
-# A target needs this share of the examples to be a class of its own; rarer ones share class 0.
-MIN_CLASS_SHARE = 0.001
+# The model has a row of coefficients per class. More labels than this are not dispositions.
+MAX_CLASSES = 10_000
 
 REFERRAL_PREFIX = "REFERIDO"
 ADMITTED = "HOSPITALIZADO"
@@ -31,7 +31,8 @@ def predict_dispositions(history: DataFrame, first_scored_day: date) -> DataFram
     """Learn dispositions from earlier visits and predict those from a given day on.
 
     `history` is the per-visit learning table with visit id and date kept. The model is a
-    multinomial logistic regression. Without earlier visits the predictions are null.
+    multinomial logistic regression, in which every label is a class, however rare. Without earlier
+    visits the predictions are null.
     """
     shown = [PATIENT, VISIT_ID, VISIT_DATE, TARGET]
     examples = with_visit_features(history.dropna(subset=[VISIT_DATE, TARGET]))
@@ -47,7 +48,7 @@ def predict_dispositions(history: DataFrame, first_scored_day: date) -> DataFram
             unknown.cast("string").alias("predicted"),
             unknown.cast("double").alias("confidence"),
         )
-    classes = _common_targets(training, size)
+    classes = _all_targets(training)
     labelled = training.withColumn("label", F.array_position(F.lit(classes), F.col(TARGET)))
     chances = F.slice("chances", 2, len(classes))
     best = F.array_position(chances, F.array_max(chances)).cast("int")
@@ -64,10 +65,9 @@ def referral_risks(latest: DataFrame) -> DataFrame:
     Patients are dealt into five equal folds in the order of a hash of their code, and each fold
     is scored by a logistic regression trained on the other four.
     """
-    target = F.col(TARGET)
     patients = with_visit_features(latest.dropna(subset=[PATIENT, TARGET])).select(
         PATIENT,
-        (target.startswith(REFERRAL_PREFIX) | (target == ADMITTED)).cast("int").alias("label"),
+        is_referred().cast("int").alias("label"),
         FEATURES,
     )
     patients = materialize(patients)
@@ -90,12 +90,16 @@ def referral_risks(latest: DataFrame) -> DataFrame:
     return union_all(rows.select(PATIENT, "label", "fold", "risk") for rows in scored)
 
 
-def _common_targets(training: DataFrame, size: int) -> list[str]:
-    """The targets frequent enough to learn, commonest first; always at least one."""
-    counts = training.groupBy(TARGET).count().orderBy(F.desc("count"), TARGET)
-    commonest, *others = counts.take(int(1 / MIN_CLASS_SHARE))
-    frequent = [row for row in others if row["count"] >= MIN_CLASS_SHARE * size]
-    return [row[TARGET] for row in (commonest, *frequent)]
+def is_referred() -> Column:
+    """Whether a row of a learning table ended in a referral or an admission."""
+    return F.col(TARGET).startswith(REFERRAL_PREFIX) | (F.col(TARGET) == ADMITTED)
+
+
+def _all_targets(training: DataFrame) -> list[str]:
+    targets = training.select(TARGET).distinct().take(MAX_CLASSES + 1)
+    if len(targets) > MAX_CLASSES:
+        raise ValueError(f"the training visits have more than {MAX_CLASSES} different dispositions")
+    return sorted(target for (target,) in targets)
 
 
 def _with_chances(training: DataFrame, size: int, scored: DataFrame) -> DataFrame:

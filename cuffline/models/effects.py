@@ -6,15 +6,15 @@ patients who started other drugs: a new-user, active-comparator design with coar
 matching (Iacus, King and Porro, 2012). It adjusts only for what the records show.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuffline.analyses.medication import with_response
 from cuffline.analyses.timelines import by_day, drug_starts, measured_days, on_timeline
 from cuffline.functions.aggregates import sorted_set
-from cuffline.functions.coding import age_band
+from cuffline.functions.coding import age_band, plausible_age
 from cuffline.functions.parsing import or_default
-from cuffline.operators.selection import with_nearest
+from cuffline.operators.selection import greatest_per_key, with_nearest
 from cuffline.plans.records import Records
 from cuffline.schema import AGE, DIAGNOSIS, DRUG, PATIENT, SYSTOLIC, VISIT_DATE, VISIT_ID
 from cuffline.sources.scratch import materialize
@@ -22,50 +22,70 @@ from cuffline.sources.scratch import materialize
 BASELINE_BAND_MMHG = 10
 SEVERAL_DIAGNOSES = 3
 NORMAL_95 = 1.959964
+# One person has two years of birth by their ages, and a few more by slips of the pen.
+MAX_BIRTH_YEARS = 7
 
 
 def drug_effects(records: Records) -> DataFrame:
     """Per drug, its `effect` on systolic pressure in mmHg, with a 95% confidence interval.
 
-    Within each stratum of similar starts, the mean change of those with the drug is compared with
-    that of the rest; strata are weighted by their new users. Comparators are found by subtracting
-    a drug's sums from its stratum's, so no patients are paired. The effect is null for a drug
-    none of whose users has a comparator. `crude_change` is the unadjusted mean change.
+    Within each stratum of similar starts, the mean change of the drug's new users is compared with
+    that of patients who never received it; strata are weighted by their new users. Each patient
+    serves as a comparator with just one of their starts, so nobody counts twice for a drug and the
+    errors are those of independent patients. Comparators are found by subtracting the drug's takers
+    from the stratum's sums, so no patients are paired.
+
+    Codes that cover several people take no part, and are counted in `shared_codes`. The effect is
+    null for a drug none of whose users has a comparator. `crude_change` is the unadjusted mean.
     """
-    starts = _net_of_baseline(materialize(treatment_starts(records)))
-    strata = starts.groupBy("stratum").agg(
-        F.count("*").alias("starts"),
-        F.sum("net").alias("stratum_net"),
-        (F.var_pop("net") * F.count("*")).alias("squares"),
-    )
-    users, size = F.col("users"), F.col("starts")
-    others = size - users
-    difference = F.col("net") / users - F.try_divide(F.col("stratum_net") - F.col("net"), others)
-    unexplained = F.col("squares") - difference**2 * users * others / size
-    variance = F.try_divide(F.sum(unexplained), F.sum(F.when(others > 0, size - 2)))
-    matched = F.sum(F.when(others > 0, users))
-    standard_error = F.sqrt(F.abs(variance) * F.sum(F.try_divide(size, others) * users)) / matched
+    taken = materialize(drug_starts(records))
+    described = treatment_starts(records, taken).join(_shared_codes(records.visits), PATIENT)
+    starts = _net_of_baseline(materialize(described))
+    personal = starts.where(~F.col("is_shared")).withColumn("lot", F.xxhash64(PATIENT, "start"))
+    pool = materialize(greatest_per_key(personal, [PATIENT], ["lot"]))
+
+    def sums(group: str) -> list[Column]:
+        values = {"n": F.count("net"), "sum": F.sum("net"), "squares": F.sum(F.col("net") ** 2)}
+        return [value.alias(f"{group}_{name}") for name, value in values.items()]
+
+    def untreated(name: str) -> Column:
+        return or_default(f"pool_{name}", 0) - or_default(f"takers_{name}", 0)
+
+    users, others = F.col("users_n"), untreated("n")
+    users_mean = F.try_divide("users_sum", users)
+    others_mean = F.try_divide(untreated("sum"), others)
+    squares = F.col("users_squares") + untreated("squares")
+    unexplained = squares - users * users_mean**2 - others * others_mean**2
+    is_matched = (users > 0) & (others > 0)
+    variance = F.try_divide(F.sum(unexplained), F.sum(F.when(is_matched, users + others - 2)))
+    matched = F.sum(F.when(is_matched, users))
+    spread = F.sum(F.try_divide(users + others, others) * users)
     margin = NORMAL_95 * F.col("standard_error")
+    takers = pool.join(taken.select(PATIENT, DRUG), PATIENT).groupBy(DRUG, "stratum")
     return (
         starts.withColumn(DRUG, F.explode("drugs"))
         .groupBy(DRUG, "stratum")
-        .agg(F.count("*").alias("users"), *[F.sum(name).alias(name) for name in ("change", "net")])
-        .join(strata, "stratum")
+        .agg(
+            *sums("users"), F.sum("change").alias("change"), F.count_if("is_shared").alias("shared")
+        )
+        .join(takers.agg(*sums("takers")), [DRUG, "stratum"], "left")
+        .join(pool.groupBy("stratum").agg(*sums("pool")), "stratum", "left")
         .groupBy(DRUG)
         .agg(
             F.sum(users).alias("new_users"),
+            F.sum("shared").alias("shared_codes"),
             or_default(matched, 0).alias("matched_users"),
-            F.sum(others).alias("comparators"),
-            (F.sum("change") / F.sum(users)).alias("crude_change"),
-            (F.sum(difference * users) / matched).alias("effect"),
-            standard_error.alias("standard_error"),
+            or_default(F.sum(F.when(is_matched, others)), 0).alias("comparators"),
+            F.try_divide(F.sum("change"), F.sum(users)).alias("crude_change"),
+            (F.sum((users_mean - others_mean) * users) / matched).alias("effect"),
+            (F.sqrt(F.abs(variance) * spread) / matched).alias("standard_error"),
         )
         .withColumns({"ci_low": F.col("effect") - margin, "ci_high": F.col("effect") + margin})
     )
 
 
-def treatment_starts(records: Records) -> DataFrame:
-    """Each day on which a patient began any `drugs`, with the `change` that followed.
+def treatment_starts(records: Records, taken: DataFrame) -> DataFrame:
+    """Each day on which a patient began any of the `drugs` taken, with the `change` that followed.
 
     Starts share a `stratum` if they agree in the bands of their baseline pressure, of their mean
     pressure so far and of their age, in sex, in being the patient's first treatment or not, and in
@@ -73,8 +93,7 @@ def treatment_starts(records: Records) -> DataFrame:
     """
     is_first = F.col("start") == F.min("start").over(Window.partitionBy(PATIENT))
     starts = (
-        drug_starts(records)
-        .groupBy(PATIENT, "start")
+        taken.groupBy(PATIENT, "start")
         .agg(sorted_set(DRUG).alias("drugs"))
         .withColumn("is_first", is_first)
     )
@@ -113,8 +132,18 @@ def treatment_starts(records: Records) -> DataFrame:
     )
 
 
+def _shared_codes(visits: DataFrame) -> DataFrame:
+    """Each patient code, and whether its ages show that it `is_shared` by several people."""
+    birth_years = F.count_distinct(F.year(VISIT_DATE) - plausible_age(AGE))
+    return visits.groupBy(PATIENT).agg((birth_years > MAX_BIRTH_YEARS).alias("is_shared"))
+
+
 def _net_of_baseline(starts: DataFrame) -> DataFrame:
-    """Add the change `net` of its slope on the baseline, which still varies within a band."""
+    """Add the change `net` of its slope on the baseline, which still varies within a band.
+
+    Under a shared code the two readings are of different people, so there both become null.
+    """
+    starts = starts.withColumn("change", F.when(~F.col("is_shared"), F.col("change")))
     within = starts.groupBy("stratum").agg(
         F.regr_sxy("change", "baseline").alias("products"),
         F.regr_sxx("change", "baseline").alias("squares"),

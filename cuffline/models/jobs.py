@@ -4,10 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cuffline.models import audit, disposition, effects, forecast, segments, systolic
+from cuffline.models import audit, disposition, effects, forecast, risk_factors, segments, systolic
 from cuffline.plans import gold
 from cuffline.plans.records import Records
-from cuffline.schema import VISIT_DATE, VISIT_ID
+from cuffline.plans.silver import priced_procedures
+from cuffline.schema import PROCEDURES, VISIT_DATE, VISIT_ID
+from cuffline.sources.datasets import read_raw
 from cuffline.sources.scratch import materialize
 
 FIRST_SCORED_DAY = date(2024, 7, 1)
@@ -30,6 +32,12 @@ def patient_referral_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return disposition.referral_risks(gold.latest_visits(consolidated))
 
 
+def referral_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How age, sex, pressure and care each change the odds of referral or admission."""
+    consolidated = gold.consolidate(Records.from_data_dir(spark, data_dir))
+    return risk_factors.odds_ratios(gold.latest_visits(consolidated))
+
+
 def systolic_regression(
     spark: SparkSession, data_dir: str, first_scored_day: date = FIRST_SCORED_DAY
 ) -> DataFrame:
@@ -56,7 +64,8 @@ def visit_volume_forecast(
 
 def unusual_visit_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score visits for audit by how unusual their items and cost are for diagnosis and service."""
-    return audit.score_visits(Records.from_data_dir(spark, data_dir))
+    procedures = priced_procedures(read_raw(spark, data_dir, PROCEDURES))
+    return audit.score_visits(Records.from_data_dir(spark, data_dir), procedures)
 
 
 def adjusted_drug_effect(spark: SparkSession, data_dir: str) -> DataFrame:

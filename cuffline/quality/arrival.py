@@ -4,18 +4,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuffline.functions.parsing import read_date, read_long
+from cuffline.operators.statistics import total
 from cuffline.schema import CUTOFF, VISIT_DATE, VISIT_ID
+from cuffline.sources.scratch import materialize
+
+MATURE_AFTER_MONTHS = 12
+PLAUSIBLE_DELAY_MONTHS = 120
 
 
 def arrival_lags(forms: DataFrame) -> DataFrame:
     """Per month of visit and months of delay: visits first sent then, and the share sent by then.
 
-    A visit counts once, with the date it had in the first extract that carried it.
+    A visit counts once, with the date it had in the first extract that carried it. A month that
+    lies a year before the newest extract is `mature`, and taken to be complete. A later one is
+    `open`: its `expected_visits` assume that it has arrived as far as the mature months had at its
+    age. A month after the newest extract, or ten years before the first that mentions it, is a
+    `placeholder`. It has no estimate, nor has an open month without mature ones to learn from.
     """
     lag = F.months_between(F.trunc("first.sent", "month"), "month_start").cast("int")
-    month = Window.partitionBy("month_start")
-    share = F.sum("visits").over(month.orderBy("months_late")) / F.sum("visits").over(month)
-    return (
+    lags = materialize(
         forms.select(read_long(VISIT_ID), read_date(CUTOFF), read_date(VISIT_DATE))
         .toDF(VISIT_ID, "sent", "day")
         .dropna()
@@ -24,5 +31,25 @@ def arrival_lags(forms: DataFrame) -> DataFrame:
         .withColumn("month_start", F.trunc("first.day", "month"))
         .groupBy("month_start", lag.alias("months_late"))
         .agg(F.count("*").alias("visits"))
-        .withColumn("completeness", share)
+    )
+    month, age, late = Window.partitionBy("month_start"), F.col("age"), F.col("months_late")
+    newest = total(lags, F.max(F.add_months("month_start", late)))
+    status = (
+        F.when((age < 0) | (F.min(late).over(month) > PLAUSIBLE_DELAY_MONTHS), "placeholder")
+        .when(age >= MATURE_AFTER_MONTHS, "mature")
+        .otherwise("open")
+    )
+    rated = lags.withColumn("age", F.months_between(newest, "month_start").cast("int"))
+    rated = rated.withColumn("status", status)
+
+    shares = [
+        F.sum(F.when(late <= months, F.col("visits"))) / F.sum("visits")
+        for months in range(MATURE_AFTER_MONTHS)
+    ]
+    curve = total(rated.where(F.col("status") == "mature"), F.array(*shares))
+    arrived = F.when(F.col("status") == "mature", 1.0).when(F.col("status") == "open", curve[age])
+    expected = F.sum("visits").over(month) / arrived
+    so_far = F.sum("visits").over(month.orderBy(late))
+    return rated.withColumns({"expected_visits": expected, "completeness": so_far / expected}).drop(
+        "age"
     )

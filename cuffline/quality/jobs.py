@@ -19,7 +19,7 @@ def extract_schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many months it takes for each month's visits to arrive."""
+    """How late each month's visits arrive, and how complete the recent months are by now."""
     return arrival.arrival_lags(read_raw(spark, data_dir, VISITS))
 
 

@@ -6,9 +6,17 @@ import pandas as pd
 import pytest
 
 from cuffline.models import audit, disposition, effects, forecast, jobs, segments, systolic
-from cuffline.plans import gold
-from cuffline.schema import DIAGNOSES, MEDICATIONS, PROCEDURES, VISIT_DATE, VISIT_ID, VISITS
-from tests.building import form, records_of
+from cuffline.plans import gold, silver
+from cuffline.schema import (
+    DIAGNOSES,
+    MEDICATION_CATALOG,
+    MEDICATIONS,
+    PROCEDURES,
+    VISIT_DATE,
+    VISIT_ID,
+    VISITS,
+)
+from tests.building import form, raw_frame, records_of
 from tests.comparing import assert_same_rows, defined, rows_of
 
 SPLIT = jobs.FIRST_SCORED_DAY
@@ -155,13 +163,22 @@ def test_audit_finds_what_is_unusual_for_the_diagnosis(spark):
         VISITS: [form(n, f"P{n}", 20240101) for n in ids] * 2,
         DIAGNOSES: [(n, "E11" if n % 2 else "I10", "DEFINITIVO") for n in ids],
         MEDICATIONS: list(drugs.values()),
-        PROCEDURES: [(5, "SCAN", 1)],
+        MEDICATION_CATALOG: [("LOSARTAN", "Losartan 50 mg")],
     }
-    found = pandas_of(audit.score_visits(records_of(spark, tables))).set_index(VISIT_ID)
+    procedures = [(5, "SCAN", 1), *[(n, "ECG", 1, 500 if n == 6 else 5) for n in ids]]
+    priced = silver.priced_procedures(raw_frame(spark, PROCEDURES, procedures))
+    found = pandas_of(audit.score_visits(records_of(spark, tables), priced)).set_index(VISIT_ID)
     assert sorted(found.index) == list(ids)
-    suspects = found[found.score > 1]
-    assert suspects.reason.to_dict() == {1: "drugs", 2: "prices", 4: "amounts", 5: "procedures"}
-    assert (suspects.rarest_item[1], suspects.rarest_item[5]) == ("LOSARTAN", "SCAN")
+    assert_same_rows(
+        found[found.score > 1][["reason", "flagged_item", "flagged_drug"]].itertuples(),
+        [
+            (1, "drugs", "LOSARTAN", "Losartan 50 mg"),
+            (2, "prices", "LOSARTAN", "Losartan 50 mg"),
+            (4, "amounts", "LOSARTAN", "Losartan 50 mg"),
+            (5, "procedures", "SCAN", None),
+            (6, "prices", "ECG", None),
+        ],
+    )
 
 
 def test_audit_scores_every_visit_of_messy_data_once(spark, messy_dir):
@@ -191,10 +208,74 @@ def test_drug_effect_is_recovered_despite_confounding(spark):
     assert found.matched_users["UNMATCHED"] == 0 and np.isnan(found.effect["UNMATCHED"])
 
 
-def test_drug_effects_cover_the_same_starts_as_the_plain_comparison(spark, messy_dir):
+def test_drug_effect_counts_each_patient_once_and_sets_shared_codes_apart(spark):
+    # Made-up patients with three starts each, and one code that mixes people of many ages.
+    rng, forms, lines = random.Random(1), [], []
+    for n in range(1200):
+        for turn, other in enumerate(("FIRST", "SECOND", "THIRD")):
+            drug = "WORKS" if (n % 3, turn) == (0, 1) else other
+            after = 150 - 8 * (drug == "WORKS") + rng.gauss(0, 3)
+            forms.append(form(3 * n + turn, f"P{n}", day(200 * turn), 160, 80))
+            forms.append(form(None, f"P{n}", day(200 * turn + 60), round(after), 80))
+            lines.append((3 * n + turn, drug, 30))
+    forms += [form(-n, "SHARED", day(40 * n), 240 - 9 * n, 80, edad=7 * n) for n in range(1, 13)]
+    tables = {VISITS: forms, MEDICATIONS: [*lines, (-2, "WORKS", 30)]}
+
+    estimates = effects.drug_effects(records_of(spark, tables))
+    found = estimates.where("cod_medicamento = 'WORKS'").first()
+    assert (found.new_users, found.shared_codes) == (400, 1) and 0 < found.comparators <= 800
+    assert -9 < found.ci_low < -8 < found.ci_high < -7
+
+
+def test_drug_effects_cover_the_same_starts_as_the_plain_comparison(spark, sample_dir):
+    found = {row[0]: row for row in jobs.adjusted_drug_effect(spark, sample_dir).collect()}
+    plain = rows_of(defined(sample_dir, "bp_change_after_drug_start"))
+    assert len(found) == len(plain) and {row.shared_codes for row in found.values()} == {0, 1}
+    for code, patients, before, after, _ in plain:
+        assert found[code].new_users + found[code].shared_codes == patients
+        assert found[code].shared_codes or found[code].crude_change == pytest.approx(after - before)
+
+
+def test_drug_effects_account_for_every_start_of_messy_data(spark, messy_dir):
     found = jobs.adjusted_drug_effect(spark, messy_dir)
-    plain = rows_of(defined(messy_dir, "bp_change_after_drug_start"))
-    assert_same_rows(
-        found.select("cod_medicamento", "new_users", "crude_change"),
-        [(code, patients, after - before) for code, patients, before, after, _ in plain],
-    )
+    plain = defined(messy_dir, "bp_change_after_drug_start").select([0, 1])
+    assert_same_rows(found.selectExpr("cod_medicamento", "new_users + shared_codes"), plain)
+
+
+def test_classifier_predicts_a_label_of_under_a_thousandth_of_the_visits(spark):
+    rare = {"servicio_prestacional": "REANIMACION", "destino_asegurado": "FALLECIDO"}
+    forms = [form(n, f"P{n}", day(n % 100), **(rare if n < 5 else {})) for n in range(6000)]
+    forms += [form(-1, "A", 20240801, **rare), form(-2, "B", 20240801)]
+    history = gold.visit_history(consolidated_of(spark, forms), keep=[VISIT_ID, VISIT_DATE])
+    found = disposition.predict_dispositions(history, SPLIT).select(VISIT_ID, "predicted")
+    assert_same_rows(found, [(-1, "FALLECIDO"), (-2, "CITADO")])
+
+
+@pytest.mark.parametrize("data", ["sample_dir", "messy_dir"])
+def test_odds_ratios_are_at_the_optimum_of_the_penalised_likelihood(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    rows = defined(data_dir, "gold_latest_visit").to_pandas()
+    high, low = rows.pres_art_sistolica, rows.pres_art_diastolica
+    valid = high.between(60, 260) & low.between(30, 160) & (high > low) & rows.edad.between(0, 120)
+    rows = rows[valid].dropna(subset=["codigo_anonimizado", "target_destino"])
+    terms = {
+        "intercept": np.ones(len(rows)),
+        "age": (rows.edad - 60) / 10,
+        "systolic": (rows.pres_art_sistolica - 140) / 10,
+        "diastolic": (rows.pres_art_diastolica - 90) / 10,
+        "female": rows.sexo == "F",
+        "higher_level": rows.nivel_eess > 1,
+        "inpatient": rows.dias_hosp > 0,
+        "medicated": rows.cant_tipos_medicamentos > 0,
+    }
+    outcome = rows.target_destino.str.match(r"REFERIDO|HOSPITALIZADO\Z").to_numpy(float)
+    found = pandas_of(jobs.referral_risk_factors(spark, data_dir))
+    assert list(found.term) == list(terms)
+    assert set(zip(found.patients, found.events)) == {(len(rows), outcome.sum())}
+
+    design = np.column_stack(list(terms.values()))
+    coefficients = np.log(found.odds_ratio.to_numpy())
+    chance = 1 / (1 + np.exp(-design @ coefficients))
+    assert design.T @ (outcome - chance) == pytest.approx(coefficients, abs=1e-7)
+    errors = np.sqrt(np.diag(np.linalg.inv(design.T * chance * (1 - chance) @ design + np.eye(8))))
+    assert np.log(found.ci_high / found.ci_low).to_numpy() == pytest.approx(2 * 1.96 * errors)
