@@ -4,17 +4,19 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cuffline.analyses import jobs as analysis_jobs
+from cuffline.analyses import study
 from cuffline.models import jobs as model_jobs
+from cuffline.plans import bronze, purge, runs
 from cuffline.plans import jobs as layer_jobs
-from cuffline.plans import runs
 from cuffline.plans.cohort import STUDY_COHORT, Cohort
 from cuffline.quality import jobs as quality_jobs
 from cuffline.session import start_session
-from cuffline.sources.warehouse import Warehouse
+from cuffline.sources.warehouse import FILE_FORMATS, Warehouse
 from cuffline.streaming import jobs as stream_jobs
 
 
@@ -39,19 +41,42 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.action(start_session(), options)
 
 
+def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    return Warehouse(spark, options.database, options.root, options.format)
+
+
 def _run_layers(spark: SparkSession, options: argparse.Namespace) -> None:
-    warehouse = Warehouse(spark, options.database, options.root)
-    cohort = Cohort(options.department, options.district)
-    stages = runs.delivery_stages(warehouse, options.landing, cohort, not options.split_exports)
+    warehouse = _warehouse(spark, options)
+    stages = runs.delivery_stages(
+        warehouse,
+        options.landing,
+        Cohort(options.department, options.district or None),
+        single_file=not options.split_exports,
+        manifest={**bronze.STANDARD_NAMES, **dict(options.files)},
+    )
     runs.run_stages(warehouse, stages, options.run_id, options.stop_after)
 
 
+def _analyse(spark: SparkSession, options: argparse.Namespace) -> None:
+    if unknown := sorted(set(options.names) - study.ANALYSES.keys()):
+        raise SystemExit(f"unknown analyses {unknown}; choose from {', '.join(study.ANALYSES)}")
+    stored = study.store_analyses(_warehouse(spark, options), options.names or study.STUDY)
+    for name, result in stored.items():
+        print(name)
+        result.show()
+
+
+def _purge(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse = _warehouse(spark, options)
+    purge.purge_expired(warehouse, options.keep_from, not options.split_exports).show()
+
+
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     job, storage = available_jobs()[options.name], {}
     if options.root:
         if "warehouse" not in inspect.signature(job).parameters:
             raise SystemExit(f"{options.name} keeps no tables; use --output to save its result")
-        storage["warehouse"] = Warehouse(spark, options.database, options.root)
+        storage["warehouse"] = _warehouse(spark, options)
     result = job(spark, options.data, **storage)
     if options.output:
         result.write.parquet(options.output)
@@ -66,22 +91,40 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", help="go from delivered files to the exported learning tables")
     run.add_argument("--landing", required=True, help="folder with the deliveries")
-    run.add_argument("--root", required=True, help="folder for tables and exports")
-    run.add_argument("--database", default="cuffline")
+    run.add_argument(
+        "--files",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("PATTERN", "TABLE"),
+        help="also load files with other names, such as '*_forms.csv' into bronze_visits",
+    )
     run.add_argument("--department", default=STUDY_COHORT.department)
-    run.add_argument("--district", default=STUDY_COHORT.district)
+    run.add_argument("--district", default=STUDY_COHORT.district, help="'' for all districts")
     run.add_argument("--run-id", help="name under which the run can be resumed")
     run.add_argument("--stop-after", metavar="STEP", help="halt after a step, such as silver.store")
-    run.add_argument("--split-exports", action="store_true", help="export many files, not one")
     run.set_defaults(action=_run_layers)
 
+    analyse = commands.add_parser("analyse", help="store and show analyses of the stored layers")
+    analyse.add_argument("names", nargs="*", metavar="NAME", help="by default, the whole study")
+    analyse.set_defaults(action=_analyse)
+
+    erase = commands.add_parser("purge", help="erase expired patients from what a run has stored")
+    erase.add_argument("--keep-from", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
+    erase.set_defaults(action=_purge)
+
     job = commands.add_parser("job", help="run one job over a folder of raw Parquet tables")
     job.add_argument("name", choices=available_jobs(), metavar="NAME")
     job.add_argument("--data", required=True, help="folder with the raw tables")
     job.add_argument("--output", help="new Parquet folder for the result; by default it is shown")
-    job.add_argument("--root", help="folder in which to keep the tables that the job stores")
-    job.add_argument("--database", default="cuffline")
     job.set_defaults(action=_run_job)
+
+    for command in (run, analyse, erase, job):
+        command.add_argument("--root", required=command is not job, help="folder of the tables")
+        command.add_argument("--database", default="cuffline")
+        command.add_argument("--format", choices=FILE_FORMATS, default=FILE_FORMATS[0])
+    for command in (run, erase):
+        command.add_argument("--split-exports", action="store_true", help="export many files")
     return parser
 
 

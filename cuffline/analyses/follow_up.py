@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuffline.analyses.timelines import dated_visits, dispensings, measured_days
+from cuffline.functions.coding import person_code
 from cuffline.functions.pressure import is_controlled, pressure_level
 from cuffline.operators.joins import union_all
 from cuffline.operators.selection import greatest_per_key
@@ -16,8 +17,12 @@ DECEASED = "FALLECIDO"
 
 
 def overdue_patients(visits: DataFrame, today: date, max_gap_days: int = 90) -> DataFrame:
-    """A recall list: living patients whose last reading was high and who have stayed away since."""
-    so_far = dated_visits(visits).where(F.col(VISIT_DATE) <= today)
+    """A recall list: living patients whose last reading was high and who have stayed away since.
+
+    A code is the same patient in either case, and is listed in capitals.
+    """
+    people = visits.withColumn(PATIENT, person_code(PATIENT))
+    so_far = dated_visits(people).where(F.col(VISIT_DATE) <= today)
     absent = (
         so_far.groupBy(PATIENT)
         .agg(

@@ -13,16 +13,34 @@ from cuffline.analyses import (
     pressure,
     profiles,
     sketches,
+    study,
     utilization,
 )
+from cuffline.plans import reports, runs, versions
+from cuffline.plans.cohort import Cohort
 from cuffline.plans.gold import consolidate
 from cuffline.plans.records import Records
 from cuffline.plans.silver import type_items, type_visits
-from cuffline.schema import MEDICATIONS, PROCEDURES, SUPPLIES, VISITS
+from cuffline.schema import DRUG_CLASSES, MEDICATIONS, PROCEDURES, SUPPLIES, VISITS
 from cuffline.sources.datasets import read_raw
+from cuffline.sources.landing import restore_deliveries
 from cuffline.sources.warehouse import Warehouse
 
 
+def stored_study_report(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    cohort: Cohort = Cohort("LIMA"),
+) -> DataFrame:
+    """Load the archived deliveries for a cohort, store the study's analyses, and describe them."""
+    warehouse = warehouse or Warehouse.temporary(spark)
+    landing = restore_deliveries(spark, data_dir)
+    runs.run_stages(warehouse, runs.delivery_stages(warehouse, landing, cohort, tables=()))
+    described = reports.column_profiles(spark, study.store_analyses(warehouse))
+    return described.withColumnRenamed("table_name", "analysis").drop("data_type")
+
+
 def hypertension_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits whose principal diagnosis is hypertension, newest first."""
     return population.hypertension_visits(consolidate(Records.from_data_dir(spark, data_dir)))
@@ -97,6 +115,12 @@ def hospital_stay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return utilization.hospital_stays(Records.from_data_dir(spark, data_dir).visits)
 
 
+def daily_bed_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The beds that the cohort occupies each day, with admissions and discharges, by level."""
+    current = versions.newest_forms(versions.marked_forms(read_raw(spark, data_dir, VISITS)))
+    return utilization.bed_census(current.where(versions.IN_COHORT))
+
+
 def disposition_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where patients go after a visit."""
     return utilization.dispositions(Records.from_data_dir(spark, data_dir).visits)
@@ -104,7 +128,8 @@ def disposition_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def associated_procedures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which procedures go with each principal diagnosis."""
-    return utilization.procedures_by_diagnosis(Records.from_data_dir(spark, data_dir))
+    records = Records.from_data_dir(spark, data_dir)
+    return utilization.procedures_by_diagnosis(records, consolidate(records))
 
 
 def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,6 +189,12 @@ def regimen_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return medication.regimen_changes(Records.from_data_dir(spark, data_dir))
 
 
+def treatment_pathways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which order patients start the classes of antihypertensives, and how long steps take."""
+    classes = read_raw(spark, data_dir, DRUG_CLASSES)
+    return medication.treatment_pathways(Records.from_data_dir(spark, data_dir), classes)
+
+
 def bp_change_after_drug_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Systolic pressure before and after patients first receive each drug."""
     return medication.pressure_after_start(Records.from_data_dir(spark, data_dir))

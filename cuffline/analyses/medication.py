@@ -6,12 +6,24 @@ from pyspark.sql import functions as F
 from cuffline.analyses.timelines import by_day, dispensings, drug_starts, measured_days
 from cuffline.functions.aggregates import sorted_set
 from cuffline.operators.baskets import co_occurrences, frequent_sets, to_baskets
+from cuffline.operators.joins import broadcast_if_small
 from cuffline.operators.selection import with_nearest
 from cuffline.operators.statistics import total
 from cuffline.plans.records import Records
-from cuffline.schema import DRUG, MEDICATION_CATALOG, PATIENT, SYSTOLIC, VISIT_DATE, VISIT_ID
+from cuffline.schema import (
+    DRUG,
+    DRUG_CLASS,
+    DRUG_GROUP,
+    MEDICATION_CATALOG,
+    MEDICATIONS,
+    PATIENT,
+    SYSTOLIC,
+    VISIT_DATE,
+    VISIT_ID,
+)
 
 CODE_SEPARATOR = "|"
+ANTIHYPERTENSIVE = "ANTIHIPERTENSIVO"
 
 # Days around a drug's start in which a measurement counts as baseline or as follow-up.
 BASELINE_DAYS = 90
@@ -127,6 +139,36 @@ def regimen_changes(records: Records) -> DataFrame:
     )
 
 
+def treatment_pathways(
+    records: Records, drug_classes: DataFrame, group: str = ANTIHYPERTENSIVE
+) -> DataFrame:
+    """The orders in which patients start the classes of a group of drugs, step by step.
+
+    Classes started on one day are one step. Lines are mapped to classes at their scan, so those of
+    other drugs are never shuffled, and a patient has no more steps than there are classes.
+    """
+    classes = drug_classes.where(F.col(DRUG_GROUP) == group).select(DRUG, DRUG_CLASS).distinct()
+    classed = records.medications.join(broadcast_if_small(classes), DRUG)
+    by_class = records.replacing({MEDICATIONS: classed.withColumn(DRUG, F.col(DRUG_CLASS))})
+    return (
+        drug_starts(by_class)
+        .groupBy(PATIENT, F.col("start").alias(VISIT_DATE))
+        .agg(F.array_join(sorted_set(DRUG), " + ").alias("step"))
+        .select(
+            F.row_number().over(by_day()).alias("step_no"),
+            F.array_join(F.collect_list("step").over(by_day()), " > ").alias("pathway"),
+            F.lead(VISIT_DATE).over(by_day()).isNull().alias("is_last"),
+            F.datediff(VISIT_DATE, F.lag(VISIT_DATE).over(by_day())).alias("days"),
+        )
+        .groupBy("step_no", "pathway")
+        .agg(
+            F.count("*").alias("patients"),
+            F.count_if("is_last").alias("ended_here"),
+            F.median("days").alias("median_days"),
+        )
+    )
+
+
 def with_response(starts: DataFrame, days: DataFrame) -> DataFrame:
     """The treatment starts that have a measured day both `before` and `after`, with those days."""
     earliest, latest = FOLLOW_UP_DAYS

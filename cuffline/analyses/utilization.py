@@ -7,7 +7,7 @@ from cuffline.analyses.timelines import by_day, dated_visits
 from cuffline.functions.parsing import or_default
 from cuffline.operators.selection import with_nearest
 from cuffline.operators.statistics import total
-from cuffline.plans.gold import PRINCIPAL_DIAGNOSIS, consolidate
+from cuffline.plans.gold import PRINCIPAL_DIAGNOSIS
 from cuffline.plans.records import Records
 from cuffline.schema import (
     DISPOSITION,
@@ -36,15 +36,33 @@ def hospital_stays(visits: DataFrame) -> DataFrame:
     )
 
 
+def bed_census(visits: DataFrame) -> DataFrame:
+    """Admissions, discharges and occupied beds per facility level and day, from one row per visit.
+
+    A stay has its bed up to the day before discharge. Equal stays are counted before they are
+    spread over their days, so that step is bounded by the calendar.
+    """
+    day, stay = F.col("day"), F.col(STAY_DAYS)
+    kinds = {"admissions": day == 0, "discharges": day == stay, "occupied_beds": day < stay}
+    return (
+        visits.where(F.col(VISIT_DATE).isNotNull() & stay.between(*PLAUSIBLE_STAY_DAYS))
+        .groupBy(FACILITY_LEVEL, VISIT_DATE, STAY_DAYS)
+        .agg(F.count("*").alias("stays"))
+        .withColumn("day", F.explode(F.sequence(F.lit(0), stay)))
+        .groupBy(FACILITY_LEVEL, F.date_add(VISIT_DATE, day).alias("census_date"))
+        .agg(*[F.sum(F.col("stays") * on.cast("int")).alias(name) for name, on in kinds.items()])
+    )
+
+
 def dispositions(visits: DataFrame) -> DataFrame:
     """Visits and their share per disposition: the class balance of the learning target."""
     counts = visits.groupBy(DISPOSITION).agg(F.count("*").alias("visits"))
     return counts.withColumn("share", F.col("visits") / total(counts, F.sum("visits")))
 
 
-def procedures_by_diagnosis(records: Records) -> DataFrame:
+def procedures_by_diagnosis(records: Records, consolidated: DataFrame) -> DataFrame:
     """How many lines and visits each procedure has under each principal diagnosis."""
-    diagnosed = consolidate(records).select(VISIT_ID, PRINCIPAL_DIAGNOSIS).distinct()
+    diagnosed = consolidated.select(VISIT_ID, PRINCIPAL_DIAGNOSIS).distinct()
     counts = (
         records.procedures.dropna(subset=PROCEDURE)
         .groupBy(VISIT_ID, PROCEDURE)

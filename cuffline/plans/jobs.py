@@ -16,7 +16,9 @@ from cuffline.plans import (
     gold,
     history,
     merges,
+    migration,
     monthly,
+    purge,
     refresh,
     reports,
     runs,
@@ -24,7 +26,7 @@ from cuffline.plans import (
     versions,
 )
 from cuffline.plans.cohort import filter_counts
-from cuffline.plans.records import Records
+from cuffline.plans.records import Records, stored_name
 from cuffline.schema import (
     CATALOGS,
     COST,
@@ -51,7 +53,12 @@ from cuffline.session import run_together
 from cuffline.sources.datasets import raw_path, read_extract_files, read_raw, read_workbook_files
 from cuffline.sources.exports import export_csv
 from cuffline.sources.extracts import read_uniform_csv
-from cuffline.sources.landing import archive_id, restore_extracts, restore_workbooks
+from cuffline.sources.landing import (
+    archive_id,
+    restore_deliveries,
+    restore_extracts,
+    restore_workbooks,
+)
 from cuffline.sources.layouts import SOURCE_FILE, SOURCE_ROW
 from cuffline.sources.scratch import materialize, scratch_folder
 from cuffline.sources.warehouse import Warehouse
@@ -273,14 +280,7 @@ def files_to_gold_run(
 ) -> DataFrame:
     """Run every layer over the archived deliveries, and return the per-visit learning table."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    landing = scratch_folder(spark, "landing")
-    run_together(
-        spark,
-        [
-            partial(restore_extracts, read_extract_files(spark, data_dir), landing),
-            partial(restore_workbooks, read_workbook_files(spark, data_dir), landing),
-        ],
-    )
+    landing = restore_deliveries(spark, data_dir)
     runs.run_stages(warehouse, runs.delivery_stages(warehouse, landing))
     return warehouse.table(runs.VISIT_HISTORY).read()
 
@@ -316,6 +316,32 @@ def gold_incremental_refresh(
     return refresh.refreshed_history(warehouse).read()
 
 
+def storage_format_migration(
+    spark: SparkSession, data_dir: str, file_format: str = "orc"
+) -> DataFrame:
+    """Copy the silver layer to another file format, build gold there, and describe the tables."""
+    first, second = Warehouse.temporary(spark), Warehouse.temporary(spark, file_format)
+    Records.from_data_dir(spark, data_dir).store(first, gold.INPUTS)
+    migration.copy_tables(first, second, map(stored_name, gold.INPUTS))
+    runs.run_stages(second, runs.gold_stages(second))
+    names = [*map(stored_name, EXTRACTS), runs.CONSOLIDATED, *runs.LEARNING_TABLES]
+    return reports.column_profiles(spark, {name: second.table(name).read() for name in names})
+
+
+def expired_patient_purge(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    keep_from: date = date(2023, 1, 1),
+) -> DataFrame:
+    """Store all three layers, erase the patients last seen before a day, and report what went."""
+    warehouse = warehouse or Warehouse.temporary(spark)
+    warehouse.replace_tables({e.bronze_table: read_raw(spark, data_dir, e) for e in EXTRACTS})
+    typing = runs.silver_stage(warehouse, Records.from_data_dir(spark, data_dir))
+    runs.run_stages(warehouse, [typing, *runs.gold_stages(warehouse)])
+    return purge.purge_expired(warehouse, keep_from)
+
+
 def rank_by_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort's visits, numbered from each patient's newest."""
     return history.with_recency(Records.from_data_dir(spark, data_dir).visits)
@@ -409,7 +435,7 @@ def visits_known_on(
     spark: SparkSession, data_dir: str, day: date = date(2023, 12, 31)
 ) -> DataFrame:
     """Each visit as the extracts up to a day described it, to reproduce a report of that day."""
-    return versions.known_on(versions.visit_versions(read_raw(spark, data_dir, VISITS)), day)
+    return versions.known_on(read_raw(spark, data_dir, VISITS), day)
 
 
 def _store_silver(

@@ -1,7 +1,8 @@
 """Whole runs through the layers, which can be restarted where they stopped.
 
 Each stage reads only what earlier stages stored. When a stage ends, the run leaves a receipt with
-the commit times of everything stored so far; nothing else is needed to pick the run up again.
+its settings, a fingerprint of any files it was given, and the commit times of everything stored so
+far; nothing else is needed to pick the run up again.
 """
 
 import json
@@ -16,7 +17,9 @@ from cuffline.plans.cohort import STUDY_COHORT, Cohort
 from cuffline.plans.records import Records, Source
 from cuffline.schema import CATALOGS, EXTRACTS
 from cuffline.session import run_together
+from cuffline.sources.datasets import folder_fingerprint
 from cuffline.sources.exports import export_csv
+from cuffline.sources.extracts import Manifest
 from cuffline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -33,10 +36,14 @@ LEARNING_TABLES: Mapping[str, Callable[[DataFrame], DataFrame]] = {
 
 @dataclass(frozen=True)
 class Stage:
-    """Named steps that are redone together. Each returns the folders it has written."""
+    """Named steps that are redone together. Each returns the folders it has written.
+
+    `inputs` describes everything besides earlier stages on which the result depends.
+    """
 
     name: str
     steps: Mapping[str, Callable[[], Iterable[str]]]
+    inputs: Callable[[], str] = str
 
 
 def export_path(warehouse: Warehouse, table: str) -> str:
@@ -44,20 +51,25 @@ def export_path(warehouse: Warehouse, table: str) -> str:
     return warehouse.path("exports", table)
 
 
-def bronze_stage(warehouse: Warehouse, landing: str) -> Stage:
+def bronze_stage(
+    warehouse: Warehouse, landing: str, manifest: Manifest = bronze.STANDARD_NAMES
+) -> Stage:
     """Loads the delivered CSV files and workbooks."""
 
     def load() -> list[str]:
         extracts, catalogs = run_together(
             warehouse.spark,
             [
-                lambda: bronze.load_extracts(warehouse, landing),
+                lambda: bronze.load_extracts(warehouse, landing, manifest),
                 lambda: bronze.load_catalogs(warehouse, landing),
             ],
         )
         return [table.path for table in (*extracts.values(), *catalogs.values())]
 
-    return Stage("bronze", {"store": load})
+    def inputs() -> str:
+        return f"{dict(manifest)} {folder_fingerprint(warehouse.spark, landing)}"
+
+    return Stage("bronze", {"store": load}, inputs)
 
 
 def silver_stage(
@@ -68,7 +80,7 @@ def silver_stage(
     def store() -> list[str]:
         return [table.path for table in records.store(warehouse, sources).values()]
 
-    return Stage("silver", {"store": store})
+    return Stage("silver", {"store": store}, records.origin)
 
 
 def consolidation_stage(warehouse: Warehouse) -> Stage:
@@ -94,7 +106,7 @@ def learning_stage(warehouse: Warehouse, name: str, single_file: bool = True) ->
         export_csv(table.read(), folder, single_file)
         return [folder]
 
-    return Stage(name, {"store": store, "export": export})
+    return Stage(name, {"store": store, "export": export}, lambda: f"{single_file=}")
 
 
 def gold_stages(
@@ -106,13 +118,18 @@ def gold_stages(
 
 
 def delivery_stages(
-    warehouse: Warehouse, landing: str, cohort: Cohort = STUDY_COHORT, single_file: bool = True
+    warehouse: Warehouse,
+    landing: str,
+    cohort: Cohort = STUDY_COHORT,
+    single_file: bool = True,
+    manifest: Manifest = bronze.STANDARD_NAMES,
+    tables: Iterable[str] = LEARNING_TABLES,
 ) -> list[Stage]:
-    """Every stage, from the files below a landing folder to both exported learning tables."""
+    """Every stage, from the files below a landing folder to the exported learning tables."""
     return [
-        bronze_stage(warehouse, landing),
+        bronze_stage(warehouse, landing, manifest),
         silver_stage(warehouse, Records.from_bronze(warehouse, cohort), (*EXTRACTS, *CATALOGS)),
-        *gold_stages(warehouse, single_file=single_file),
+        *gold_stages(warehouse, tables, single_file),
     ]
 
 
@@ -136,7 +153,8 @@ def run_stages(
     commits: dict[str, int] = {}
     for stage in stages:
         receipt = warehouse.path("runs", run_id, f"{stage.name}.json") if run_id else None
-        recorded = _valid_commits(warehouse, receipt) if receipt and not ran else None
+        inputs = stage.inputs() if receipt else ""
+        recorded = _valid_commits(warehouse, receipt, inputs) if receipt and not ran else None
         if recorded:
             log.info("stage %s is already finished", stage.name)
             commits = recorded
@@ -146,20 +164,24 @@ def run_stages(
             log.info("running %s", ran[-1])
             commits |= {path: warehouse.files.committed_at(path) for path in step()}
             if receipt and step_no == len(stage.steps):
-                warehouse.files.write_text(receipt, json.dumps(commits))
+                record = {"inputs": inputs, "commits": commits}
+                warehouse.files.write_text(receipt, json.dumps(record))
             if ran[-1] == stop_after:
                 return ran
     return ran
 
 
-def _valid_commits(warehouse: Warehouse, receipt: str) -> dict[str, int] | None:
+def _valid_commits(warehouse: Warehouse, receipt: str, inputs: str) -> dict[str, int] | None:
     """What a receipt records, provided that it is whole and that all of it is still so."""
     files = warehouse.files
     if not files.exists(receipt):
         return None
     try:
-        commits = json.loads(files.read_text(receipt))
+        record = json.loads(files.read_text(receipt))
     except json.JSONDecodeError:
         return None
+    if record.get("inputs") != inputs:
+        return None
+    commits = record["commits"]
     unchanged = all(time and files.committed_at(path) == time for path, time in commits.items())
     return commits if unchanged else None

@@ -19,10 +19,13 @@ ROWS_WITHOUT_DATA = {
     "approx_distinct_patients": 1,
     "cohort_counts": 1,
     "cost_reconciliation": 2,
+    "expired_patient_purge": 13,
     "feature_correlations": 120,
     "geography_rollup": 1,
     "raw_column_profile": 41,
     "silver_layer_build": 5,
+    "storage_format_migration": 101,
+    "stored_study_report": 63,
 }
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 

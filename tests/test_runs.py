@@ -6,14 +6,17 @@ import pyarrow.parquet as pq
 import pytest
 
 from cuffline.__main__ import available_jobs, main
+from cuffline.analyses import study
+from cuffline.analyses.jobs import stored_study_report
 from cuffline.plans import jobs, runs
+from cuffline.plans.cohort import Cohort
 from cuffline.plans.records import Records
-from cuffline.schema import DIAGNOSIS_CATALOG, MEDICATION_CATALOG
+from cuffline.schema import DIAGNOSIS_CATALOG, MEDICATION_CATALOG, PROCEDURE_CATALOG, VISITS
 from cuffline.sources.extracts import read_uniform_csv
 from cuffline.sources.warehouse import Warehouse
 from tests.building import land, write_data_dir
-from tests.by_hand import sheet_cells, text_files
-from tests.comparing import assert_same_rows, assert_same_table, defined
+from tests.by_hand import column_profiles, sheet_cells, text_files
+from tests.comparing import assert_same_rows, assert_same_table, defined, final_plan, rows_of
 
 
 def unpacked_by_hand(data_dir: str) -> dict:
@@ -25,7 +28,7 @@ def unpacked_by_hand(data_dir: str) -> dict:
     for delivery, sheet, row_no, header, text, _ in sheet_cells(data_dir):
         name = "".join(c for c in "_".join(header.lower().split()) if c.isalnum() or c == "_")
         sheet_rows[sheet.lower().strip().replace("ó", "o"), delivery, row_no][name] = text
-    for catalog in (DIAGNOSIS_CATALOG, MEDICATION_CATALOG):
+    for catalog in (DIAGNOSIS_CATALOG, MEDICATION_CATALOG, PROCEDURE_CATALOG):
         listed = [row for key, row in sheet_rows.items() if key[0] == catalog.sheet]
         tables[catalog] = list({(row.get(catalog.code), row.get(catalog.label)) for row in listed})
     return tables
@@ -93,11 +96,13 @@ def test_a_receipt_counts_only_while_it_is_whole_and_its_outputs_unchanged(spark
         runs.run_stages(warehouse, stages, stop_after="d.store")
 
 
-def test_command_line_runs_the_layers_twice_with_the_same_export(spark, tmp_path):
+def test_command_line_runs_the_layers_twice_and_analyses_them(spark, tmp_path, capsys):
     visits = "id_registro_rel,codigo_anonimizado,departamento,distrito\n1,A,LIMA,Ate\n2,B,ICA,Ate\n"
-    landing = land(tmp_path / "landing", {"june/visits.csv": visits})
-    arguments = ["run", "--landing", landing, "--root", str(tmp_path / "out"), "--district", "ate"]
-    arguments += ["--database", f"test_{uuid.uuid4().hex}"]
+    landing = land(tmp_path / "landing", {"june/june_forms.csv": visits})
+    storage = ["--root", str(tmp_path / "out"), "--database", f"test_{uuid.uuid4().hex}"]
+    storage += ["--format", "orc"]
+    arguments = ["run", "--landing", landing, "--district", "ate", *storage]
+    arguments += ["--files", "*_forms.csv", "bronze_visits"]
     export = tmp_path / "out" / "exports" / runs.LATEST_VISIT / "data.csv"
     main(arguments)
     first = export.read_text()
@@ -105,6 +110,12 @@ def test_command_line_runs_the_layers_twice_with_the_same_export(spark, tmp_path
     assert export.read_text() == first
     assert [line.split(",")[0] for line in first.splitlines()] == ["codigo_anonimizado", "A"]
 
+    main(["analyse", "hypertension_visits", "bp_by_age_band", *storage])
+    assert "> 70" in capsys.readouterr().out
+    assert not list(tmp_path.rglob("*.parquet"))
+    with pytest.raises(SystemExit, match="unknown analyses"):
+        main(["analyse", "horoscopes", *storage])
+
 
 def test_command_line_lists_and_runs_jobs(spark, small_dir, tmp_path: Path, capsys):
     main(["jobs"])
@@ -113,3 +124,34 @@ def test_command_line_lists_and_runs_jobs(spark, small_dir, tmp_path: Path, caps
     assert_same_rows(pq.read_table(tmp_path / "mix"), defined(small_dir, "disposition_mix"))
     with pytest.raises(SystemExit, match="keeps no tables"):
         main(["job", "disposition_mix", "--data", small_dir, "--root", str(tmp_path)])
+
+
+def test_a_resumed_run_notices_another_cohort_and_a_new_delivery(warehouse, tmp_path):
+    header = "id_registro_rel,codigo_anonimizado,departamento,distrito\n"
+    landing = land(tmp_path / "in", {"1/visits.csv": f"{header}1,A,LIMA,Ate\n2,B,LIMA,Surco\n"})
+
+    def attempt(district: str) -> tuple[list[str], list[str]]:
+        stages = runs.delivery_stages(warehouse, landing, Cohort("LIMA", district))
+        ran = runs.run_stages(warehouse, stages[:2], "june")
+        return ran, sorted(row[0] for row in rows_of(Records.from_silver(warehouse).visits))
+
+    assert attempt("ate") == (["bronze.store", "silver.store"], ["A"])
+    assert attempt("ate") == ([], ["A"])
+    assert attempt("surco") == (["silver.store"], ["B"])
+    land(tmp_path / "in", {"2/visits.csv": f"{header}3,C,LIMA,Surco\n"})
+    assert attempt("surco") == (["bronze.store", "silver.store"], ["B", "C"])
+
+
+def test_the_study_is_answered_from_the_stored_layers(spark, warehouse, sample_dir, tmp_path):
+    # With every form moved to the study district, its definitions describe the whole department.
+    tables, at = unpacked_by_hand(sample_dir), VISITS.columns.index("distrito")
+    tables[VISITS] = [(*r[:at], "san juan de miraflores", *r[at + 1 :]) for r in tables[VISITS]]
+    moved = write_data_dir(tmp_path / "moved", tables)
+    expected = column_profiles({name: defined(moved, name) for name in study.STUDY})
+    found = stored_study_report(spark, sample_dir, warehouse)
+    assert_same_rows(found, [row[:2] + row[3:] for row in expected])
+
+    for name in ("hypertension_visits", "bp_by_age_band"):
+        plan = final_plan(study.ANALYSES[name](study.Layers(warehouse)))
+        assert plan.count("FileScan") == 1 and runs.CONSOLIDATED in plan
+    assert study.ANALYSES.keys() <= available_jobs().keys()
