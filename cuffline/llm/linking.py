@@ -28,7 +28,6 @@ from cuffline.sources.scratch import materialize
 
 BLOCK_NODES = 512
 BLOCK_ELEMENTS = 400_000
-CROWD_NODES = 32
 
 
 class Similarity(NamedTuple):
@@ -150,16 +149,18 @@ def _unsettled_seats(placed: DataFrame) -> DataFrame:
         )
         .where("is_open")
     )
-    outside = F.col("component") != F.col("largest.component")
+    main = F.col("largest.component")
+    outside = F.col("component") != main
+    # A node's family is its side of its largest bucket, so that large buckets fill whole blocks.
     nodes = materialize(
         join_groups(entries, unsettled, ["bucket"], "node")
-        .groupBy("node", "home", "size", "component")
+        .groupBy("node", "size", "component")
         .agg(
             F.collect_list(F.struct("bucket", outside.alias("outside"))).alias("entries"),
-            F.bool_or(~outside & (F.col("largest.nodes") >= CROWD_NODES)).alias("in_crowd"),
+            F.max_by(F.xxhash64(main, outside), F.struct("members", "bucket")).alias("side"),
         )
     )
-    nodes = _in_blocks(nodes, F.xxhash64("home", F.when(F.col("in_crowd"), F.col("component"))))
+    nodes = _in_blocks(nodes, F.col("side"))
 
     present = (
         nodes.select("block", F.inline("entries"))
@@ -169,11 +170,15 @@ def _unsettled_seats(placed: DataFrame) -> DataFrame:
     outsiders = present.where("outside").select("bucket", F.col("block").alias("other"))
     meetings = (
         present.join(outsiders, "bucket")
-        .select(F.sort_array(F.array_distinct(F.array("block", "other"))).alias("blocks"))
-        .distinct()
-        .select(F.xxhash64("blocks").alias("tile"), F.explode("blocks").alias("block"))
+        .groupBy(F.sort_array(F.array_distinct(F.array("block", "other"))).alias("blocks"))
+        .agg(F.collect_set("bucket").alias("met_in"))
+        .select(F.xxhash64("blocks").alias("tile"), "met_in", F.explode("blocks").alias("block"))
+    )
+    return (
+        nodes.join(meetings, "block")
+        .where(F.arrays_overlap("entries.bucket", "met_in"))
+        .select("tile", "block", "node", "component")
     )
-    return nodes.select("block", "node", "component").join(meetings, "block")
 
 
 def _compare(

@@ -35,7 +35,6 @@ def test_job_matches_its_sql_definition(spark, sample_dir):
 
 def test_crowds_cut_into_many_blocks_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(linking, "BLOCK_NODES", 12)
-    monkeypatch.setattr(linking, "CROWD_NODES", 6)
     rng = random.Random(1)
     crowded, borderline, passage = prose(rng, 200), prose(rng, 100), prose(rng, 80)
     chain = [prose(rng, 150)]
