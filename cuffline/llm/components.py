@@ -19,8 +19,8 @@ STARS = "node long, parent long, is_delegate boolean, moved boolean"
 
 def components(links: DataFrame) -> DataFrame:
     """For links (a, b), each `node` that can reach a smaller one, and the least as `component`."""
-    larger = F.greatest("a", "b")
-    edges = links.select(larger.alias("at"), larger.alias("node"), F.least("a", "b").alias("parent"))
+    larger, smaller = F.greatest("a", "b"), F.least("a", "b")
+    edges = links.select(larger.alias("at"), larger.alias("node"), smaller.alias("parent"))
     stars = edges.mapInArrow(_contract, STARS)
     places = F.when(F.col("is_delegate"), F.array("node", "parent")).otherwise(F.array("node"))
     iterations = Iterations(links.sparkSession)

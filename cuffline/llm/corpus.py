@@ -43,7 +43,7 @@ def id_order() -> list[Column]:
 
 
 def lookup_side(rows: DataFrame) -> DataFrame:
-    """Stored rows that grow with the corpus, to be broadcast only within the session's own limit."""
+    """Stored rows that grow with the corpus, to be broadcast only within the session's limit."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return broadcast_if_small(rows, limit)
 

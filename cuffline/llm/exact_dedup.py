@@ -25,9 +25,9 @@ def exact_duplicates(
     """Each row's `doc_id`, `keep_id`, `group_size`, `kept`, `text_sha256` and `text_hash`.
 
     Texts are equal if their bytes are, once white space is deleted; `text_sha256` is the digest of
-    that form. In each group the row with the most code points is `kept`, then the one with the least
-    id, and `keep_id` is its id. The index is written to `index_folder`, which must be new, or else
-    to the shared scratch folder.
+    that form. In each group the row with the most code points is `kept`, then the one with the
+    least id, and `keep_id` is its id. The index is written to `index_folder`, which must be new, or
+    else to the shared scratch folder.
 
     Null, empty and blank texts form one group. Texts of any length are compared whole. Null ids
     rank last. Repeated rows each count towards `group_size`, and only one of them is `kept`.

@@ -67,8 +67,9 @@ def build_index(keys: DataFrame, sizes: DataFrame, folder: str, layout: Layout)
     depth, directory = _directory(loads, min(math.ceil(math.log2(buckets)), MAX_DEPTH), layout)
     directory = materialize(directory, f"{folder}/directory")
 
-    # A hot hash has more than an owner's share of the bytes or rows, so each owner adds at most two.
-    is_hot = (volume - F.col("bytes") > all_bytes / owners) | (F.col("rows") - 1 > all_rows / owners)
+    # A hot hash has over an owner's share of the bytes or rows, so there are at most two per owner.
+    copies = F.col("rows") - 1
+    is_hot = (copies * F.col("bytes") > all_bytes / owners) | (copies > all_rows / owners)
     hashed = keys.select("key", layout.hash(F.col("key")).alias("hash"))
     chain = Window.partitionBy("owner", "hash").orderBy("key")
     link = F.row_number().over(chain) - 1

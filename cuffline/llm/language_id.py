@@ -46,9 +46,7 @@ def fit_dictionaries(labelled: DataFrame, passages_per_language: int = 512) -> d
     starts = F.sequence(F.lit(1), F.length(content), F.lit(PASSAGE_BYTES))
     most = MAX_LANGUAGES * passages_per_language
     sample = (
-        labelled.select(
-            F.col("lang").cast("string"), F.col("text").cast("string").cast("binary").alias("content")
-        )
+        labelled.selectExpr("string(lang) AS lang", "binary(string(text)) AS content")
         .where(F.col("lang").isNotNull() & (F.length(content) > 0))
         .select("lang", F.transform(starts, lambda at: F.substring(content, at, PASSAGE_BYTES)))
         .toDF("lang", "passages")

@@ -75,11 +75,11 @@ def _fields(message: bytes) -> defaultdict[int, list]:
     fields, at = defaultdict(list), 0
     while at < len(message):
         tag, at = _varint(message, at)
-        number, wire_type = tag >> 3, tag & 7
-        if wire_type == VARINT:
+        number, wire = tag >> 3, tag & 7
+        if wire == VARINT:
             value, at = _varint(message, at)
         else:
-            size, at = _varint(message, at) if wire_type == DELIMITED else (FIXED_BYTES[wire_type], at)
+            size, at = _varint(message, at) if wire == DELIMITED else (FIXED_BYTES[wire], at)
             value, at = message[at : at + size], at + size
         fields[number].append(value)
     return fields

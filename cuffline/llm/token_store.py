@@ -128,7 +128,7 @@ def _tokenize(docs: DataFrame, encoder: Callable[[], TextEncoder], end_id: int)
 
 
 def _token_counts(tokenized: DataFrame) -> np.ndarray:
-    """How often each id occurs. The parts' counts are added in a tree with COUNT_SUBTOTALS nodes."""
+    """How often each id occurs. Tasks first add the parts' counts into COUNT_SUBTOTALS."""
 
     def total(parts: pa.Table) -> np.ndarray:
         return _added(unpack(counts.as_py()) for counts in parts["counts"])

@@ -167,11 +167,12 @@ class Transducer:
         is_piece = np.zeros(len(characters), bool)
         is_piece[character_no[starts[character_no[starts] == character_no[ends - 1]]]] = True
         loose = np.flatnonzero(~is_piece[character_no])
+        loose_weights = begins_character[loose] * self._fallback_weight
         return _Lattice(
             np.concatenate([loose, starts]),
             np.concatenate([loose + 1, ends]),
             np.concatenate([self._byte_ids[data[loose]], pieces]),
-            np.concatenate([begins_character[loose] * self._fallback_weight, self._weights[pieces]]),
+            np.concatenate([loose_weights, self._weights[pieces]]),
         )
 
     def _shortest_paths(

@@ -5,8 +5,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from cuffline.llm import jobs
-from cuffline.llm.language_id import PASSAGE_BYTES, drop_rejected, fit_dictionaries
-from cuffline.llm.language_id import identify_language
+from cuffline.llm.language_id import (
+    PASSAGE_BYTES,
+    drop_rejected,
+    fit_dictionaries,
+    identify_language,
+)
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import documents, odd_rows, prose, stored_documents
 

@@ -24,7 +24,7 @@ def scores_by_hand(rows: list[tuple], order: int, prior: float) -> list[tuple]:
         return [tuple(padded[at : at + order]) for at in range(len(own) + 1)]
 
     def counted(texts: list) -> Counter:
-        grams = [event[-n:] for text in texts for event in events(text) for n in range(1, order + 1)]
+        grams = [event[cut:] for text in texts for event in events(text) for cut in range(order)]
         return Counter(grams) + Counter(("history", *gram[:-1], None) for gram in grams)
 
     everything = counted([text for _, text, _ in rows])

@@ -38,7 +38,8 @@ def handmade_model(kind: int, squeezes: bool, fallback: bool = True) -> bytes:
         for piece, piece_kind in listed
     ]
     trainer = nested(2, bytes([0x18, kind, 0x98, 0x02, fallback]))
-    return b"".join(nested(1, piece) for piece in pieces) + trainer + nested(3, bytes([0x20, squeezes]))
+    normalizer = nested(3, bytes([0x20, squeezes]))
+    return b"".join(nested(1, piece) for piece in pieces) + trainer + normalizer
 
 
 def assert_agrees_with_the_library(content: bytes, parts: list[str]) -> None:
