@@ -16,7 +16,7 @@ from cuffline.sources.scratch import Iterations
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose language is unclear, among them null texts and those without letters.
+    """Drop the documents whose language is unclear, such as null texts and those without letters.
 
     Languages are learned from the rows whose `lang` is not null. Without any, nothing is kept.
     """
@@ -24,7 +24,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in white space, keep the longest, then the one with the least id."""
+    """Of texts that differ only in white space, keep the longest, then the least id."""
     return drop_exact_duplicates(docs)
 
 
