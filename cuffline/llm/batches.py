@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from cuffline.llm.arrays import offsets_of
 
-SLICE_BYTES = 2 * 1024 * 1024
+SLICE_BYTES = 1024 * 1024
 ROW_OVERHEAD_BYTES = 16
 MAX_MODEL_BYTES = 64 * 1024 * 1024
 
@@ -56,13 +56,19 @@ def arrow_schema(ddl: str) -> pa.Schema:
 def slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, at about every `limit` bytes or list elements of a column."""
+    """Cut batches between rows, at about every `limit` bytes or list elements of a column.
+
+    Workers outlive their tasks, so afterwards freed memory is handed back to the system. Arrow is
+    set to use the same allocator as numpy, whose memory it then releases too.
+    """
+    pa.set_memory_pool(pa.system_memory_pool())
     for batch in batches:
         measure = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
         starts = offsets_of(measure(batch[column]).fill_null(0).to_numpy() + ROW_OVERHEAD_BYTES)
         _, cuts = np.unique(starts[:-1] // limit, return_index=True)
         for start, end in zip(cuts, [*cuts[1:], batch.num_rows]):
             yield batch.slice(start, end - start)
+    pa.default_memory_pool().release_unused()
 
 
 def map_slices(

@@ -111,7 +111,7 @@ def _link(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFram
         .distinct()
         .withColumns({"tile": F.col("block"), "component": F.col("node")})
     )
-    labels = components(_compare(seats, candidates, contents, similarity))
+    labels = components(materialize(_compare(seats, candidates, contents, similarity)))
 
     seats = _unsettled_seats(_with_component(placed, labels))
     links = materialize(_compare(seats, candidates, contents, similarity))

@@ -31,6 +31,7 @@ SEGMENTS = f"{CONTENTS}, start long, block_tokens int, checkpoints array<long>,
 TOKENIZED = f"{CONTENTS}, offset long, ids binary, counts binary"
 DOCUMENTS = "doc_id long, start long, ids array<int>"
 COUNT_SUBTOTALS = 32
+SEGMENT_TEXT_BYTES = 2 * 1024 * 1024
 
 
 def write_tokens(
@@ -99,7 +100,7 @@ def _tokenize(docs: DataFrame, encoder: Callable[[], TextEncoder], end_id: int)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segment, offset, counts = None, 0, np.zeros(0, np.int64)
-        for rows in slices(batches):
+        for rows in slices(batches, limit=SEGMENT_TEXT_BYTES):
             if segment:
                 yield pa.RecordBatch.from_pylist([segment], fields)
             offsets, ids = encoder().encode(rows["text"])
