@@ -25,7 +25,7 @@ ROWS_WITHOUT_DATA = {
     "raw_column_profile": 41,
     "silver_layer_build": 5,
     "storage_format_migration": 101,
-    "stored_study_report": 63,
+    "stored_study_report": 64,
 }
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
