@@ -43,19 +43,23 @@ PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(s
 
 
 class Spots(NamedTuple):
-    """After each anchor, a chain takes every `distance`-th content word, `chain_words` times."""
+    """After each anchor, a chain takes every `distance`-th content word, `chain_words` times.
+
+    A text with fewer than `min_anchors` anchors makes up the number with its least word hashes.
+    """
 
     anchors: tuple[str, ...] = ANCHORS
     stop_words: tuple[str, ...] = STOP_WORDS
     chain_words: int = 2
     distance: int = 1
+    min_anchors: int = 8
 
 
 def fingerprint(text: Column, spots: Spots = Spots()) -> Column:
     """The fingerprint of a whole text, ignoring case and ASCII punctuation.
 
-    The end of the text cuts chains short. In a text without anchors every word serves as one. A
-    null text or one without words has the empty fingerprint.
+    The end of the text cuts chains short. A null text or one without words has the empty
+    fingerprint.
     """
 
     @F.arrow_udf("string")
@@ -146,8 +150,13 @@ def _signatures(texts: pa.Array, spots: Spots) -> tuple[np.ndarray, np.ndarray]:
 
     is_anchor = among(spots.anchors)
     content = np.append(np.flatnonzero(~is_anchor & ~among(spots.stop_words)), len(hashes))
-    anchored = np.bincount(rows[is_anchor], minlength=len(texts)) > 0
-    anchors = np.flatnonzero(is_anchor | ~anchored[rows])
+    lacking = spots.min_anchors - np.bincount(rows[is_anchor], minlength=len(texts))
+    spare = np.flatnonzero(~is_anchor & (lacking > 0)[rows])
+    spare = spare[np.lexsort((hashes[spare], rows[spare]))]
+    places = np.arange(len(spare)) - np.searchsorted(rows[spare], rows[spare])
+    is_anchor[spare[places < lacking[rows[spare]]]] = True
+
+    anchors = np.flatnonzero(is_anchor)
     chains, ends = hashes[anchors], words.offsets[rows[anchors] + 1]
     before = np.searchsorted(content, anchors, side="right") - 1
     for step in range(1, spots.chain_words + 1):

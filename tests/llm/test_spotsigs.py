@@ -3,6 +3,7 @@ import re
 import string
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from cuffline.llm import linking
@@ -21,7 +22,10 @@ from tests.llm.corpora import (
 def chains(text: str | None, spots: Spots = Spots()) -> set[tuple]:
     own = words(re.sub(f"[{re.escape(string.punctuation)}]", " ", (text or "").lower()))
     common = {*spots.anchors, *spots.stop_words}
-    anchors = [at for at, word in enumerate(own) if word in spots.anchors] or range(len(own))
+    anchors = [at for at, word in enumerate(own) if word in spots.anchors]
+    others = [at for at, word in enumerate(own) if word not in spots.anchors]
+    others.sort(key=lambda at: xxhash.xxh3_64_intdigest(own[at].encode()))
+    anchors += others[: max(spots.min_anchors - len(anchors), 0)]
     found = set()
     for at in anchors:
         content = [word for word in own[at + 1 : at + 200] if word not in common]
@@ -49,9 +53,10 @@ def test_likeness_is_the_jaccard_similarity_of_the_chains(spark, small_dir, spot
 
 def test_menus_around_a_story_leave_its_fingerprint_unchanged(spark):
     story = "The mayor opened a new bridge, and the old ferry was sold last week."
+    story += " A crowd has gathered on the bank, where a band played until dusk."
     rows = [(1, story), (2, f"Home | Sports | Weather\n{story.upper()}\nContact | Imprint")]
     found = documents(spark, rows).select(fingerprint(F.col("text"))).distinct().collect()
-    assert len(found) == 1 and len(found[0][0]) == 4 * 8
+    assert len(found) == 1 and len(found[0][0]) == 8 * 8
 
 
 def test_matching_misses_no_pair(spark, small_dir, monkeypatch):
