@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuffline.operators.joins import broadcast_if_small
 from cuffline.session import shuffle_partitions
 from cuffline.sources.scratch import materialize
 
@@ -42,18 +41,15 @@ def id_order() -> list[Column]:
     return [F.col("doc_id").isNull().alias("unnamed"), *map(F.col, IDENTITY)]
 
 
-def lookup_side(rows: DataFrame) -> DataFrame:
-    """Stored rows that grow with the corpus, to be broadcast only within the session's limit."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return broadcast_if_small(rows, limit)
-
-
 def join_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
-    """Join documents to stored rows that have an identity each, which the result leaves out."""
+    """Join documents to stored rows that have an identity each, which the result leaves out.
+
+    Findings grow with the corpus, so they are never broadcast and the plan is alike at every size.
+    """
     same = F.col("docs.doc_id").cast("long").eqNullSafe(F.col("found.doc_id")) & (
         text_hash(F.col("docs.text")) == F.col("found.text_hash")
     )
-    joined = docs.alias("docs").join(lookup_side(findings).alias("found"), same, how)
+    joined = docs.alias("docs").join(findings.hint("merge").alias("found"), same, how)
     return joined.select("docs.*", *[f"found.{name}" for name in findings.drop(*IDENTITY).columns])
 
 
