@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cuffline.functions.aggregates import money_sum
 from cuffline.functions.parsing import or_default
-from cuffline.operators.joins import broadcast_if_small, salted_join, union_all
+from cuffline.operators.joins import broadcast_if_small, code_join, salted_join, union_all
 from cuffline.operators.statistics import exact_median
 from cuffline.operators.timeline import with_position
 from cuffline.plans.gold import DRUG_COST, PRINCIPAL_DIAGNOSIS, SUPPLY_COST
@@ -96,7 +96,7 @@ def unit_price_outliers(medications: DataFrame, factor: int = 5, min_lines: int
         .select(DRUG, F.col("median").alias("median_price"))
     )
     return (
-        priced.join(broadcast_if_small(usual), DRUG)
+        code_join(priced, usual, DRUG)
         .where((price > factor * median) | (price < median / factor))
         .select(*priced.columns, median)
     )

@@ -7,7 +7,7 @@ from cuffline.analyses.timelines import on_timeline, with_patient
 from cuffline.functions.coding import DEFINITIVE, PRESUMPTIVE, REPEATED, names_hypertension
 from cuffline.operators.baskets import co_occurrences, to_baskets
 from cuffline.operators.graph import connected_components, pagerank
-from cuffline.operators.joins import broadcast_if_small
+from cuffline.operators.joins import broadcast_if_small, code_join
 from cuffline.operators.statistics import total
 from cuffline.plans.records import Records
 from cuffline.schema import (
@@ -59,7 +59,7 @@ def patient_comorbidities(records: Records) -> DataFrame:
         .agg(F.count_if(names_hypertension(DIAGNOSIS_CATALOG.label)).alias("hypertensive_names"))
         .where(F.col("hypertensive_names") == 0)
     )
-    lines = records.diagnoses.join(broadcast_if_small(other_codes), DIAGNOSIS, "left_semi")
+    lines = code_join(records.diagnoses, other_codes, DIAGNOSIS, "left_semi")
     coded = lines.select(VISIT_ID, DIAGNOSIS).distinct()
     return with_patient(coded, records.visits).select(PATIENT, DIAGNOSIS).distinct()
 
@@ -80,7 +80,7 @@ def comorbidity_pairs(records: Records, min_patients: int = 3) -> DataFrame:
     """
     held = materialize(patient_comorbidities(records))
     counts = materialize(_patients_per_code(held).where(F.col("patients") >= min_patients))
-    common = held.join(broadcast_if_small(counts), DIAGNOSIS, "left_semi")
+    common = code_join(held, counts, DIAGNOSIS, "left_semi")
     pairs = (
         co_occurrences(to_baskets(common, PATIENT, DIAGNOSIS))
         .toDF("code_a", "code_b", "patients")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cuffline.analyses.timelines import by_day, dispensings, drug_starts, measured_days
 from cuffline.functions.aggregates import sorted_set
 from cuffline.operators.baskets import co_occurrences, frequent_sets, to_baskets
-from cuffline.operators.joins import broadcast_if_small
+from cuffline.operators.joins import code_join
 from cuffline.operators.selection import with_nearest
 from cuffline.operators.statistics import total
 from cuffline.plans.records import Records
@@ -148,7 +148,7 @@ def treatment_pathways(
     other drugs are never shuffled, and a patient has no more steps than there are classes.
     """
     classes = drug_classes.where(F.col(DRUG_GROUP) == group).select(DRUG, DRUG_CLASS).distinct()
-    classed = records.medications.join(broadcast_if_small(classes), DRUG)
+    classed = code_join(records.medications, classes, DRUG)
     by_class = records.replacing({MEDICATIONS: classed.withColumn(DRUG, F.col(DRUG_CLASS))})
     return (
         drug_starts(by_class)

@@ -23,6 +23,7 @@ MAX_HOT_KEYS = 10_000
 
 SALT = "_salt"
 SALTS = "_salts"
+TASK = "_task"
 
 
 def fits_broadcast(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
@@ -71,11 +72,8 @@ def salted_join(
     keys = list(on)
     hot = _hot_keys(rows if sampled is None else sampled, keys)
     if hot is not None:
-        salts = or_default(SALTS, 1)
-        # Unlike a random number, a row's partition is the same when a lost task is run again.
-        rows = _with_salt(rows, hot, F.pmod(F.spark_partition_id(), salts))
-        every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-        summaries = [_with_salt(summary, hot, every_salt) for summary in summaries]
+        rows = _spread_over_salts(rows, hot)
+        summaries = [_repeated_for_salts(summary, hot) for summary in summaries]
         keys.append(SALT)
     for summary in summaries:
         if nulls_match:
@@ -85,6 +83,41 @@ def salted_join(
     return rows.drop(SALT)
 
 
+def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be very frequent on either side, or on both.
+
+    A hot key's rows are cut into parts on each side, and every left part meets every right part
+    under a salt of its own. A key's salts go to consecutive tasks, since hashing could put several
+    into one. Null keys match nothing.
+    """
+    keys = list(on)
+    left, right = left.dropna(subset=keys), right.dropna(subset=keys)
+    hot_left, hot_right = _hot_keys(left, keys), _hot_keys(right, keys)
+    if hot_left is None and hot_right is None:
+        return left.join(right, keys)
+    if hot_left is not None:
+        left, right = _spread_over_salts(left, hot_left), _repeated_for_salts(right, hot_left)
+    if hot_right is not None:
+        left, right = _repeated_for_salts(left, hot_right), _spread_over_salts(right, hot_right)
+
+    tasks = shuffle_partitions(left.sparkSession)
+    # As text, a key has the same hash whether a side holds it as an int or as a long.
+    first_task = F.hash(*[F.col(key).cast("string") for key in keys])
+    task = F.pmod(first_task + F.col(SALT), F.lit(tasks)).cast("int")
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(TASK, task).repartitionById(tasks, TASK)
+
+    return dealt(left).join(dealt(right), [*keys, SALT, TASK]).drop(SALT, TASK)
+
+
+def code_join(rows: DataFrame, catalog: DataFrame, code: str, how: str = "inner") -> DataFrame:
+    """Join to a few stored rows per code: by broadcast if they fit, else with hot codes salted."""
+    if fits_broadcast(catalog, BROADCAST_LIMIT_BYTES):
+        return rows.join(F.broadcast(catalog), code, how)
+    return salted_join(rows, catalog.hint("merge"), on=[code], how=how)
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Join to one stored row per key, nulls matching: by broadcast if they fit, else salted."""
     if fits_broadcast(lookup):
@@ -118,7 +151,11 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys that need more than one salt, and how many. Any beyond the limit join unsalted."""
+    """The keys that need more than one salt, and how many.
+
+    Only the MAX_HOT_KEYS largest are listed, which bounds their broadcast. Any other joins
+    unsalted, and has less than one in MAX_HOT_KEYS of the sampled rows.
+    """
     if _stored_bytes(rows) <= UNSALTED_BYTES:
         return None
     needed = F.ceil(F.count("*") / (SAMPLED_SHARE * ROWS_PER_SALT))
@@ -126,18 +163,31 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         rows.select(*keys)
         .sample(SAMPLED_SHARE, seed=0)
         .groupBy(*keys)
-        .agg(F.least(needed, F.lit(shuffle_partitions(rows.sparkSession))).alias(SALTS))
+        .agg(needed.alias(SALTS))
         .where(F.col(SALTS) > 1)
         .orderBy(F.desc(SALTS))
         .limit(MAX_HOT_KEYS)
+        .withColumn(SALTS, F.least(SALTS, F.lit(shuffle_partitions(rows.sparkSession))))
         .toArrow()
     )
     return rows.sparkSession.createDataFrame(hot) if hot.num_rows else None
 
 
+def _spread_over_salts(rows: DataFrame, hot: DataFrame) -> DataFrame:
+    # Unlike a random number, a row's partition is the same when a lost task is run again.
+    return _with_salt(rows, hot, F.pmod(F.spark_partition_id(), or_default(SALTS, 1)))
+
+
+def _repeated_for_salts(rows: DataFrame, hot: DataFrame) -> DataFrame:
+    return _with_salt(rows, hot, F.explode(F.sequence(F.lit(0), or_default(SALTS, 1) - 1)))
+
+
 def _with_salt(rows: DataFrame, hot: DataFrame, salt: Column) -> DataFrame:
+    """Add the salt. One that the rows already have is subdivided, leaving no gaps."""
+    first = F.col(SALT) * or_default(SALTS, 1) if SALT in rows.columns else F.lit(0)
     marked = null_safe_join(rows, broadcast_if_small(hot), hot.drop(SALTS).columns, "left")
-    return marked.withColumn(SALT, salt).drop(SALTS)
+    parts = marked.withColumn("_part", salt)
+    return parts.withColumn(SALT, first + F.col("_part")).drop(SALTS, "_part")
 
 
 def _stored_bytes(rows: DataFrame) -> int:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cuffline.functions.aggregates import money_sum, sorted_set
 from cuffline.functions.parsing import or_default
-from cuffline.operators.joins import broadcast_if_small, salted_join
+from cuffline.operators.joins import code_join, salted_join
 from cuffline.operators.selection import RANK, top_rows
 from cuffline.operators.timeline import total_order, with_previous
 from cuffline.plans.records import Records
@@ -88,7 +88,7 @@ def principal_diagnoses(records: Records) -> DataFrame:
     """Each visit's principal diagnosis by name, once per catalog row that lists its code."""
     return (
         principal_codes(records.diagnoses)
-        .join(broadcast_if_small(records[DIAGNOSIS_CATALOG]), DIAGNOSIS, "left")
+        .transform(code_join, records[DIAGNOSIS_CATALOG], DIAGNOSIS, "left")
         .select(VISIT_ID, F.col(DIAGNOSIS_CATALOG.label).alias(PRINCIPAL_DIAGNOSIS), DIAGNOSIS_TYPE)
     )
 
@@ -98,7 +98,7 @@ def medication_summaries(records: Records) -> DataFrame:
     catalog = records[MEDICATION_CATALOG].withColumnRenamed(MEDICATION_CATALOG.code, DRUG)
     return (
         records.medications.dropna(subset=VISIT_ID)
-        .join(broadcast_if_small(catalog), DRUG, "left")
+        .transform(code_join, catalog, DRUG, "left")
         .groupBy(VISIT_ID)
         .agg(
             F.count(DRUG).alias(DRUG_LINES),

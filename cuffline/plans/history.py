@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuffline.functions.parsing import read_long
-from cuffline.operators.joins import broadcast_if_small, salted_join
+from cuffline.operators.joins import code_join, many_to_many_join, salted_join
 from cuffline.operators.timeline import with_position, with_previous
 from cuffline.plans.gold import LOOKED_BACK_ON, PREVIOUS_DATE, VISIT_ORDER
 from cuffline.plans.silver import DIAGNOSIS_NAME, RAW_DATE
@@ -71,14 +71,12 @@ def visit_intervals(visits: DataFrame) -> DataFrame:
 
 def named_diagnoses(diagnoses: DataFrame, catalog: DataFrame) -> DataFrame:
     """Typed diagnosis lines with their names from the silver catalog. Unlisted codes drop out."""
-    return diagnoses.join(broadcast_if_small(catalog), DIAGNOSIS).withColumnRenamed(
-        VISIT_ID, NUMERIC_ID
-    )
+    return code_join(diagnoses, catalog, DIAGNOSIS).withColumnRenamed(VISIT_ID, NUMERIC_ID)
 
 
 def diagnosed_visits(visits: DataFrame, diagnoses: DataFrame) -> DataFrame:
     """Every exact-district visit paired with each of its named diagnoses."""
-    return _numbered(visits).join(diagnoses, NUMERIC_ID).drop(NUMERIC_ID)
+    return many_to_many_join(_numbered(visits), diagnoses, [NUMERIC_ID]).drop(NUMERIC_ID)
 
 
 def patient_days(visits: DataFrame, diagnoses: DataFrame) -> DataFrame:
@@ -116,7 +114,9 @@ def publish_patient_days(
     """
     warehouse.table(VISITS_TABLE).replace(visits)
     published = warehouse.publish_view(VISITS_VIEW, VISITS_TABLE)
-    diagnosed_visits(published, diagnoses).createOrReplaceTempView(PAIRS_VIEW)
+    # The view is a plain join: publishing it runs no job, and its users' filters reach the scans.
+    pairs = _numbered(published).join(diagnoses, NUMERIC_ID).drop(NUMERIC_ID)
+    pairs.createOrReplaceTempView(PAIRS_VIEW)
     return warehouse.folder(*HISTORY_FOLDER).replace(patient_days(published, diagnoses))
 
 

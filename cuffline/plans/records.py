@@ -6,7 +6,7 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuffline.operators.joins import broadcast_if_small, keep_matching
+from cuffline.operators.joins import code_join, keep_matching
 from cuffline.plans.bronze import read_bronze
 from cuffline.plans.cohort import STUDY_COHORT, Cohort
 from cuffline.plans.silver import clean
@@ -111,7 +111,7 @@ class Records:
 
     def with_name(self, rows: DataFrame, catalog: Catalog, code: str, name: str) -> DataFrame:
         """Add the name of each row's code, null if the catalog has none. No row is repeated."""
-        return rows.join(broadcast_if_small(self.names(catalog).toDF(code, name)), code, "left")
+        return code_join(rows, self.names(catalog).toDF(code, name), code, "left")
 
 
 def stored_name(source: Source) -> str:

@@ -9,8 +9,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from cuffline.operators import baskets, graph
-from cuffline.operators.joins import broadcast_if_small, salted_join
+from cuffline.operators import baskets, graph, joins
+from cuffline.operators.joins import broadcast_if_small, code_join, many_to_many_join, salted_join
 from cuffline.operators.selection import with_nearest
 from cuffline.operators.statistics import exact_median, pairwise_correlations
 from cuffline.sources.scratch import materialize
@@ -54,6 +54,42 @@ def test_salting_changes_no_join_result(spark, as_if_large, how, nulls_match):
     assert_same_rows(found, [row for key in keys for row in joined(key)])
 
 
+@pytest.mark.parametrize(("left_copies", "right_copies"), [(60, 60), (60, 2), (2, 60)])
+def test_a_key_that_is_hot_on_either_side_is_spread_over_tasks(
+    spark, as_if_large, settings, left_copies, right_copies
+):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    left = list(enumerate([1] * left_copies + [None] * 20 + [2, 2, 3]))
+    right = list(enumerate([1] * right_copies + [None] * 20 + [2, 2, 4]))
+    found = many_to_many_join(
+        frame(spark, left, "a int, key int").repartition(8, "a"),
+        frame(spark, right, "b int, key int").repartition(8, "b"),
+        ["key"],
+    )
+    rows = rows_of(found.withColumn("task", F.spark_partition_id()))
+    wanted = [(key, a, b) for a, key in left for b, other in right if key and key == other]
+    assert_same_rows([row[:-1] for row in rows], wanted)
+    assert max(Counter(row[-1] for row in rows).values()) < 0.6 * len(rows)
+    assert "ENSURE_REQUIREMENTS" not in final_plan(found), "the dealt rows were shuffled again"
+
+
+@pytest.mark.parametrize(("limit", "is_salted"), [(10**8, False), (10, True)])
+def test_hot_codes_are_salted_once_a_catalog_outgrows_the_broadcast(
+    spark, as_if_large, monkeypatch, limit, is_salted
+):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
+    lines = frame(spark, zip([1] * 50 + [2, None]), "code int")
+    catalog = materialize(frame(spark, [(1, "a"), (1, "b"), (None, "c")], "code int, name string"))
+    found = code_join(lines, catalog, "code", "left")
+    assert ("_salt" in final_plan(found)) == is_salted
+    assert_same_rows(found, [(1, "a"), (1, "b")] * 50 + [(2, None), (None, None)])
+
+
 @pytest.mark.parametrize(
     ("forward", "expected"), [(False, [None, 10, 10, 20, None]), (True, [10, 10, 20, None, None])]
 )
