@@ -45,12 +45,17 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, options.database, options.root, options.format)
 
 
+def _cohort(options: argparse.Namespace) -> Cohort:
+    district = STUDY_COHORT.district if options.district is None else options.district
+    return Cohort(options.department or STUDY_COHORT.department, district or None)
+
+
 def _run_layers(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = _warehouse(spark, options)
     stages = runs.delivery_stages(
         warehouse,
         options.landing,
-        Cohort(options.department, options.district or None),
+        _cohort(options),
         single_file=not options.split_exports,
         manifest={**bronze.STANDARD_NAMES, **dict(options.files)},
     )
@@ -72,12 +77,17 @@ def _purge(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
-    job, storage = available_jobs()[options.name], {}
+    job, settings = available_jobs()[options.name], {}
+    accepted = inspect.signature(job).parameters
     if options.root:
-        if "warehouse" not in inspect.signature(job).parameters:
+        if "warehouse" not in accepted:
             raise SystemExit(f"{options.name} keeps no tables; use --output to save its result")
-        storage["warehouse"] = _warehouse(spark, options)
-    result = job(spark, options.data, **storage)
+        settings["warehouse"] = _warehouse(spark, options)
+    if options.department is not None or options.district is not None:
+        if "cohort" not in accepted:
+            raise SystemExit(f"{options.name} cannot be run for a chosen cohort")
+        settings["cohort"] = _cohort(options)
+    result = job(spark, options.data, **settings)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -99,8 +109,6 @@ def _parser() -> argparse.ArgumentParser:
         metavar=("PATTERN", "TABLE"),
         help="also load files with other names, such as '*_forms.csv' into bronze_visits",
     )
-    run.add_argument("--department", default=STUDY_COHORT.department)
-    run.add_argument("--district", default=STUDY_COHORT.district, help="'' for all districts")
     run.add_argument("--run-id", help="name under which the run can be resumed")
     run.add_argument("--stop-after", metavar="STEP", help="halt after a step, such as silver.store")
     run.set_defaults(action=_run_layers)
@@ -123,6 +131,9 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--root", required=command is not job, help="folder of the tables")
         command.add_argument("--database", default="cuffline")
         command.add_argument("--format", choices=FILE_FORMATS, default=FILE_FORMATS[0])
+    for command in (run, job):
+        command.add_argument("--department", help="in place of the study's department")
+        command.add_argument("--district", help="in place of the study's; '' for all districts")
     for command in (run, erase):
         command.add_argument("--split-exports", action="store_true", help="export many files")
     return parser

@@ -1,4 +1,4 @@
-"""The analyses, each run over a data folder. They cover the study cohort unless noted."""
+"""The analyses, each run over a data folder. They cover one cohort unless noted."""
 
 from datetime import date
 
@@ -17,7 +17,7 @@ from cuffline.analyses import (
     utilization,
 )
 from cuffline.plans import reports, runs, versions
-from cuffline.plans.cohort import Cohort
+from cuffline.plans.cohort import STUDY_COHORT, Cohort
 from cuffline.plans.gold import consolidate
 from cuffline.plans.records import Records
 from cuffline.plans.silver import type_items, type_visits
@@ -41,29 +41,35 @@ def stored_study_report(
     return described.withColumnRenamed("table_name", "analysis").drop("data_type")
 
 
-def hypertension_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def hypertension_visits(
+    spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT
+) -> DataFrame:
     """The visits whose principal diagnosis is hypertension, newest first."""
-    return population.hypertension_visits(consolidate(Records.from_data_dir(spark, data_dir)))
+    records = Records.from_data_dir(spark, data_dir, cohort)
+    return population.hypertension_visits(consolidate(records))
 
 
-def bp_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+def bp_by_age_band(spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT) -> DataFrame:
     """Mean blood pressure and number of visits per age band."""
-    return population.pressure_by_age_band(consolidate(Records.from_data_dir(spark, data_dir)))
+    records = Records.from_data_dir(spark, data_dir, cohort)
+    return population.pressure_by_age_band(consolidate(records))
 
 
-def age_sex_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def age_sex_distribution(
+    spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT
+) -> DataFrame:
     """Visits and patients by age band and sex."""
-    return population.age_and_sex(Records.from_data_dir(spark, data_dir).visits)
+    return population.age_and_sex(Records.from_data_dir(spark, data_dir, cohort).visits)
 
 
-def bp_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def bp_levels(spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT) -> DataFrame:
     """Visits and patients by blood-pressure level."""
-    return population.pressure_levels(Records.from_data_dir(spark, data_dir).visits)
+    return population.pressure_levels(Records.from_data_dir(spark, data_dir, cohort).visits)
 
 
-def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_trend(spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT) -> DataFrame:
     """Visits, patients and mean measured pressure, month by month."""
-    return population.monthly_trend(Records.from_data_dir(spark, data_dir).visits)
+    return population.monthly_trend(Records.from_data_dir(spark, data_dir, cohort).visits)
 
 
 def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,34 +91,46 @@ def approx_bp_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.pressure_percentiles(_national_visits(spark, data_dir))
 
 
-def bp_carry_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+def bp_carry_forward(
+    spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT
+) -> DataFrame:
     """Missing or implausible pressures, filled from the patient's last recent measurement."""
-    return pressure.carry_forward(Records.from_data_dir(spark, data_dir).visits)
+    return pressure.carry_forward(Records.from_data_dir(spark, data_dir, cohort).visits)
 
 
-def rolling_bp_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_bp_features(
+    spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT
+) -> DataFrame:
     """Visits and systolic pressure in the half year before each of a patient's visit days."""
-    return pressure.rolling_features(Records.from_data_dir(spark, data_dir).visits)
+    return pressure.rolling_features(Records.from_data_dir(spark, data_dir, cohort).visits)
 
 
-def bp_class_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def bp_class_transitions(
+    spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT
+) -> DataFrame:
     """How patients move between pressure levels from one measurement to the next."""
-    return pressure.level_transitions(Records.from_data_dir(spark, data_dir).visits)
+    return pressure.level_transitions(Records.from_data_dir(spark, data_dir, cohort).visits)
 
 
-def patient_bp_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_bp_trend(
+    spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT
+) -> DataFrame:
     """How fast each patient's systolic pressure is rising or falling."""
-    return pressure.patient_trends(Records.from_data_dir(spark, data_dir).visits)
+    return pressure.patient_trends(Records.from_data_dir(spark, data_dir, cohort).visits)
 
 
-def time_to_bp_control(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_to_bp_control(
+    spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT
+) -> DataFrame:
     """How long patients who start with high pressure take to bring it under control."""
-    return pressure.time_to_control(Records.from_data_dir(spark, data_dir).visits)
+    return pressure.time_to_control(Records.from_data_dir(spark, data_dir, cohort).visits)
 
 
-def hospital_stay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def hospital_stay_summary(
+    spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT
+) -> DataFrame:
     """Admissions and days in hospital by service and facility level."""
-    return utilization.hospital_stays(Records.from_data_dir(spark, data_dir).visits)
+    return utilization.hospital_stays(Records.from_data_dir(spark, data_dir, cohort).visits)
 
 
 def daily_bed_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,57 +139,70 @@ def daily_bed_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return utilization.bed_census(current.where(versions.IN_COHORT))
 
 
-def disposition_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def disposition_mix(spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT) -> DataFrame:
     """Where patients go after a visit."""
-    return utilization.dispositions(Records.from_data_dir(spark, data_dir).visits)
+    return utilization.dispositions(Records.from_data_dir(spark, data_dir, cohort).visits)
 
 
-def associated_procedures(spark: SparkSession, data_dir: str) -> DataFrame:
+def associated_procedures(
+    spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT
+) -> DataFrame:
     """Which procedures go with each principal diagnosis."""
-    records = Records.from_data_dir(spark, data_dir)
+    records = Records.from_data_dir(spark, data_dir, cohort)
     return utilization.procedures_by_diagnosis(records, consolidate(records))
 
 
-def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def care_episodes(spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT) -> DataFrame:
     """Each patient's spells of continuous care, and the breaks between them."""
-    return utilization.care_episodes(Records.from_data_dir(spark, data_dir).visits)
+    return utilization.care_episodes(Records.from_data_dir(spark, data_dir, cohort).visits)
 
 
-def readmissions_30d(spark: SparkSession, data_dir: str) -> DataFrame:
+def readmissions_30d(
+    spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT
+) -> DataFrame:
     """Hospital stays, flagged if another admission follows within 30 days of discharge."""
-    return utilization.readmissions(Records.from_data_dir(spark, data_dir).visits)
+    return utilization.readmissions(Records.from_data_dir(spark, data_dir, cohort).visits)
 
 
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_retention(
+    spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT
+) -> DataFrame:
     """How many patients still attend in each month after their first visit."""
-    return utilization.retention(Records.from_data_dir(spark, data_dir).visits)
+    return utilization.retention(Records.from_data_dir(spark, data_dir, cohort).visits)
 
 
 def overdue_patients(
-    spark: SparkSession, data_dir: str, today: date = date(2024, 12, 31)
+    spark: SparkSession,
+    data_dir: str,
+    today: date = date(2024, 12, 31),
+    cohort: Cohort = STUDY_COHORT,
 ) -> DataFrame:
     """Whom to call back: patients last measured high who have not been seen for over 90 days."""
-    return follow_up.overdue_patients(Records.from_data_dir(spark, data_dir).visits, today)
+    return follow_up.overdue_patients(Records.from_data_dir(spark, data_dir, cohort).visits, today)
 
 
-def care_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
+def care_cascade(spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT) -> DataFrame:
     """How many patients each year are seen, measured, treated and brought under control."""
-    return follow_up.care_cascade(Records.from_data_dir(spark, data_dir))
+    return follow_up.care_cascade(Records.from_data_dir(spark, data_dir, cohort))
 
 
-def top_medications(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_medications(spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT) -> DataFrame:
     """The 20 drugs that appear in the most visits."""
-    return medication.top_drugs(Records.from_data_dir(spark, data_dir))
+    return medication.top_drugs(Records.from_data_dir(spark, data_dir, cohort))
 
 
-def drug_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+def drug_combinations(
+    spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT
+) -> DataFrame:
     """How often each pair of drugs is dispensed in the same visit."""
-    return medication.drug_pairs(Records.from_data_dir(spark, data_dir))
+    return medication.drug_pairs(Records.from_data_dir(spark, data_dir, cohort))
 
 
-def frequent_drug_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_drug_sets(
+    spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT
+) -> DataFrame:
     """The drug combinations of any size that are often dispensed together."""
-    return medication.frequent_drug_sets(Records.from_data_dir(spark, data_dir))
+    return medication.frequent_drug_sets(Records.from_data_dir(spark, data_dir, cohort))
 
 
 def approx_common_regimens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,74 +210,94 @@ def approx_common_regimens(spark: SparkSession, data_dir: str) -> DataFrame:
     return medication.common_regimens(Records.from_data_dir(spark, data_dir).medications)
 
 
-def medication_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def medication_coverage(
+    spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT
+) -> DataFrame:
     """Adherence: the share of days on which a patient had each drug in hand."""
-    return medication.coverage(Records.from_data_dir(spark, data_dir))
+    return medication.coverage(Records.from_data_dir(spark, data_dir, cohort))
 
 
-def regimen_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def regimen_changes(spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT) -> DataFrame:
     """The days on which a patient's set of drugs was extended, reduced or switched."""
-    return medication.regimen_changes(Records.from_data_dir(spark, data_dir))
+    return medication.regimen_changes(Records.from_data_dir(spark, data_dir, cohort))
 
 
-def treatment_pathways(spark: SparkSession, data_dir: str) -> DataFrame:
+def treatment_pathways(
+    spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT
+) -> DataFrame:
     """In which order patients start the classes of antihypertensives, and how long steps take."""
     classes = read_raw(spark, data_dir, DRUG_CLASSES)
-    return medication.treatment_pathways(Records.from_data_dir(spark, data_dir), classes)
+    return medication.treatment_pathways(Records.from_data_dir(spark, data_dir, cohort), classes)
 
 
-def bp_change_after_drug_start(spark: SparkSession, data_dir: str) -> DataFrame:
+def bp_change_after_drug_start(
+    spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT
+) -> DataFrame:
     """Systolic pressure before and after patients first receive each drug."""
-    return medication.pressure_after_start(Records.from_data_dir(spark, data_dir))
+    return medication.pressure_after_start(Records.from_data_dir(spark, data_dir, cohort))
 
 
-def diagnosis_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def diagnosis_type_mix(
+    spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT
+) -> DataFrame:
     """Definitive, presumptive and other diagnosis lines per code."""
-    return diagnoses.certainty_mix(Records.from_data_dir(spark, data_dir))
+    return diagnoses.certainty_mix(Records.from_data_dir(spark, data_dir, cohort))
 
 
-def diagnosis_confirmation_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+def diagnosis_confirmation_delay(
+    spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT
+) -> DataFrame:
     """How often and how soon each presumptive diagnosis becomes definitive."""
-    return diagnoses.confirmation_delays(Records.from_data_dir(spark, data_dir))
+    return diagnoses.confirmation_delays(Records.from_data_dir(spark, data_dir, cohort))
 
 
-def comorbidities(spark: SparkSession, data_dir: str) -> DataFrame:
+def comorbidities(spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT) -> DataFrame:
     """The patients with each diagnosis other than hypertension."""
-    return diagnoses.prevalences(Records.from_data_dir(spark, data_dir))
+    return diagnoses.prevalences(Records.from_data_dir(spark, data_dir, cohort))
 
 
-def comorbidity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def comorbidity_pairs(
+    spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT
+) -> DataFrame:
     """Other diagnoses that occur in the same patients, and how strongly they go together."""
-    return diagnoses.comorbidity_pairs(Records.from_data_dir(spark, data_dir))
+    return diagnoses.comorbidity_pairs(Records.from_data_dir(spark, data_dir, cohort))
 
 
-def comorbidity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def comorbidity_clusters(
+    spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT
+) -> DataFrame:
     """Families of diagnoses that are linked by sharing patients."""
-    return diagnoses.comorbidity_clusters(comorbidity_pairs(spark, data_dir))
+    return diagnoses.comorbidity_clusters(comorbidity_pairs(spark, data_dir, cohort))
 
 
-def comorbidity_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
+def comorbidity_centrality(
+    spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT
+) -> DataFrame:
     """How central each diagnosis is in the network of diagnoses that share patients."""
-    return diagnoses.comorbidity_centrality(comorbidity_pairs(spark, data_dir))
+    return diagnoses.comorbidity_centrality(comorbidity_pairs(spark, data_dir, cohort))
 
 
-def treatment_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+def treatment_costs(spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT) -> DataFrame:
     """Cost of drugs and supplies by year and principal diagnosis."""
-    return costs.treatment_costs(consolidate(Records.from_data_dir(spark, data_dir)))
+    return costs.treatment_costs(consolidate(Records.from_data_dir(spark, data_dir, cohort)))
 
 
-def item_spend_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_spend_ranking(
+    spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT
+) -> DataFrame:
     """Drugs, procedures and supplies ranked by what they cost."""
     priced = {
         extract: type_items(read_raw(spark, data_dir, extract), extract)
         for extract in (MEDICATIONS, PROCEDURES, SUPPLIES)
     }
-    return costs.item_spend(Records.from_data_dir(spark, data_dir), priced)
+    return costs.item_spend(Records.from_data_dir(spark, data_dir, cohort), priced)
 
 
-def cost_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_concentration(
+    spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT
+) -> DataFrame:
     """How much of the treatment cost falls on the most expensive patients."""
-    return costs.cost_concentration(Records.from_data_dir(spark, data_dir))
+    return costs.cost_concentration(Records.from_data_dir(spark, data_dir, cohort))
 
 
 def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,9 +305,9 @@ def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return costs.unit_price_outliers(Records.from_data_dir(spark, data_dir).medications)
 
 
-def patient_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_profile(spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT) -> DataFrame:
     """Each patient's whole record in one row."""
-    return profiles.patient_profiles(Records.from_data_dir(spark, data_dir))
+    return profiles.patient_profiles(Records.from_data_dir(spark, data_dir, cohort))
 
 
 def _national_visits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cuffline.models import audit, disposition, effects, forecast, risk_factors, segments, systolic
 from cuffline.plans import gold
+from cuffline.plans.cohort import STUDY_COHORT, Cohort
 from cuffline.plans.records import Records
 from cuffline.plans.silver import priced_procedures
 from cuffline.schema import PROCEDURES, VISIT_DATE, VISIT_ID
@@ -18,37 +19,49 @@ FORECAST_HORIZON = (date(2024, 10, 1), date(2024, 12, 31))
 
 
 def disposition_classifier(
-    spark: SparkSession, data_dir: str, first_scored_day: date = FIRST_SCORED_DAY
+    spark: SparkSession,
+    data_dir: str,
+    first_scored_day: date = FIRST_SCORED_DAY,
+    cohort: Cohort = STUDY_COHORT,
 ) -> DataFrame:
     """Train on the per-visit learning table, and predict the disposition of later visits."""
-    consolidated = materialize(gold.consolidate(Records.from_data_dir(spark, data_dir)))
+    consolidated = materialize(gold.consolidate(Records.from_data_dir(spark, data_dir, cohort)))
     history = gold.visit_history(consolidated, keep=[VISIT_ID, VISIT_DATE])
     return disposition.predict_dispositions(history, first_scored_day)
 
 
-def patient_referral_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_referral_risk(
+    spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT
+) -> DataFrame:
     """Train on the latest-visit table to estimate each patient's risk of referral or admission."""
-    consolidated = gold.consolidate(Records.from_data_dir(spark, data_dir))
+    consolidated = gold.consolidate(Records.from_data_dir(spark, data_dir, cohort))
     return disposition.referral_risks(gold.latest_visits(consolidated))
 
 
-def referral_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def referral_risk_factors(
+    spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT
+) -> DataFrame:
     """How age, sex, pressure and care each change the odds of referral or admission."""
-    consolidated = gold.consolidate(Records.from_data_dir(spark, data_dir))
+    consolidated = gold.consolidate(Records.from_data_dir(spark, data_dir, cohort))
     return risk_factors.odds_ratios(gold.latest_visits(consolidated))
 
 
 def systolic_regression(
-    spark: SparkSession, data_dir: str, first_scored_day: date = FIRST_SCORED_DAY
+    spark: SparkSession,
+    data_dir: str,
+    first_scored_day: date = FIRST_SCORED_DAY,
+    cohort: Cohort = STUDY_COHORT,
 ) -> DataFrame:
     """Predict each patient's next systolic pressure from their earlier visits."""
-    visits = Records.from_data_dir(spark, data_dir).visits
+    visits = Records.from_data_dir(spark, data_dir, cohort).visits
     return systolic.predict_systolic(visits, first_scored_day)
 
 
-def patient_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_segments(
+    spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT
+) -> DataFrame:
     """Group patients into five profiles by age, pressure and how often they are measured."""
-    return segments.segment_patients(Records.from_data_dir(spark, data_dir).visits)
+    return segments.segment_patients(Records.from_data_dir(spark, data_dir, cohort).visits)
 
 
 def visit_volume_forecast(
@@ -56,18 +69,23 @@ def visit_volume_forecast(
     data_dir: str,
     training: forecast.Period = FORECAST_TRAINING,
     horizon: forecast.Period = FORECAST_HORIZON,
+    cohort: Cohort = STUDY_COHORT,
 ) -> DataFrame:
     """Forecast each service's daily visits for the quarter after the training period."""
-    visits = Records.from_data_dir(spark, data_dir).visits
+    visits = Records.from_data_dir(spark, data_dir, cohort).visits
     return forecast.forecast_visits(visits, training, horizon)
 
 
-def unusual_visit_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def unusual_visit_scores(
+    spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT
+) -> DataFrame:
     """Score visits for audit by how unusual their items and cost are for diagnosis and service."""
     procedures = priced_procedures(read_raw(spark, data_dir, PROCEDURES))
-    return audit.score_visits(Records.from_data_dir(spark, data_dir), procedures)
+    return audit.score_visits(Records.from_data_dir(spark, data_dir, cohort), procedures)
 
 
-def adjusted_drug_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+def adjusted_drug_effect(
+    spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT
+) -> DataFrame:
     """Estimate each drug's effect on pressure against similar patients who started other drugs."""
-    return effects.drug_effects(Records.from_data_dir(spark, data_dir))
+    return effects.drug_effects(Records.from_data_dir(spark, data_dir, cohort))

@@ -25,7 +25,7 @@ from cuffline.plans import (
     silver,
     versions,
 )
-from cuffline.plans.cohort import filter_counts
+from cuffline.plans.cohort import STUDY_COHORT, Cohort, filter_counts
 from cuffline.plans.records import Records, stored_name
 from cuffline.schema import (
     CATALOGS,
@@ -115,10 +115,13 @@ def silver_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_visits(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    cohort: Cohort = STUDY_COHORT,
 ) -> DataFrame:
     """Store the study district's visits with types, codes and defaults."""
-    return _store_silver(spark, data_dir, VISITS, warehouse)
+    return _store_silver(spark, data_dir, VISITS, warehouse, cohort)
 
 
 def silver_diagnoses(
@@ -188,10 +191,11 @@ def scan_date_range(
     warehouse: Warehouse | None = None,
     first: date = date(2023, 3, 15),
     last: date = date(2023, 8, 20),
+    cohort: Cohort = STUDY_COHORT,
 ) -> DataFrame:
     """Store the cohort's visits by month, and read back a date range from just its months."""
     table = (warehouse or Warehouse.temporary(spark)).table("silver_visits_by_month")
-    monthly.store_by_month(Records.from_data_dir(spark, data_dir).visits, table)
+    monthly.store_by_month(Records.from_data_dir(spark, data_dir, cohort).visits, table)
     return monthly.read_dates(table, first, last)
 
 
@@ -216,25 +220,34 @@ def visit_supply_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_consolidated(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    cohort: Cohort = STUDY_COHORT,
 ) -> DataFrame:
     """Store each cohort visit with its principal diagnosis and its three summaries."""
     table = (warehouse or Warehouse.temporary(spark)).table(runs.CONSOLIDATED)
-    return table.replace(gold.consolidate(Records.from_data_dir(spark, data_dir)))
+    return table.replace(gold.consolidate(Records.from_data_dir(spark, data_dir, cohort)))
 
 
 def gold_visit_history(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    cohort: Cohort = STUDY_COHORT,
 ) -> DataFrame:
     """Build, store and export the learning table with one row per visit."""
-    return _build_learning_table(spark, data_dir, runs.VISIT_HISTORY, warehouse)
+    return _build_learning_table(spark, data_dir, runs.VISIT_HISTORY, warehouse, cohort)
 
 
 def gold_latest_visit(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    cohort: Cohort = STUDY_COHORT,
 ) -> DataFrame:
     """Build, store and export the learning table with each patient's newest visit."""
-    return _build_learning_table(spark, data_dir, runs.LATEST_VISIT, warehouse)
+    return _build_learning_table(spark, data_dir, runs.LATEST_VISIT, warehouse, cohort)
 
 
 def gold_all_districts(
@@ -250,20 +263,27 @@ def gold_all_districts(
 
 
 def gold_preview(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, rows: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    rows: int = 5,
+    cohort: Cohort = STUDY_COHORT,
 ) -> DataFrame:
     """Store the latest-visit table and show its first rows by patient code."""
-    consolidated = gold.consolidate(Records.from_data_dir(spark, data_dir))
+    consolidated = gold.consolidate(Records.from_data_dir(spark, data_dir, cohort))
     table = (warehouse or Warehouse.temporary(spark)).table(runs.LATEST_VISIT)
     return table.replace(gold.latest_visits(consolidated)).orderBy(PATIENT).limit(rows)
 
 
 def gold_csv_export(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    cohort: Cohort = STUDY_COHORT,
 ) -> DataFrame:
     """Export both learning tables as single CSV files, and return what a reader of them gets."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    consolidated = gold_consolidated(spark, data_dir, warehouse)
+    consolidated = gold_consolidated(spark, data_dir, warehouse, cohort)
 
     def hand_over(dataset: str, table: str) -> DataFrame:
         rows, folder = runs.LEARNING_TABLES[table](consolidated), runs.export_path(warehouse, table)
@@ -276,12 +296,15 @@ def gold_csv_export(
 
 
 def files_to_gold_run(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    cohort: Cohort = STUDY_COHORT,
 ) -> DataFrame:
     """Run every layer over the archived deliveries, and return the per-visit learning table."""
     warehouse = warehouse or Warehouse.temporary(spark)
     landing = restore_deliveries(spark, data_dir)
-    runs.run_stages(warehouse, runs.delivery_stages(warehouse, landing))
+    runs.run_stages(warehouse, runs.delivery_stages(warehouse, landing, cohort))
     return warehouse.table(runs.VISIT_HISTORY).read()
 
 
@@ -342,14 +365,16 @@ def expired_patient_purge(
     return purge.purge_expired(warehouse, keep_from)
 
 
-def rank_by_recency(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_by_recency(spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT) -> DataFrame:
     """The cohort's visits, numbered from each patient's newest."""
-    return history.with_recency(Records.from_data_dir(spark, data_dir).visits)
+    return history.with_recency(Records.from_data_dir(spark, data_dir, cohort).visits)
 
 
-def interval_since_previous(spark: SparkSession, data_dir: str) -> DataFrame:
+def interval_since_previous(
+    spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT
+) -> DataFrame:
     """The time from each cohort visit back to the patient's previous one, without fill values."""
-    return history.visit_intervals(Records.from_data_dir(spark, data_dir).visits)
+    return history.visit_intervals(Records.from_data_dir(spark, data_dir, cohort).visits)
 
 
 def diagnosed_visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -439,17 +464,21 @@ def visits_known_on(
 
 
 def _store_silver(
-    spark: SparkSession, data_dir: str, extract: Extract, warehouse: Warehouse | None
+    spark: SparkSession,
+    data_dir: str,
+    extract: Extract,
+    warehouse: Warehouse | None,
+    cohort: Cohort = STUDY_COHORT,
 ) -> DataFrame:
     table = (warehouse or Warehouse.temporary(spark)).table(extract.silver_table)
-    return table.replace(silver.clean(read_raw(spark, data_dir, extract), extract))
+    return table.replace(silver.clean(read_raw(spark, data_dir, extract), extract, cohort))
 
 
 def _build_learning_table(
-    spark: SparkSession, data_dir: str, table: str, warehouse: Warehouse | None
+    spark: SparkSession, data_dir: str, table: str, warehouse: Warehouse | None, cohort: Cohort
 ) -> DataFrame:
     warehouse = warehouse or Warehouse.temporary(spark)
-    typing = runs.silver_stage(warehouse, Records.from_data_dir(spark, data_dir))
+    typing = runs.silver_stage(warehouse, Records.from_data_dir(spark, data_dir, cohort))
     runs.run_stages(warehouse, [typing, *runs.gold_stages(warehouse, [table])])
     return warehouse.table(table).read()
 

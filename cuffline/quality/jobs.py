@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NumericType
 
 from cuffline.operators.statistics import pairwise_correlations
+from cuffline.plans.cohort import STUDY_COHORT, Cohort
 from cuffline.plans.gold import consolidate, visit_history
 from cuffline.plans.records import Records
 from cuffline.quality import arrival, files, keys, patients, values
@@ -36,9 +37,11 @@ def unreadable_value_quarantine(
     return values.quarantine(warehouse or Warehouse.temporary(spark), tables)
 
 
-def validate_bp_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_bp_ranges(
+    spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT
+) -> DataFrame:
     """Every cohort visit's reading, labelled as valid, missing or out of range."""
-    return values.reading_checks(Records.from_data_dir(spark, data_dir).visits)
+    return values.reading_checks(Records.from_data_dir(spark, data_dir, cohort).visits)
 
 
 def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,9 +54,11 @@ def line_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.line_links({s: read_raw(spark, data_dir, s) for s in (*EXTRACTS, *CATALOGS)})
 
 
-def cost_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_reconciliation(
+    spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT
+) -> DataFrame:
     """How much repeated visits and catalog codes inflate costs between silver and gold."""
-    return keys.reconcile_costs(Records.from_data_dir(spark, data_dir))
+    return keys.reconcile_costs(Records.from_data_dir(spark, data_dir, cohort))
 
 
 def standardize_diagnosis_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,18 +68,25 @@ def standardize_diagnosis_codes(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def patient_identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_identity_conflicts(
+    spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT
+) -> DataFrame:
     """Patient codes that seem to cover several people, and so corrupt the history features."""
-    return patients.identity_conflicts(Records.from_data_dir(spark, data_dir).visits)
+    return patients.identity_conflicts(Records.from_data_dir(spark, data_dir, cohort).visits)
 
 
-def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def reidentification_risk(
+    spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT
+) -> DataFrame:
     """Trait combinations in the latest-visit table so rare that they could identify someone."""
-    return patients.rare_traits(consolidate(Records.from_data_dir(spark, data_dir)))
+    return patients.rare_traits(consolidate(Records.from_data_dir(spark, data_dir, cohort)))
 
 
-def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_correlations(
+    spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT
+) -> DataFrame:
     """Correlations among the per-visit table's numeric columns, to spot redundant features."""
-    history = visit_history(materialize(consolidate(Records.from_data_dir(spark, data_dir))))
+    records = Records.from_data_dir(spark, data_dir, cohort)
+    history = visit_history(materialize(consolidate(records)))
     numeric = [field.name for field in history.schema if isinstance(field.dataType, NumericType)]
     return pairwise_correlations(materialize(history.select(numeric)), numeric)

@@ -14,7 +14,7 @@ from cuffline.plans.records import Records
 from cuffline.schema import DIAGNOSIS_CATALOG, MEDICATION_CATALOG, PROCEDURE_CATALOG, VISITS
 from cuffline.sources.extracts import read_uniform_csv
 from cuffline.sources.warehouse import Warehouse
-from tests.building import land, write_data_dir
+from tests.building import form, land, write_data_dir
 from tests.by_hand import column_profiles, sheet_cells, text_files
 from tests.comparing import assert_same_rows, assert_same_table, defined, final_plan, rows_of
 
@@ -126,6 +126,23 @@ def test_command_line_lists_and_runs_jobs(spark, small_dir, tmp_path: Path, caps
         main(["job", "disposition_mix", "--data", small_dir, "--root", str(tmp_path)])
 
 
+@pytest.mark.parametrize("job", ["silver_visits", "patient_profile", "gold_latest_visit"])
+def test_a_single_job_runs_for_the_chosen_cohort(spark, tmp_path: Path, job):
+    forms = [
+        form(1, "A", "20240105"),
+        form(2, "B", "20240106", distrito="ATE"),
+        form(3, "C", "20240107", departamento="CUSCO", distrito="ATE"),
+    ]
+    data_dir, output = write_data_dir(tmp_path / "data", {VISITS: forms}), tmp_path / "result"
+    main(["job", job, "--data", data_dir, "--district", "ate", "--output", str(output)])
+    assert pq.read_table(output)["codigo_anonimizado"].to_pylist() == ["B"]
+
+
+def test_a_nationwide_job_refuses_a_cohort(spark, small_dir):
+    with pytest.raises(SystemExit, match="chosen cohort"):
+        main(["job", "geography_rollup", "--data", small_dir, "--district", "ate"])
+
+
 def test_a_resumed_run_notices_another_cohort_and_a_new_delivery(warehouse, tmp_path):
     header = "id_registro_rel,codigo_anonimizado,departamento,distrito\n"
     landing = land(tmp_path / "in", {"1/visits.csv": f"{header}1,A,LIMA,Ate\n2,B,LIMA,Surco\n"})
