@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cuffline.functions.aggregates import money_sum
 from cuffline.functions.parsing import or_default, read_long
-from cuffline.operators.joins import broadcast_if_small, union_all
+from cuffline.operators.joins import broadcast_if_small, code_join, union_all
 from cuffline.plans.cohort import STUDY_COHORT, Cohort
 from cuffline.plans.gold import DRUG_COST, SUPPLY_COST, consolidate
 from cuffline.plans.records import Records, Source
@@ -43,20 +43,17 @@ def line_links(raw: Mapping[Source, DataFrame], cohort: Cohort = STUDY_COHORT) -
     """
 
     def classify(extract: LineExtract) -> DataFrame:
-        listed = raw[extract.catalog].select(F.col(extract.catalog.code).alias("listed")).distinct()
+        codes = raw[extract.catalog].select(F.col(extract.catalog.code).alias(extract.code))
+        listed = codes.distinct().withColumn("listed", F.lit(True))
         status = (
             F.when(F.col(extract.code).isNull(), "no_code")
-            .when(F.col("listed").isNotNull(), "listed")
+            .when(F.col("listed"), "listed")
             .otherwise("unlisted")
         )
-        return (
-            raw[extract]
-            .join(broadcast_if_small(listed), F.col(extract.code) == F.col("listed"), "left")
-            .select(
-                read_long(VISIT_ID).alias(VISIT_ID),
-                F.lit(extract.table).alias("table_name"),
-                status.alias("code_status"),
-            )
+        return code_join(raw[extract], listed, extract.code, "left").select(
+            read_long(VISIT_ID).alias(VISIT_ID),
+            F.lit(extract.table).alias("table_name"),
+            status.alias("code_status"),
         )
 
     visits = raw[VISITS].groupBy(read_long(VISIT_ID).alias(VISIT_ID))

@@ -7,8 +7,9 @@ import pytest
 
 from cuffline.__main__ import available_jobs
 from cuffline.definitions import definitions
+from cuffline.operators import joins
 from tests.building import treat_as_large
-from tests.comparing import assert_same_table, defined
+from tests.comparing import assert_same_table, defined, final_plan
 
 JOBS = available_jobs()
 DEFINED_BY = {name: name for name in JOBS if name in definitions()} | {
@@ -73,3 +74,12 @@ class TestOnEmptyTables:
     @pytest.mark.parametrize("name", JOBS)
     def test_job_gives_only_its_fixed_rows(self, results, name):
         assert results[name].result().num_rows == ROWS_WITHOUT_DATA.get(name, 0)
+
+
+def test_the_line_audit_salts_hot_codes_of_large_catalogs(
+    spark, messy_dir, as_if_large, monkeypatch
+):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 10)
+    found = JOBS["line_reference_audit"](spark, messy_dir)
+    assert joins.SALT in final_plan(found)
+    assert_same_table(found.toArrow(), defined(messy_dir, "line_reference_audit"))
