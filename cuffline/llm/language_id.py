@@ -5,24 +5,27 @@ language whose dictionary compresses it best, and is rejected if the runner-up i
 """
 
 import pickle
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuffline.llm.arrays import from_binary, offsets_of, ranges, row_numbers
-from cuffline.llm.batches import Columns, map_slices, per_worker, slices
+from cuffline.llm.batches import Columns, arrow_schema, map_slices, per_worker, slices
 from cuffline.llm.corpus import texts
 
 UNDETERMINED = "und"
 VERDICT = "lang_pred string, score double, margin double, rejected boolean"
+PASSAGES = "lang string, slot long, hash long, passage binary"
 
 PASSAGE_BYTES = 256
+PASSAGE_SEED = 42
 MAX_LANGUAGES = 400
 # Texts are compressed in windows, since a long text would soon be its own best dictionary.
 WINDOW_BYTES = 1024
@@ -42,17 +45,13 @@ def fit_dictionaries(labelled: DataFrame, passages_per_language: int = 512) -> d
     slots. Each slot keeps its least hash, so the sample does not depend on the order of the rows,
     and copies count once. Null and empty texts add nothing.
     """
-    content = F.col("content")
-    starts = F.sequence(F.lit(1), F.length(content), F.lit(PASSAGE_BYTES))
+    choose = partial(_least_passages, slots=passages_per_language, fields=arrow_schema(PASSAGES))
     most = MAX_LANGUAGES * passages_per_language
     sample = (
         labelled.selectExpr("string(lang) AS lang", "binary(string(text)) AS content")
-        .where(F.col("lang").isNotNull() & (F.length(content) > 0))
-        .select("lang", F.transform(starts, lambda at: F.substring(content, at, PASSAGE_BYTES)))
-        .toDF("lang", "passages")
-        .select("lang", F.explode("passages").alias("passage"))
-        .withColumn("hash", F.xxhash64("passage"))
-        .groupBy("lang", F.pmod("hash", F.lit(passages_per_language)).alias("slot"))
+        .dropna()
+        .mapInArrow(choose, PASSAGES)
+        .groupBy("lang", "slot")
         .agg(F.min_by("passage", "hash").alias("passage"))
         .limit(most + 1)
         .toArrow()
@@ -97,6 +96,27 @@ def drop_rejected(
     return docs.where(~is_rejected(F.make_valid_utf8(F.col("text").cast("string"))))
 
 
+def _least_passages(
+    batches: Iterator[pa.RecordBatch], slots: int, fields: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """One task's passage of least hash in each slot. Spark's `min_by` would sort all its text."""
+    least: dict[tuple[str, int], tuple[int, bytes]] = {}
+    for rows in slices(batches, "content"):
+        for lang, content in zip(rows["lang"].to_pylist(), rows["content"].to_pylist()):
+            for start in range(0, len(content), PASSAGE_BYTES):
+                passage = content[start : start + PASSAGE_BYTES]
+                digest = xxhash.xxh64_digest(passage, PASSAGE_SEED)
+                value = int.from_bytes(digest, "big", signed=True)
+                slot = lang, value % slots
+                if slot not in least or value < least[slot][0]:
+                    least[slot] = value, passage
+        # The caller refuses this many slots, so there is no use in holding more.
+        if len(least) > MAX_LANGUAGES * slots:
+            break
+    found = [dict(zip(fields.names, slot + winner)) for slot, winner in least.items()]
+    yield pa.RecordBatch.from_pylist(found, fields)
+
+
 def _judge(
     docs: DataFrame, dictionaries: Dictionaries, min_margin: float
 ) -> Callable[[pa.RecordBatch], Columns]:

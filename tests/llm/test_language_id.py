@@ -3,9 +3,11 @@ import zlib
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from cuffline.llm import jobs
 from cuffline.llm.language_id import (
+    MAX_LANGUAGES,
     PASSAGE_BYTES,
     drop_rejected,
     fit_dictionaries,
@@ -52,6 +54,34 @@ def test_the_sample_is_bounded(spark):
     assert all(len(sample) <= 4 * (PASSAGE_BYTES + 1) for sample in dictionaries.values())
 
 
+def test_each_slot_keeps_the_least_passage_of_all_partitions(spark):
+    docs = documents(spark, [*two_languages(), *((*row, "en") for row in odd_rows())], SCHEMA)
+    least = spark.sql(
+        """
+        SELECT lang, pmod(xxhash64(passage), 16) AS slot, min_by(passage, xxhash64(passage)) AS best
+        FROM (
+            SELECT lang, substring(binary(text), start, {width}) AS passage
+            FROM {docs} LATERAL VIEW explode(sequence(1, octet_length(text), {width})) AS start
+        )
+        GROUP BY lang, slot ORDER BY slot
+        """,
+        docs=docs.where("text != ''").select("lang", "text"),
+        width=PASSAGE_BYTES,
+    ).collect()
+
+    def dictionary(lang: str) -> bytes:
+        own = [row.best.decode(errors="ignore") for row in least if row.lang == lang]
+        return " ".join(own).lower().encode()
+
+    assert fit_dictionaries(docs, 16) == {row.lang: dictionary(row.lang) for row in least}
+
+
+def test_labels_that_name_too_many_languages_are_refused(spark):
+    rows = [(n, "word " * 1000, f"lang{n}") for n in range(2 * MAX_LANGUAGES)]
+    with pytest.raises(ValueError, match="languages"):
+        fit_dictionaries(documents(spark, rows, SCHEMA).coalesce(1), 1)
+
+
 def test_whole_texts_count_and_narrow_margins_are_rejected(spark):
     labelled = two_languages()
     dictionaries = fit_dictionaries(documents(spark, labelled, SCHEMA))
