@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuffline.functions.aggregates import money_sum
-from cuffline.operators.joins import broadcast_if_small, null_safe_join, union_all
+from cuffline.operators.joins import lookup_join, union_all
 from cuffline.operators.selection import greatest_per_key
 from cuffline.plans.gold import PRINCIPAL_DIAGNOSIS, principal_codes
 from cuffline.plans.records import Records
@@ -155,7 +155,7 @@ def _with_figures(rows: DataFrame, figures: Sequence[DataFrame]) -> DataFrame:
     A window would do the same, but with the commonest group in a single task.
     """
     for stored in run_together(rows.sparkSession, [partial(materialize, f) for f in figures]):
-        rows = null_safe_join(rows, broadcast_if_small(stored), stored.columns[:-1])
+        rows = lookup_join(rows, stored, stored.columns[:-1], "inner")
     return rows
 
 

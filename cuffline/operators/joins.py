@@ -120,7 +120,7 @@ def code_join(rows: DataFrame, catalog: DataFrame, code: str, how: str = "inner"
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Join to one stored row per key, nulls matching: by broadcast if they fit, else salted."""
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup, BROADCAST_LIMIT_BYTES):
         return null_safe_join(rows, F.broadcast(lookup), on, how)
     return salted_join(rows, lookup, on=on, how=how, nulls_match=True)
 

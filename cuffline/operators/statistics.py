@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuffline.operators.joins import broadcast_if_small, union_all
+from cuffline.operators.joins import code_join, union_all
 from cuffline.operators.timeline import with_position
 from cuffline.sources.datasets import literal_rows
 from cuffline.sources.scratch import materialize
@@ -57,8 +57,7 @@ def exact_median(rows: DataFrame, key: str, value: str) -> DataFrame:
     sizes = materialize(counts.groupBy(key).agg(F.sum("times").alias("n")))
     last, first = F.col("last"), F.col("last") - F.col("times") + 1
     return (
-        with_position(counts, key, [value], "last", weight="times")
-        .join(broadcast_if_small(sizes), key)
+        code_join(with_position(counts, key, [value], "last", weight="times"), sizes, key)
         .where((2 * last >= F.col("n")) & (2 * first <= F.col("n") + 2))
         .groupBy(key, "n")
         .agg((F.min(value) / 2 + F.max(value) / 2).alias("median"))

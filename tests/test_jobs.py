@@ -76,6 +76,13 @@ class TestOnEmptyTables:
         assert results[name].result().num_rows == ROWS_WITHOUT_DATA.get(name, 0)
 
 
+def test_audit_scores_are_the_same_when_peer_groups_are_salted(spark, messy_dir, monkeypatch):
+    expected = JOBS["unusual_visit_scores"](spark, messy_dir).toArrow()
+    treat_as_large(monkeypatch)
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 10)
+    assert_same_table(JOBS["unusual_visit_scores"](spark, messy_dir).toArrow(), expected)
+
+
 def test_the_line_audit_salts_hot_codes_of_large_catalogs(
     spark, messy_dir, as_if_large, monkeypatch
 ):

@@ -104,7 +104,9 @@ def test_nearest_event_includes_the_same_day(spark, forward, expected):
     assert_same_rows(found.select("day", "event.value"), zip(days, expected))
 
 
-def test_median_is_exact(spark, as_if_large):
+@pytest.mark.parametrize("limit", [10**8, 10])
+def test_median_is_exact(spark, as_if_large, monkeypatch, limit):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
     rng = random.Random(0)
     groups = {size: [rng.randrange(size) / 7 for _ in range(size)] for size in (1, 2, 5, 900, 901)}
     rows = [(key, value) for key, values in groups.items() for value in [None, *values]]
