@@ -39,23 +39,9 @@ def repeated_keys(raw: Mapping[Source, DataFrame]) -> DataFrame:
 def line_links(raw: Mapping[Source, DataFrame], cohort: Cohort = STUDY_COHORT) -> DataFrame:
     """Count the lines of each table by whether their visit and their code can be found.
 
-    Lines are counted per visit first, so an id reaches the join in a dozen rows at most.
+    Lines are counted per visit first, so an id reaches its table's join in one row. The visits are
+    never broadcast: Spark sizes them by their share of the forms' columns, which is far too little.
     """
-
-    def classify(extract: LineExtract) -> DataFrame:
-        codes = raw[extract.catalog].select(F.col(extract.catalog.code).alias(extract.code))
-        listed = codes.distinct().withColumn("listed", F.lit(True))
-        status = (
-            F.when(F.col(extract.code).isNull(), "no_code")
-            .when(F.col("listed"), "listed")
-            .otherwise("unlisted")
-        )
-        return code_join(raw[extract], listed, extract.code, "left").select(
-            read_long(VISIT_ID).alias(VISIT_ID),
-            F.lit(extract.table).alias("table_name"),
-            status.alias("code_status"),
-        )
-
     visits = raw[VISITS].groupBy(read_long(VISIT_ID).alias(VISIT_ID))
     places = visits.agg((F.count_if(cohort.includes()) > 0).alias("in_cohort"))
     visit_status = (
@@ -64,14 +50,25 @@ def line_links(raw: Mapping[Source, DataFrame], cohort: Cohort = STUDY_COHORT) -
         .when(~F.col("in_cohort"), "elsewhere")
         .otherwise("no_visit")
     )
-    return (
-        union_all(map(classify, LINE_EXTRACTS))
-        .groupBy(VISIT_ID, "table_name", "code_status")
-        .agg(F.count("*").alias("lines"))
-        .join(places, VISIT_ID, "left")
-        .groupBy("table_name", visit_status.alias("visit_status"), "code_status")
-        .agg(F.sum("lines").alias("line_count"))
-    )
+
+    def classify(extract: LineExtract) -> DataFrame:
+        codes = raw[extract.catalog].select(F.col(extract.catalog.code).alias(extract.code))
+        listed = codes.distinct().withColumn("in_catalog", F.lit(True))
+        has_code, is_listed = F.col(extract.code).isNotNull(), F.col("in_catalog").isNotNull()
+        statuses = {"no_code": ~has_code, "listed": is_listed, "unlisted": has_code & ~is_listed}
+        return (
+            code_join(raw[extract], listed, extract.code, "left")
+            .groupBy(read_long(VISIT_ID).alias(VISIT_ID))
+            .agg(*[F.count_if(applies).alias(status) for status, applies in statuses.items()])
+            .join(places.hint("merge"), VISIT_ID, "left")
+            .groupBy(visit_status.alias("visit_status"))
+            .agg(*[F.sum(status).alias(status) for status in statuses])
+            .unpivot("visit_status", list(statuses), "code_status", "line_count")
+            .where(F.col("line_count") > 0)
+            .select(F.lit(extract.table).alias("table_name"), "*")
+        )
+
+    return union_all(map(classify, LINE_EXTRACTS))
 
 
 def reconcile_costs(records: Records) -> DataFrame:

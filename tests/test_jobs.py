@@ -8,6 +8,7 @@ import pytest
 from cuffline.__main__ import available_jobs
 from cuffline.definitions import definitions
 from cuffline.operators import joins
+from cuffline.schema import VISIT_ID
 from tests.building import treat_as_large
 from tests.comparing import assert_same_table, defined, final_plan
 
@@ -90,3 +91,9 @@ def test_the_line_audit_salts_hot_codes_of_large_catalogs(
     found = JOBS["line_reference_audit"](spark, messy_dir)
     assert joins.SALT in final_plan(found)
     assert_same_table(found.toArrow(), defined(messy_dir, "line_reference_audit"))
+
+
+def test_the_line_audit_never_broadcasts_the_visits(spark, messy_dir):
+    steps = final_plan(JOBS["line_reference_audit"](spark, messy_dir)).splitlines()
+    by_visit = [step for step in steps if f"Join [{VISIT_ID}" in step]
+    assert by_visit and all("SortMergeJoin" in step for step in by_visit)
