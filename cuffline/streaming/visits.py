@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cuffline.functions.parsing import or_default, read_date
 from cuffline.functions.pressure import HIGH, if_valid, is_valid_reading, reaches
+from cuffline.operators.joins import broadcast_if_small, many_to_many_join, union_all
 from cuffline.operators.merge import KeyedStore
 from cuffline.operators.selection import RANK, greatest_per_key, top_rows
 from cuffline.plans.cohort import STUDY_COHORT, Cohort
@@ -30,7 +31,8 @@ from cuffline.schema import (
     VISIT_DATE,
     VISIT_ID,
 )
-from cuffline.sources.warehouse import Warehouse
+from cuffline.session import parallel_tasks
+from cuffline.sources.warehouse import Folder, Warehouse
 from cuffline.streaming.running import checkpointed
 
 DISTINCT_VISITS = "live_visits"
@@ -47,13 +49,19 @@ MERGE_KEYS = {
 READING_FIELDS = {"date": VISIT_DATE, "systolic": SYSTOLIC, "diastolic": DIASTOLIC}
 WATCHED_DAYS = {"last": 1, "previous": 2}
 
+DISPENSING_KEYS = (VISIT_ID, CUTOFF)
+IS_FORM = "is_form"
+BATCH = "batch"
+
 
 def read_live(warehouse: Warehouse, name: str) -> DataFrame:
     """A table that a stream writes, as of now rather than as the session last listed it."""
     table = warehouse.table(name)
     if table.exists():
         warehouse.spark.catalog.refreshTable(table.name)
-    return _merged_table(warehouse, name).read() if name in MERGE_KEYS else table.read()
+    if name in MERGE_KEYS:
+        return _merged_table(warehouse, name).read()
+    return table.read().drop(BATCH) if name == DISPENSINGS else table.read()
 
 
 def distinct_visits(
@@ -81,20 +89,34 @@ def dispensings(
 ) -> DataStreamWriter:
     """Append to `live_dispensings` each medication line with its visit from the same extract.
 
-    A visit's lines are spread over `salts` tasks, and its form is kept in the state of each. The
-    number cannot change for the life of the checkpoint.
+    Either side may come at any time, so both are kept for good. They are kept as Parquet, a folder
+    per batch, which is written and joined in bulk where a state store works row by row. A batch's
+    pairs are a partition of the table, so a replayed batch only replaces what it wrote before.
+
+    A visit's lines are dealt to up to `salts` files, and so reach the join in several tasks.
     """
-    cutoff = read_date(CUTOFF).alias(CUTOFF)
-    every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
-    one_salt = F.pmod(F.hash(DRUG, QUANTITY, COST, F.spark_partition_id()), F.lit(salts))
-    items = type_items(lines, MEDICATIONS, keep=[cutoff]).withColumn("salt", one_salt)
-    pairs = (
+    spark, cutoff = warehouse.spark, read_date(CUTOFF).alias(CUTOFF)
+    visits = (
         cohort_visits(forms, cohort, keep=[cutoff])
-        .select(VISIT_ID, CUTOFF, PATIENT, VISIT_DATE, every_salt.alias("salt"))
-        .join(items, [VISIT_ID, CUTOFF, "salt"])
-        .select(VISIT_ID, CUTOFF, PATIENT, VISIT_DATE, DRUG, QUANTITY, COST)
+        .select(*DISPENSING_KEYS, PATIENT, VISIT_DATE)
+        .withColumn(IS_FORM, F.lit(True))
+    )
+    salt = F.pmod(F.hash(DRUG, QUANTITY, COST, F.spark_partition_id()), F.lit(salts))
+    items = (
+        type_items(lines, MEDICATIONS, keep=[cutoff])
+        .withColumns({IS_FORM: F.lit(False), "salt": salt})
+        .repartition(parallel_tasks(spark), VISIT_ID, "salt")
+        .drop("salt")
     )
-    return _appending(warehouse, DISPENSINGS, pairs)
+    arrivals = Folder(spark, warehouse.path("arrivals", DISPENSINGS))
+
+    def append(batch: DataFrame, batch_no: int) -> None:
+        new = Folder(spark, f"{arrivals.path}/{BATCH}={batch_no}").replace(batch)
+        pairs = _new_pairs(new, arrivals.read().where(F.col(BATCH) < batch_no).drop(BATCH))
+        numbered = pairs.withColumn(BATCH, F.lit(batch_no))
+        warehouse.table(DISPENSINGS).replace_partitions(numbered, BATCH)
+
+    return checkpointed(union_all([visits, items]), warehouse, DISPENSINGS).foreachBatch(append)
 
 
 def current_versions(
@@ -164,6 +186,23 @@ def _appending(warehouse: Warehouse, name: str, rows: DataFrame) -> DataStreamWr
     return sink.option("path", warehouse.table(name).path)
 
 
+def _new_pairs(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The pairs of a form and a line of which at least one is new.
+
+    Only rows with the new rows' cut-offs can match, which lets Parquet skip other extracts' files.
+    """
+    span = new.agg(F.min(CUTOFF).cast("string"), F.max(CUTOFF).cast("string")).first()
+    earlier = earlier.where(F.col(CUTOFF).between(*[F.lit(day).cast("date") for day in span]))
+
+    def match(with_forms: DataFrame, with_lines: DataFrame) -> DataFrame:
+        forms = with_forms.where(IS_FORM).select(*DISPENSING_KEYS, PATIENT, VISIT_DATE)
+        lines = with_lines.where(~F.col(IS_FORM)).select(*DISPENSING_KEYS, DRUG, QUANTITY, COST)
+        pairs = many_to_many_join(lines, broadcast_if_small(forms), DISPENSING_KEYS)
+        return pairs.select(*forms.columns, DRUG, QUANTITY, COST)
+
+    return union_all([match(union_all([earlier, new]), new), match(new, earlier)])
+
+
 def _merged_table(warehouse: Warehouse, name: str) -> KeyedStore:
     """Each batch is merged as the load of its number, so a replayed batch changes nothing."""
     return KeyedStore(warehouse.table(name), MERGE_KEYS[name])

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from cuffline.schema import MEDICATIONS, VISIT_ID, VISITS
+from cuffline.schema import DRUG, MEDICATIONS, PATIENT, VISIT_ID, VISITS
 from cuffline.streaming import ingest, jobs, visits
 from cuffline.streaming.running import STATE_PROVIDER, catch_up, read_stream
 from cuffline.streaming.visits import read_live
@@ -118,3 +118,24 @@ def test_the_lines_of_one_huge_visit_are_joined_by_several_tasks(spark, warehous
     per_task = rows_of(pairs.where(f"{VISIT_ID} = 0").groupBy("_metadata.file_name").count())
     assert pairs.count() == 900 and sum(count for _, count in per_task) == 300
     assert max(count for _, count in per_task) < 250
+
+
+def test_either_side_may_come_first_and_each_row_is_kept_once(spark, warehouse, tmp_path):
+    may, june = 20240531, 20240630
+    waves = [
+        ([], [], 0),
+        ([form(1, "A", 20240101, fecha_corte=may)], [(2, "M2", 1, 1, june)], 0),
+        ([form(2, "B", 20240102, fecha_corte=june)] * 2, [(1, "M0", 1, 1, june)], 2),
+        ([], [(1, "M1", 1, 1, may), (1, "M0", 1, 1, None)], 3),
+    ]
+    for number, (forms, lines, pairs) in enumerate(waves):
+        for extract, rows in {VISITS: forms, MEDICATIONS: lines}.items():
+            write_raw(tmp_path / extract.name / f"{number}.parquet", extract, rows)
+        streams = [read_stream(spark, str(tmp_path / e.name), e) for e in (VISITS, MEDICATIONS)]
+        query = catch_up(spark, visits.dispensings(warehouse, *streams))
+        assert query.lastProgress.stateOperators == []
+        assert read_live(warehouse, visits.DISPENSINGS).count() == pairs
+
+    found = read_live(warehouse, visits.DISPENSINGS).select(PATIENT, DRUG)
+    assert_same_rows(found, [("A", "M1"), ("B", "M2"), ("B", "M2")])
+    assert spark.read.parquet(warehouse.path("arrivals", visits.DISPENSINGS)).count() == 7
