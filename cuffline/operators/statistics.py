@@ -1,7 +1,7 @@
 """Exact statistics that never gather a group's values in one place."""
 
 from collections.abc import Mapping, Sequence
-from itertools import combinations
+from itertools import combinations, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,9 @@ from cuffline.operators.timeline import with_position
 from cuffline.sources.datasets import literal_rows
 from cuffline.sources.scratch import materialize
 
-COUNTS_SCHEMA = "table_name string, column_name string, value string, n int"
+COUNTS_SCHEMA = "table_name string, column_name string, value string, n bigint"
+# Values of these types are equal exactly if their texts are, so they are spelt out once counted.
+COUNTED_AS_THEY_ARE = ("int", "bigint", "date")
 
 PAIR_SUMS = ("n", "sum_a", "sum_b", "squares_a", "squares_b", "products")
 PAIR_LOWS = ("low_a", "low_b")
@@ -26,22 +28,53 @@ def total(rows: DataFrame, aggregate: Column) -> Column:
 
 
 def value_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """How often (`n`) each `value`, as text, stands in each column of the tables, from one scan.
+    """How often (`n`) each `value`, as text, stands in each column of the tables, read once each.
 
     Every column has a row for null, even if its count is 0, so an empty table still names them.
     """
-    columns = [(table, name, None, 0) for table, rows in tables.items() for name in rows.columns]
-    nulls = literal_rows(spark, COUNTS_SCHEMA, columns)
-    cells = [
-        rows.selectExpr(*[f"string(`{name}`) AS `{name}`" for name in rows.columns])
-        .unpivot([], None, "column_name", "value")
-        .withColumns({"table_name": F.lit(table), "n": F.lit(1)})
-        for table, rows in tables.items()
-    ]
-    return (
-        union_all([nulls, *cells])
-        .groupBy("table_name", "column_name", "value")
-        .agg(F.sum("n").alias("n"))
+    by_type: dict[str, dict[str, list[str]]] = {}
+    for table, rows in tables.items():
+        for name, data_type in rows.dtypes:
+            counted_as = data_type if data_type in COUNTED_AS_THEY_ARE else "string"
+            by_type.setdefault(counted_as, {}).setdefault(table, []).append(name)
+
+    def count(data_type: str, columns: Mapping[str, Sequence[str]]) -> DataFrame:
+        # Until it is counted, a cell carries its column's number in place of two names.
+        table_names, column_names, cells = [], [], []
+        for table, names in columns.items():
+            values = ", ".join(f"CAST(`{name}` AS {data_type})" for name in names)
+            exploded = tables[table].selectExpr(f"posexplode(array({values})) AS (id, value)")
+            cells.append(exploded.selectExpr(f"id + {len(column_names)} AS id", "value", "1 AS n"))
+            table_names += [table] * len(names)
+            column_names += names
+        nulls = spark.range(len(column_names), numPartitions=1).selectExpr("int(id)", "0 AS n")
+        return (
+            union_all([*cells, nulls])
+            .groupBy("id", "value")
+            .agg(F.sum("n").alias("n"))
+            .select(
+                F.get(F.lit(table_names), "id").alias("table_name"),
+                F.get(F.lit(column_names), "id").alias("column_name"),
+                F.col("value").cast("string"),
+                "n",
+            )
+        )
+
+    return union_all([literal_rows(spark, COUNTS_SCHEMA), *starmap(count, by_type.items())])
+
+
+def column_figures(
+    spark: SparkSession, tables: Mapping[str, DataFrame], *figures: Column
+) -> DataFrame:
+    """Per `table_name` and `column_name`, aggregates over the `value` and `n` of `value_counts`.
+
+    Each table is reduced on its own. Counts compress so well that Spark would otherwise leave the
+    values of all tables to as few tasks as it gives to one.
+    """
+    singly = [{name: rows} for name, rows in tables.items()] or [{}]
+    return union_all(
+        value_counts(spark, table).groupBy("table_name", "column_name").agg(*figures)
+        for table in singly
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from cuffline.functions.aggregates import money_sum
 from cuffline.functions.parsing import or_default, read_number
 from cuffline.operators.joins import broadcast_if_small, union_all
-from cuffline.operators.statistics import value_counts
+from cuffline.operators.statistics import column_figures, value_counts
 from cuffline.schema import COST, QUANTITY, VISIT_ID
 from cuffline.sources.datasets import literal_rows
 from cuffline.sources.layouts import SOURCE_FILE, SOURCE_ROW
@@ -71,14 +71,15 @@ def text_volumes(spark: SparkSession, folders: Mapping[str, Folder]) -> DataFram
 
     The figures of a copy equal those of its source only if no value was trimmed, split or lost.
     """
-    counts = value_counts(spark, {name: folder.read() for name, folder in folders.items()})
     filled = F.col("value") != ""
-    return counts.groupBy(F.col("table_name").alias("folder"), "column_name").agg(
+    return column_figures(
+        spark,
+        {name: folder.read() for name, folder in folders.items()},
         F.sum("n").alias("row_count"),
         F.sum(F.when(filled, F.col("n")).otherwise(0)).alias("filled"),
         F.count_if(filled).alias("distinct_values"),
         or_default(F.sum(F.length("value") * F.col("n")), 0).alias("characters"),
-    )
+    ).withColumnRenamed("table_name", "folder")
 
 
 def column_profiles(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cuffline.functions.parsing import or_default
 from cuffline.functions.pressure import reading_status
 from cuffline.operators.joins import union_all
-from cuffline.operators.statistics import value_counts
+from cuffline.operators.statistics import column_figures
 from cuffline.plans.silver import READERS
 from cuffline.schema import DIASTOLIC, PATIENT, SYSTOLIC, VISIT_DATE, VISIT_ID
 from cuffline.sources.warehouse import Warehouse
@@ -18,11 +18,12 @@ FAILING_COLUMNS = "failing_columns"
 
 def column_profiles(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Nulls, padding, different values, length and the commonest value of every text column."""
-    counts = value_counts(spark, tables)
     value, n = F.col("value"), F.col("n")
     padded = value.startswith(" ") | value.endswith(" ")
     commonest = F.min(F.when(value.isNotNull(), F.struct((-n).alias("negated"), value)))
-    return counts.groupBy("table_name", "column_name").agg(
+    return column_figures(
+        spark,
+        tables,
         F.sum(n).alias("row_count"),
         F.sum(F.when(value.isNull(), n)).alias("null_count"),
         F.sum(F.when(padded, n).otherwise(0)).alias("padded"),
