@@ -346,7 +346,7 @@ def storage_format_migration(
     first, second = Warehouse.temporary(spark), Warehouse.temporary(spark, file_format)
     Records.from_data_dir(spark, data_dir).store(first, gold.INPUTS)
     migration.copy_tables(first, second, map(stored_name, gold.INPUTS))
-    runs.run_stages(second, runs.gold_stages(second))
+    runs.build_gold(second)
     names = [*map(stored_name, EXTRACTS), runs.CONSOLIDATED, *runs.LEARNING_TABLES]
     return reports.column_profiles(spark, {name: second.table(name).read() for name in names})
 
@@ -361,7 +361,8 @@ def expired_patient_purge(
     warehouse = warehouse or Warehouse.temporary(spark)
     warehouse.replace_tables({e.bronze_table: read_raw(spark, data_dir, e) for e in EXTRACTS})
     typing = runs.silver_stage(warehouse, Records.from_data_dir(spark, data_dir))
-    runs.run_stages(warehouse, [typing, *runs.gold_stages(warehouse)])
+    runs.run_stages(warehouse, [typing])
+    runs.build_gold(warehouse)
     return purge.purge_expired(warehouse, keep_from)
 
 

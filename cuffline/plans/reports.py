@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from cuffline.functions.aggregates import money_sum
 from cuffline.functions.parsing import or_default, read_number
-from cuffline.operators.joins import broadcast_if_small, union_all
+from cuffline.operators.joins import union_all
 from cuffline.operators.statistics import column_figures, value_counts
 from cuffline.schema import COST, QUANTITY, VISIT_ID
 from cuffline.sources.datasets import literal_rows
@@ -19,6 +19,10 @@ CELLS_SCHEMA = (
     f"table_name string, `{SOURCE_FILE}` string, `{SOURCE_ROW}` int, "
     "column_name string, value string"
 )
+PROFILES_SCHEMA = (
+    "table_name string, column_name string, data_type string, "
+    "row_count bigint, null_count bigint, distinct_values bigint, total double"
+)
 MEASURES_SCHEMA = f"{VISIT_ID} bigint, {QUANTITY} int, {COST} double"
 
 
@@ -85,28 +89,31 @@ def text_volumes(spark: SparkSession, folders: Mapping[str, Folder]) -> DataFram
 def column_profiles(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column of typed tables: its type, rows, nulls, different values and total.
 
-    Doubles get no count of different values. The total takes text by its length, and dates as days
-    since 1970.
+    Doubles get no count of different values, so they are summed as they are read. The total takes
+    text by its length, and dates as days since 1970.
     """
-    types = [(name, *column) for name, rows in tables.items() for column in rows.dtypes]
-    typed = literal_rows(spark, "table_name string, column_name string, data_type string", types)
-    value, n, data_type = F.col("value"), F.col("n"), F.col("data_type")
-    amount = (
-        F.when(data_type == "string", F.length(value))
-        .when(data_type == "date", F.unix_date(value.try_cast("date")))
-        .otherwise(value.try_cast("double"))
-    )
-    return (
-        value_counts(spark, tables)
-        .join(broadcast_if_small(typed), ["table_name", "column_name"])
-        .groupBy(*typed.columns)
-        .agg(
+    value, n = F.col("value"), F.col("n")
+    amounts = {"string": F.length(value), "date": F.unix_date(value.try_cast("date"))}
+
+    def describe(data_type: str) -> DataFrame:
+        alike = {
+            name: rows.select(columns)
+            for name, rows in tables.items()
+            if (columns := [f"`{column}`" for column, kind in rows.dtypes if kind == data_type])
+        }
+        is_counted = data_type != "double"
+        cells = value_counts(spark, alike) if is_counted else _single_cells(spark, alike)
+        amount = amounts.get(data_type, value.try_cast("double"))
+        return cells.groupBy("table_name", "column_name").agg(
+            F.lit(data_type).alias("data_type"),
             F.sum(n).alias("row_count"),
             F.sum(F.when(value.isNull(), n)).alias("null_count"),
-            F.when(data_type != "double", F.count(value)).alias("distinct_values"),
+            F.when(F.lit(is_counted), F.count(value)).alias("distinct_values"),
             or_default(F.sum(amount * n), 0.0).alias("total"),
         )
-    )
+
+    types = sorted({kind for rows in tables.values() for _, kind in rows.dtypes})
+    return union_all([literal_rows(spark, PROFILES_SCHEMA), *map(describe, types)])
 
 
 def file_volumes(rows: DataFrame) -> DataFrame:
@@ -134,3 +141,16 @@ def silver_totals(tables: Mapping[str, Folder]) -> DataFrame:
         )
 
     return union_all(describe(name, table.read()) for name, table in tables.items())
+
+
+def _single_cells(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows like those of `value_counts`, but one for each cell, with the value in its own type."""
+    columns = [(table, name, 0) for table, rows in tables.items() for name in rows.columns]
+    nulls = literal_rows(spark, "table_name string, column_name string, n int", columns)
+    cells = [
+        rows.unpivot([], None, "column_name", "value").withColumns(
+            {"table_name": F.lit(table), "n": F.lit(1)}
+        )
+        for table, rows in tables.items()
+    ]
+    return union_all([nulls, *cells])

@@ -9,6 +9,7 @@ import json
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -171,6 +172,13 @@ def run_stages(
     return ran
 
 
+def build_gold(warehouse: Warehouse) -> None:
+    """Run the gold stages without receipts, so that the learning tables are built side by side."""
+    consolidation, *learning = gold_stages(warehouse)
+    run_stages(warehouse, [consolidation])
+    run_together(warehouse.spark, [partial(run_stages, warehouse, [stage]) for stage in learning])
+
+
 def _valid_commits(warehouse: Warehouse, receipt: str, inputs: str) -> dict[str, int] | None:
     """What a receipt records, provided that it is whole and that all of it is still so."""
     files = warehouse.files

@@ -1,16 +1,19 @@
 """Moving the stored layers to another format, and erasing expired patients from them."""
 
+import re
 from datetime import date
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 
-from cuffline.plans import jobs, migration, purge, runs
+from cuffline.plans import gold, jobs, migration, purge, reports, runs
+from cuffline.plans.records import Records
 from cuffline.schema import EXTRACTS, MEDICATIONS, VISITS
 from cuffline.sources.warehouse import Table, Warehouse
 from tests.building import form, frame, write_data_dir
 from tests.by_hand import column_profiles
-from tests.comparing import assert_same_rows, defined, rows_of
+from tests.comparing import assert_same_rows, defined, final_plan, rows_of
 
 DERIVED = [*(e.silver_table for e in EXTRACTS), runs.CONSOLIDATED, *runs.LEARNING_TABLES]
 
@@ -20,6 +23,29 @@ def test_gold_built_in_another_format_has_the_same_columns(spark, small_dir):
     assert_same_rows(jobs.storage_format_migration(spark, small_dir), expected)
 
 
+def test_a_profile_groups_numbers_as_numbers_and_does_not_group_doubles(spark):
+    rows = frame(spark, [(5, 0.5), (5, None), (6, 2.0)], "visit bigint, cost double")
+    found = reports.column_profiles(spark, {"lines": rows})
+    assert len(re.findall(r"Exchange hashpartitioning\(id#\d+, value#\d+L", final_plan(found))) == 1
+    expected = [
+        ("lines", "visit", "bigint", 3, 0, 2, 16.0),
+        ("lines", "cost", "double", 3, 1, None, 2.5),
+    ]
+    assert_same_rows(found, expected)
+    costs = reports.column_profiles(spark, {"lines": rows.select("cost")})
+    assert not re.search(r"hashpartitioning\([^)]*value", final_plan(costs))
+
+
+def test_the_learning_tables_are_built_side_by_side(spark, warehouse, tmp_path, monkeypatch):
+    data_dir = write_data_dir(tmp_path / "data", {VISITS: [form(1, "A", 20240101)]})
+    Records.from_data_dir(spark, data_dir).store(warehouse, gold.INPUTS)
+    both_stored = Barrier(len(runs.LEARNING_TABLES), timeout=120)
+    monkeypatch.setattr(runs, "export_csv", lambda *_: both_stored.wait())
+    runs.build_gold(warehouse)
+    for name in runs.LEARNING_TABLES:
+        assert_same_rows(warehouse.table(name).read(), defined(data_dir, name))
+
+
 def test_a_copy_that_changes_a_value_is_refused(spark, warehouse):
     # ORC's calendar lacks the ten days that were skipped in October 1582.
     warehouse.table("days").replace(frame(spark, [(date(1582, 10, 10),)], "day date"))
