@@ -18,7 +18,10 @@ PLAUSIBLE_AGES = (0, 120)
 
 def person_code(name: str) -> Column:
     """A patient code in capitals. Some forms give the same person's code in lower case."""
-    return F.translate(name, string.ascii_lowercase, string.ascii_uppercase)
+    # `upper` is much faster than `translate`, but would change letters outside ASCII as well.
+    is_ascii = F.octet_length(name) == F.length(name)
+    translated = F.translate(name, string.ascii_lowercase, string.ascii_uppercase)
+    return F.when(is_ascii, F.upper(name)).otherwise(translated)
 
 
 def sex_code(name: str) -> Column:

@@ -18,6 +18,7 @@ from cuffline.sources.warehouse import Warehouse
 
 KEY = "_erasure_key"
 STAGED = "staged"
+EMPTIED = "_TABLE_EMPTIED"
 
 # The tables to purge, each with the name under which it is reported.
 TABLES = {
@@ -44,11 +45,11 @@ def purge_expired(warehouse: Warehouse, keep_from: date, single_file: bool = Tru
         rows = warehouse.table(name).read()
         by_patient = _has(rows, PATIENT)
         key, erased = (person_code(PATIENT), patients) if by_patient else (_visit_id(rows), ids)
-        kept = lookup_join(rows.withColumn(KEY, key), erased, [KEY], "left_anti").drop(KEY)
         rows_before = rows.count()
-        if kept.count() < rows_before:
-            warehouse.folder("purge", name).replace(kept)
-            warehouse.files.write_text(_marker(warehouse, name), STAGED)
+        if not erased.isEmpty():
+            kept = lookup_join(rows.withColumn(KEY, key), erased, [KEY], "left_anti").drop(KEY)
+            if warehouse.folder("purge", name).replace(kept).count() < rows_before:
+                warehouse.files.write_text(_marker(warehouse, name), STAGED)
             _finish_rewrite(warehouse, name)
         return _what_is_left(warehouse.table(name).read(), TABLES[name], rows_before)
 
@@ -80,11 +81,22 @@ def _expired(forms: DataFrame, keep_from: date) -> tuple[DataFrame, DataFrame]:
 
 
 def _finish_rewrite(warehouse: Warehouse, name: str) -> None:
-    """Replace a table by its staged rows, which are kept until that has succeeded."""
+    """Empty a table and move its staged files in, so that no row is written a second time.
+
+    A note among the staged files keeps a table that has received some from being emptied again.
+    """
+    files, table = warehouse.files, warehouse.table(name)
     marker, staged = _marker(warehouse, name), warehouse.folder("purge", name)
-    if warehouse.files.exists(marker) and warehouse.files.read_text(marker) == STAGED:
-        warehouse.table(name).replace(staged.read())
-        warehouse.files.write_text(marker, "")
+    if files.exists(marker) and files.read_text(marker) == STAGED:
+        emptied = f"{staged.path}/{EMPTIED}"
+        if not files.exists(emptied):
+            table.replace(staged.read().limit(0))
+            files.write_text(emptied, "")
+        for file in list(files.visible_names(staged.path)):
+            files.move(f"{staged.path}/{file}", f"{table.path}/{file}")
+        if table.exists():
+            warehouse.spark.catalog.refreshTable(table.name)
+        files.write_text(marker, "")
     if staged.exists():
         staged.clear()
 

@@ -54,6 +54,11 @@ def test_codes(spark, code, expected):
     assert evaluate(spark, code("x"), expected) == expected
 
 
+def test_only_ascii_letters_of_a_patient_code_are_capitalized(spark):
+    expected = {" a1f ": " A1F ", "añß": "Añß", "ıi": "ıI", "": "", None: None}
+    assert evaluate(spark, coding.person_code("x"), expected) == expected
+
+
 def test_age_bands_include_their_limits(spark):
     expected = {29: "< 30", 30: "30-50", 50: "30-50", 51: "51-70", 70: "51-70", None: "> 70"}
     assert evaluate(spark, coding.age_band("x"), expected, "int") == expected

@@ -10,8 +10,9 @@ import pytest
 from cuffline.plans import gold, jobs, migration, purge, reports, runs
 from cuffline.plans.records import Records
 from cuffline.schema import EXTRACTS, MEDICATIONS, VISITS
+from cuffline.sources.filesystem import FileSystem
 from cuffline.sources.warehouse import Table, Warehouse
-from tests.building import form, frame, write_data_dir
+from tests.building import form, frame, raw_frame, write_data_dir
 from tests.by_hand import column_profiles
 from tests.comparing import assert_same_rows, defined, final_plan, rows_of
 
@@ -91,3 +92,27 @@ def test_a_stopped_purge_is_finished_and_equals_a_rebuild(spark, warehouse, tmp_
     again = purge.purge_expired(warehouse, date(2023, 1, 1))
     assert_same_rows(again.select("rows_erased"), [(0,)] * 13)
     assert all(map(Path.exists, (file for file in files if "tables" in file.parts)))
+
+
+def test_a_purge_that_stops_between_two_moved_files_loses_no_row(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    staying = [form(n, f"P{n}", 20240101) for n in range(9)]
+    whole = write_data_dir(tmp_path / "whole", {VISITS: [*staying, form(9, "GONE", 20220101)]})
+    move, moved = FileSystem.move, []
+
+    def dying_at_the_second_file(files, source, target):
+        if f"/{VISITS.bronze_table}/" in target:
+            moved.append(target)
+            if len(moved) == 2:
+                raise ConnectionError("made-up failure")
+        move(files, source, target)
+
+    monkeypatch.setattr(FileSystem, "move", dying_at_the_second_file)
+    with pytest.raises(ConnectionError):
+        jobs.expired_patient_purge(spark, whole, warehouse)
+    purge.purge_expired(warehouse, date(2023, 1, 1))
+
+    assert warehouse.files.exists(moved[0])
+    assert_same_rows(warehouse.table(VISITS.bronze_table).read(), raw_frame(spark, VISITS, staying))
+    assert not warehouse.folder("purge", VISITS.bronze_table).exists()
